@@ -1,0 +1,55 @@
+"""Small file operations on any file system that Spark can reach (HDFS, object stores, local)."""
+
+from contextlib import closing
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
+        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        if not self._fs.exists(self._path):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file that readers see either whole or not at all."""
+        hidden = f"_{uuid4().hex}"
+        with closing(self._fs.create(self._child(hidden), False)) as stream:
+            stream.write(text.encode())
+        self.reveal(hidden, name)
+
+    def reveal(self, hidden: str, name: str) -> None:
+        """Give a finished file or folder its public name, which must still be free."""
+        target = self._child(name)
+        if self._fs.exists(target) or not self._fs.rename(self._child(hidden), target):
+            raise FileExistsError(f"{target.toString()} was created by another writer")
+
+    def _child(self, name: str):
+        return self._new_path(self._path, name)
+
+
+class ScratchFolder(Folder):
+    """A new folder with a name of its own, gone at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -1,0 +1,69 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.files import ScratchFolder
+
+_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where a job saves its tables: the caller's choice, or else a new shared folder."""
+    return chosen or f"{shared_folder(spark)}/tallyhouse/output/{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back from Parquet, by default in the same session.
+
+    This cuts the lineage and tells the optimizer the true size, and later passes read only the
+    columns they need.
+    """
+    spark = reader or rows.sparkSession
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/tallyhouse/scratch")
+    _scope.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
+    """As ``materialize``, with a SQL aggregate of the rows that is taken during the same pass."""
+    seen = Observation()
+    saved = materialize(rows.observe(seen, F.expr(aggregate).alias("value")))
+    return saved, seen.get["value"]
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard what is materialized inside the block as soon as it ends.
+
+    For work that saves all its results, above all in streams, which never reach the end of the
+    application.
+    """
+    made: list[ScratchFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()
