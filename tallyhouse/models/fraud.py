@@ -1,0 +1,149 @@
+"""A supervised fraud score: logistic regression on a transaction and on what came before it."""
+
+from collections.abc import Mapping
+from datetime import date
+from uuid import uuid4
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.jobs import job
+from tallyhouse.models.evaluation import score_quality
+from tallyhouse.operators.joins import lookup_each
+from tallyhouse.operators.timeline import Measure, Timeline, highest, lowest, total
+from tallyhouse.plans.datasets import clean_rows
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Outputs
+
+SCORED_FROM = date(2024, 7, 1)
+INPUT_COLUMNS = (
+    "transaction_id",
+    "account_id",
+    "timestamp",
+    "amount_ngn",
+    "transaction_type",
+    "channel",
+    "location_state",
+    "device_id",
+    "fraud_flag",
+)
+
+# Clamped, so that a mistyped or infinite amount can't dominate the fit.
+_LOG_AMOUNT = "least(log1p(amount_ngn), 20)"
+
+# Each feature is about as large as 1, so that one penalty suits them all. Null counts as 0.
+_FEATURES = {
+    "is_credit": "transaction_type = 'CREDIT'",
+    "at_night": "hour(timestamp) < 5",
+    "size": f"{_LOG_AMOUNT} - 9",
+    "size_for_account": f"({_LOG_AMOUNT} * account_rows - account_size) / (account_rows + 1)",
+    "new_account": "account_rows IS NULL",
+    "in_a_burst": """timestamp - last_at BETWEEN INTERVAL 0 MINUTES AND INTERVAL 30 MINUTES
+        AND account_rows <= 5 * (datediff(last_at, first_at) + 1)""",
+    "away_from_home": "(account_rows - coalesce(state_rows, 0)) / (account_rows + 2)",
+    "has_device": "device_id != 'UNKNOWN'",
+    "new_device": """IF(device_id != 'UNKNOWN'
+        AND coalesce(timestamp - device_first_at < INTERVAL 24 HOURS, true),
+        account_rows / (account_rows + 5), 0)""",
+}
+_HASHED_FEATURES = 512
+
+
+def _context() -> Mapping[tuple[str, ...], Mapping[str, Measure]]:
+    """What is known of the past, for each level at which it is gathered."""
+    return {
+        ("account_id",): {
+            "account_rows": total(F.lit(1)),
+            "account_size": total(F.expr(_LOG_AMOUNT)),
+            "first_at": lowest("timestamp"),
+            "last_at": highest("timestamp"),
+        },
+        ("account_id", "location_state"): {"state_rows": total(F.lit(1))},
+        ("account_id", "device_id"): {"device_first_at": lowest("timestamp")},
+    }
+
+
+def features_over_time(clean: DataFrame) -> DataFrame:
+    """Features of each transaction from the transactions before it. No label goes into them."""
+    rows = clean.select(*INPUT_COLUMNS, "source_row")
+    for keys, measures in _context().items():
+        rows = Timeline(rows, keys).before(**measures).rows
+    return _with_features(rows).select("transaction_id", "timestamp", "fraud_flag", "channel", *_FEATURES)
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    columns = (f"coalesce(CAST({sql} AS DOUBLE), 0) AS {name}" for name, sql in _FEATURES.items())
+    return rows.selectExpr("*", *columns)
+
+
+class AccountProfiles:
+    """The context as it stands at the end of a history, saved for scoring what arrives later."""
+
+    def __init__(self, outputs: Outputs):
+        self._tables = {keys: outputs.table(f"profile_by_{keys[-1]}") for keys in _context()}
+
+    def save(self, history: DataFrame) -> None:
+        for keys, measures in _context().items():
+            figures = (measure.fold(measure.value).alias(name) for name, measure in measures.items())
+            self._tables[keys].replace(history.groupBy(*keys).agg(*figures))
+
+    def features(self, rows: DataFrame) -> DataFrame:
+        profiles = [(table.read(), keys) for keys, table in self._tables.items()]
+        return _with_features(lookup_each(rows, profiles, spread_by="transaction_id"))
+
+
+class FraudModel:
+    """The saved model of an output folder. A one-row table points to its current version."""
+
+    def __init__(self, outputs: Outputs):
+        self._current = outputs.table("fraud_model")
+        self._loaded: LogisticRegressionModel | None = None
+        # Hashing gives a channel that training never saw a neutral weight instead of an error.
+        self._hasher = FeatureHasher(
+            numFeatures=_HASHED_FEATURES, inputCols=["channel", *_FEATURES], outputCol="features"
+        )
+
+    def exists(self) -> bool:
+        return self._current.exists()
+
+    def train(self, features: DataFrame) -> None:
+        """Fit to the labelled rows and save the result. The fit draws no random numbers."""
+        spark = features.sparkSession
+        # One featureless example of each class keeps the fit defined on data without any fraud.
+        prior = spark.sql("SELECT explode(array(false, true)) AS fraud_flag")
+        examples = features.where("fraud_flag IS NOT NULL").unionByName(prior, allowMissingColumns=True)
+        vectors = self._hasher.transform(examples).selectExpr("features", "double(fraud_flag) AS label")
+        model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(vectors)
+        version = f"model-{uuid4().hex}"
+        model.save(f"{self._current.path}/{version}")
+        self._current.replace(spark.sql("SELECT :version AS version", {"version": version}))
+        self._loaded = None
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Add ``score``, the estimated chance of fraud, using the saved model."""
+        if self._loaded is None:
+            version = self._current.read().first().version
+            self._loaded = LogisticRegressionModel.load(f"{self._current.path}/{version}")
+        scored = self._loaded.transform(self._hasher.transform(features))
+        return scored.select(*features.columns, vector_to_array("probability")[1].alias("score"))
+
+
+def train_and_score(clean: DataFrame, outputs: Outputs, scored_from: date = SCORED_FROM) -> DataFrame:
+    """Learn from the rows before a day; score the rest and record how well that went."""
+    features = materialize(features_over_time(clean))
+    is_scored = F.to_date("timestamp") >= F.lit(scored_from)
+    model = FraudModel(outputs)
+    model.train(features.where(~is_scored))
+    scored = model.score(features.where(is_scored)).select("transaction_id", "fraud_flag", "score")
+    scores = outputs.table("fraud_scores").replace(scored)
+    outputs.table("fraud_score_quality").replace(score_quality(scores))
+    return scores
+
+
+@job
+def fraud_score_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn fraud from the labels up to June 2024 and score every later transaction."""
+    return train_and_score(clean_rows(spark, data_dir), Outputs(spark, output_dir))
