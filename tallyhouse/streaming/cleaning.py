@@ -1,0 +1,41 @@
+"""Continuous cleaning of the feed."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.jobs import job
+from tallyhouse.operators import cleaning
+from tallyhouse.session import run_together
+from tallyhouse.streaming.base import FeedJob, first_arrivals
+from tallyhouse.streaming.replay import replay_feed
+
+
+class CleanStream(FeedJob):
+    """Appends each transaction's first valid version to one table, invalid messages to another."""
+
+    output_mode = "update"
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        # An invalid message is a key of its own: it is kept once, and blocks no later version.
+        identity = ["transaction_id", F.expr("nvl2(reason, feed_row, NULL)")]
+        return first_arrivals(feed.withColumn("reason", cleaning.fault(feed)), identity)
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        clean = cleaning.enrich(cleaning.valid_rows(rows.drop("reason")))
+        invalid = rows.where("reason IS NOT NULL")
+        run_together(
+            self.spark,
+            [
+                lambda: self.outputs.table("clean_feed").append(clean, batch),
+                lambda: self.outputs.table("invalid_messages").append(invalid, batch),
+            ],
+        )
+
+    def result(self) -> DataFrame:
+        return self.outputs.table("clean_feed").read()
+
+
+@job
+def stream_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean and deduplicate transactions as they arrive, however late a repeat comes."""
+    return replay_feed(CleanStream, spark, data_dir, output_dir)

@@ -1,0 +1,43 @@
+"""Continuous merging of the feed into the warehouse."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.jobs import job
+from tallyhouse.plans.merging import merge_feed
+from tallyhouse.schemas import FACTS
+from tallyhouse.sources.inputs import read_feed
+from tallyhouse.sources.tables import SavedTable
+from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.streaming.base import FeedJob
+from tallyhouse.streaming.replay import replay
+
+
+class WarehouseUpsert(FeedJob):
+    """Merges each batch into the output folder's warehouse, which must already exist.
+
+    New messages come in ``feed_row`` order, so one at or below the highest position merged so far
+    is a repeat and must not undo a newer version. That one number is all the state there is. It is
+    saved last: a batch that was cut short is merged again in full, which is harmless.
+    """
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        position = SavedTable(self.spark, f"{self.folder}/position")
+        positions = rows.select("feed_row")
+        if position.exists():
+            merged_up_to = position.read().first().feed_row
+            positions = positions.union(position.read())
+            rows = rows if merged_up_to is None else rows.where(F.col("feed_row") > merged_up_to)
+        merge_feed(rows, self.outputs.warehouse())
+        position.replace(positions.selectExpr("max(feed_row) AS feed_row"))
+
+    def result(self) -> DataFrame:
+        return self.outputs.warehouse()[FACTS].read()
+
+
+@job
+def stream_warehouse_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the feed to the stored warehouse batch by batch, with stable keys; return all facts."""
+    outputs = Outputs(spark, output_dir)
+    outputs.warehouse().start_from_export(data_dir)
+    return replay(WarehouseUpsert(outputs), read_feed(spark, data_dir))
