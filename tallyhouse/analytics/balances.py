@@ -41,7 +41,8 @@ def find_continuity_breaks(ledger: DataFrame) -> DataFrame:
     return (
         Timeline(rows, ["account_id"])
         .before(previous=previous)
-        .rows.select(
+        .rows()
+        .select(
             "transaction_id",
             "account_id",
             "timestamp",

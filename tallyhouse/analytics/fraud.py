@@ -9,66 +9,10 @@ from tallyhouse.functions import measures
 from tallyhouse.functions.text import is_known
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.jobs import job
-from tallyhouse.operators.joins import Lookup, lookup
-from tallyhouse.operators.ranking import lower_medians, rank_descending
-from tallyhouse.operators.timeline import TIME_ORDER, Timeline, highest, lowest, nearest, total
+from tallyhouse.operators.ranking import rank_descending, with_median
+from tallyhouse.operators.timeline import TIME_ORDER, Timeline, lowest, nearest
 from tallyhouse.plans.datasets import clean_rows, ledger_rows
-from tallyhouse.sources.scratch import materialize
-
-# What a transaction does to its account's running figures, and when. The steps sort so that, at any
-# instant, every entry and exit is counted before the figures are read.
-_VELOCITY_EVENTS = """
-    stack(4,
-        timestamp,                     'enter',     1,  1, opens,   amount_ngn, NULL,
-        timestamp + INTERVAL 1 HOUR,   'exit 1h',  -1,  0, 0,       NULL,       NULL,
-        timestamp + INTERVAL 24 HOURS, 'exit 24h',  0, -1, -closes, amount_ngn, NULL,
-        timestamp,                     'read',      0,  0, 0,       NULL,       transaction_id
-    ) AS (instant, step, in_hour, in_day, channels, amount, transaction_id)
-"""
-
-
-def trailing_activity(ledger: DataFrame) -> DataFrame:
-    """Each transaction with its account's activity in the hour and the 24 hours up to it.
-
-    Spark recomputes a sliding frame for every row, which is quadratic on a busy account. Here each
-    row enters and later exits running sums instead. A channel counts from the row that opens a
-    spell of use to the exit of the row that closes it. The maximum can't be undone that way, but
-    the rows in the window are those that entered earlier today or will exit later today.
-    """
-    rows = ledger.select("transaction_id", "account_id", "channel", "amount_ngn", *TIME_ORDER)
-    events = (
-        Timeline(rows, ["account_id", "channel"])
-        .before(earlier=nearest("timestamp"))
-        .after(later=nearest("timestamp"))
-        .rows.selectExpr(
-            "*",
-            "IF(timestamp - earlier < INTERVAL 24 HOURS, 0, 1) AS opens",
-            "IF(later - timestamp < INTERVAL 24 HOURS, 0, 1) AS closes",
-        )
-        .selectExpr("account_id", "source_row", _VELOCITY_EVENTS)
-    )
-    today = "unix_date(to_date(instant))"
-    return (
-        Timeline(events, ["account_id"], ["instant", "step", "source_row"])
-        .before(
-            n_1h=total("in_hour"),
-            n_24h=total("in_day"),
-            spent=total(F.expr("IF(in_day = 1, amount, -amount)")),
-            channels_24h=total("channels"),
-            entered=highest(F.expr(f"IF(in_day = 1, struct({today} AS day, amount), NULL)")),
-        )
-        .after(exiting=highest(F.expr(f"IF(in_day = -1, struct(-{today} AS day, amount), NULL)")))
-        .rows.where("step = 'read'")
-        .selectExpr(
-            "transaction_id",
-            "account_id",
-            "n_1h",
-            "n_24h",
-            "CAST(spent AS DECIMAL(24, 2)) AS total_24h_ngn",
-            f"greatest(entered.amount, IF(exiting.day = -{today}, exiting.amount, NULL)) AS max_24h_ngn",
-            "channels_24h",
-        )
-    )
+from tallyhouse.schemas import MONEY
 
 
 def state_hops(clean: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -84,7 +28,8 @@ def state_hops(clean: DataFrame, within: timedelta = timedelta(hours=1)) -> Data
             previous_state=nearest("location_state"),
             previous_at=nearest("timestamp"),
         )
-        .rows.withColumn("gap_seconds", seconds_between("previous_at", "timestamp"))
+        .rows()
+        .withColumn("gap_seconds", seconds_between("previous_at", "timestamp"))
         .where(f"location_state != previous_state AND gap_seconds <= {within.total_seconds()}")
         .drop("previous_at", *TIME_ORDER)
     )
@@ -100,30 +45,28 @@ def fraud_by_device_age(clean: DataFrame, new_for: timedelta = timedelta(hours=2
     return (
         Timeline(rows, ["account_id", "device_id"])
         .before(first_used=lowest("timestamp"))
-        .rows.groupBy("channel", age.otherwise("none").alias("device_age"))
+        .rows()
+        .groupBy("channel", age.otherwise("none").alias("device_age"))
         .agg(measures.row_count(), measures.frauds(), measures.fraud_rate())
     )
 
 
 def unusual_amounts(ledger: DataFrame, deviations: int = 10, min_payments: int = 10) -> DataFrame:
     """Payments above the account's median by more than so many median absolute deviations."""
-    payments = materialize(
-        ledger.where("transaction_type != 'CREDIT'").select("transaction_id", "account_id", "amount_ngn")
+    payments = ledger.where("transaction_type != 'CREDIT'").select(
+        "transaction_id", "account_id", "amount_ngn", "source_row"
     )
-    by_account = Lookup(payments, ["account_id"], spread_by="transaction_id")
-
-    def median_of(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-        counts = rows.groupBy(*keys, F.expr(value).alias(name)).agg(measures.row_count())
-        return lower_medians(counts, keys, name).where(F.col("n") >= min_payments).drop("n")
-
-    medians = median_of(payments, ["account_id"], "amount_ngn", "median_ngn")
-    usual = median_of(
-        by_account.join(medians).where("median_ngn IS NOT NULL"),
-        ["account_id", "median_ngn"],
-        "CAST(abs(amount_ngn - median_ngn) AS DECIMAL(14, 2))",
-        "deviation_ngn",
+    centred = (
+        with_median(payments, ["account_id"], "amount_ngn", "source_row", "median_ngn")
+        .where(F.col("n") >= min_payments)
+        .withColumn("distance", F.expr("abs(amount_ngn - median_ngn)").cast(MONEY))
+        .drop("n")
+    )
+    return (
+        with_median(centred, ["account_id"], "distance", "source_row", "deviation_ngn")
+        .where(f"amount_ngn > median_ngn + {deviations} * deviation_ngn")
+        .drop("source_row", "distance", "n")
     )
-    return by_account.join(usual).where(f"amount_ngn > median_ngn + {deviations} * deviation_ngn")
 
 
 def rank_areas(clean: DataFrame, z: float = 1.96) -> DataFrame:
@@ -143,15 +86,17 @@ def rank_areas(clean: DataFrame, z: float = 1.96) -> DataFrame:
 
 def points_of_compromise(clean: DataFrame, within: timedelta = timedelta(days=30)) -> DataFrame:
     """Per merchant, how many of its accounts were there shortly before their first fraud."""
-    rows = materialize(
+    rows = (
         clean.where("account_id IS NOT NULL")
         .where(is_known("merchant_name") | F.col("fraud_flag"))
         .select("account_id", "merchant_name", "fraud_flag", *TIME_ORDER)
     )
-    starts = rows.where("fraud_flag").groupBy("account_id").agg(F.min("timestamp").alias("start"))
-    lead = seconds_between("timestamp", "start")
+    lead = seconds_between("timestamp", "first_fraud")
     return (
-        lookup(rows.where(is_known("merchant_name")), starts, ["account_id"], "source_row")
+        Timeline(rows, ["account_id"])
+        .overall(first_fraud=lowest(F.expr("IF(fraud_flag, timestamp, NULL)")))
+        .rows()
+        .where(is_known("merchant_name"))
         .groupBy("merchant_name", "account_id")
         .agg(F.bool_or((lead > 0) & (lead <= within.total_seconds())).alias("was_exposed"))
         .groupBy("merchant_name")
@@ -161,12 +106,6 @@ def points_of_compromise(clean: DataFrame, within: timedelta = timedelta(days=30
     )
 
 
-@job
-def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every transaction its account's activity over the last hour and the last day."""
-    return trailing_activity(ledger_rows(spark, data_dir))
-
-
 @job
 def rapid_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag accounts that transact in two states within an hour."""

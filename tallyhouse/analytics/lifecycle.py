@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import measures
 from tallyhouse.functions.times import month_number, month_of
 from tallyhouse.jobs import job
-from tallyhouse.operators.timeline import TIME_ORDER, Timeline, nearest, total
+from tallyhouse.operators.timeline import TIME_ORDER, Timeline, count, nearest
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Outputs
@@ -15,18 +15,26 @@ from tallyhouse.sources.warehouse import Outputs
 def owner_runs(clean: DataFrame) -> DataFrame:
     """One row per unbroken run of a customer on an account; the latest run has no ``valid_to``."""
     uses = clean.select("account_id", "customer_id", *TIME_ORDER).dropna()
-    starts_run = F.expr("IF(customer_id <=> previous_customer, 0, 1)")
-    return (
+    run_starts = (
         Timeline(uses, ["account_id"])
-        .before(previous_customer=nearest("customer_id"))
-        .before(earlier_runs=total(starts_run))
-        .after(next_at=nearest("timestamp"))
-        .rows.withColumn("version", F.coalesce("earlier_runs", F.lit(0)) + starts_run)
-        .groupBy("account_id", "version", "customer_id")
-        .agg(
-            F.expr("min(timestamp) AS valid_from"),
-            F.expr("IF(count(next_at) = count(*), max(next_at), NULL) AS valid_to"),
-            measures.row_count(),
+        .before(previous_customer=nearest("customer_id"), earlier_rows=count())
+        .overall(all_rows=count())
+        .rows()
+        .where("NOT customer_id <=> previous_customer")
+        .selectExpr(*uses.columns, "all_rows - coalesce(earlier_rows, 0) AS rows_left")
+    )
+    return (
+        Timeline(run_starts, ["account_id"])
+        .before(earlier_runs=count())
+        .after(valid_to=nearest("timestamp"), rows_left_then=nearest("rows_left"))
+        .rows()
+        .selectExpr(
+            "account_id",
+            "coalesce(earlier_runs, 0) + 1 AS version",
+            "customer_id",
+            "timestamp AS valid_from",
+            "valid_to",
+            "rows_left - coalesce(rows_left_then, 0) AS n",
         )
     )
 

@@ -22,7 +22,8 @@ def find_double_charges(clean: DataFrame, within: timedelta = timedelta(minutes=
     return (
         Timeline(payments, _SAME_PAYMENT)
         .before(previous_id=nearest("transaction_id"), previous_at=nearest("timestamp"))
-        .rows.withColumn("gap_seconds", seconds_between("previous_at", "timestamp"))
+        .rows()
+        .withColumn("gap_seconds", seconds_between("previous_at", "timestamp"))
         .where(F.col("gap_seconds") <= within.total_seconds())
         .select("transaction_id", *_SAME_PAYMENT, "previous_id", "gap_seconds")
     )
@@ -38,7 +39,8 @@ def find_retries(clean: DataFrame, within: timedelta = timedelta(hours=1)) -> Da
     return (
         Timeline(rows, same_attempt)
         .after(retry=nearest(success))
-        .rows.where("status = 'FAILED'")
+        .rows()
+        .where("status = 'FAILED'")
         .withColumn("retry", F.when(wait <= within.total_seconds(), F.col("retry")))
         .select(
             "transaction_id",
@@ -61,13 +63,15 @@ def match_refunds(clean: DataFrame, within: timedelta = timedelta(days=30)) -> D
     nested = (
         Timeline(_merchant_rows(clean), _SAME_PAYMENT)
         .before(depth=total(step))
-        .rows.withColumn("depth", F.expr(f"coalesce(depth, 0) + IF({_IS_PAYMENT}, 1, 0)"))
+        .rows()
+        .withColumn("depth", F.expr(f"coalesce(depth, 0) + IF({_IS_PAYMENT}, 1, 0)"))
     )
     is_recent = seconds_between("payment.timestamp", "timestamp") <= within.total_seconds()
     return (
         Timeline(nested, [*_SAME_PAYMENT, "depth"])
         .before(payment=nearest(F.struct("transaction_id", "timestamp")))
-        .rows.where(f"NOT {_IS_PAYMENT}")
+        .rows()
+        .where(f"NOT {_IS_PAYMENT}")
         .withColumn("payment", F.when(is_recent, F.col("payment")))
         .selectExpr(
             "transaction_id",

@@ -1,7 +1,6 @@
 """Volume, mix and fraud over the calendar and across categories."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from tallyhouse.functions import measures
 from tallyhouse.functions.times import month_of
 from tallyhouse.jobs import job
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.ranking import lower_medians
+from tallyhouse.operators.ranking import medians_of_large_groups
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.schemas import CATEGORY_COLUMNS
 from tallyhouse.sources.scratch import materialize
@@ -46,13 +45,15 @@ def cube_of_mixes(clean: DataFrame) -> DataFrame:
         )
     )
     totals = per_amount.cube(*_MIX).agg(
+        F.expr("sum(n) AS n"),
         F.expr("sum(n * amount_ngn) AS total_ngn"),
         F.expr("try_divide(sum(frauds), sum(labelled)) AS fraud_rate"),
         F.expr("sum(balanced) / sum(n) AS integrity_rate"),
     )
-    subsets = [subset for size in range(len(_MIX) + 1) for subset in combinations(_MIX, size)]
-    amounts = per_amount.groupingSets([[*s, "amount_ngn"] for s in subsets], *_MIX, "amount_ngn")
-    medians = lower_medians(amounts.agg(*measures.sums("n")), _MIX, "amount_ngn")
+    in_each_subtotal = per_amount
+    for column in _MIX:
+        in_each_subtotal = in_each_subtotal.withColumn(column, F.expr(f"explode(array({column}, NULL))"))
+    medians = medians_of_large_groups(in_each_subtotal, _MIX, "amount_ngn")
     return join_on(medians, totals, _MIX, "inner").selectExpr(
         *_MIX, "n", "total_ngn", "amount_ngn AS median_ngn", "fraud_rate", "integrity_rate"
     )

@@ -19,12 +19,19 @@ _PLAIN_LETTERS = {
 }
 
 
-def stripped(column: Column | str) -> Column:
-    return F.btrim(column, F.lit(WHITE_SPACE))
+def _starts_visibly(text: Column) -> Column:
+    """Whether the first character is printable ASCII. Far cheaper than trimming, and mostly true."""
+    return (text >= "!") & (text < "\x7f")
 
 
-def is_blank(column: Column | str) -> Column:
-    return stripped(column) == ""
+def stripped(column: str) -> Column:
+    text = F.col(column)
+    is_bare = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def is_blank(column: str) -> Column:
+    return ~_starts_visibly(F.col(column)) & (F.btrim(column, F.lit(WHITE_SPACE)) == "")
 
 
 def category(column: str) -> Column:

@@ -4,77 +4,77 @@ Every part of the score is a surprise in the same unit, the logarithm of a ratio
 the parts can be added and the largest one names the reason.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import LOG_AMOUNT
 from tallyhouse.jobs import job
-from tallyhouse.operators.joins import lookup_each
+from tallyhouse.operators.timeline import Timeline, count, total
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.scratch import materialize
 
 # The habits of an account. A transaction that lacks the value is not judged on that habit.
 _HABITS = {
-    "time": "string(tx_hour DIV 6)",
-    "place": "nullif(nullif(location_state, 'UNKNOWN'), '')",
-    "device": "nullif(device_id, 'UNKNOWN')",
-    "merchant": "nullif(merchant_name, 'UNKNOWN')",
+    "time": "tx_hour DIV 6",
+    "place": "IF(location_state IN ('UNKNOWN', ''), NULL, xxhash64(location_state))",
+    "device": "IF(device_id != 'UNKNOWN', xxhash64(device_id), NULL)",
+    "merchant": "IF(merchant_name != 'UNKNOWN', xxhash64(merchant_name), NULL)",
 }
-_PARTS = ("amount", *_HABITS)
 
 
 def anomaly_scores(clean: DataFrame) -> DataFrame:
     """Each transaction's ``anomaly_score``, its five parts and the ``main_reason``.
 
-    A habit's part says how much rarer the value is than those the account typically shows, so an
-    account that never repeats a merchant is not surprising for trying another. The amount's part
-    compares its logarithm with the account's other amounts under a heavy-tailed distribution. A
-    transaction without an account, or alone on it, scores 0.
+    A transaction without an account, or alone on it, scores 0 and has no reason.
     """
-    rows = materialize(
-        clean.selectExpr(
-            "transaction_id",
-            "account_id",
-            "least(log1p(amount_ngn), 710) AS size",
-            *(f"{value} AS {habit}" for habit, value in _HABITS.items()),
-        )
+    rows = clean.selectExpr(
+        "transaction_id",
+        "account_id",
+        "source_row",
+        f"{LOG_AMOUNT} AS size",
+        *(f"{value} AS {habit}" for habit, value in _HABITS.items()),
     )
-    listed = ", ".join(f"'{habit}', {habit}" for habit in _HABITS)
-    uses = materialize(
-        rows.selectExpr("account_id", "size", f"stack({len(_HABITS)}, {listed}) AS (habit, value)")
-        .dropna()
-        .groupBy("account_id", "habit", "value")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(size) AS sizes"), F.expr("sum(size * size) AS squares"))
+    profiled = (
+        Timeline(rows, ["account_id"], ["source_row"])
+        .overall(**{f"{habit}_uses": count().per(habit) for habit in _HABITS})
+        .then()
+        .overall(n=count(), sizes=total("size"), squares=total(F.expr("size * size")))
+        .overall(**{f"{habit}_rows": total(F.expr(f"nvl2({habit}, 1, NULL)")) for habit in _HABITS})
+        .overall(**{f"{habit}_sum": total(_familiarity(habit)) for habit in _HABITS})
+        .rows()
     )
-    # Every transaction has a time, so that habit's rows add up to the whole account.
-    accounts = uses.groupBy("account_id").agg(
-        *(F.expr(f"{_sum_for('time', name)} AS {name}") for name in ("n", "sizes", "squares")),
-        *(F.expr(f"{_sum_for(h, 'n * ln(n - 0.5)')} / {_sum_for(h, 'n')} AS typical_{h}") for h in _HABITS),
+    surprises = {"amount": _amount_surprise(), **{h: _habit_surprise(h) for h in _HABITS}}
+    has_account = F.isnotnull("account_id")
+    parts = (
+        F.greatest(F.when(has_account, F.round(surprise, 6)), F.lit(0.0)).alias(f"{part}_surprise")
+        for part, surprise in surprises.items()
     )
-    tables = [(accounts, ["account_id"])]
-    for habit in _HABITS:
-        counts = uses.where(f"habit = '{habit}'")
-        columns = "account_id", f"value AS {habit}", f"n AS {habit}_uses"
-        tables.append((counts.selectExpr(*columns), ["account_id", habit]))
-
-    strongest = ", ".join(f"struct({part}_surprise AS surprise, '{part}' AS part)" for part in _PARTS)
+    ranked = ", ".join(f"struct({part}_surprise AS size, '{part}' AS part)" for part in surprises)
     return (
-        lookup_each(rows, tables, spread_by="transaction_id")
-        .selectExpr("*", "try_divide(sizes - size, n - 1) AS usual_size")
-        # Two imagined amounts at distance 1 steady the variance of an account with few rows.
-        .selectExpr("*", "(squares - size * size - (n - 1) * pow(usual_size, 2) + 2) / n AS variance")
-        .selectExpr(
-            "transaction_id",
-            "account_id",
-            "coalesce(2.5 * log1p(pow(size - usual_size, 2) / (4 * variance)), 0) AS amount_surprise",
-            *(f"greatest(round(typical_{h} - ln({h}_uses - 0.5), 9), 0) AS {h}_surprise" for h in _HABITS),
-        )
-        .selectExpr("*", f"{' + '.join(f'{part}_surprise' for part in _PARTS)} AS anomaly_score")
-        .selectExpr("*", f"IF(anomaly_score > 1e-9, greatest({strongest}).part, NULL) AS main_reason")
+        profiled.select("transaction_id", "account_id", *parts)
+        .selectExpr("*", f"{' + '.join(f'{part}_surprise' for part in surprises)} AS anomaly_score")
+        .selectExpr("*", f"IF(anomaly_score > 0, greatest({ranked}).part, NULL) AS main_reason")
     )
 
 
-def _sum_for(habit: str, value: str) -> str:
-    return f"sum(IF(habit = '{habit}', {value}, NULL))"
+def _familiarity(habit: str) -> Column:
+    """The logarithm of how many other rows of the account have the row's value, plus a half."""
+    return F.expr(f"nvl2({habit}, ln({habit}_uses - 0.5), NULL)")
+
+
+def _habit_surprise(habit: str) -> Column:
+    """How much less familiar the value is than the account's values typically are.
+
+    So an account that never repeats a merchant is not surprising for trying another.
+    """
+    return F.expr(f"{habit}_sum / {habit}_rows") - _familiarity(habit)
+
+
+def _amount_surprise() -> Column:
+    """The size against the account's other sizes, under Student's t with 4 degrees of freedom."""
+    usual = "try_divide(sizes - size, n - 1)"
+    # Two imagined sizes at distance 1 steady the variance of an account with few rows.
+    variance = f"(squares - size * size - (n - 1) * pow({usual}, 2) + 2) / n"
+    return F.expr(f"2.5 * log1p(pow(size - {usual}, 2) / (4 * {variance}))")
 
 
 @job

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
+from tallyhouse.functions.money import LOG_AMOUNT
 from tallyhouse.functions.text import is_known
 from tallyhouse.jobs import job
 from tallyhouse.operators.joins import absent_from, lookup, lookup_each
@@ -90,7 +91,7 @@ def with_size(clean: DataFrame) -> DataFrame:
         "transaction_date",
         "merchant_name",
         "merchant_category_code",
-        "int(least(log1p(amount_ngn), 20)) AS size",
+        f"int({LOG_AMOUNT}) AS size",
     )
 
 

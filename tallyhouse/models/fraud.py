@@ -1,6 +1,5 @@
 """A supervised fraud score: logistic regression on a transaction and on what came before it."""
 
-from collections.abc import Mapping
 from datetime import date
 from uuid import uuid4
 
@@ -10,10 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import LOG_AMOUNT
 from tallyhouse.jobs import job
 from tallyhouse.models.evaluation import score_quality
 from tallyhouse.operators.joins import lookup_each
-from tallyhouse.operators.timeline import Measure, Timeline, highest, lowest, total
+from tallyhouse.operators.timeline import Measure, Timeline, count, highest, lowest, total
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Outputs
@@ -31,15 +31,12 @@ INPUT_COLUMNS = (
     "fraud_flag",
 )
 
-# Clamped, so that a mistyped or infinite amount can't dominate the fit.
-_LOG_AMOUNT = "least(log1p(amount_ngn), 20)"
-
-# Each feature is about as large as 1, so that one penalty suits them all. Null counts as 0.
+# Null counts as 0, and all are rounded to quarters.
 _FEATURES = {
     "is_credit": "transaction_type = 'CREDIT'",
     "at_night": "hour(timestamp) < 5",
-    "size": f"{_LOG_AMOUNT} - 9",
-    "size_for_account": f"({_LOG_AMOUNT} * account_rows - account_size) / (account_rows + 1)",
+    "size": f"{LOG_AMOUNT} - 9",
+    "size_for_account": f"({LOG_AMOUNT} * account_rows - account_size) / (account_rows + 1)",
     "new_account": "account_rows IS NULL",
     "in_a_burst": """timestamp - last_at BETWEEN INTERVAL 0 MINUTES AND INTERVAL 30 MINUTES
         AND account_rows <= 5 * (datediff(last_at, first_at) + 1)""",
@@ -52,43 +49,41 @@ _FEATURES = {
 _HASHED_FEATURES = 512
 
 
-def _context() -> Mapping[tuple[str, ...], Mapping[str, Measure]]:
-    """What is known of the past, for each level at which it is gathered."""
+def _context() -> dict[str, Measure]:
+    """What is known of an account's past."""
     return {
-        ("account_id",): {
-            "account_rows": total(F.lit(1)),
-            "account_size": total(F.expr(_LOG_AMOUNT)),
-            "first_at": lowest("timestamp"),
-            "last_at": highest("timestamp"),
-        },
-        ("account_id", "location_state"): {"state_rows": total(F.lit(1))},
-        ("account_id", "device_id"): {"device_first_at": lowest("timestamp")},
+        "account_rows": count(),
+        "account_size": total(F.expr(LOG_AMOUNT)),
+        "first_at": lowest("timestamp"),
+        "last_at": highest("timestamp"),
+        "state_rows": count().per("location_state"),
+        "device_first_at": lowest("timestamp").per("device_id"),
     }
 
 
 def features_over_time(clean: DataFrame) -> DataFrame:
     """Features of each transaction from the transactions before it. No label goes into them."""
-    rows = clean.select(*INPUT_COLUMNS, "source_row")
-    for keys, measures in _context().items():
-        rows = Timeline(rows, keys).before(**measures).rows
-    return _with_features(rows).select("transaction_id", "timestamp", "fraud_flag", "channel", *_FEATURES)
+    timeline = Timeline(clean.select(*INPUT_COLUMNS, "source_row"), ["account_id"])
+    featured = _with_features(timeline.before(**_context()).rows())
+    return featured.select("transaction_id", "timestamp", "fraud_flag", "channel", *_FEATURES)
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    columns = (f"coalesce(CAST({sql} AS DOUBLE), 0) AS {name}" for name, sql in _FEATURES.items())
-    return rows.selectExpr("*", *columns)
+    rounded = (f"coalesce(rint(double({sql}) * 4) / 4, 0) AS {n}" for n, sql in _FEATURES.items())
+    return rows.selectExpr("*", *rounded)
 
 
 class AccountProfiles:
     """The context as it stands at the end of a history, saved for scoring what arrives later."""
 
     def __init__(self, outputs: Outputs):
-        self._tables = {keys: outputs.table(f"profile_by_{keys[-1]}") for keys in _context()}
+        levels = {("account_id", *measure.subkeys) for measure in _context().values()}
+        self._tables = {keys: outputs.table(f"profile_by_{keys[-1]}") for keys in sorted(levels)}
 
     def save(self, history: DataFrame) -> None:
-        for keys, measures in _context().items():
-            figures = (measure.fold(measure.value).alias(name) for name, measure in measures.items())
-            self._tables[keys].replace(history.groupBy(*keys).agg(*figures))
+        for keys, table in self._tables.items():
+            figures = (m.fold(m.value).alias(n) for n, m in _context().items() if m.subkeys == keys[1:])
+            table.replace(history.groupBy(*keys).agg(*figures))
 
     def features(self, rows: DataFrame) -> DataFrame:
         profiles = [(table.read(), keys) for keys, table in self._tables.items()]
@@ -110,13 +105,22 @@ class FraudModel:
         return self._current.exists()
 
     def train(self, features: DataFrame) -> None:
-        """Fit to the labelled rows and save the result. The fit draws no random numbers."""
+        """Fit to the labelled rows and save the result. The fit draws no random numbers.
+
+        Rounded features have a limited number of combinations, so equal examples are merged into
+        one with a weight, and the optimiser's many passes don't grow with the data.
+        """
         spark = features.sparkSession
         # One featureless example of each class keeps the fit defined on data without any fraud.
         prior = spark.sql("SELECT explode(array(false, true)) AS fraud_flag")
-        examples = features.where("fraud_flag IS NOT NULL").unionByName(prior, allowMissingColumns=True)
-        vectors = self._hasher.transform(examples).selectExpr("features", "double(fraud_flag) AS label")
-        model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(vectors)
+        examples = (
+            features.where("fraud_flag IS NOT NULL")
+            .unionByName(prior, allowMissingColumns=True)
+            .groupBy("channel", *_FEATURES, F.expr("double(fraud_flag) AS label"))
+            .count()
+        )
+        learner = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5, weightCol="count")
+        model = learner.fit(self._hasher.transform(materialize(examples)))
         version = f"model-{uuid4().hex}"
         model.save(f"{self._current.path}/{version}")
         self._current.replace(spark.sql("SELECT :version AS version", {"version": version}))

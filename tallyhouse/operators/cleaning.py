@@ -46,6 +46,16 @@ def clean(raw: DataFrame, rules: Rules = EXTRACT_RULES) -> DataFrame:
     return enrich(first_per_key(valid_rows(raw, rules), ["transaction_id"], rules.order))
 
 
+def clean_where(raw: DataFrame, condition: Column, rules: Rules = EXTRACT_RULES) -> DataFrame:
+    """The same as ``clean(raw).where(condition)``, for a condition on the source fields.
+
+    The condition is worked out first, so the columns it reads need not pass through the shuffle.
+    """
+    judged = valid_rows(raw, rules).withColumns(_normalised_columns()).withColumn("_keep", condition)
+    first = first_per_key(judged, ["transaction_id"], rules.order)
+    return first.where("_keep").drop("_keep").withColumns(_derived_columns())
+
+
 def valid_rows(raw: DataFrame, rules: Rules = EXTRACT_RULES) -> DataFrame:
     """Rows with an id, a readable timestamp and a positive amount; the timestamp is parsed."""
     if _keeps_missing_amounts(raw, rules):

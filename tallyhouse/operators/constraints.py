@@ -35,9 +35,12 @@ def broken_rules() -> Column:
     return F.expr(f"concat_ws(',', {', '.join(names)})")
 
 
+def fits_warehouse() -> Column:
+    return F.expr(f"NOT {_BREAKS_ANY}")
+
+
 def loadable(clean: DataFrame) -> DataFrame:
-    """The rows that fit the warehouse."""
-    return clean.where(f"NOT {_BREAKS_ANY}")
+    return clean.where(fits_warehouse())
 
 
 def unloadable(clean: DataFrame) -> DataFrame:

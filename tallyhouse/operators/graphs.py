@@ -5,8 +5,10 @@ with millions of members costs no more than its links. Every pass is materialize
 short and lets a search continue after the loss of an executor.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +27,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``member`` with a ``component`` label, which is the id of one of its members.
 
     Works by randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    luckiest node around it. The graph shrinks by a constant factor in each pass, even along a
-    chain, so the number of passes is logarithmic and the total work linear.
+    luckiest node that it is known to be connected to. The graph shrinks by a constant factor in each
+    pass, even along a chain, so the number of passes is logarithmic and the total work linear.
     """
     anchors = links.groupBy("hub").agg(F.min("member").alias("b"))
     stars = lookup(links, anchors, ["hub"], spread_by="member").selectExpr("member AS a", "b")
     edges, remaining = materialize_measured(_undirected(stars))
     merges = []
     while remaining:
-        merged = materialize(_luckiest_neighbours(edges, seed=len(merges)))
+        merged = materialize(_luckiest_in_reach(edges, seed=len(merges)))
         merges.append(merged)
         ends = [(merged.toDF(end, f"new_{end}"), [end]) for end in ("a", "b")]
         named = edges.withColumn("edge", F.xxhash64("a", "b"))
@@ -73,10 +75,28 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _luckiest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    luckier = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS luckier"
+def _luckiest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with the luckiest one that a path within a single Arrow batch of edges leads to."""
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root(node: tuple) -> tuple:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            parent: dict[tuple, tuple] = {}
+            for luck_a, a, luck_b, b in zip(*batch.to_pydict().values(), strict=True):
+                winner, loser = sorted([root((luck_a, a)), root((luck_b, b))])
+                parent[loser] = winner
+            lucks, leaders = zip(*map(root, parent), strict=True)
+            members = [name for _, name in parent]
+            yield pa.record_batch({"member": members, "luck": lucks, "leader": leaders})
+
     return (
-        edges.selectExpr("explode(array(a, b)) AS member", luckier)
+        edges.selectExpr(f"xxhash64({seed}, a) AS luck_a", "a", f"xxhash64({seed}, b) AS luck_b", "b")
+        .mapInArrow(join_up, "member STRING, luck BIGINT, leader STRING")
         .groupBy("member")
-        .agg(F.expr(f"min_by(luckier, xxhash64({seed}, luckier)) AS component"))
+        .agg(F.min_by("leader", "luck").alias("component"))
     )

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.timeline import Timeline, nearest, total
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.timeline import Timeline, count, highest, nearest, total
+from tallyhouse.sources.scratch import materialize
 
 
 def top_per_key(
@@ -26,28 +28,63 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in the given unique order."""
-    counted = Timeline(rows, [], order).before(**{name: total(F.lit(1))}).rows
+    counted = Timeline(rows, [], order).before(**{name: count()}).rows()
     return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 
 def rank_descending(rows: DataFrame, value: str, key: Sequence[str], name: str) -> DataFrame:
     """Rank all rows from 1 by ``value``, highest first; ties share a rank. ``key`` is unique."""
-    placed = Timeline(rows, [], [value, *key]).after(_ahead=total(F.lit(1)), _next=nearest(value))
     if_first_of_ties = F.expr(f"IF({value} <=> _next, NULL, coalesce(_ahead, 0) + 1)")
-    ranked = placed.after(_shared=nearest(if_first_of_ties)).rows
-    return ranked.select(*rows.columns, F.coalesce(if_first_of_ties, "_shared").alias(name))
+    return (
+        Timeline(rows, [], [value, *key])
+        .after(_ahead=count(), _next=nearest(value))
+        .then()
+        .after(_shared=nearest(if_first_of_ties))
+        .rows()
+        .select(*rows.columns, F.coalesce(if_first_of_ties, "_shared").alias(name))
+    )
 
 
-def lower_medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact median of each key: the value at place ceil(n/2) in ascending order.
+def with_median(rows: DataFrame, keys: Sequence[str], value: str, unique: str, name: str) -> DataFrame:
+    """Give each row the exact median of its key, and the key's number of rows in ``n``.
 
-    ``counts`` has one row per key and value, with the number of occurrences in ``n``. The result
-    has one row per key, with the median in ``value`` and the key's total in ``n``.
+    The median is the value at place ceil(n/2) in ascending order. ``unique`` identifies a row.
     """
-    timeline = Timeline(counts.select(*keys, value, "n"), keys, [value])
-    placed = timeline.before(below=total("n")).after(above=total("n")).rows
+    if_in_the_middle = F.expr(f"IF(coalesce(_below, 0) = (n - 1) DIV 2, {value}, NULL)")
     return (
-        placed.fillna(0, ["below", "above"])
-        .where("below < n + above AND above <= n + below")
-        .selectExpr(*keys, value, "below + n + above AS n")
+        Timeline(rows, keys, [value, unique])
+        .before(_below=count())
+        .overall(n=count())
+        .then()
+        .overall(**{name: highest(if_in_the_middle)})
+        .rows()
+        .drop("_below")
+    )
+
+
+def medians_of_large_groups(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The same median, one row per key, for few keys with many positive values each.
+
+    ``counts`` is read twice and says in ``n`` how often its row's value occurs. A histogram shows
+    which narrow band of values holds each median, so only about 1% of them are shuffled and sorted.
+    """
+    # Bands are 3% wide, so even the whole range of doubles has under 50,000 of them for a window.
+    banded = counts.withColumn("_band", F.expr(f"floor(least(ln({value}), 710) * 32)"))
+    of_key = Window.partitionBy(*keys)
+    middle_bands = materialize(
+        banded.groupBy(*keys, "_band")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("_all", F.sum("n").over(of_key))
+        .withColumn("_below", F.sum("n").over(of_key.orderBy("_band")) - F.col("n"))
+        .withColumn("_place", F.expr("(_all + 1) DIV 2 - _below"))
+        .where("_place BETWEEN 1 AND n")
+        .select(*keys, "_band", "_place")
+    )
+    candidates = (
+        lookup(banded, middle_bands, [*keys, "_band"], spread_by=value)
+        .where("_place IS NOT NULL")
+        .groupBy(*keys, "_place", value)
+        .agg(F.sum("n").alias("n"))
     )
+    placed = Timeline(candidates, keys, [value]).before(_below=total("n")).rows()
+    return placed.where("_place - coalesce(_below, 0) BETWEEN 1 AND n").select(*keys, value)

@@ -56,12 +56,8 @@ SUITE = (
     TOP_MERCHANTS,
     BALANCE_INTEGRITY,
 )
-INPUT_COLUMNS = (
-    "timestamp",
-    "amount_ngn",
-    "fraud_flag",
-    *dict.fromkeys(report.column for report in SUITE if report.column),
-)
+_GROUP_COLUMNS = tuple(dict.fromkeys(report.column for report in SUITE if report.column))
+INPUT_COLUMNS = ("timestamp", "amount_ngn", "fraud_flag", *_GROUP_COLUMNS)
 _FIGURES = ("n", "total_ngn", "mean_ngn", "fraud_rate", "period_start", "period_end")
 
 
@@ -78,32 +74,16 @@ def summary(clean: DataFrame) -> DataFrame:
 
 def grouped_report(clean: DataFrame, report: Report) -> DataFrame:
     """One report, with its group column under its own name and type."""
-    group = F.col("label").cast(clean.schema[report.column].dataType).alias(report.column)
-    return _ranked(tally(clean, [report]), [report]).select(group, *report.figures, "position")
+    tallies = _labelled(clean.groupBy(report.column).agg(*_additive_figures()), [report])
+    return _ranked(tallies, [report]).select(report.column, *report.figures, "position")
 
 
-def tally(clean: DataFrame, reports: Sequence[Report] = SUITE) -> DataFrame:
+def tally(clean: DataFrame) -> DataFrame:
     """Additive figures for each report and group; ``label`` is the group as text."""
-    labels = ", ".join(f"'{r.name}', CAST({r.column or 'NULL'} AS STRING)" for r in reports)
-    return (
-        clean.selectExpr(
-            f"stack({len(reports)}, {labels}) AS (report, label)",
-            "timestamp",
-            "amount_ngn",
-            "fraud_flag",
-        )
-        .where(f"label IS NOT NULL OR report = '{SUMMARY.name}'")
-        .groupBy(*TALLY_KEY)
-        .agg(
-            measures.row_count(),
-            measures.total_amount(),
-            measures.frauds(),
-            measures.labelled(),
-            F.expr("count_if(NOT isnan(amount_ngn) AND amount_ngn IS NOT NULL) AS amounts"),
-            F.expr("min(timestamp) AS period_start"),
-            F.expr("max(timestamp) AS period_end"),
-        )
-    )
+    # The columns with few values are crossed, so that a row is counted twice, not eight times.
+    crossed = [column for column in _GROUP_COLUMNS if column != TOP_MERCHANTS.column]
+    cells = clean.groupingSets([crossed, [TOP_MERCHANTS.column]], *_GROUP_COLUMNS)
+    return add_up(_labelled(cells.agg(*_additive_figures()), SUITE))
 
 
 def add_up(tallies: DataFrame) -> DataFrame:
@@ -127,6 +107,28 @@ def present(tallies: DataFrame) -> DataFrame:
     )
 
 
+def _additive_figures() -> list[Column]:
+    return [
+        measures.row_count(),
+        measures.total_amount(),
+        measures.frauds(),
+        measures.labelled(),
+        F.expr("count(nanvl(amount_ngn, NULL)) AS amounts"),
+        F.expr("min(timestamp) AS period_start"),
+        F.expr("max(timestamp) AS period_end"),
+    ]
+
+
+def _labelled(cells: DataFrame, reports: Sequence[Report]) -> DataFrame:
+    """List each cell under every report whose column it has a value for."""
+    labels = ", ".join(f"'{r.name}', CAST({r.column or 'NULL'} AS STRING)" for r in reports)
+    listed = cells.selectExpr("*", f"stack({len(reports)}, {labels}) AS (report, label)")
+    if SUMMARY not in reports:
+        return listed.where("label IS NOT NULL")
+    # Every clean row has a status, so the cells with one hold each row exactly once.
+    return listed.where(f"IF(report = '{SUMMARY.name}', status, label) IS NOT NULL")
+
+
 def _ranked(tallies: DataFrame, reports: Sequence[Report]) -> DataFrame:
     rate = F.try_divide("frauds", "labelled")
     figures = tallies.withColumns(

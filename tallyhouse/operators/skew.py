@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 MIN_BLOCK_ROWS_SETTING = "spark.tallyhouse.minBlockRows"
 SAMPLES_PER_BLOCK = 16
+MAX_BLOCKS = 20_000
 
-_DEFAULT_MIN_BLOCK_ROWS = 5_000
+_DEFAULT_MIN_BLOCK_ROWS = 20_000
 _BLOCKS_PER_PARTITION = 4
-_MAX_BLOCKS = 20_000
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -27,12 +27,12 @@ def block_sample(rows: DataFrame, total: int) -> DataFrame | None:
     """A sample in which ``SAMPLES_PER_BLOCK`` rows stand for one block of ``rows``.
 
     None if all ``total`` rows fit a couple of blocks, so that no key can be hot. The sample has at
-    most about ``SAMPLES_PER_BLOCK * _MAX_BLOCKS`` rows, however large the input.
+    most about ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` rows, however large the input.
     """
     conf = rows.sparkSession.conf
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     smallest = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
-    blocks = min(partitions * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
+    blocks = min(partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS)
     block_rows = max(total / blocks, smallest, SAMPLES_PER_BLOCK)
     if total <= 2 * block_rows:
         return None

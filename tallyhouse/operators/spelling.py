@@ -1,10 +1,14 @@
 """Finding texts that are one typo apart, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
+# Place 0 deletes nothing, so its rest is the whole form.
 _EACH_DELETION = """
     posexplode(transform(
-        sequence(1, length(form)), place -> xxhash64(left(form, place - 1) || substr(form, place + 1))
+        sequence(0, length(form)), at -> xxhash64(left(form, at - 1) || substr(form, at + 1))
     )) AS (place, rest)
 """
 
@@ -17,17 +21,24 @@ def one_edit_pairs(forms: DataFrame) -> DataFrame:
 
     Each form is listed with every rest that deleting one code point leaves. Two forms differ by a
     replacement when they leave the same rest at the same place, and by an insertion when one is a
-    rest of the other. So the joins meet only true pairs, and they move hashes rather than text.
+    rest of the other. So the joins meet only true pairs, and they move hashes rather than text. The
+    alphabet limits how many forms can share a rest.
     """
-    # The optimizer doesn't know how much exploding adds, and must not broadcast the result.
-    rests = forms.selectExpr("xxhash64(form) AS id", _EACH_DELETION).hint("merge")
-    replaced = rests.join(rests.withColumnRenamed("id", "other"), ["place", "rest"])
-    shortened = rests.selectExpr("id", "rest AS other").join(
-        forms.selectExpr("xxhash64(form) AS other"), "other", "left_semi"
+    # A fixed count: the forms are so small that Spark would leave the hashing to very few tasks.
+    tasks = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rests = materialize(
+        forms.repartition(tasks, "form")
+        .selectExpr("form", "xxhash64(form) AS id")
+        .selectExpr("id", _EACH_DELETION)
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("rest")))
+        .where("sharers > 1")
     )
-    candidates = replaced.where("id < other").select("id", "other").unionByName(shortened).distinct()
+    twins = rests.selectExpr("id AS other", "place", "rest")
+    replaced = rests.join(twins, ["place", "rest"]).where("id < other").select("id", "other")
+    shortened = rests.where("place > 0").join(twins.where("place = 0"), "rest").select("id", "other")
     return (
-        candidates.hint("merge")
+        replaced.union(shortened)
+        .distinct()
         .join(forms.selectExpr("xxhash64(form) AS id", "struct(*) AS x"), "id")
         .join(forms.selectExpr("xxhash64(form) AS other", "struct(*) AS y"), "other")
         .where("levenshtein(x.form, y.form, 1) = 1")

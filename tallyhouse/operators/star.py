@@ -1,6 +1,8 @@
 """Dimensions and facts, built from clean rows that fit the warehouse."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import as_money
@@ -9,38 +11,61 @@ from tallyhouse.operators.ranking import number_rows
 from tallyhouse.schemas import (
     ACCOUNTS,
     CUSTOMERS,
+    DIMENSIONS,
     FACTS,
     LOCATIONS,
     MERCHANTS,
     MONEY_COLUMNS,
     TableSpec,
 )
+from tallyhouse.sources.scratch import materialize
+
+
+def sightings(
+    rows: DataFrame, dimensions: Sequence[TableSpec] = DIMENSIONS, order: str = "source_row"
+) -> dict[TableSpec, DataFrame]:
+    """For each dimension, the values that ``rows`` show for it, each with its ``first_row``.
+
+    However many dimensions there are, the rows are read once.
+    """
+    sets = [list(dimension.pair or dimension.columns) for dimension in dimensions]
+    first_row = F.min(order).alias("first_row")
+    if len(sets) == 1:
+        return {dimensions[0]: rows.groupBy(sets[0]).agg(first_row)}
+
+    columns = list(dict.fromkeys(column for each in sets for column in each))
+    filled = ", ".join(f"IF(grouping({c}) = 0, '{c}', NULL)" for c in sorted(columns))
+    seen = materialize(
+        rows.groupingSets(sets, *columns).agg(first_row, F.expr(f"concat_ws(',', {filled}) AS kind"))
+    )
+    return {
+        dimension: seen.where(f"kind = '{','.join(sorted(each))}'").select(*each, "first_row")
+        for dimension, each in zip(dimensions, sets, strict=True)
+    }
 
 
-def members(
-    rows: DataFrame, dimension: TableSpec, order: str = "source_row", known: DataFrame | None = None
-) -> DataFrame:
-    """The dimension's members that occur in ``rows`` and are not among the ``known`` ones.
+def members(seen: DataFrame, dimension: TableSpec, known: DataFrame | None = None) -> DataFrame:
+    """The dimension's rows for its ``sightings``, leaving out the ``known`` members.
 
     An account goes to the first customer seen on it. Merchants and locations get surrogate keys
     without gaps in order of first appearance, from 1 or after the highest known key.
     """
-    natural_key = dimension.pair or (dimension.key,)
-    attributes = dimension.pair or dimension.columns
-    seen = rows.groupBy(*attributes).agg(F.min(order).alias("first_row"))
     if dimension is ACCOUNTS:
         owner = F.min_by(CUSTOMERS.key, "first_row").alias(CUSTOMERS.key)
         seen = seen.groupBy(ACCOUNTS.key).agg(owner)
     if known is not None:
-        seen = unseen(seen, known, natural_key)
+        seen = unseen(seen, known, dimension.pair or [dimension.key])
     if dimension.pair:
         seen = number_rows(seen, ["first_row"], dimension.key)
         if known is not None:
-            highest_key = known.selectExpr(f"coalesce(max({dimension.key}), 0)").scalar()
-            seen = seen.withColumn(dimension.key, F.col(dimension.key) + highest_key)
+            seen = seen.withColumn(dimension.key, F.col(dimension.key) + highest_key(known, dimension))
     return seen.select(dimension.columns)
 
 
+def highest_key(table: DataFrame, dimension: TableSpec) -> Column:
+    return table.selectExpr(f"coalesce(max({dimension.key}), 0)").scalar()
+
+
 def with_surrogate_keys(rows: DataFrame, merchants: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``merchant_id`` and ``location_id``; null where the dimension lacks the member.
 

@@ -2,16 +2,19 @@
 
 ``Window.partitionBy("account_id")`` hands the pooled account to a single task. A ``Timeline`` cuts
 each oversized key into blocks of consecutive rows, runs the window inside each block, and carries
-one summary row per block across the cuts. The result equals that of the plain window.
+one summary row per block across the cuts. The result equals that of the plain window, and without
+an oversized key, so does the plan.
 
-    Timeline(facts, ["account_id"], ["timestamp", "source_row"]).before(
-        previous_id=nearest("transaction_id"), spent=total("amount_ngn")
-    ).rows
+    Timeline(facts, ["account_id"], ["timestamp", "source_row"])
+    .before(previous_id=nearest("transaction_id"), spent=total("amount_ngn"))
+    .overall(rows_on_device=count().per("device_id"))
+    .rows()
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from copy import copy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from enum import Enum
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,13 +22,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.skew import SAMPLES_PER_BLOCK, block_sample, key_hash
+from tallyhouse.operators.skew import MAX_BLOCKS, SAMPLES_PER_BLOCK, block_sample, key_hash
 from tallyhouse.sources.scratch import materialize_measured
 
 # The order in which transactions happened; the input order settles equal timestamps.
 TIME_ORDER = ("timestamp", "source_row")
 
 
+class _Span(Enum):
+    BEFORE = "before"
+    AFTER = "after"
+    OVERALL = "overall"
+
+    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        whole = Window.partitionBy(*keys)
+        if self is _Span.OVERALL:
+            return whole
+        # Later rows are reached by sorting backwards: a frame open at the end takes quadratic time.
+        ordered = whole.orderBy(*(order if self is _Span.BEFORE else map(F.desc, order)))
+        return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
 @dataclass(frozen=True)
 class Measure:
     """An aggregate that can be computed piece by piece.
@@ -38,12 +55,22 @@ class Measure:
     fold: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
     positional: bool = False
+    subkeys: tuple[str, ...] = ()
+    span: _Span = _Span.OVERALL
+
+    def per(self, *subkeys: str) -> "Measure":
+        """Consider only the rows that also agree with the row in these columns."""
+        return replace(self, subkeys=subkeys)
 
 
 def total(value: Column | str) -> Measure:
     return Measure(value, F.sum, lambda own, other: F.coalesce(own + other, own, other))
 
 
+def count() -> Measure:
+    return total(F.lit(1))
+
+
 def lowest(value: Column | str) -> Measure:
     return Measure(value, F.min, F.least)
 
@@ -53,74 +80,92 @@ def highest(value: Column | str) -> Measure:
 
 
 def nearest(value: Column | str) -> Measure:
-    """The non-null value closest to the row."""
+    """The non-null value closest to the row, before or after it."""
     return Measure(value, partial(F.last, ignorenulls=True), F.coalesce, positional=True)
 
 
 class Timeline:
     """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a key.
 
-    The rows are materialized, so pass only the columns that are needed.
+    The rows are materialized, so pass only the columns that are needed. All measures share one
+    shuffle.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = TIME_ORDER):
         # Sorting by the hash first also spares most comparisons of ids with a common prefix.
         self._keys = ["_group", *keys]
         self._order = list(order)
-        grouped, count = materialize_measured(rows.withColumn("_group", key_hash(keys)))
-        self._cuts = self._find_cuts(grouped, count)
+        self._measures: dict[str, Measure] = {}
+        grouped, size = materialize_measured(rows.withColumn("_group", key_hash(keys)))
+        self._cuts = self._find_cuts(grouped, size)
         self._rows = grouped.withColumn("_block", self._block_number(grouped))
 
-    @property
-    def rows(self) -> DataFrame:
-        return self._rows.drop("_group", "_block")
-
     def before(self, **measures: Measure) -> "Timeline":
         """Add a column for each measure, taken over the earlier rows of the same key."""
-        return self._scan(measures, F.asc, F.max_by)
+        return self._adding(measures, _Span.BEFORE)
 
     def after(self, **measures: Measure) -> "Timeline":
         """Add a column for each measure, taken over the later rows of the same key."""
-        return self._scan(measures, F.desc, F.min_by)
+        return self._adding(measures, _Span.AFTER)
 
-    def _scan(
-        self, measures: Mapping[str, Measure], direction: Callable, at_end: Callable
-    ) -> "Timeline":
-        def passed(keys: list[str], order: list[str]) -> WindowSpec:
-            window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
+    def overall(self, **measures: Measure) -> "Timeline":
+        """Add a column for each measure, taken over all rows of the same key."""
+        return self._adding(measures, _Span.OVERALL)
+
+    def then(self) -> "Timeline":
+        """Let the measures that follow use the columns added so far."""
+        continued = copy(self)
+        continued._rows, continued._measures = self._measured(), {}
+        return continued
+
+    def rows(self) -> DataFrame:
+        return self._measured().drop("_group", "_block")
+
+    def _adding(self, measures: Mapping[str, Measure], span: _Span) -> "Timeline":
+        extended = copy(self)
+        extended._measures = self._measures | {n: replace(m, span=span) for n, m in measures.items()}
+        return extended
+
+    def _measured(self) -> DataFrame:
+        block = [*self._keys, "_block"]
+        rows = self._rows.repartition(*block).withColumns(
+            {
+                name: m.fold(m.value).over(m.span.window([*block, *m.subkeys], self._order))
+                for name, m in self._measures.items()
+            }
+        )
+        if self._cuts:
+            for subkeys in dict.fromkeys(m.subkeys for m in self._measures.values()):
+                rows = self._carry_across_cuts(rows, subkeys)
+        return rows
+
+    def _carry_across_cuts(self, rows: DataFrame, subkeys: tuple[str, ...]) -> DataFrame:
+        measures = {name: m for name, m in self._measures.items() if m.subkeys == subkeys}
+        keys = [*self._keys, *subkeys]
 
         def summary(measure: Measure) -> Column:
             if not measure.positional:
                 return measure.fold(measure.value)
-            return at_end(measure.value, F.when(F.isnotnull(measure.value), F.struct(*self._order)))
+            at_edge = F.max_by if measure.span is _Span.BEFORE else F.min_by
+            return at_edge(measure.value, F.when(F.isnotnull(measure.value), self._position()))
 
-        block = [*self._keys, "_block"]
-        in_block = passed(block, self._order)
-        scanned = copy(self)
-        scanned._rows = self._rows.withColumns(
-            {name: measure.fold(measure.value).over(in_block) for name, measure in measures.items()}
-        )
-        if not self._cuts:
-            return scanned
+        def merged(name: str, measure: Measure) -> Column:
+            own, carried = F.col(name), F.col(f"_carried.{name}")
+            is_whole = measure.span is _Span.OVERALL
+            return F.coalesce(carried, own) if is_whole else measure.merge(own, carried)
 
-        other_blocks = passed(self._keys, ["_block"])
-        carried = (
+        across = (m.fold(n).over(m.span.window(keys, ["_block"])).alias(n) for n, m in measures.items())
+        blocks = (
             self._rows.where(self._is_cut())
-            .groupBy(*block)
+            .groupBy(*keys, "_block")
             .agg(*(summary(measure).alias(name) for name, measure in measures.items()))
-            .select(
-                *block,
-                F.struct(
-                    *(m.fold(name).over(other_blocks).alias(name) for name, m in measures.items())
-                ).alias("_carried"),
-            )
+            .select(*keys, "_block", F.struct(*across).alias("_carried"))
         )
-        merged = {n: m.merge(F.col(n), F.col(f"_carried.{n}")) for n, m in measures.items()}
-        # One row per block of a cut key, and the sample bounds the number of those blocks.
-        joined = join_on(scanned._rows, F.broadcast(carried), block, "left")
-        scanned._rows = joined.withColumns(merged).drop("_carried")
-        return scanned
+        if not subkeys:
+            # One row per block of a cut key: at most about twice MAX_BLOCKS.
+            blocks = F.broadcast(blocks)
+        joined = join_on(rows, blocks, [*keys, "_block"], "left")
+        return joined.withColumns({n: merged(n, m) for n, m in measures.items()}).drop("_carried")
 
     def _position(self) -> Column:
         return F.struct("_group", *self._order)
@@ -128,9 +173,9 @@ class Timeline:
     def _is_cut(self) -> Column:
         return F.expr(f"_group IN ({', '.join(f'{group}L' for group in self._cuts)})")
 
-    def _find_cuts(self, rows: DataFrame, count: int) -> dict[int, str]:
+    def _find_cuts(self, rows: DataFrame, size: int) -> dict[int, str]:
         """For each oversized key in ascending order, the positions to cut at as a JSON array."""
-        sample = block_sample(rows, count)
+        sample = block_sample(rows, size)
         if sample is None:
             return {}
         positions = F.sort_array(F.collect_list(self._position()))
@@ -145,7 +190,7 @@ class Timeline:
             return F.lit(0)
         cuts_type = ArrayType(ArrayType(rows.select("_group", *self._order).schema))
         cuts = F.flatten(F.from_json(F.lit(f"[{','.join(self._cuts.values())}]"), cuts_type))
-        steps = F.expr(f"array({', '.join(str(2**bit) for bit in reversed(range(16)))})")
+        steps = F.lit([2**bit for bit in range(MAX_BLOCKS.bit_length(), -1, -1)])
 
         def advance(behind: Column, step: Column) -> Column:
             reached = F.try_element_at(cuts, behind + step) <= self._position()

@@ -15,7 +15,7 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loadable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return constraints.loadable(clean_rows(spark, data_dir))
+    return cleaning.clean_where(read_raw(spark, data_dir), constraints.fits_warehouse())
 
 
 def ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:

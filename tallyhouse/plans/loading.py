@@ -38,9 +38,10 @@ def load_warehouse(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     stops later only needs to run again.
     """
     rows = constraints.loadable(clean)
+    seen = star.sightings(rows)
 
     def draft(dimension: TableSpec) -> Draft:
-        return warehouse[dimension].draft(star.members(rows, dimension))
+        return warehouse[dimension].draft(star.members(seen[dimension], dimension))
 
     set_aside = partial(warehouse.load_quarantine.draft, constraints.unloadable(clean))
     *dimensions, quarantine = run_together(
@@ -72,9 +73,10 @@ def load_database(clean: DataFrame, database: Database) -> DataFrame:
     can when an executor is lost just after committing.
     """
     rows = constraints.loadable(clean)
+    seen = star.sightings(rows)
 
     def prepare(dimension: TableSpec) -> DataFrame:
-        return materialize(star.members(rows, dimension))
+        return materialize(star.members(seen[dimension], dimension))
 
     prepared = run_together(database.spark, (partial(prepare, d) for d in DIMENSIONS))
     sent = dict(zip(DIMENSIONS, prepared))
@@ -153,7 +155,8 @@ def load_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _save_dimension(spark: SparkSession, data_dir: str, output_dir: str | None, dimension: TableSpec) -> DataFrame:
-    members = star.members(loadable_rows(spark, data_dir), dimension)
+    seen = star.sightings(loadable_rows(spark, data_dir), [dimension])
+    members = star.members(seen[dimension], dimension)
     return Outputs(spark, output_dir).warehouse()[dimension].replace(members)
 
 
@@ -189,8 +192,10 @@ def fact_transactions(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _save_facts(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    seen = star.sightings(rows, [MERCHANTS, LOCATIONS])
+
     def save(dimension: TableSpec) -> DataFrame:
-        return warehouse[dimension].replace(star.members(rows, dimension))
+        return warehouse[dimension].replace(star.members(seen[dimension], dimension))
 
     keyed = run_together(warehouse.spark, [partial(save, MERCHANTS), partial(save, LOCATIONS)])
     return warehouse[FACTS].replace(star.facts(rows, *keyed))

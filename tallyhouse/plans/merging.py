@@ -4,6 +4,7 @@ Every step adds only what is missing or replaces by key, and dimensions go befor
 can be repeated, or rerun after a stop at any point, with the same outcome.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,17 @@ from tallyhouse.sources.tables import SavedTable
 from tallyhouse.sources.warehouse import Outputs, Warehouse
 
 
-def add_members(messages: DataFrame, warehouse: Warehouse, dimension: TableSpec) -> DataFrame:
-    """Append the members that the dimension lacks, and return the whole dimension."""
+def add_members(seen: Mapping[TableSpec, DataFrame], warehouse: Warehouse, dimension: TableSpec) -> DataFrame:
+    """Append the sighted members that the dimension lacks, and return the whole dimension."""
     table = warehouse[dimension]
-    table.append(star.members(messages, dimension, "feed_row", known=table.read()))
+    table.append(star.members(seen[dimension], dimension, known=table.read()))
     return table.read()
 
 
 def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     """Insert new and replace corrected facts. Only the feed's own rows are written."""
     messages = changes.accepted(feed)
-    add = partial(add_members, messages, warehouse)
+    add = partial(add_members, star.sightings(messages, order="feed_row"), warehouse)
     merchants, locations, *_ = run_together(
         warehouse.spark,
         [
@@ -69,12 +70,12 @@ def surrogate_key_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     """Add the feed's new merchants and locations to the stored ones without renumbering any."""
     warehouse = Outputs(spark, output_dir).warehouse()
     messages = changes.accepted(read_feed(spark, data_dir))
+    seen = star.sightings(messages, [MERCHANTS, LOCATIONS], "feed_row")
 
     def merge(label: str, dimension: TableSpec) -> DataFrame:
         before = _open_dimension(warehouse, data_dir, dimension)
-        highest_before = before.selectExpr(f"coalesce(max({dimension.key}), 0)").scalar()
-        after = add_members(messages, warehouse, dimension).toDF("member_id", "name", "detail")
-        is_new = F.col("member_id") > highest_before
+        after = add_members(seen, warehouse, dimension).toDF("member_id", "name", "detail")
+        is_new = F.col("member_id") > star.highest_key(before, dimension)
         return after.select(F.lit(label).alias("dimension"), "*", is_new.alias("is_new"))
 
     merges = [partial(merge, "merchant", MERCHANTS), partial(merge, "location", LOCATIONS)]
@@ -87,22 +88,21 @@ def account_dimension_merge(spark: SparkSession, data_dir: str, output_dir: str
     """Add the feed's new customers and accounts, and count who else was seen on each account."""
     warehouse = Outputs(spark, output_dir).warehouse()
     messages = changes.accepted(read_feed(spark, data_dir))
-    first_sightings = messages.groupBy(ACCOUNTS.columns).agg(F.min("feed_row").alias("feed_row"))
-    sightings, customers_before, accounts_before = run_together(
+    seen, customers_before, accounts_before = run_together(
         spark,
         [
-            partial(materialize, first_sightings),
+            partial(star.sightings, messages, [CUSTOMERS, ACCOUNTS], "feed_row"),
             partial(_open_dimension, warehouse, data_dir, CUSTOMERS),
             partial(_open_dimension, warehouse, data_dir, ACCOUNTS),
         ],
     )
-    add_members(sightings, warehouse, CUSTOMERS)
-    accounts = add_members(sightings, warehouse, ACCOUNTS)
+    add_members(seen, warehouse, CUSTOMERS)
+    accounts = add_members(seen, warehouse, ACCOUNTS)
 
-    new_customers = star.members(sightings, CUSTOMERS, "feed_row", known=customers_before)
+    new_customers = star.members(seen[CUSTOMERS], CUSTOMERS, known=customers_before)
     owners = accounts.withColumnRenamed("customer_id", "owner")
     others = (
-        lookup(sightings, owners, ["account_id"], spread_by="customer_id")
+        lookup(seen[ACCOUNTS], owners, ["account_id"], spread_by="customer_id")
         .groupBy("account_id")
         .agg(F.expr("count_if(NOT customer_id <=> owner) AS others"))
     )

@@ -45,7 +45,8 @@ class AccountBalances(CleanFeedJob):
         return (
             Timeline(entries, ["account_id"], ["feed_row"])
             .before(latest_so_far=highest("as_of"))
-            .rows.groupBy("account_id")
+            .rows()
+            .groupBy("account_id")
             .agg(
                 F.expr("max(struct(as_of, feed_row, balance_ngn, transaction_id)) AS latest"),
                 F.expr("sum(n) AS n"),

@@ -14,15 +14,19 @@ from tests.faults import Stop, stopping_before
 from tests.rows import NAN, raw
 
 
+def members(rows, dimension):
+    return star.members(star.sightings(rows, [dimension])[dimension], dimension)
+
+
 def test_keys_follow_first_appearance_and_null_is_a_member(spark):
     rows = clean(raw(spark, *({"merchant_name": name} for name in ("B", None, "A", "B"))))
-    assert column(star.members(rows, MERCHANTS), "merchant_name", "merchant_id") == ["B", None, "A"]
+    assert column(members(rows, MERCHANTS), "merchant_name", "merchant_id") == ["B", None, "A"]
 
 
 def test_an_account_goes_to_the_first_customer_in_input_order(spark):
     rows = clean(raw(spark, {"customer_id": "C2"}, {"timestamp": "2020-01-01 00:00:00"}))
-    assert_same_rows(star.members(rows, ACCOUNTS), [("A1", "C2")])
-    assert_same_rows(star.members(rows, CUSTOMERS), [("C1",), ("C2",)])
+    assert_same_rows(members(rows, ACCOUNTS), [("A1", "C2")])
+    assert_same_rows(members(rows, CUSTOMERS), [("C1",), ("C2",)])
 
 
 def test_money_is_rounded_as_written_with_halves_away_from_zero(spark):

@@ -1,14 +1,18 @@
 """The operators that split hot keys give the answers of plain windows and joins."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.velocity import trailing_activity
 from tallyhouse.operators.joins import lookup, unseen
-from tallyhouse.operators.ranking import lower_medians, number_rows, rank_descending
+from tallyhouse.operators.ranking import medians_of_large_groups, number_rows, rank_descending, with_median
 from tallyhouse.operators.timeline import Timeline, highest, lowest, nearest, total
+from tallyhouse.plans.datasets import ledger_rows
 from tallyhouse.session import temporary_settings
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, stated
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -22,6 +26,7 @@ def events(spark):
         "id",
         "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 3 = 0 THEN 'warm' ELSE string(id % 101) END AS key",
         "IF(id % 4 = 0, 500, pmod(hash(id), 1000)) AS instant",
+        "nullif(id % 7, 0) AS kind",
         "IF(pmod(hash(id, 1), 150) = 0 OR id % 5 = 1 AND key IS NOT NULL, id % 17, NULL) AS value",
     )
 
@@ -33,16 +38,26 @@ def largest_task(rows):
     return max(map(tasks.count, set(tasks)))
 
 
-@pytest.mark.parametrize(("side", "direction"), [("before", F.asc), ("after", F.desc)])
-def test_a_timeline_equals_a_window(events, side, direction):
-    scan = getattr(Timeline(events, ["key"], ["instant", "id"]), side)
-    scanned = scan(a=total("value"), b=lowest("value"), c=highest("value"), d=nearest("value")).rows
-
-    ordered = Window.partitionBy("key").orderBy(direction("instant"), direction("id"))
-    passed = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    plain = (F.sum("value"), F.min("value"), F.max("value"), F.last("value", ignorenulls=True))
-    assert_same_rows(scanned, events.select("*", *(measure.over(passed) for measure in plain)))
-    assert largest_task(scanned) < ROWS / 3
+@pytest.mark.parametrize("subkeys", [(), ("kind",)])
+def test_a_timeline_equals_plain_windows(events, subkeys):
+    whole = Window.partitionBy("key", *subkeys)
+    ordered = whole.orderBy("instant", "id")
+    windows = {
+        "before": ordered.rowsBetween(Window.unboundedPreceding, -1),
+        "after": ordered.rowsBetween(1, Window.unboundedFollowing),
+        "overall": whole,
+    }
+    cases = [(span, *pair) for span in windows for pair in ((total, F.sum), (lowest, F.min), (highest, F.max))]
+    cases += [("before", nearest, partial(F.last, ignorenulls=True))]
+    cases += [("after", nearest, partial(F.first, ignorenulls=True))]
+
+    timeline, plain = Timeline(events, ["key"], ["instant", "id"]), {}
+    for span, measure, aggregate in cases:
+        name = f"{measure.__name__}_{span}"
+        timeline = getattr(timeline, span)(**{name: measure("value").per(*subkeys)})
+        plain[name] = aggregate("value").over(windows[span])
+    assert_same_rows(timeline.rows(), events.withColumns(plain))
+    assert largest_task(timeline.rows()) < ROWS / 3
 
 
 def test_numbering_has_no_gaps(events):
@@ -57,9 +72,17 @@ def test_ties_share_a_rank_across_blocks(events):
 
 
 def test_medians_are_exact(events):
-    counts = events.groupBy("key", "instant").agg(F.count("*").alias("n"))
-    middle = F.expr("sort_array(collect_list(instant))[(count(*) - 1) DIV 2]")
-    assert_same_rows(lower_medians(counts, ["key"], "instant"), events.groupBy("key").agg(middle, F.count("*")))
+    rows = events.selectExpr("key", "id", "instant + 0.5D AS amount")
+    expected = rows.groupBy("key").agg(F.expr("sort_array(collect_list(amount))[(count(*) - 1) DIV 2]"))
+    on_every_row = with_median(rows, ["key"], "amount", "id", "median")
+    assert_same_rows(on_every_row.select("key", "median").distinct(), expected)
+    assert_same_rows(medians_of_large_groups(rows.withColumn("n", F.lit(1)), ["key"], "amount"), expected)
+
+
+@pytest.mark.parametrize("busy_from", [1, 100])
+def test_velocity_is_the_same_for_accounts_that_count_as_busy(spark, awkward_dir, busy_from):
+    activity = trailing_activity(ledger_rows(spark, awkward_dir), busy_from)
+    assert_same_rows(activity, stated("account_velocity", awkward_dir))
 
 
 def test_a_lookup_spreads_a_hot_key_and_matches_null_with_null(spark, events):
