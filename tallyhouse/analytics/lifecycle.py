@@ -8,7 +8,7 @@ from tallyhouse.functions.times import month_number, month_of
 from tallyhouse.jobs import job
 from tallyhouse.operators.timeline import TIME_ORDER, Timeline, count, nearest
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Outputs
 
 
@@ -83,6 +83,7 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
 
 
 @job
+@scratch_scope()
 def account_owner_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save who used each account when, which the account dimension's single owner hides."""
     history = owner_runs(clean_rows(spark, data_dir))

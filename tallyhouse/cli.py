@@ -1,4 +1,4 @@
-"""The command line: ``etl`` for the whole run, ``run`` for any one job, ``list`` to see them."""
+"""The command line. ``etl`` is the whole run, and ``run`` starts any single job."""
 
 import argparse
 import inspect
@@ -17,12 +17,16 @@ from tallyhouse.operators.constraints import IntegrityError
 from tallyhouse.operators.sampling import SAMPLE_FRACTION, SEED
 from tallyhouse.plans.cleaning import CLEANING_AUDIT
 from tallyhouse.plans.etl import OUTPUT_DIR_VARIABLE, EtlOptions, NoSnapshot, run_etl
+from tallyhouse.plans.ingest import save_parsed_lines
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Connection
-from tallyhouse.sources.inputs import SchemaMismatch, read_source
+from tallyhouse.sources.exports import parse_csv_lines, parse_json_lines
+from tallyhouse.sources.inputs import SchemaMismatch, read_export_files, read_source
+from tallyhouse.sources.tables import SavedTable
 from tallyhouse.sources.warehouse import Outputs
 
 _SHOWN_ROWS = 50
+_PARSERS = {"csv": parse_csv_lines, "json": parse_json_lines}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -71,6 +75,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", help="folder for the tables that the job keeps")
     run.add_argument("--save-as", help="new Parquet folder for the whole result")
 
+    ingest = commands.add_parser("ingest", help="make a full snapshot from text exports")
+    ingest.set_defaults(command=_ingest)
+    ingest.add_argument("format", choices=_PARSERS)
+    ingest.add_argument("files", help="folder or glob of the exports")
+    ingest.add_argument("output_dir", help="folder to continue from with etl --skip-extract")
+
+    compact = commands.add_parser("compact", help="make a saved table one plain Parquet folder")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("table", help="path of the table")
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser
 
@@ -114,6 +128,20 @@ def _run(options: argparse.Namespace) -> None:
         _show(options.job, result)
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    spark = build_session()
+    parsed = _PARSERS[options.format](read_export_files(spark, options.files))
+    lines = save_parsed_lines(parsed, Outputs(spark, options.output_dir))
+    _show("lines", lines.groupBy("malformed").count())
+
+
+def _compact(options: argparse.Namespace) -> None:
+    table = SavedTable(build_session(), options.table)
+    print(f"current {table.compact()}")
+    for path in table.superseded():
+        print(f"superseded {path}")
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")

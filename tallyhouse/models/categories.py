@@ -16,7 +16,7 @@ from tallyhouse.functions.text import is_known
 from tallyhouse.jobs import job
 from tallyhouse.operators.joins import absent_from, lookup, lookup_each
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Outputs
 
 TRAINED_UNTIL = date(2024, 7, 1)
@@ -95,6 +95,7 @@ def with_size(clean: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def predict_categories(clean: DataFrame, outputs: Outputs, trained_until: date = TRAINED_UNTIL) -> DataFrame:
     """Train on valid codes before a day, predict all other rows, and record the accuracy."""
     rows = materialize(with_size(clean))

@@ -15,7 +15,7 @@ from tallyhouse.models.evaluation import score_quality
 from tallyhouse.operators.joins import lookup_each
 from tallyhouse.operators.timeline import Measure, Timeline, count, highest, lowest, total
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Outputs
 
 SCORED_FROM = date(2024, 7, 1)
@@ -135,6 +135,7 @@ class FraudModel:
         return scored.select(*features.columns, vector_to_array("probability")[1].alias("score"))
 
 
+@scratch_scope()
 def train_and_score(clean: DataFrame, outputs: Outputs, scored_from: date = SCORED_FROM) -> DataFrame:
     """Learn from the rows before a day; score the rest and record how well that went."""
     features = materialize(features_over_time(clean))

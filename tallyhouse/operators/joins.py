@@ -38,11 +38,9 @@ def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFram
     return absent_from(rows, history, keys)
 
 
-def overlay(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
-) -> DataFrame:
-    """``changes``, plus the rows whose keys are not in ``replaced`` (by default, in changes)."""
-    return absent_from(rows, changes if replaced is None else replaced, keys).unionByName(changes)
+def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``changes``, plus the rows whose keys are not among them."""
+    return absent_from(rows, changes, keys).unionByName(changes)
 
 
 class Lookup:

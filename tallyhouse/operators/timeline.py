@@ -23,7 +23,8 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.skew import MAX_BLOCKS, SAMPLES_PER_BLOCK, block_sample, key_hash
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # The order in which transactions happened; the input order settles equal timestamps.
 TIME_ORDER = ("timestamp", "source_row")
@@ -62,6 +63,17 @@ class Measure:
         """Consider only the rows that also agree with the row in these columns."""
         return replace(self, subkeys=subkeys)
 
+    def of_block(self, position: Column) -> Column:
+        """The aggregate that sums up a whole block for the blocks around it."""
+        if not self.positional:
+            return self.fold(self.value)
+        at_edge = F.max_by if self.span is _Span.BEFORE else F.min_by
+        return at_edge(self.value, F.when(F.isnotnull(self.value), position))
+
+    def with_carry(self, own: Column, carried: Column) -> Column:
+        covers_own_block = self.span is _Span.OVERALL
+        return F.coalesce(carried, own) if covers_own_block else self.merge(own, carried)
+
 
 def total(value: Column | str) -> Measure:
     return Measure(value, F.sum, lambda own, other: F.coalesce(own + other, own, other))
@@ -134,38 +146,33 @@ class Timeline:
                 for name, m in self._measures.items()
             }
         )
-        if self._cuts:
-            for subkeys in dict.fromkeys(m.subkeys for m in self._measures.values()):
-                rows = self._carry_across_cuts(rows, subkeys)
-        return rows
+        if not self._cuts:
+            return rows
+
+        levels = list(dict.fromkeys(measure.subkeys for measure in self._measures.values()))
+        carries = run_together(rows.sparkSession, (partial(self._carry, each) for each in levels))
+        for subkeys, carry in zip(levels, carries, strict=True):
+            rows = join_on(rows, carry, [*block, *subkeys], "left")
+        merged = {n: m.with_carry(F.col(n), F.col(f"_carried_{n}")) for n, m in self._measures.items()}
+        return rows.withColumns(merged).drop(*(f"_carried_{name}" for name in merged))
 
-    def _carry_across_cuts(self, rows: DataFrame, subkeys: tuple[str, ...]) -> DataFrame:
+    def _carry(self, subkeys: tuple[str, ...]) -> DataFrame:
+        """For each block of the cut keys, the measures with these subkeys taken across blocks."""
         measures = {name: m for name, m in self._measures.items() if m.subkeys == subkeys}
         keys = [*self._keys, *subkeys]
-
-        def summary(measure: Measure) -> Column:
-            if not measure.positional:
-                return measure.fold(measure.value)
-            at_edge = F.max_by if measure.span is _Span.BEFORE else F.min_by
-            return at_edge(measure.value, F.when(F.isnotnull(measure.value), self._position()))
-
-        def merged(name: str, measure: Measure) -> Column:
-            own, carried = F.col(name), F.col(f"_carried.{name}")
-            is_whole = measure.span is _Span.OVERALL
-            return F.coalesce(carried, own) if is_whole else measure.merge(own, carried)
-
-        across = (m.fold(n).over(m.span.window(keys, ["_block"])).alias(n) for n, m in measures.items())
+        across = (
+            m.fold(name).over(m.span.window(keys, ["_block"])).alias(f"_carried_{name}")
+            for name, m in measures.items()
+        )
         blocks = (
             self._rows.where(self._is_cut())
             .groupBy(*keys, "_block")
-            .agg(*(summary(measure).alias(name) for name, measure in measures.items()))
-            .select(*keys, "_block", F.struct(*across).alias("_carried"))
+            .agg(*(m.of_block(self._position()).alias(name) for name, m in measures.items()))
+            .select(*keys, "_block", *across)
         )
-        if not subkeys:
-            # One row per block of a cut key: at most about twice MAX_BLOCKS.
-            blocks = F.broadcast(blocks)
-        joined = join_on(rows, blocks, [*keys, "_block"], "left")
-        return joined.withColumns({n: merged(n, m) for n, m in measures.items()}).drop("_carried")
+        # Without subkeys there are at most about twice MAX_BLOCKS rows. With them there is no
+        # bound, so Spark is given the true size to choose a join by.
+        return materialize(blocks) if subkeys else F.broadcast(blocks)
 
     def _position(self) -> Column:
         return F.struct("_group", *self._order)

@@ -8,6 +8,7 @@ from tallyhouse.operators import cleaning
 from tallyhouse.operators.cleaning import EXTRACT_RULES, FEED_RULES, Rules
 from tallyhouse.operators.joins import unseen
 from tallyhouse.sources.inputs import read_feed, read_raw
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import SavedTable
 from tallyhouse.sources.warehouse import Outputs
 
@@ -42,6 +43,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
+@scratch_scope()
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save every row that cleaning drops, with the reason, so it can be repaired and replayed."""
     rejects = cleaning.rejects(read_raw(spark, data_dir))

@@ -25,11 +25,12 @@ from tallyhouse.schemas import (
 from tallyhouse.session import run_together
 from tallyhouse.sources.database import Connection, Database
 from tallyhouse.sources.inputs import read_raw, read_stored, read_stored_warehouse
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Draft
 from tallyhouse.sources.warehouse import Outputs, Warehouse, row_counts
 
 
+@scratch_scope()
 def load_warehouse(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Rebuild the warehouse from saved clean rows, and return the row counts read back from it.
 
@@ -66,6 +67,7 @@ def load_all_or_nothing(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     return verdicts.withColumns({"loaded": F.lit(loaded), "fact_rows": fact_rows})
 
 
+@scratch_scope()
 def load_database(clean: DataFrame, database: Database) -> DataFrame:
     """Rebuild the warehouse in a database from saved clean rows, and return its row counts.
 
@@ -114,6 +116,7 @@ def verification(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 
 @job
+@scratch_scope()
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the five warehouse tables from the clean transactions and count their rows."""
     clean = materialize(clean_rows(spark, data_dir))
@@ -154,6 +157,7 @@ def load_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     return saved.select("transaction_id", "source_row", "broken_rules")
 
 
+@scratch_scope()
 def _save_dimension(spark: SparkSession, data_dir: str, output_dir: str | None, dimension: TableSpec) -> DataFrame:
     seen = star.sightings(loadable_rows(spark, data_dir), [dimension])
     members = star.members(seen[dimension], dimension)
@@ -185,6 +189,7 @@ def dim_location(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 @job
+@scratch_scope()
 def fact_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the fact table, together with the two dimensions whose keys it is given."""
     rows = materialize(loadable_rows(spark, data_dir))

@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import lookup, overlay
 from tallyhouse.schemas import ACCOUNTS, CUSTOMERS, FACTS, LOCATIONS, MERCHANTS, TableSpec
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import read_feed, read_stored
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import SavedTable
 from tallyhouse.sources.warehouse import Outputs, Warehouse
 
@@ -28,6 +28,7 @@ def add_members(seen: Mapping[TableSpec, DataFrame], warehouse: Warehouse, dimen
     return table.read()
 
 
+@scratch_scope()
 def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     """Insert new and replace corrected facts. Only the feed's own rows are written."""
     messages = changes.accepted(feed)
@@ -66,6 +67,7 @@ def feed_latest_versions(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 @job
+@scratch_scope()
 def surrogate_key_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the feed's new merchants and locations to the stored ones without renumbering any."""
     warehouse = Outputs(spark, output_dir).warehouse()
@@ -137,6 +139,7 @@ def fact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
+@scratch_scope()
 def daily_summary_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a summary by day and channel current as late and corrected transactions arrive."""
     outputs = Outputs(spark, output_dir)

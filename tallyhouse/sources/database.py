@@ -63,7 +63,7 @@ class Database:
                     statement.executeUpdate(f"DROP TABLE {table.name}")
             for table in WAREHOUSE_TABLES:
                 # Derby ignores trailing spaces, so its keys would refuse ids that differ in padding.
-                statement.executeUpdate(create_table(table, text_keys=not self.connection.is_derby))
+                statement.executeUpdate(create_table(table, with_keys=not self.connection.is_derby))
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Insert from the executors in parallel, one transaction per partition."""
@@ -115,18 +115,13 @@ class Database:
         return jvm.java.sql.DriverManager.getConnection(self.connection.url, properties)
 
 
-def create_table(table: TableSpec, text_keys: bool = True) -> str:
-    """The CREATE TABLE statement. Without ``text_keys``, only numeric keys are declared."""
-
-    def is_declared(keyed: TableSpec) -> bool:
-        return text_keys or keyed.key not in TEXT_LIMITS
-
+def create_table(table: TableSpec, with_keys: bool = True) -> str:
     parts = [f'"{column.name}" {_sql_type(column)}' for column in table.schema]
-    parts[0] += " NOT NULL PRIMARY KEY" if is_declared(table) else " NOT NULL"
-    if table.pair and text_keys:
-        parts.append('UNIQUE ("{}", "{}")'.format(*table.pair))
-    for parent in filter(is_declared, table.parents):
-        parts.append(f'FOREIGN KEY ("{parent.key}") REFERENCES {parent.name} ("{parent.key}")')
+    if with_keys:
+        parts.append(f'PRIMARY KEY ("{table.key}")')
+        if table.pair:
+            parts.append('UNIQUE ("{}", "{}")'.format(*table.pair))
+        parts += [f'FOREIGN KEY ("{p.key}") REFERENCES {p.name} ("{p.key}")' for p in table.parents]
     return f"CREATE TABLE {table.name} ({', '.join(parts)})"
 
 

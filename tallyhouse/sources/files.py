@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -15,10 +16,13 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        if not self._fs.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in ascending order."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last(self, pattern: str) -> str | None:
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:
@@ -37,6 +41,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(hidden), target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
+    def _matches(self, pattern: str):
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+        return self._fs.globStatus(self._new_path(literal_path, pattern)) or []
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 

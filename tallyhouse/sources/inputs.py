@@ -12,7 +12,7 @@ from tallyhouse.operators.ranking import number_rows
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.scratch import materialize
 
-_BITS_FOR_ROW_IN_FILE = 36
+_BITS_FOR_PLACE = 36
 
 
 class SchemaMismatch(ValueError):
@@ -48,21 +48,30 @@ def read_source(spark: SparkSession, path: str, numbered: bool = True) -> DataFr
     """
     if numbered:
         return read_declared(spark, path, schemas.RAW)
-    source = read_declared(spark, path, schemas.SOURCE)
-    placed = source.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
-    files = materialize(number_rows(placed.select("_file").distinct(), ["_file"], "_file_number"))
-    source_row = F.shiftleft(F.col("_file_number") - 1, _BITS_FOR_ROW_IN_FILE) + F.col("_row")
-    return lookup(placed, files, ["_file"], spread_by="_row").select(
-        source_row.alias("source_row"), *source.drop("source_row").columns
-    )
+    source = read_declared(spark, path, schemas.SOURCE).drop("source_row")
+    return _in_file_order(source, "_metadata.row_index", "source_row")
+
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, with a ``line_id`` that keeps their order."""
+    lines = spark.read.text(path).selectExpr("_metadata.file_name", "value AS line")
+    place_in_task = "monotonically_increasing_id() % shiftleft(1L, 33)"
+    return _in_file_order(lines, place_in_task, "line_id")
 
-def raw_path(data_dir: str) -> str:
-    return f"{data_dir}/raw_transactions.parquet"
+
+def _in_file_order(rows: DataFrame, place: str, name: str) -> DataFrame:
+    """Number the rows of a file scan in order, with gaps. Only the list of splits is sorted."""
+    split = ["_file", "_offset"]
+    placed = rows.selectExpr(
+        "*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _offset", f"{place} AS _place"
+    )
+    splits = materialize(number_rows(placed.select(split).distinct(), split, "_split"))
+    number = f"shiftleft(_split - 1, {_BITS_FOR_PLACE}) + _place AS {name}"
+    return lookup(placed, splits, split, spread_by="_place").select(F.expr(number), *rows.columns)
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_source(spark, raw_path(data_dir))
+    return read_source(spark, f"{data_dir}/raw_transactions.parquet")
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,10 +54,9 @@ def materialize_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard what is materialized inside the block as soon as it ends.
+    """Discard what is materialized inside a block, or a decorated function, as soon as it ends.
 
-    For work that saves all its results, above all in streams, which never reach the end of the
-    application.
+    For work that saves all its results. Anything else stays until the application ends.
     """
     made: list[ScratchFolder] = []
     token = _scope.set(made)

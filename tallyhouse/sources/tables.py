@@ -15,15 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import overlay
+from tallyhouse.operators.joins import absent_from
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.sources.files import Folder
 
+# So many small writes are copied into one folder, once, to keep a stream's tables quick to list.
+_WRITES_PER_BUNDLE = 64
+
 
 @dataclass
 class _Manifest:
     version: int = 0
     columns: list[dict] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
     row_folders: list[str] = field(default_factory=list)
     change_folders: list[str] = field(default_factory=list)
     last_batch: str | None = None
@@ -31,6 +35,9 @@ class _Manifest:
     def schema(self) -> StructType:
         return StructType.fromJson({"fields": self.columns})
 
+    def change_schema(self) -> StructType:
+        return self.schema().add("_version", "integer").add("_deleted", "boolean")
+
     def widen(self, schema: StructType) -> None:
         known = {column.name: column.dataType.simpleString() for column in self.schema()}
         for column in schema:
@@ -49,21 +56,21 @@ class Draft:
 
 
 class SavedTable:
-    """A table under ``path`` with one writer at a time. ``key`` is needed only for upserts.
+    """A table under ``path`` with one writer at a time. ``key`` is needed only to upsert.
 
-    Each write takes an optional ``batch`` label and does nothing if the table's latest labelled
-    write had the same one. That makes it safe for a stream to replay its last batch.
+    Appends and upserts take an optional ``batch`` label, and do nothing if the table's latest
+    labelled write had the same one. That makes it safe for a stream to replay its last batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._manifests = Folder(spark, f"{path}/_manifests")
+        self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
         """Whether a write has ever finished. A half-written table counts as absent."""
-        return self._manifest().version > 0
+        return self._folder.last("manifest-*") is not None
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't affect the returned DataFrame."""
@@ -73,10 +80,9 @@ class SavedTable:
         rows = self._scan(manifest.row_folders, manifest.schema())
         if not manifest.change_folders:
             return rows
-        schema = manifest.schema().add("_version", "integer").add("_deleted", "boolean")
-        changes = self._scan(manifest.change_folders, schema)
-        latest = first_per_key(changes, self.key, F.desc("_version")).where("NOT _deleted")
-        return overlay(rows, latest.select(rows.columns), self.key, replaced=changes)
+        changes = self._scan(manifest.change_folders, manifest.change_schema())
+        latest = first_per_key(changes, manifest.key, F.desc("_version")).where("NOT _deleted")
+        return absent_from(rows, changes, manifest.key).union(latest.select(rows.columns))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as saved. They may derive from it."""
@@ -85,15 +91,15 @@ class SavedTable:
         return draft.rows
 
     def draft(self, rows: DataFrame) -> Draft:
-        folder = self._write(rows)
+        folder = self._write(rows, "whole")
         return Draft(folder, self._scan([folder], rows.schema))
 
     def publish(self, draft: Draft) -> None:
         """Make a draft the whole table."""
-        current = self._manifest()
-        fresh = _Manifest(current.version, row_folders=[draft.folder])
-        fresh.widen(draft.rows.schema)
-        self._commit(fresh, current.last_batch)
+        manifest = self._manifest()
+        manifest.columns, manifest.row_folders, manifest.change_folders = [], [draft.folder], []
+        manifest.widen(draft.rows.schema)
+        self._commit(manifest)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. New columns widen the table and are null in the earlier rows."""
@@ -103,7 +109,7 @@ class SavedTable:
         if manifest.change_folders:
             raise ValueError(f"{self.path} has upserts; compact it before appending")
         manifest.widen(rows.schema)
-        manifest.row_folders.append(self._write(rows))
+        manifest.row_folders = self._extended(manifest.row_folders, rows, manifest.schema())
         self._commit(manifest, batch)
 
     def upsert(
@@ -114,29 +120,43 @@ class SavedTable:
         Only ``rows`` are written, however old the rows they correct. Readers lay them over the
         rest until ``compact`` folds them in.
         """
+        if not self.key:
+            raise ValueError(f"{self.path} was opened without a key")
         deleted = F.lit(False) if delete_when is None else delete_when
         manifest = self._manifest()
         if manifest.version == 0:
             self.append(rows.where(~deleted), batch)
         elif not batch or batch != manifest.last_batch:
+            manifest.key = self.key
             manifest.widen(rows.schema)
             changes = rows.withColumns({"_version": F.lit(manifest.version), "_deleted": deleted})
-            manifest.change_folders.append(self._write(changes))
+            schema = manifest.change_schema()
+            manifest.change_folders = self._extended(manifest.change_folders, changes, schema)
             self._commit(manifest, batch)
 
-    def compact(self) -> None:
-        """Rewrite the table as a single plain Parquet folder."""
-        self.replace(self.read())
+    def compact(self) -> str:
+        """Make the table one plain Parquet folder, which any tool can read, and return its path."""
+        manifest = self._manifest()
+        if len(manifest.row_folders + manifest.change_folders) != 1:
+            self.replace(self.read())
+        return f"{self.path}/{self._manifest().row_folders[0]}"
 
     def superseded(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, which the table doesn't use."""
         manifest = self._manifest()
         in_use = {*manifest.row_folders, *manifest.change_folders}
-        folders = [n for n in Folder(self.spark, self.path).names() if n.startswith("data-")]
-        return [f"{self.path}/{folder}" for folder in folders if folder not in in_use]
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"data-{uuid4().hex}"
+        return [f"{self.path}/{n}" for n in self._folder.names("data-*") if n not in in_use]
+
+    def _extended(self, folders: list[str], rows: DataFrame, schema: StructType) -> list[str]:
+        folders = [*folders, self._write(rows, "part")]
+        parts = [folder for folder in folders if folder.startswith("data-part-")]
+        if len(parts) < _WRITES_PER_BUNDLE:
+            return folders
+        bundle = self._write(self._scan(parts, schema), "bundle")
+        return [folder for folder in folders if folder not in parts] + [bundle]
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        folder = f"data-{kind}-{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
@@ -144,12 +164,11 @@ class SavedTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
-            return _Manifest()
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1])))
+        name = self._folder.last("manifest-*")
+        return _Manifest(**json.loads(self._folder.read_text(name))) if name else _Manifest()
 
-    def _commit(self, manifest: _Manifest, batch: str | None) -> None:
+    def _commit(self, manifest: _Manifest, batch: str | None = None) -> None:
         manifest.version += 1
         manifest.last_batch = batch or manifest.last_batch
-        self._manifests.write_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+        name = f"manifest-{manifest.version:010d}.json"
+        self._folder.write_text(name, json.dumps(asdict(manifest)))

@@ -87,8 +87,8 @@ def test_a_database_loaded_twice_holds_what_the_files_hold(spark, outputs):
 
 def test_tables_are_created_with_their_constraints():
     assert create_table(ACCOUNTS) == (
-        'CREATE TABLE dim_account ("account_id" VARCHAR(30) NOT NULL PRIMARY KEY, '
-        '"customer_id" VARCHAR(30), '
+        'CREATE TABLE dim_account ("account_id" VARCHAR(30), "customer_id" VARCHAR(30), '
+        'PRIMARY KEY ("account_id"), '
         'FOREIGN KEY ("customer_id") REFERENCES dim_customer ("customer_id"))'
     )
     assert 'UNIQUE ("merchant_name", "merchant_category_code")' in create_table(MERCHANTS)

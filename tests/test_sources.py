@@ -2,7 +2,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.inputs import SchemaMismatch, read_source
+from tallyhouse.schemas import EXPORT_LINES
+from tallyhouse.session import temporary_settings
+from tallyhouse.sources import tables
+from tallyhouse.sources.inputs import SchemaMismatch, read_export_files, read_source
 from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.compare import assert_same_rows, column
 from tests.rows import raw
@@ -27,6 +30,16 @@ def test_unnumbered_files_are_ordered_by_name_and_place(spark, tmp_path):
     assert column(source, "transaction_id") == list("zwxy")
 
 
+def test_lines_keep_their_order_when_a_text_file_is_split(spark, tmp_path):
+    lines = {name: [f"{name} {number}" for number in range(300)] for name in ("a.csv", "b.csv")}
+    for name, texts in lines.items():
+        (tmp_path / name).write_text("\n".join(texts))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = read_export_files(spark, str(tmp_path))
+        assert read.columns == EXPORT_LINES.fieldNames()
+        assert column(read, "line", "line_id") == lines["a.csv"] + lines["b.csv"]
+
+
 def test_a_table_can_be_replaced_by_rows_read_from_it(spark, outputs):
     table = outputs.table("t")
     before = table.replace(pairs(spark, ("a", 1)))
@@ -64,7 +77,7 @@ def test_the_latest_upsert_of_a_key_wins_before_and_after_compaction(spark, outp
     table.upsert(pairs(spark, ("changed", 3), ("new", None)))
     expected = [("kept", 1), ("changed", 3), ("new", None), (None, 2)]
     assert_same_rows(table.read(), expected)
-    table.compact()
+    assert_same_rows(spark.read.parquet(table.compact()), expected)
     assert_same_rows(table.read(), expected)
 
 
@@ -78,6 +91,16 @@ def test_a_replayed_batch_is_ignored_even_after_compaction(spark, outputs, write
     assert_same_rows(table.read(), [("a", 1), ("b", 1)])
 
 
+@pytest.mark.parametrize(("write", "values"), [("append", range(5)), ("upsert", [4])])
+def test_many_small_writes_are_bundled(spark, outputs, monkeypatch, write, values):
+    monkeypatch.setattr(tables, "_WRITES_PER_BUNDLE", 3)
+    table = outputs.table("t", ["key"])
+    for value in range(5):
+        getattr(table, write)(pairs(spark, ("a", value)))
+    assert_same_rows(outputs.table("t").read(), [("a", value) for value in values])
+    assert len(table.superseded()) == 3
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope():
