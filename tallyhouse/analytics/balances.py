@@ -92,7 +92,9 @@ def daily_balance_averages(ledger: DataFrame) -> DataFrame:
         .withColumn("until", F.coalesce(F.date_sub(next_day, 1), "final_day"))
         .withColumn("offset", F.explode(month_offsets))
         .withColumn("month", F.add_months(month_of("since"), "offset"))
-        .withColumn("held", F.expr("datediff(least(until, last_day(month)), greatest(since, month)) + 1"))
+        .withColumn(
+            "held", F.expr("datediff(least(until, last_day(month)), greatest(since, month)) + 1")
+        )
         .groupBy("account_id", "month")
         .agg(
             F.expr("CAST(sum(held) AS INT) AS days"),

@@ -59,7 +59,9 @@ class DeviceNetwork:
 
         A device's risk is the mean of its accounts. The relative error is within ``tolerance``.
         """
-        rated = self._accounts.selectExpr("member", "devices", "(frauds + 1) / (n + 100) AS own_rate")
+        rated = self._accounts.selectExpr(
+            "member", "devices", "(frauds + 1) / (n + 100) AS own_rate"
+        )
         settled = self._settle(rated, tolerance).select("member", "risk")
         return rated.join(settled, "member", "left").selectExpr(
             "member AS account_id", "own_rate", "coalesce(risk, own_rate) AS risk"

@@ -38,7 +38,9 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     return monthly.cube("month", "channel").agg(*measures.sums("n"), customers)
 
 
-def amount_percentiles(clean: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:
+def amount_percentiles(
+    clean: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 99)
+) -> DataFrame:
     """Approximate percentiles of the amount per channel and type; each is a real amount."""
     amounts = F.percentile_approx("amount_ngn", [p / 100 for p in percents], _PERCENTILE_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(percents)), "amounts")
@@ -63,7 +65,9 @@ def frequent_merchants(clean: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
 
 
-def channel_estimates(clean: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
+def channel_estimates(
+    clean: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED
+) -> DataFrame:
     """Each channel's size and fraud rate as a sample shows them, with the rate's standard error."""
     return (
         bernoulli_sample(clean, fraction, seed)
@@ -81,7 +85,9 @@ def channel_estimates(clean: DataFrame, fraction: float = SAMPLE_FRACTION, seed:
 
 
 @job
-def approx_active_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save small daily sketches and estimate active customers by month and channel from them."""
     sketches = daily_customer_sketches(clean_rows(spark, data_dir))
     return active_customers(Outputs(spark, output_dir).table("customer_sketches").replace(sketches))

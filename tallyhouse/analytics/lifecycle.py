@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import measures
 from tallyhouse.functions.times import month_number, month_of
 from tallyhouse.jobs import job
 from tallyhouse.operators.timeline import TIME_ORDER, Timeline, count, nearest
@@ -84,7 +83,9 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
 
 @job
 @scratch_scope()
-def account_owner_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def account_owner_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save who used each account when, which the account dimension's single owner hides."""
     history = owner_runs(clean_rows(spark, data_dir))
     return Outputs(spark, output_dir).table("account_owner_history").replace(history)

@@ -28,7 +28,9 @@ def busiest_merchants(clean: DataFrame, top: int = TOP) -> DataFrame:
     return (
         leaders.withColumn("market_rows", F.max("n").over(Window.partitionBy(*market)))
         .where("place > 1")
-        .selectExpr(*market, "place - 1 AS position", "merchant_name", "n", "n / market_rows AS share")
+        .selectExpr(
+            *market, "place - 1 AS position", "merchant_name", "n", "n / market_rows AS share"
+        )
     )
 
 

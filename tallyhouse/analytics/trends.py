@@ -52,7 +52,9 @@ def cube_of_mixes(clean: DataFrame) -> DataFrame:
     )
     in_each_subtotal = per_amount
     for column in _MIX:
-        in_each_subtotal = in_each_subtotal.withColumn(column, F.expr(f"explode(array({column}, NULL))"))
+        in_each_subtotal = in_each_subtotal.withColumn(
+            column, F.expr(f"explode(array({column}, NULL))")
+        )
     medians = medians_of_large_groups(in_each_subtotal, _MIX, "amount_ngn")
     return join_on(medians, totals, _MIX, "inner").selectExpr(
         *_MIX, "n", "total_ngn", "amount_ngn AS median_ngn", "fraud_rate", "integrity_rate"
@@ -93,7 +95,9 @@ def channel_trend(clean: DataFrame) -> DataFrame:
     calendar = daily.select("channel").distinct().withColumn("day", period)
     # A channel has exactly one row per day here, so this window stays small.
     week = Window.partitionBy("channel").orderBy("day").rowsBetween(-6, 0)
-    n, failed, frauds, labelled = (F.sum(c).over(week) for c in ("n", "failed", "frauds", "labelled"))
+    n, failed, frauds, labelled = (
+        F.sum(c).over(week) for c in ("n", "failed", "frauds", "labelled")
+    )
     return (
         calendar.withColumn("day", F.explode("day"))
         .join(daily, ["channel", "day"], "left")

@@ -1,6 +1,7 @@
 """Each transaction with its account's activity in the hour and the 24 hours up to it.
 
-A period includes the transaction's own instant and excludes the one exactly an hour or a day before.
+A period includes the transaction's own instant and excludes the one exactly an hour or a day
+before.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,12 @@ def trailing_activity(ledger: DataFrame, busy_from: int = 1000) -> DataFrame:
     Spark recomputes a sliding frame for every row. That is the cheapest way for ordinary accounts,
     but quadratic, so accounts with ``busy_from`` rows or more are swept in linear time instead.
     """
-    rows = materialize(ledger.select("transaction_id", "account_id", "channel", "amount_ngn", *TIME_ORDER))
-    busy, how_many = materialize_measured(rows.groupBy("account_id").count().where(f"count >= {busy_from}"))
+    rows = materialize(
+        ledger.select("transaction_id", "account_id", "channel", "amount_ngn", *TIME_ORDER)
+    )
+    busy, how_many = materialize_measured(
+        rows.groupBy("account_id").count().where(f"count >= {busy_from}")
+    )
     if not how_many:
         return _by_sliding_frames(rows)
     sized = lookup(rows, busy, ["account_id"], spread_by="source_row")

@@ -17,7 +17,7 @@ from tallyhouse.operators.constraints import IntegrityError
 from tallyhouse.operators.sampling import SAMPLE_FRACTION, SEED
 from tallyhouse.plans.cleaning import CLEANING_AUDIT
 from tallyhouse.plans.etl import OUTPUT_DIR_VARIABLE, EtlOptions, NoSnapshot, run_etl
-from tallyhouse.plans.ingest import save_parsed_lines
+from tallyhouse.plans.ingest import quarantine_malformed, well_formed
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Connection
 from tallyhouse.sources.exports import parse_csv_lines, parse_json_lines
@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     etl = commands.add_parser("etl", help="extract, clean, report and load")
     etl.set_defaults(command=_etl)
     start = etl.add_mutually_exclusive_group(required=True)
-    start.add_argument("--source", help="Parquet files of raw transactions")
+    start.add_argument("--source", help="file, folder or glob of raw transactions")
     start.add_argument("--skip-extract", action="store_true", help="start from a saved snapshot")
     etl.add_argument("--skip-load", action="store_true", help="leave the warehouse as it is")
     etl.add_argument(
@@ -56,7 +56,8 @@ def _parser() -> argparse.ArgumentParser:
         default=os.environ.get(OUTPUT_DIR_VARIABLE),
         help=f"folder for snapshots and the warehouse (default: ${OUTPUT_DIR_VARIABLE})",
     )
-    etl.add_argument("--number-rows", action="store_true", help="the source has no source_row")
+    etl.add_argument("--format", choices=["parquet", *_PARSERS], default="parquet")
+    etl.add_argument("--number-rows", action="store_true", help="the Parquet has no source_row")
     etl.add_argument("--strict", action="store_true", help="fail rather than quarantine rows")
     etl.add_argument("--day-first", action="store_true", help="also read dd/MM/yyyy timestamps")
     etl.add_argument(
@@ -75,12 +76,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", help="folder for the tables that the job keeps")
     run.add_argument("--save-as", help="new Parquet folder for the whole result")
 
-    ingest = commands.add_parser("ingest", help="make a full snapshot from text exports")
-    ingest.set_defaults(command=_ingest)
-    ingest.add_argument("format", choices=_PARSERS)
-    ingest.add_argument("files", help="folder or glob of the exports")
-    ingest.add_argument("output_dir", help="folder to continue from with etl --skip-extract")
-
     compact = commands.add_parser("compact", help="make a saved table one plain Parquet folder")
     compact.set_defaults(command=_compact)
     compact.add_argument("table", help="path of the table")
@@ -92,7 +87,6 @@ def _parser() -> argparse.ArgumentParser:
 def _etl(options: argparse.Namespace) -> None:
     spark = build_session()
     outputs = Outputs(spark, options.output_dir)
-    source = options.source and read_source(spark, options.source, numbered=not options.number_rows)
     rules = Rules(
         formats=(ISO, DAY_FIRST) if options.day_first else (ISO,),
         missing_amounts=MissingAmounts(options.missing_amounts),
@@ -106,7 +100,7 @@ def _etl(options: argparse.Namespace) -> None:
         rules=rules,
         database=Connection.from_session(spark),
     )
-    result = run_etl(source, outputs, settings)
+    result = run_etl(_source(options, outputs), outputs, settings)
 
     _show(CLEANING_AUDIT, outputs.table(CLEANING_AUDIT).read())
     for report in reports.SUITE:
@@ -117,6 +111,15 @@ def _etl(options: argparse.Namespace) -> None:
         _show("warehouse", result.row_counts)
 
 
+def _source(options: argparse.Namespace, outputs: Outputs) -> DataFrame | None:
+    if options.skip_extract:
+        return None
+    if options.format not in _PARSERS:
+        return read_source(outputs.spark, options.source, numbered=not options.number_rows)
+    parsed = _PARSERS[options.format](read_export_files(outputs.spark, options.source))
+    return well_formed(quarantine_malformed(parsed, outputs))
+
+
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     keeps_tables = "output_dir" in inspect.signature(job).parameters
@@ -128,13 +131,6 @@ def _run(options: argparse.Namespace) -> None:
         _show(options.job, result)
 
 
-def _ingest(options: argparse.Namespace) -> None:
-    spark = build_session()
-    parsed = _PARSERS[options.format](read_export_files(spark, options.files))
-    lines = save_parsed_lines(parsed, Outputs(spark, options.output_dir))
-    _show("lines", lines.groupBy("malformed").count())
-
-
 def _compact(options: argparse.Namespace) -> None:
     table = SavedTable(build_session(), options.table)
     print(f"current {table.compact()}")

@@ -20,7 +20,7 @@ _PLAIN_LETTERS = {
 
 
 def _starts_visibly(text: Column) -> Column:
-    """Whether the first character is printable ASCII. Far cheaper than trimming, and mostly true."""
+    """Whether the first character is printable ASCII. A cheap way to skip most trimming."""
     return (text >= "!") & (text < "\x7f")
 
 

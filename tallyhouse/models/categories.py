@@ -1,7 +1,7 @@
 """Predicting a merchant's category code, to fill in those that the source lacks.
 
-A name seen in training gets its commonest code. Any other name is classified by naive Bayes over its
-words and the size of the amount. The vocabulary grows with the merchants, so the model is two
+A name seen in training gets its commonest code. Any other name is classified by naive Bayes over
+its words and the size of the amount. The vocabulary grows with the merchants, so the model is two
 tables that are joined, not a matrix that is broadcast.
 """
 
@@ -38,9 +38,8 @@ class CategoryModel:
         self._weights = outputs.table("category_weights")
 
     def train(self, examples: DataFrame) -> None:
-        counts = materialize(
-            examples.groupBy("merchant_name", "size", F.expr("merchant_category_code AS code")).count()
-        )
+        coded = examples.withColumnRenamed("merchant_category_code", "code")
+        counts = materialize(coded.groupBy("merchant_name", "size", "code").count())
         self._names.replace(
             counts.groupBy("merchant_name", "code")
             .agg(*measures.sums("count"))
@@ -55,7 +54,8 @@ class CategoryModel:
             .agg(F.count_distinct("merchant_name").alias("names"))
         )
         overall = evidence.where(F.col("token") == _ANY)
-        priors = overall.select("code", (F.col("names") / overall.select(F.sum("names")).scalar()).alias("prior"))
+        all_names = overall.select(F.sum("names")).scalar()
+        priors = overall.select("code", (F.col("names") / all_names).alias("prior"))
         weight = f"IF(token = '{_ANY}', ln(prior), log1p(names / prior)) AS weight"
         self._weights.replace(
             lookup(evidence, priors, ["code"], spread_by="token")
@@ -76,7 +76,9 @@ class CategoryModel:
             .groupBy(case)
             .agg(F.expr("min_by(code, struct(-score, code)) AS guess"))
         )
-        predicted = lookup_each(rows, [(names, ["merchant_name"]), (guesses, case)], "transaction_id")
+        predicted = lookup_each(
+            rows, [(names, ["merchant_name"]), (guesses, case)], "transaction_id"
+        )
         return predicted.selectExpr(
             *rows.columns,
             "coalesce(name_code, guess) AS predicted_code",
@@ -96,7 +98,9 @@ def with_size(clean: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def predict_categories(clean: DataFrame, outputs: Outputs, trained_until: date = TRAINED_UNTIL) -> DataFrame:
+def predict_categories(
+    clean: DataFrame, outputs: Outputs, trained_until: date = TRAINED_UNTIL
+) -> DataFrame:
     """Train on valid codes before a day, predict all other rows, and record the accuracy."""
     rows = materialize(with_size(clean))
     is_example = F.expr(HAS_VALID_CODE) & (F.col("transaction_date") < F.lit(trained_until))
@@ -114,6 +118,8 @@ def predict_categories(clean: DataFrame, outputs: Outputs, trained_until: date =
 
 
 @job
-def merchant_category_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merchant_category_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict merchant category codes from names and amounts."""
     return predict_categories(clean_rows(spark, data_dir), Outputs(spark, output_dir))

@@ -10,8 +10,10 @@ _PAIRS_IN_ORDER = """
     aggregate(
         sort_array(collect_list(struct(step, frauds, others))),
         struct(0D AS others_below, 0D AS pairs),
-        (so_far, s) -> struct(so_far.others_below + s.others AS others_below,
-                              so_far.pairs + s.frauds * (so_far.others_below + s.others / 2) AS pairs)
+        (so_far, s) -> struct(
+            so_far.others_below + s.others AS others_below,
+            so_far.pairs + s.frauds * (so_far.others_below + s.others / 2) AS pairs
+        )
     ).pairs
 """
 

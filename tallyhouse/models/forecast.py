@@ -63,7 +63,9 @@ def _calendar_curve(totals: Mapping[int, int], start: date, days: int) -> dict[i
     offsets = np.arange(min(totals, default=-1), days)
     dates = [start + timedelta(days=int(offset)) for offset in offsets]
     weekdays = np.eye(7)[[day.weekday() for day in dates]]
-    design = np.column_stack([offsets / 365, [day.day >= _PAY_DAYS_FROM for day in dates], weekdays])
+    design = np.column_stack(
+        [offsets / 365, [day.day >= _PAY_DAYS_FROM for day in dates], weekdays]
+    )
     design -= design[offsets < 0].mean(axis=0)
     known = design[offsets < 0]
     observed = np.log1p([totals.get(offset, 0) for offset in offsets[offsets < 0]])
@@ -72,11 +74,14 @@ def _calendar_curve(totals: Mapping[int, int], start: date, days: int) -> dict[i
 
 
 @job
-def daily_volume_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_volume_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Forecast each channel's daily transactions for September 2024 and record the error."""
     forecast = forecast_volume(clean_rows(spark, data_dir))
     errors = forecast.selectExpr(
-        "sum(abs(forecast - actual)) AS forecast_error", "sum(abs(baseline - actual)) AS baseline_error"
+        "sum(abs(forecast - actual)) AS forecast_error",
+        "sum(abs(baseline - actual)) AS baseline_error",
     )
     Outputs(spark, output_dir).table("forecast_error").replace(errors)
     return forecast.drop("baseline")

@@ -82,7 +82,9 @@ class AccountProfiles:
 
     def save(self, history: DataFrame) -> None:
         for keys, table in self._tables.items():
-            figures = (m.fold(m.value).alias(n) for n, m in _context().items() if m.subkeys == keys[1:])
+            figures = (
+                m.fold(m.value).alias(n) for n, m in _context().items() if m.subkeys == keys[1:]
+            )
             table.replace(history.groupBy(*keys).agg(*figures))
 
     def features(self, rows: DataFrame) -> DataFrame:
@@ -136,7 +138,9 @@ class FraudModel:
 
 
 @scratch_scope()
-def train_and_score(clean: DataFrame, outputs: Outputs, scored_from: date = SCORED_FROM) -> DataFrame:
+def train_and_score(
+    clean: DataFrame, outputs: Outputs, scored_from: date = SCORED_FROM
+) -> DataFrame:
     """Learn from the rows before a day; score the rest and record how well that went."""
     features = materialize(features_over_time(clean))
     is_scored = F.to_date("timestamp") >= F.lit(scored_from)
@@ -149,6 +153,8 @@ def train_and_score(clean: DataFrame, outputs: Outputs, scored_from: date = SCOR
 
 
 @job
-def fraud_score_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fraud_score_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn fraud from the labels up to June 2024 and score every later transaction."""
     return train_and_score(clean_rows(spark, data_dir), Outputs(spark, output_dir))

@@ -1,9 +1,9 @@
 """Resolving the spellings of a merchant to one identity.
 
 Names that differ only in case, accents, spacing or punctuation are the same *form*. A form that is
-one typo away from a busier one joins it if the evidence agrees: their category codes don't conflict,
-and it is either far rarer or mostly used by the same customers. A form that has joined another
-takes in none itself, so a chain of small differences never merges two real merchants.
+one typo away from a busier one joins it if the evidence agrees: their category codes don't
+conflict, and it is either far rarer or mostly used by the same customers. A form that has joined
+another takes in none itself, so a chain of small differences never merges two real merchants.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +43,15 @@ def resolve_merchants(clean: DataFrame) -> DataFrame:
         members.groupBy("form").agg(
             *usage,
             F.expr(f"max_by(merchant_name, {busiest}) AS name"),
-            F.expr(f"max_by(merchant_category_code, IF({HAS_VALID_CODE}, {busiest}, NULL)) AS code"),
+            F.expr(
+                f"max_by(merchant_category_code, IF({HAS_VALID_CODE}, {busiest}, NULL)) AS code"
+            ),
         )
     )
     typos = materialize(_typos(forms, visits))
     identities = number_rows(absent_from(forms, typos, ["form"]), ["first_row"], "canonical_id")
     placed = members.join(typos, "form", "left").withColumn("main", F.coalesce("main", "form"))
-    matched_by = "CASE WHEN main != form THEN 'typo' WHEN merchant_name = name THEN 'exact' ELSE 'formatting' END"
+    matched_by = "IF(main != form, 'typo', IF(merchant_name = name, 'exact', 'formatting'))"
     mains = identities.selectExpr("form AS main", "canonical_id", "name", "code")
     return placed.join(mains, "main").selectExpr(
         *MERCHANTS.pair,

@@ -23,7 +23,9 @@ _FEATURES = {
 _NO_SPREAD = 1e-12
 
 
-def segment_customers(clean: DataFrame, outputs: Outputs, segments: int = 5, seed: int = SEED) -> DataFrame:
+def segment_customers(
+    clean: DataFrame, outputs: Outputs, segments: int = 5, seed: int = SEED
+) -> DataFrame:
     """Each customer's features and segment. Saves the scaling and the segment means as well."""
     customers, count = materialize_measured(
         clean.where("customer_id IS NOT NULL")
@@ -34,11 +36,13 @@ def segment_customers(clean: DataFrame, outputs: Outputs, segments: int = 5, see
     )
     spreads = customers.select(*(F.stddev_pop(_finite(name)).alias(name) for name in _FEATURES))
     spread = outputs.table("segment_scaling").replace(spreads).first()
-    scaled = [_finite(name) / spread[name] for name in _FEATURES if count and spread[name] > _NO_SPREAD]
+    scaled = [
+        _finite(name) / spread[name] for name in _FEATURES if count and spread[name] > _NO_SPREAD
+    ]
     if scaled:
         points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
-        assigned = model.transform(points).drop("features")
+        learner = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment")
+        assigned = learner.fit(points).transform(points).drop("features")
     else:
         assigned = customers.withColumn("segment", F.lit(0))
     means = (F.avg(_finite(name)).alias(name) for name in _FEATURES)
@@ -53,6 +57,8 @@ def _finite(feature: str) -> Column:
 
 
 @job
-def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cluster customers into five segments by the channels they use and the amounts they move."""
     return segment_customers(clean_rows(spark, data_dir), Outputs(spark, output_dir))

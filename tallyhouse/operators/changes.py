@@ -3,7 +3,9 @@
 Unlike in the extract, a repeated transaction id in the feed is a newer version, not a duplicate.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
@@ -37,7 +39,9 @@ def accepted(feed: DataFrame) -> DataFrame:
 
 def refused(feed: DataFrame) -> DataFrame:
     """Every other message once, as it was received, with the ``reason``."""
-    received = feed.withColumns({"received": F.struct(*feed.columns), "fault": cleaning.fault(feed)})
+    received = feed.withColumns(
+        {"received": F.struct(*feed.columns), "fault": cleaning.fault(feed)}
+    )
     cleaned = cleaning.enrich(received.withColumn("timestamp", cleaning.parsed_timestamp(feed)))
     reason = F.coalesce("fault", constraints.broken_rules()).alias("reason")
     return cleaned.select("received.*", reason).where("reason != ''").distinct()
@@ -55,15 +59,20 @@ def counted_latest_versions(messages: DataFrame) -> DataFrame:
     return counted.select(*messages.columns, "versions")
 
 
+def differing_columns(columns: Sequence[str], other: str) -> Column:
+    """The columns in which a row differs from the struct ``other``, joined by commas."""
+    names = ", ".join(f"IF({name} <=> {other}.{name}, NULL, '{name}')" for name in columns)
+    return F.expr(f"concat_ws(',', {names})")
+
+
 def change_log(versions: DataFrame, facts: DataFrame) -> DataFrame:
     """For each latest version, whether it inserts, updates or leaves its fact, and how."""
     stored = facts.select("transaction_id", F.struct(*_COMPARED_COLUMNS).alias("stored"))
-    differing = ", ".join(f"IF({c} <=> stored.{c}, NULL, '{c}')" for c in _COMPARED_COLUMNS)
-    action = "CASE WHEN stored IS NULL THEN 'insert' WHEN differing = '' THEN 'none' ELSE 'update' END"
+    action = "IF(stored IS NULL, 'insert', IF(differing = '', 'none', 'update'))"
     return (
         star.with_warehouse_types(versions)
         .join(stored, "transaction_id", "left")
-        .withColumn("differing", F.expr(f"concat_ws(',', {differing})"))
+        .withColumn("differing", differing_columns(_COMPARED_COLUMNS, "stored"))
         .select(
             "transaction_id",
             "feed_row",

@@ -51,7 +51,8 @@ def clean_where(raw: DataFrame, condition: Column, rules: Rules = EXTRACT_RULES)
 
     The condition is worked out first, so the columns it reads need not pass through the shuffle.
     """
-    judged = valid_rows(raw, rules).withColumns(_normalised_columns()).withColumn("_keep", condition)
+    normalised = valid_rows(raw, rules).withColumns(_normalised_columns())
+    judged = normalised.withColumn("_keep", condition)
     first = first_per_key(judged, ["transaction_id"], rules.order)
     return first.where("_keep").drop("_keep").withColumns(_derived_columns())
 
@@ -104,19 +105,22 @@ def audit(raw: DataFrame, kept: DataFrame, rules: Rules = EXTRACT_RULES) -> Data
     )
 
 
-def rejects(raw: DataFrame, rules: Rules = EXTRACT_RULES) -> DataFrame:
-    """The rows that cleaning drops, unchanged, with a ``reason`` and, for a repeat, the input
-    position of the copy that stays in ``kept_row``."""
-    repeated_ids = materialize(
+def repeated_ids(raw: DataFrame, rules: Rules = EXTRACT_RULES) -> DataFrame:
+    """The ids with several valid copies, and the input position of the first in ``kept_row``."""
+    return materialize(
         valid_rows(raw, rules)
         .groupBy("transaction_id")
         .agg(F.min(rules.order).alias("kept_row"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
+
+
+def rejects(raw: DataFrame, rules: Rules = EXTRACT_RULES) -> DataFrame:
+    """The rows that cleaning drops, unchanged, with a ``reason`` and a repeat's ``kept_row``."""
     judged = raw.withColumn("reason", fault(raw, rules))
     return (
-        lookup(judged, repeated_ids, ["transaction_id"], spread_by=rules.order)
+        lookup(judged, repeated_ids(raw, rules), ["transaction_id"], spread_by=rules.order)
         .where(f"reason IS NOT NULL OR {rules.order} > kept_row")
         .withColumns(
             {

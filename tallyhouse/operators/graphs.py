@@ -27,8 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``member`` with a ``component`` label, which is the id of one of its members.
 
     Works by randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    luckiest node that it is known to be connected to. The graph shrinks by a constant factor in each
-    pass, even along a chain, so the number of passes is logarithmic and the total work linear.
+    luckiest node that it is known to be connected to. The graph shrinks by a constant factor in
+    each pass, even along a chain, so the number of passes is logarithmic and the total work linear.
     """
     anchors = links.groupBy("hub").agg(F.min("member").alias("b"))
     stars = lookup(links, anchors, ["hub"], spread_by="member").selectExpr("member AS a", "b")
@@ -45,7 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = merges.pop() if merges else edges.toDF("member", "component")
     for merged in reversed(merges):
         followed = lookup(merged, labels.toDF("component", "final"), ["component"], "member")
-        labels = materialize(followed.selectExpr("member", "coalesce(final, component) AS component"))
+        labels = materialize(
+            followed.selectExpr("member", "coalesce(final, component) AS component")
+        )
     return labels
 
 
@@ -95,7 +97,9 @@ def _luckiest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"member": members, "luck": lucks, "leader": leaders})
 
     return (
-        edges.selectExpr(f"xxhash64({seed}, a) AS luck_a", "a", f"xxhash64({seed}, b) AS luck_b", "b")
+        edges.selectExpr(
+            f"xxhash64({seed}, a) AS luck_a", "a", f"xxhash64({seed}, b) AS luck_b", "b"
+        )
         .mapInArrow(join_up, "member STRING, luck BIGINT, leader STRING")
         .groupBy("member")
         .agg(F.min_by("leader", "luck").alias("component"))

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallyhouse.functions.money import careful_sum, money_total
 from tallyhouse.functions.text import is_blank
@@ -29,11 +30,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     Text columns also get the number of blank values and the greatest length. NaN is missing.
     """
-    # Adding zero makes -0.0 and 0.0 the same text.
-    as_text = ", ".join(
-        f"'{c.name}', CAST({f'nanvl({c.name} + 0, NULL)' if c.dataType == DOUBLE else c.name} AS STRING)"
-        for c in rows.schema
-    )
+    as_text = ", ".join(f"'{column.name}', {_as_text(column)}" for column in rows.schema)
     cells = rows.selectExpr(f"stack({len(rows.columns)}, {as_text}) AS (column_name, value)")
     every_column = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(rows.columns)).alias("column_name"), F.lit(0).alias("count")
@@ -55,6 +52,12 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def _as_text(column: StructField) -> str:
+    # Adding zero makes -0.0 and 0.0 the same text.
+    value = f"nanvl({column.name} + 0, NULL)" if column.dataType == DOUBLE else column.name
+    return f"CAST({value} AS STRING)"
+
+
 def monthly_control_totals(
     raw: DataFrame, clean: DataFrame, quarantined: DataFrame, loaded: DataFrame
 ) -> DataFrame:
@@ -63,7 +66,9 @@ def monthly_control_totals(
     Raw rows whose time can't be read fall under a null month.
     """
     stages = {"clean": clean, "quarantined": quarantined, "loaded": loaded}
-    entries = raw.select(month_of(parsed_timestamp(raw)).alias("month"), F.lit("raw").alias("stage"))
+    entries = raw.select(
+        month_of(parsed_timestamp(raw)).alias("month"), F.lit("raw").alias("stage")
+    )
     for stage, rows in stages.items():
         amount = F.col("amount_ngn").alias(stage)
         staged = rows.select(month_of().alias("month"), F.lit(stage).alias("stage"), amount)

@@ -45,7 +45,9 @@ def rank_descending(rows: DataFrame, value: str, key: Sequence[str], name: str)
     )
 
 
-def with_median(rows: DataFrame, keys: Sequence[str], value: str, unique: str, name: str) -> DataFrame:
+def with_median(
+    rows: DataFrame, keys: Sequence[str], value: str, unique: str, name: str
+) -> DataFrame:
     """Give each row the exact median of its key, and the key's number of rows in ``n``.
 
     The median is the value at place ceil(n/2) in ascending order. ``unique`` identifies a row.

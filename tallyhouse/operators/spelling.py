@@ -34,10 +34,11 @@ def one_edit_pairs(forms: DataFrame) -> DataFrame:
         .where("sharers > 1")
     )
     twins = rests.selectExpr("id AS other", "place", "rest")
-    replaced = rests.join(twins, ["place", "rest"]).where("id < other").select("id", "other")
-    shortened = rests.where("place > 0").join(twins.where("place = 0"), "rest").select("id", "other")
+    replaced = rests.join(twins, ["place", "rest"]).where("id < other")
+    shortened = rests.where("place > 0").join(twins.where("place = 0"), "rest")
     return (
-        replaced.union(shortened)
+        replaced.select("id", "other")
+        .union(shortened.select("id", "other"))
         .distinct()
         .join(forms.selectExpr("xxhash64(form) AS id", "struct(*) AS x"), "id")
         .join(forms.selectExpr("xxhash64(form) AS other", "struct(*) AS y"), "other")

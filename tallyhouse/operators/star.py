@@ -36,7 +36,9 @@ def sightings(
     columns = list(dict.fromkeys(column for each in sets for column in each))
     filled = ", ".join(f"IF(grouping({c}) = 0, '{c}', NULL)" for c in sorted(columns))
     seen = materialize(
-        rows.groupingSets(sets, *columns).agg(first_row, F.expr(f"concat_ws(',', {filled}) AS kind"))
+        rows.groupingSets(sets, *columns).agg(
+            first_row, F.expr(f"concat_ws(',', {filled}) AS kind")
+        )
     )
     return {
         dimension: seen.where(f"kind = '{','.join(sorted(each))}'").select(*each, "first_row")
@@ -58,7 +60,9 @@ def members(seen: DataFrame, dimension: TableSpec, known: DataFrame | None = Non
     if dimension.pair:
         seen = number_rows(seen, ["first_row"], dimension.key)
         if known is not None:
-            seen = seen.withColumn(dimension.key, F.col(dimension.key) + highest_key(known, dimension))
+            seen = seen.withColumn(
+                dimension.key, F.col(dimension.key) + highest_key(known, dimension)
+            )
     return seen.select(dimension.columns)
 
 

@@ -110,7 +110,11 @@ class Timeline:
         self._measures: dict[str, Measure] = {}
         grouped, size = materialize_measured(rows.withColumn("_group", key_hash(keys)))
         self._cuts = self._find_cuts(grouped, size)
-        self._rows = grouped.withColumn("_block", self._block_number(grouped))
+        self._block = [*self._keys, "_block"] if self._cuts else self._keys
+        if self._cuts:
+            grouped = grouped.withColumn("_block", self._block_number(grouped))
+        self._rows = grouped
+        self._shuffled = grouped.repartition(*self._block)
 
     def before(self, **measures: Measure) -> "Timeline":
         """Add a column for each measure, taken over the earlier rows of the same key."""
@@ -127,7 +131,8 @@ class Timeline:
     def then(self) -> "Timeline":
         """Let the measures that follow use the columns added so far."""
         continued = copy(self)
-        continued._rows, continued._measures = self._measured(), {}
+        continued._rows = continued._shuffled = self._measured()
+        continued._measures = {}
         return continued
 
     def rows(self) -> DataFrame:
@@ -135,14 +140,14 @@ class Timeline:
 
     def _adding(self, measures: Mapping[str, Measure], span: _Span) -> "Timeline":
         extended = copy(self)
-        extended._measures = self._measures | {n: replace(m, span=span) for n, m in measures.items()}
+        added = {name: replace(measure, span=span) for name, measure in measures.items()}
+        extended._measures = self._measures | added
         return extended
 
     def _measured(self) -> DataFrame:
-        block = [*self._keys, "_block"]
-        rows = self._rows.repartition(*block).withColumns(
+        rows = self._shuffled.withColumns(
             {
-                name: m.fold(m.value).over(m.span.window([*block, *m.subkeys], self._order))
+                name: m.fold(m.value).over(m.span.window([*self._block, *m.subkeys], self._order))
                 for name, m in self._measures.items()
             }
         )
@@ -152,8 +157,10 @@ class Timeline:
         levels = list(dict.fromkeys(measure.subkeys for measure in self._measures.values()))
         carries = run_together(rows.sparkSession, (partial(self._carry, each) for each in levels))
         for subkeys, carry in zip(levels, carries, strict=True):
-            rows = join_on(rows, carry, [*block, *subkeys], "left")
-        merged = {n: m.with_carry(F.col(n), F.col(f"_carried_{n}")) for n, m in self._measures.items()}
+            rows = join_on(rows, carry, [*self._block, *subkeys], "left")
+        merged = {
+            n: m.with_carry(F.col(n), F.col(f"_carried_{n}")) for n, m in self._measures.items()
+        }
         return rows.withColumns(merged).drop(*(f"_carried_{name}" for name in merged))
 
     def _carry(self, subkeys: tuple[str, ...]) -> DataFrame:
@@ -193,8 +200,6 @@ class Timeline:
 
     def _block_number(self, rows: DataFrame) -> Column:
         """How many cuts lie at or before the row, by binary search in a constant array."""
-        if not self._cuts:
-            return F.lit(0)
         cuts_type = ArrayType(ArrayType(rows.select("_group", *self._order).schema))
         cuts = F.flatten(F.from_json(F.lit(f"[{','.join(self._cuts.values())}]"), cuts_type))
         steps = F.lit([2**bit for bit in range(MAX_BLOCKS.bit_length(), -1, -1)])

@@ -17,7 +17,7 @@ CLEANING_AUDIT = "cleaning_audit"
 
 
 def save_clean(raw: DataFrame, outputs: Outputs, rules: Rules = EXTRACT_RULES) -> DataFrame:
-    """Replace the clean snapshot, which ``raw`` itself may be, and record what each rule dropped."""
+    """Replace the clean snapshot, which ``raw`` itself may be, and record what was dropped."""
     clean = outputs.table(CLEAN_SNAPSHOT).replace(cleaning.clean(raw, rules))
     outputs.table(CLEANING_AUDIT).replace(cleaning.audit(raw, clean, rules))
     return clean
@@ -30,7 +30,9 @@ def append_new_transactions(feed: DataFrame, snapshot: SavedTable) -> None:
 
 
 @job
-def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate, deduplicate, normalise and enrich the extract, and save the clean snapshot."""
     return save_clean(read_raw(spark, data_dir), Outputs(spark, output_dir))
 
@@ -57,7 +59,9 @@ def second_format_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def clean_snapshot_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_snapshot_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add the feed's new transactions and columns to the clean snapshot without rewriting it."""
     snapshot = Outputs(spark, output_dir).table(CLEAN_SNAPSHOT)
     if not snapshot.exists():

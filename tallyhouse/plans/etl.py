@@ -104,7 +104,9 @@ def etl_full_run(
     source = None if skip_extract else read_raw(spark, data_dir)
     run_etl(source, outputs, EtlOptions(skip_extract, skip_load))
 
-    snapshots = [CLEAN_SNAPSHOT] if skip_extract else [FULL_SNAPSHOT, SAMPLE_SNAPSHOT, CLEAN_SNAPSHOT]
+    snapshots = (
+        [CLEAN_SNAPSHOT] if skip_extract else [FULL_SNAPSHOT, SAMPLE_SNAPSHOT, CLEAN_SNAPSHOT]
+    )
     saved = {name: outputs.table(name).read() for name in snapshots}
     if not skip_load:
         saved |= {table.name: rows for table, rows in outputs.warehouse().read().items()}

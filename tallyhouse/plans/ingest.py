@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import job
 from tallyhouse.operators import profiling
 from tallyhouse.operators.sampling import SAMPLE_FRACTION, SEED, fixed_size_sample
-from tallyhouse.schemas import SOURCE
+from tallyhouse.schemas import EXPORT_LINES, SOURCE
 from tallyhouse.session import run_together
 from tallyhouse.sources.exports import parse_csv_lines, parse_json_lines
 from tallyhouse.sources.inputs import read_export_lines, read_raw
@@ -21,36 +21,42 @@ def save_extract(
     source: DataFrame, outputs: Outputs, fraction: float = SAMPLE_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Save all rows, a sample of them and the shape of both. Returns the full snapshot."""
-    full, sample = run_together(
-        outputs.spark,
-        [
-            lambda: outputs.table(FULL_SNAPSHOT).replace(source),
-            lambda: outputs.table(SAMPLE_SNAPSHOT).replace(fixed_size_sample(source, fraction, seed)),
-        ],
-    )
+
+    def save_full() -> DataFrame:
+        return outputs.table(FULL_SNAPSHOT).replace(source)
+
+    def save_sample() -> DataFrame:
+        return outputs.table(SAMPLE_SNAPSHOT).replace(fixed_size_sample(source, fraction, seed))
+
+    full, sample = run_together(outputs.spark, [save_full, save_sample])
     shapes = profiling.shapes({FULL_SNAPSHOT: full, SAMPLE_SNAPSHOT: sample})
     outputs.table("extract_shapes").replace(shapes)
     return full
 
 
-def save_parsed_lines(parsed: DataFrame, outputs: Outputs) -> DataFrame:
-    """Save good lines as a full snapshot, which the ETL can resume from, and bad ones apart."""
-    # Parsed once for both tables. Only malformed lines still need their text.
+def quarantine_malformed(parsed: DataFrame, outputs: Outputs) -> DataFrame:
+    """Save the malformed lines with their text, and return all parsed lines without it."""
     lines = materialize(parsed.withColumn("line", F.expr("IF(malformed, line, NULL)")))
-    good = lines.where("NOT malformed").selectExpr("line_id AS source_row", *SOURCE.fieldNames())
-    bad = lines.where("malformed").select("line_id", "file_name", "line")
-    run_together(
-        outputs.spark,
-        [
-            lambda: outputs.table(FULL_SNAPSHOT).replace(good),
-            lambda: outputs.table("malformed_lines").replace(bad),
-        ],
-    )
+    malformed = lines.where("malformed").select(EXPORT_LINES.fieldNames())
+    outputs.table("malformed_lines").replace(malformed)
     return lines.drop("line")
 
 
+def well_formed(lines: DataFrame) -> DataFrame:
+    """Parsed lines as raw transactions, in the order of the lines."""
+    return lines.where("NOT malformed").selectExpr("line_id AS source_row", *SOURCE.fieldNames())
+
+
+def _ingest(parsed: DataFrame, outputs: Outputs) -> DataFrame:
+    lines = quarantine_malformed(parsed, outputs)
+    outputs.table(FULL_SNAPSHOT).replace(well_formed(lines))
+    return lines
+
+
 @job
-def extract_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the source unchanged as a full snapshot and a seeded 10% sample; return the former."""
     return save_extract(read_raw(spark, data_dir), Outputs(spark, output_dir))
 
@@ -66,14 +72,14 @@ def exact_sample(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read CSV exports into a raw snapshot and quarantine the malformed lines."""
     parsed = parse_csv_lines(read_export_lines(spark, data_dir, "csv_lines"))
-    return save_parsed_lines(parsed, Outputs(spark, output_dir))
+    return _ingest(parsed, Outputs(spark, output_dir))
 
 
 @job
 def json_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read JSON-lines exports into a raw snapshot and quarantine the malformed lines."""
     parsed = parse_json_lines(read_export_lines(spark, data_dir, "json_lines"))
-    return save_parsed_lines(parsed, Outputs(spark, output_dir))
+    return _ingest(parsed, Outputs(spark, output_dir))
 
 
 @job

@@ -1,8 +1,8 @@
 """Full loads of the warehouse, on shared storage or in a database, and their verification."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from functools import partial, reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from tallyhouse.schemas import (
     TableSpec,
 )
 from tallyhouse.session import run_together
-from tallyhouse.sources.database import Connection, Database
+from tallyhouse.sources.database import Connection, Database, trial_database
 from tallyhouse.sources.inputs import read_raw, read_stored, read_stored_warehouse
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import Draft
@@ -48,7 +48,7 @@ def load_warehouse(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     *dimensions, quarantine = run_together(
         warehouse.spark, [*(partial(draft, dimension) for dimension in DIMENSIONS), set_aside]
     )
-    drafts = dict(zip(DIMENSIONS, dimensions))
+    drafts = dict(zip(DIMENSIONS, dimensions, strict=True))
     facts = star.facts(rows, drafts[MERCHANTS].rows, drafts[LOCATIONS].rows)
     drafts[FACTS] = warehouse[FACTS].draft(facts)
     constraints.require_integrity({table: drafted.rows for table, drafted in drafts.items()})
@@ -81,7 +81,7 @@ def load_database(clean: DataFrame, database: Database) -> DataFrame:
         return materialize(star.members(seen[dimension], dimension))
 
     prepared = run_together(database.spark, (partial(prepare, d) for d in DIMENSIONS))
-    sent = dict(zip(DIMENSIONS, prepared))
+    sent = dict(zip(DIMENSIONS, prepared, strict=True))
     database.recreate_tables()
     for dimension, members in sent.items():
         database.append(dimension, members)
@@ -94,6 +94,17 @@ def load_database(clean: DataFrame, database: Database) -> DataFrame:
     return counts
 
 
+def described_facts(database: Database) -> DataFrame:
+    """Every fact in the database with the account, merchant and location that its keys lead to."""
+    reads = (partial(database.read, table) for table in (FACTS, *FACTS.parents))
+    facts, *parents = run_together(database.spark, reads)
+    dimensions = [(rows, [table.key]) for table, rows in zip(FACTS.parents, parents, strict=True)]
+    attributes = (column for table in FACTS.parents for column in table.columns)
+    return lookup_each(facts, dimensions, spread_by=FACTS.key).select(
+        "transaction_id", "timestamp", "amount_ngn", *attributes
+    )
+
+
 def verification(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Per table: rows, distinct keys, rows with a key that has no target, and the money total."""
 
@@ -124,29 +135,28 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @job
-def warehouse_load_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warehouse_load_strict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the stored warehouse only if every row fits it, and say which rules were broken."""
     warehouse = Outputs(spark, output_dir).warehouse().start_from_export(data_dir)
     return load_all_or_nothing(clean_rows(spark, data_dir), warehouse)
 
 
 @job
-def database_load(spark: SparkSession, data_dir: str, connection: Connection | None = None) -> DataFrame:
+def database_load(
+    spark: SparkSession, data_dir: str, connection: Connection | None = None
+) -> DataFrame:
     """Load the warehouse into a database and read every fact back through its keys.
 
     The database is ``connection`` or the one in the ``spark.tallyhouse.jdbc.*`` settings. Without
     either it is an in-memory Derby database, which only a single-process session can use.
     """
-    trial = Connection(f"jdbc:derby:memory:{uuid4().hex};create=true")
-    database = Database(spark, connection or Connection.from_session(spark) or trial)
-    load_database(materialize(clean_rows(spark, data_dir)), database)
-
-    facts, *parents = run_together(spark, (partial(database.read, t) for t in (FACTS, *FACTS.parents)))
-    dimensions = [(rows, [table.key]) for table, rows in zip(FACTS.parents, parents)]
-    attributes = (column for table in FACTS.parents for column in table.columns)
-    return lookup_each(facts, dimensions, spread_by=FACTS.key).select(
-        "transaction_id", "timestamp", "amount_ngn", *attributes
-    )
+    connection = connection or Connection.from_session(spark)
+    opened = nullcontext(Database(spark, connection)) if connection else trial_database(spark)
+    with opened as database:
+        load_database(materialize(clean_rows(spark, data_dir)), database)
+        return described_facts(database)
 
 
 @job
@@ -158,7 +168,9 @@ def load_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @scratch_scope()
-def _save_dimension(spark: SparkSession, data_dir: str, output_dir: str | None, dimension: TableSpec) -> DataFrame:
+def _save_dimension(
+    spark: SparkSession, data_dir: str, output_dir: str | None, dimension: TableSpec
+) -> DataFrame:
     seen = star.sightings(loadable_rows(spark, data_dir), [dimension])
     members = star.members(seen[dimension], dimension)
     return Outputs(spark, output_dir).warehouse()[dimension].replace(members)
@@ -190,7 +202,9 @@ def dim_location(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 @job
 @scratch_scope()
-def fact_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fact_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the fact table, together with the two dimensions whose keys it is given."""
     rows = materialize(loadable_rows(spark, data_dir))
     return _save_facts(rows, Outputs(spark, output_dir).warehouse())
@@ -207,7 +221,9 @@ def _save_facts(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 @job
-def load_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Account for every source row and naira, month by month, against the written fact table.
 
     The facts are loaded first if the output folder has none.
@@ -226,7 +242,7 @@ def stored_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each clean transaction's merchant and location in the stored warehouse, if there."""
     rows = clean_rows(spark, data_dir).select(FACTS.key, *MERCHANTS.pair, *LOCATIONS.pair)
     merchants, locations = (read_stored(spark, data_dir, t) for t in (MERCHANTS, LOCATIONS))
-    keyed = star.with_surrogate_keys(rows, merchants, locations)
+    keyed = star.with_surrogate_keys(materialize(rows), merchants, locations)
     return keyed.select(FACTS.key, MERCHANTS.key, LOCATIONS.key)
 
 

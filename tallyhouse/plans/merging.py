@@ -21,7 +21,9 @@ from tallyhouse.sources.tables import SavedTable
 from tallyhouse.sources.warehouse import Outputs, Warehouse
 
 
-def add_members(seen: Mapping[TableSpec, DataFrame], warehouse: Warehouse, dimension: TableSpec) -> DataFrame:
+def add_members(
+    seen: Mapping[TableSpec, DataFrame], warehouse: Warehouse, dimension: TableSpec
+) -> DataFrame:
     """Append the sighted members that the dimension lacks, and return the whole dimension."""
     table = warehouse[dimension]
     table.append(star.members(seen[dimension], dimension, known=table.read()))
@@ -46,7 +48,7 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
 
 
 def refresh_daily_summary(summary: SavedTable, facts: DataFrame, versions: DataFrame) -> None:
-    """Rewrite the summary's rows for the days and channels that ``versions`` change in ``facts``."""
+    """Rewrite the summary of the days and channels that ``versions`` change in ``facts``."""
     summary.upsert(changes.touched_daily_summary(facts, versions), delete_when=F.expr("n = 0"))
 
 
@@ -59,7 +61,9 @@ def _open_dimension(warehouse: Warehouse, data_dir: str, dimension: TableSpec) -
 
 
 @job
-def feed_latest_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_latest_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Reduce the feed to each transaction's latest loadable version and quarantine the rest."""
     feed = read_feed(spark, data_dir)
     Outputs(spark, output_dir).warehouse().feed_quarantine.upsert(changes.refused(feed))
@@ -68,7 +72,9 @@ def feed_latest_versions(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @job
 @scratch_scope()
-def surrogate_key_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def surrogate_key_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add the feed's new merchants and locations to the stored ones without renumbering any."""
     warehouse = Outputs(spark, output_dir).warehouse()
     messages = changes.accepted(read_feed(spark, data_dir))
@@ -86,7 +92,9 @@ def surrogate_key_merge(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 @job
-def account_dimension_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def account_dimension_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add the feed's new customers and accounts, and count who else was seen on each account."""
     warehouse = Outputs(spark, output_dir).warehouse()
     messages = changes.accepted(read_feed(spark, data_dir))
@@ -140,7 +148,9 @@ def fact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 @scratch_scope()
-def daily_summary_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_summary_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a summary by day and channel current as late and corrected transactions arrive."""
     outputs = Outputs(spark, output_dir)
     summary = outputs.table("daily_summary", changes.SUMMARY_KEY)

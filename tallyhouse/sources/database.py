@@ -1,10 +1,12 @@
 """The warehouse tables in a relational database, reached over JDBC."""
 
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import reduce
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
@@ -62,7 +64,7 @@ class Database:
                 if _has_table(link, table.name):
                     statement.executeUpdate(f"DROP TABLE {table.name}")
             for table in WAREHOUSE_TABLES:
-                # Derby ignores trailing spaces, so its keys would refuse ids that differ in padding.
+                # Derby's keys ignore trailing spaces, and would refuse ids that differ in them.
                 statement.executeUpdate(create_table(table, with_keys=not self.connection.is_derby))
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
@@ -115,6 +117,20 @@ class Database:
         return jvm.java.sql.DriverManager.getConnection(self.connection.url, properties)
 
 
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[Database]:
+    """A new in-memory Derby database for the length of the block. Only this process can see it."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
+    url = f"jdbc:derby:memory:{uuid4().hex}"
+    try:
+        yield Database(spark, Connection(f"{url};create=true"))
+    finally:
+        # Derby confirms a drop by raising an error.
+        with suppress(Py4JJavaError):
+            spark.sparkContext._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
 def create_table(table: TableSpec, with_keys: bool = True) -> str:
     parts = [f'"{column.name}" {_sql_type(column)}' for column in table.schema]
     if with_keys:

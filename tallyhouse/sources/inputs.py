@@ -63,7 +63,10 @@ def _in_file_order(rows: DataFrame, place: str, name: str) -> DataFrame:
     """Number the rows of a file scan in order, with gaps. Only the list of splits is sorted."""
     split = ["_file", "_offset"]
     placed = rows.selectExpr(
-        "*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _offset", f"{place} AS _place"
+        "*",
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _offset",
+        f"{place} AS _place",
     )
     splits = materialize(number_rows(placed.select(split).distinct(), split, "_split"))
     number = f"shiftleft(_split - 1, {_BITS_FOR_PLACE}) + _place AS {name}"

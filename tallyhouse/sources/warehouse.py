@@ -54,7 +54,7 @@ class Warehouse:
 
         if not self[FACTS].exists():
             drafts = run_together(self.spark, (partial(copy, t) for t in WAREHOUSE_TABLES))
-            self.publish(dict(zip(WAREHOUSE_TABLES, drafts)))
+            self.publish(dict(zip(WAREHOUSE_TABLES, drafts, strict=True)))
         return self
 
 

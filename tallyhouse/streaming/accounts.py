@@ -15,7 +15,7 @@ from tallyhouse.streaming.replay import replay_feed
 
 
 class AccountBalances(CleanFeedJob):
-    """Each account's balance after its latest transaction, which a late, older one never replaces."""
+    """Each account's balance after its latest transaction; a late, older one is only counted."""
 
     columns = ("account_id", "timestamp", "balance_after_ngn")
 
@@ -112,12 +112,16 @@ class AccountSessions(CleanFeedJob):
 
 
 @job
-def stream_account_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_account_balances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain each account's latest known balance, and count the rows that came out of order."""
     return replay_feed(AccountBalances, spark, data_dir, output_dir)
 
 
 @job
-def stream_account_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_account_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group each account's arriving transactions into sessions that end after 30 quiet minutes."""
     return replay_feed(AccountSessions, spark, data_dir, output_dir)

@@ -1,9 +1,9 @@
 """What all jobs on the feed share: reading it, dropping repeats, and surviving restarts.
 
 The feed arrives as Parquet files in an inbox folder, in ``feed_row`` order, except that a message
-may be delivered again at any later time. No job sets a watermark, because no message may be lost for
-being late. Figures that can still change live in saved tables instead, and each batch rewrites only
-the rows that it touches.
+may be delivered again at any later time. No job sets a watermark, because no message may be lost
+for being late. Figures that can still change live in saved tables instead, and each batch rewrites
+only the rows that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -64,10 +64,17 @@ class FeedJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._on_batch)
         )
-        unset = {k: v for k, v in _STATE_ON_DISK.items() if self.spark.conf.get(k, None) is None}
-        with temporary_settings(self.spark, unset):
+        with temporary_settings(self.spark, self._state_settings()):
             return writer.start()
 
+    def _state_settings(self) -> dict[str, str]:
+        """Defaults for the stream's state, where the session has no setting of its own."""
+        defaults, context = dict(_STATE_ON_DISK), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # State partitions are never coalesced, and Spark's 200 would swamp one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        return {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
+
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint; the query id tells such streams apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -106,15 +113,11 @@ def first_arrivals(stream: DataFrame, keys: Sequence[Column | str]) -> DataFrame
     )
 
 
-def with_saved_rows(fresh: DataFrame, table: SavedTable) -> DataFrame:
-    """The fresh rows together with the table's rows for the same keys."""
-    if not table.exists():
-        return fresh
-    return fresh.union(present_in(table.read(), fresh, table.key).select(fresh.columns))
-
-
 def accumulate(
     table: SavedTable, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str
 ) -> None:
     """Combine a batch's partial figures with the saved ones of the same keys, exactly once."""
-    table.upsert(combine(with_saved_rows(fresh, table)), batch)
+    if table.exists():
+        saved = present_in(table.read(), fresh.select(table.key).distinct(), table.key)
+        fresh = fresh.union(saved.select(fresh.columns))
+    table.upsert(combine(fresh), batch)

@@ -49,7 +49,9 @@ class HourlyFraud(CleanFeedJob):
         run_together(
             self.spark,
             [
-                lambda: accumulate(self.outputs.table("hourly_fraud", self._KEY), hours, self._add_up, batch),
+                lambda: accumulate(
+                    self.outputs.table("hourly_fraud", self._KEY), hours, self._add_up, batch
+                ),
                 lambda: self.outputs.table("untimely_rows").append(untimely, batch),
             ],
         )
@@ -74,7 +76,9 @@ class VelocityAlerts(CleanFeedJob):
     columns = ("received_at", "timestamp", "account_id", "transaction_type", "amount_ngn")
     min_payments = 5
     _KEY = ("account_id", "window_start")
-    _WINDOWS = "explode(transform(sequence(0, 3), i -> quarter - i * INTERVAL 15 MINUTES)) AS window_start"
+    _WINDOWS = (
+        "explode(transform(sequence(0, 3), i -> quarter - i * INTERVAL 15 MINUTES)) AS window_start"
+    )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         fresh = (
@@ -100,18 +104,24 @@ class VelocityAlerts(CleanFeedJob):
 
 
 @job
-def stream_running_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_running_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the eight standard reports up to date as transactions arrive."""
     return replay_feed(RunningReports, spark, data_dir, output_dir)
 
 
 @job
-def stream_hourly_fraud(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_fraud(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Monitor volume, failures and fraud per channel and hour of the transactions' own time."""
     return replay_feed(HourlyFraud, spark, data_dir, output_dir)
 
 
 @job
-def stream_velocity_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_velocity_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Alert when an account makes five or more payments within a sliding hour."""
     return replay_feed(VelocityAlerts, spark, data_dir, output_dir)

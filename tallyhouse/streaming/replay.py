@@ -1,5 +1,6 @@
 """Running a streaming job over an archived feed, to backfill it or to try it out."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,10 @@ def replay(job: FeedJob, archive: DataFrame, deliveries: int | None = None) -> D
     stopped, run it again: the job takes the messages it already has for repeats.
     """
     deliveries = deliveries or int(job.spark.conf.get(DELIVERIES_SETTING, "2"))
-    shares = [(number + 1) / deliveries for number in range(deliveries)]
-    last_rows = archive.select(F.percentile_approx("feed_row", shares)).first()[0] or [0]
-    inbox, waiting = f"{job.folder}/inbox", archive.select(FEED.fieldNames())
-    for last_row in sorted(set(last_rows)):
-        deliver(waiting.where(F.col("feed_row") <= last_row), inbox)
+    inbox = f"{job.folder}/inbox"
+    for stretch in _stretches(archive.select(FEED.fieldNames()), deliveries):
+        deliver(stretch, inbox)
         job.start(inbox).awaitTermination()
-        waiting = waiting.where(F.col("feed_row") > last_row)
     return job.result()
 
 
@@ -39,5 +37,17 @@ def deliver(messages: DataFrame, inbox: str) -> None:
     Folder(messages.sparkSession, inbox).reveal(f"_{name}", name)
 
 
-def replay_feed(kind: type[FeedJob], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+def replay_feed(
+    kind: type[FeedJob], spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
     return replay(kind(Outputs(spark, output_dir)), read_feed(spark, data_dir))
+
+
+def _stretches(messages: DataFrame, count: int) -> Iterator[DataFrame]:
+    """All messages, in about ``count`` equal parts. The cuts are approximate; the parts are not."""
+    shares = [number / count for number in range(1, count)]
+    cuts = messages.approxQuantile("feed_row", shares, 0.01) if shares else []
+    for cut in sorted({int(cut) for cut in cuts if cut < 2**63}):
+        yield messages.where(F.col("feed_row") <= cut)
+        messages = messages.where(F.col("feed_row") > cut)
+    yield messages

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import job
-from tallyhouse.models.fraud import INPUT_COLUMNS, AccountProfiles, FraudModel, features_over_time
+from tallyhouse.models.fraud_score import (
+    INPUT_COLUMNS,
+    AccountProfiles,
+    FraudModel,
+    features_over_time,
+)
 from tallyhouse.operators.joins import unseen
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.session import run_together
@@ -54,7 +59,9 @@ class FraudScoring(CleanFeedJob):
 
 
 @job
-def stream_fraud_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fraud_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train a fraud model on the clean history and score the feed's new transactions with it."""
     scoring = FraudScoring(Outputs(spark, output_dir))
     if not scoring.model.exists():

@@ -19,8 +19,8 @@ _ID = ["transaction_id"]
 class Settlements(FeedJob):
     """Lists a transaction as UNSETTLED from its first pending message until a final one follows.
 
-    Both are chosen by the lowest ``feed_row``, so a repeated delivery changes nothing and the stream
-    needs no state besides the table.
+    Both are chosen by the lowest ``feed_row``, so a repeated delivery changes nothing and the
+    stream needs no state besides the table.
     """
 
     wait_hours = 24
@@ -58,7 +58,10 @@ class Settlements(FeedJob):
     def _waiting(self, rows: DataFrame) -> DataFrame:
         """The first pending message of each unsettled transaction that the batch speaks of."""
         pending = rows.where("status = 'PENDING'").selectExpr(
-            "transaction_id", "feed_row AS pending_row", "received_at AS pending_at", "NULL AS settled_row"
+            "transaction_id",
+            "feed_row AS pending_row",
+            "received_at AS pending_at",
+            "NULL AS settled_row",
         )
         if self._outcomes.exists():
             saved = present_in(self._outcomes.read(), rows.select(_ID).distinct(), _ID)
@@ -68,6 +71,8 @@ class Settlements(FeedJob):
 
 
 @job
-def stream_settlement_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_settlement_match(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Match pending transactions with their settlement, and show those with none within a day."""
     return replay_feed(Settlements, spark, data_dir, output_dir)

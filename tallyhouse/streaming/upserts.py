@@ -36,7 +36,9 @@ class WarehouseUpsert(FeedJob):
 
 
 @job
-def stream_warehouse_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_warehouse_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the feed to the stored warehouse batch by batch, with stable keys; return all facts."""
     outputs = Outputs(spark, output_dir)
     outputs.warehouse().start_from_export(data_dir)

@@ -1,8 +1,9 @@
 """A small, made-up data set that is as awkward as the schemas allow.
 
 Any column may be null. One account, one instant, one merchant and one device each hold a large
-share of the rows. Times and amounts come from short lists, so that ties and exact limits are common,
-and the times straddle a night on which clocks change. The corrupt values are invented for the tests.
+share of the rows. Times and amounts come from short lists, so that ties and exact limits are
+common, and the times straddle a night on which clocks change. The corrupt values are invented for
+the tests.
 """
 
 import random
@@ -57,16 +58,21 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     positions = dice.sample(range(-(2**40), 2**40), 1500)
     extract = [{"source_row": row, **_transaction(dice, 4000, _DAYS)} for row in positions]
     extract[0].update(transaction_id="endless", amount_ngn=INF, transaction_type="transfer")
-    return write_tables(folder, raw_transactions=extract, transaction_feed=_feed(dice), **_stored(dice))
+    return write_tables(
+        folder, raw_transactions=extract, transaction_feed=_feed(dice), **_stored(dice)
+    )
+
+
+def _some_time(dice: random.Random, days: list[int]) -> datetime:
+    return _SKIPPED_HOUR + timedelta(days=dice.choice(days), seconds=dice.choice(_SECONDS))
 
 
 def _transaction(dice: random.Random, ids: int, days: list[int]) -> dict:
-    at = _SKIPPED_HOUR
-    if dice.random() > 0.2:
-        at += timedelta(days=dice.choice(days), seconds=dice.choice(_SECONDS))
+    at = _some_time(dice, days) if dice.random() > 0.2 else _SKIPPED_HOUR
     account = 0 if dice.random() < 0.4 else dice.randrange(1, 90)
     amount = dice.choice([50.0, 50.0, 50.0, 75.25, round(dice.lognormvariate(5, 2), 2)])
     opening = dice.choice([1000.0, 950.0, 949.0, 948.99, 20.0])
+    movement = dice.choice([-1, -1, 1, 0, -2]) * amount + dice.choice([0, 0, 1, 1.01])
     row = {
         "transaction_id": "T0" if dice.random() < 0.1 else f"T{dice.randrange(ids)}",
         "account_id": f"A{account}",
@@ -74,7 +80,7 @@ def _transaction(dice: random.Random, ids: int, days: list[int]) -> dict:
         "timestamp": str(at),
         "amount_ngn": amount,
         "balance_before_ngn": opening,
-        "balance_after_ngn": opening + dice.choice([-1, -1, 1, 0, -2]) * amount + dice.choice([0, 0, 1, 1.01]),
+        "balance_after_ngn": opening + movement,
         "transaction_type": dice.choice(["debit", "debit", "credit"]),
         "channel": dice.choice(["pos", "pos", "mobile", "web", "ussd"]),
         "status": dice.choice(["success"] * 4 + ["failed", "pending", "pending", "reversed"]),
@@ -97,7 +103,7 @@ def _feed(dice: random.Random) -> list[dict]:
     messages = [
         {
             "feed_row": row,
-            "received_at": _SKIPPED_HOUR + timedelta(dice.choice([-1, 0, 0, 1, 1, 3]), dice.choice(_SECONDS)),
+            "received_at": _some_time(dice, [-1, 0, 0, 1, 1, 3]),
             **_transaction(dice, dice.choice([60, 4000]), [-1, 0, 0, 0, 1, 30]),
             "narration": dice.choice([None, "", "rent"]),
         }

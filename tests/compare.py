@@ -27,7 +27,9 @@ def stated(name: str, data_dir: str) -> list[Row]:
 
 
 def assert_same_rows(
-    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-11
+    actual: DataFrame | Iterable[Sequence],
+    expected: DataFrame | Iterable[Sequence],
+    tolerance: float = 1e-11,
 ) -> None:
     """Equal as multisets of rows, floats within a relative ``tolerance``."""
     actual_rows, expected_rows = _sorted(actual), _sorted(expected)
@@ -45,7 +47,9 @@ def roc_area(scored: Iterable[tuple[float, bool | None]]) -> float:
     """The chance that a fraud scores above another transaction; ties count half."""
     pairs = [(score, flag) for score, flag in scored if flag is not None]
     others = sorted(score for score, flag in pairs if not flag)
-    below = [bisect_left(others, score) + bisect_right(others, score) for score, flag in pairs if flag]
+    below = [
+        bisect_left(others, score) + bisect_right(others, score) for score, flag in pairs if flag
+    ]
     return sum(below) / (2 * len(below) * len(others))
 
 
@@ -60,5 +64,6 @@ def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
 
 def _alike(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-13) or (math.isnan(a) and math.isnan(b))
+        both_nan = math.isnan(a) and math.isnan(b)
+        return both_nan or math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-13)
     return a == b and type(a) is type(b)

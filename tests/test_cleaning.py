@@ -77,7 +77,9 @@ def test_each_text_column_has_its_own_policy_for_null_and_blank(spark, name, exp
 
 
 def test_the_week_starts_on_monday(spark):
-    rows = clean(raw(spark, {"timestamp": "2023-12-31 23:00:00"}, {"timestamp": "2024-04-01 00:59:59"}))
+    rows = clean(
+        raw(spark, {"timestamp": "2023-12-31 23:00:00"}, {"timestamp": "2024-04-01 00:59:59"})
+    )
     assert_same_rows(
         rows.select(rows.columns[-8:-1]),
         [(date(2023, 12, 31), 2023, 4, 12, 23, 6, 1), (date(2024, 4, 1), 2024, 2, 4, 0, 0, 0)],

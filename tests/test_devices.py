@@ -5,7 +5,12 @@ from statistics import fmean
 
 import pytest
 
-from tallyhouse.analytics.devices import DeviceNetwork, device_rings, fraud_distance, fraud_risk_spread
+from tallyhouse.analytics.devices import (
+    DeviceNetwork,
+    device_rings,
+    fraud_distance,
+    fraud_risk_spread,
+)
 from tallyhouse.operators.cleaning import clean
 from tests.compare import assert_same_rows, stated
 from tests.rows import raw
@@ -38,14 +43,23 @@ class Network:
 
     def distances(self):
         for account in self.rows:
-            sources = [(hops, other) for other, hops in self.hops_from(account).items() if self.frauds[other]]
+            sources = [
+                (hops, other)
+                for other, hops in self.hops_from(account).items()
+                if self.frauds[other]
+            ]
             yield account, *min(sources, default=(None, None))
 
     def risks(self):
         own = risk = {a: (self.frauds[a] + 1) / (rows + 100) for a, rows in self.rows.items()}
         for _ in range(50):
-            on_device = {device: fmean(map(risk.get, users)) for device, users in self.users.items()}
-            risk = {a: (own[a] + fmean([on_device[d] for d in self.devices[a]] or [own[a]])) / 2 for a in own}
+            on_device = {
+                device: fmean(map(risk.get, users)) for device, users in self.users.items()
+            }
+            risk = {
+                a: (own[a] + fmean([on_device[d] for d in self.devices[a]] or [own[a]])) / 2
+                for a in own
+            }
         return [(account, own[account], risk[account]) for account in own]
 
 
@@ -67,6 +81,10 @@ def test_risks(spark, data_dir, network):
 
 
 def test_a_long_chain_is_one_ring(spark):
-    links = ({"account_id": f"A{n:03}", "device_id": f"D{n + side}"} for n in range(300) for side in (0, 1))
+    links = (
+        {"account_id": f"A{n:03}", "device_id": f"D{n + side}"}
+        for n in range(300)
+        for side in (0, 1)
+    )
     rings = DeviceNetwork(clean(raw(spark, *links))).rings()
     assert_same_rows(rings, [(f"A{n:03}", "A000", 300, 0) for n in range(300)])

@@ -52,9 +52,11 @@ def test_amount_percentiles(spark, data_dir, rows):
 
 def test_frequent_merchants(spark, data_dir, rows):
     named = [row for row in rows if row["merchant_name"] is not None]
-    counts, totals = Counter((month(row), row["merchant_name"]) for row in named), Counter(map(month, named))
+    counts = Counter((month(row), row["merchant_name"]) for row in named)
+    totals = Counter(map(month, named))
+    required = {key for key, n in counts.items() if n >= 0.005 * totals[key[0]]}
     result = estimates.approx_frequent_merchants(spark, data_dir).collect()
-    assert {key for key, n in counts.items() if n >= 0.005 * totals[key[0]]} <= {row[:2] for row in result}
+    assert required <= {row[:2] for row in result}
     for row in result:
         assert row.month_rows == totals[row.month]
         assert counts[row[:2]] >= 0.004 * row.month_rows
@@ -62,10 +64,13 @@ def test_frequent_merchants(spark, data_dir, rows):
 
 
 def test_sample_estimates(spark, data_dir, rows):
-    result = {row.channel: row for row in estimates.sample_report_estimates(spark, data_dir).collect()}
+    result = {
+        row.channel: row for row in estimates.sample_report_estimates(spark, data_dir).collect()
+    }
     for channel, size in Counter(row["channel"] for row in rows).most_common(4):
         flags = Counter(row["fraud_flag"] for row in rows if row["channel"] == channel)
-        rate, (_, _, labelled, est_rows, est_rate, error) = flags[True] / (size - flags[None]), result[channel]
+        rate = flags[True] / (size - flags[None])
+        *_, labelled, est_rows, est_rate, error = result[channel]
         assert abs(est_rows - size) <= 15 * math.sqrt(size)
         assert abs(est_rate - rate) <= 5 * math.sqrt(rate * (1 - rate) / labelled) + 3 / labelled
         assert error == pytest.approx(math.sqrt(est_rate * (1 - est_rate) / labelled))

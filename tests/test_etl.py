@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from tallyhouse import cli
@@ -74,3 +76,13 @@ def test_the_command_line_shows_reports_and_saves_results(spark, outputs, tmp_pa
     saved = f"{outputs.folder}/result"
     assert cli.main(["run", "report_status_mix", data_dir, "--save-as", saved]) == 0
     assert_same_rows(spark.read.parquet(saved), [("SUCCESS", 18, 1)])
+
+
+def test_text_exports_can_be_the_source(outputs, tmp_path):
+    first, second = raw_rows({"transaction_id": "T"}, {"transaction_id": "T", "amount_ngn": 5.0})
+    (tmp_path / "1.jsonl").write_text(json.dumps(first) + "\ncut short")
+    (tmp_path / "2.jsonl").write_text(json.dumps(second))
+    arguments = ["etl", "--source", f"{tmp_path}/*.jsonl", "--format", "json", "--skip-load"]
+    assert cli.main([*arguments, "--output-dir", outputs.folder]) == 0
+    assert_same_rows(outputs.table(CLEAN_SNAPSHOT).read().select("amount_ngn"), [(100.0,)])
+    assert_same_rows(outputs.table("malformed_lines").read(), [(1, "1.jsonl", "cut short")])

@@ -55,7 +55,10 @@ def csv_line(**texts):
 
 
 def check_lines(spark, parse, read, texts):
-    rows = ({"line_id": number, "file_name": "export", "line": text} for number, text in enumerate(texts))
+    rows = (
+        {"line_id": number, "file_name": "export", "line": text}
+        for number, text in enumerate(texts)
+    )
     lines = frame(spark, EXPORT_LINES, rows)
     assert_same_rows(parse(lines).drop("line"), line_by_line(lines.collect(), read))
 
@@ -64,7 +67,9 @@ def check_lines(spark, parse, read, texts):
     ("ingest", "table", "read"),
     [(csv_ingest, "csv_lines", read_csv_line), (json_ingest, "json_lines", read_json_line)],
 )
-def test_every_line_ends_up_in_the_snapshot_or_the_quarantine(spark, data_root, outputs, ingest, table, read):
+def test_every_line_ends_up_in_the_snapshot_or_the_quarantine(
+    spark, data_root, outputs, ingest, table, read
+):
     data_dir = str(data_root / "sf0.1")
     lines = sql_rows(f"FROM {table}", data_dir)
     expected = list(line_by_line(lines, read))
@@ -79,11 +84,43 @@ def test_every_line_ends_up_in_the_snapshot_or_the_quarantine(spark, data_root,
 
 
 def test_odd_csv_lines(spark):
-    names = ['"a, ""b"""', '""', '""""', " ", " a ", '" a "', "a\\", '"a\\"', '5" nails', '"open', "#a"]
+    names = [
+        '"a, ""b"""',
+        '""',
+        '""""',
+        " ",
+        " a ",
+        '" a "',
+        "a\\",
+        '"a\\"',
+        '5" nails',
+        '"open',
+        "#a",
+    ]
     names += ['"' + 'long, "" ' * 5000 + '"', "null", "\\N", "\t", '"a"",""b"']
-    money = ["", "7", "-0.5", '"12.50"', '"12,500.00"', " 1.0", "NaN", "Infinity", "1e3", "1d", "--"]
+    money = [
+        "",
+        "7",
+        "-0.5",
+        '"12.50"',
+        '"12,500.00"',
+        " 1.0",
+        "NaN",
+        "Infinity",
+        "1e3",
+        "1d",
+        "--",
+    ]
     flags = ["", "TRUE", '"false"', "maybe", "1", " true", "false,", '"true']
-    texts = ["", " ", CSV_HEADER, CSV_HEADER.upper(), "," * 15, "," * 14, csv_line(transaction_id="#1")]
+    texts = [
+        "",
+        " ",
+        CSV_HEADER,
+        CSV_HEADER.upper(),
+        "," * 15,
+        "," * 14,
+        csv_line(transaction_id="#1"),
+    ]
     texts += [csv_line(merchant_name=name) for name in names]
     texts += [csv_line(amount_ngn=amount) for amount in money]
     texts += [csv_line(fraud_flag=flag) for flag in flags]
@@ -91,10 +128,27 @@ def test_odd_csv_lines(spark):
 
 
 def test_odd_json_lines(spark):
-    texts = ["", " ", "{}", " {} ", "null", "17", '"text"', "[]", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]"]
+    texts = [
+        "",
+        " ",
+        "{}",
+        " {} ",
+        "null",
+        "17",
+        '"text"',
+        "[]",
+        "[{}]",
+        "{",
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+    ]
     texts += ['{"status": "a",}', "{'status': 'a'}", '{"Status": "a"}', '{"status": ""}']
     texts += ['{"extra": {"status": "nested"}, "merchant_category_code": 5411}']
     texts += [r'{"merchant_name": " \"é\t\\ "}', '{"amount_ngn": 1e3, "fraud_flag": null}']
-    texts += [f'{{"amount_ngn": {value}}}' for value in ("7", '"7"', '""', '"NaN"', "NaN", "true", "[1]")]
+    texts += [
+        f'{{"amount_ngn": {value}}}' for value in ("7", '"7"', '""', '"NaN"', "NaN", "true", "[1]")
+    ]
     texts += [f'{{"fraud_flag": {value}}}' for value in ("true", '"true"', "1", '""', "{}")]
     check_lines(spark, parse_json_lines, read_json_line, texts)

@@ -5,7 +5,12 @@ import pytest
 
 from tallyhouse.operators import constraints, star
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.plans.loading import load_all_or_nothing, load_database, load_warehouse, verification
+from tallyhouse.plans.loading import (
+    load_all_or_nothing,
+    load_database,
+    load_warehouse,
+    verification,
+)
 from tallyhouse.schemas import ACCOUNTS, CUSTOMERS, FACTS, MERCHANTS, WAREHOUSE_TABLES
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.database import Connection, Database, create_table
@@ -31,7 +36,9 @@ def test_an_account_goes_to_the_first_customer_in_input_order(spark):
 
 def test_money_is_rounded_as_written_with_halves_away_from_zero(spark):
     balances = (1.005, -1.005, 0.004, NAN, 999999999999.994)
-    rows = star.with_warehouse_types(clean(raw(spark, *({"balance_after_ngn": b} for b in balances))))
+    rows = star.with_warehouse_types(
+        clean(raw(spark, *({"balance_after_ngn": b} for b in balances)))
+    )
     expected = [Decimal("1.01"), Decimal("-1.01"), Decimal(0), None, Decimal("999999999999.99")]
     assert column(rows, "balance_after_ngn") == expected
 
@@ -97,7 +104,11 @@ def test_tables_are_created_with_their_constraints():
 def test_a_connection_comes_from_settings_and_does_not_show_them(spark):
     assert Connection.from_session(spark) is None
     # The address and the password are made up for the test.
-    settings = {"url": "jdbc:postgresql://db.invalid/bank", "password": "made-up", "maxWriters": "2"}
+    settings = {
+        "url": "jdbc:postgresql://db.invalid/bank",
+        "password": "made-up",
+        "maxWriters": "2",
+    }
     with temporary_settings(spark, {f"spark.tallyhouse.jdbc.{k}": v for k, v in settings.items()}):
         connection = Connection.from_session(spark)
     assert connection == Connection(settings["url"], {"password": "made-up"}, 2)

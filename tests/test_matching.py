@@ -15,12 +15,17 @@ def one_edit_apart(a, b):
     short, long = sorted((a, b), key=len)
     if len(short) == len(long):
         return sum(x != y for x, y in zip(a, b, strict=True)) == 1
-    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+    rests = (long[:place] + long[place + 1 :] for place in range(len(long)))
+    return len(long) == len(short) + 1 and short in rests
 
 
 def all_variant_pairs(names):
     forms = Counter(name.strip().lower() for name in names if name not in (None, "UNKNOWN"))
-    return [(a, b, forms[a], forms[b]) for a, b in combinations(sorted(forms), 2) if one_edit_apart(a, b)]
+    return [
+        (a, b, forms[a], forms[b])
+        for a, b in combinations(sorted(forms), 2)
+        if one_edit_apart(a, b)
+    ]
 
 
 def test_each_refund_takes_the_latest_free_payment(spark, data_dir):
@@ -43,7 +48,9 @@ def test_all_names_one_typo_apart_are_found(spark, data_dir):
 
 
 def test_typos_in_very_short_and_very_long_names(spark):
-    names = ["".join(letters) for size in (1, 2, 3) for letters in product("aÉ\U0001f4b3", repeat=size)]
+    names = [
+        "".join(letters) for size in (1, 2, 3) for letters in product("aÉ\U0001f4b3", repeat=size)
+    ]
     long = "shop " * 600
     names += [f"{long}a", f"{long}b", f"{long}ab", f"x{long}a", f"{long}{long}a", f"{long}x{long}a"]
     rows = clean(raw(spark, *({"merchant_name": name} for name in names)))

@@ -15,11 +15,15 @@ def test_a_merge_can_be_stopped_rerun_and_repeated(spark, awkward_dir, outputs):
     with pytest.raises(Stop), stopping_before("feed_quarantine"):
         fact_upsert(spark, awkward_dir, outputs.folder)
     fact_upsert(spark, awkward_dir, outputs.folder)
-    assert_same_rows(fact_upsert(spark, awkward_dir, outputs.folder), stated("fact_upsert", awkward_dir))
+    assert_same_rows(
+        fact_upsert(spark, awkward_dir, outputs.folder), stated("fact_upsert", awkward_dir)
+    )
 
     warehouse = outputs.warehouse()
     members = stated("surrogate_key_merge", awkward_dir)
-    assert_same_rows(warehouse[MERCHANTS].read(), [m[1:4] for m in members if m.dimension == "merchant"])
+    assert_same_rows(
+        warehouse[MERCHANTS].read(), [m[1:4] for m in members if m.dimension == "merchant"]
+    )
     accounts = stated("account_dimension_merge", awkward_dir)
     assert_same_rows(warehouse[ACCOUNTS].read(), [account[:2] for account in accounts])
 

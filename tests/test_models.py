@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.models import anomalies, categories, forecast, fraud, identities, segments
+from tallyhouse.models import anomalies, categories, forecast, fraud_score, identities, segments
 from tallyhouse.models.evaluation import score_quality
 from tallyhouse.operators.cleaning import clean
 from tallyhouse.plans.datasets import clean_rows
@@ -28,13 +28,21 @@ def on_clean(query, data_dir):
 
 
 def area_by_channel(rows, data_dir, trained_on):
-    rates = dict(on_clean(f"SELECT channel, avg(fraud_flag::INT) FROM clean WHERE {trained_on} GROUP BY 1", data_dir))
+    rates = dict(
+        on_clean(
+            f"SELECT channel, avg(fraud_flag::INT) FROM clean WHERE {trained_on} GROUP BY 1",
+            data_dir,
+        )
+    )
     return roc_area((rates.get(row.channel) or 0, row.fraud_flag) for row in rows)
 
 
 def test_fraud_scores_beat_the_channel_rate(spark, large_dir, outputs):
-    scores = fraud.fraud_score_model(spark, large_dir, outputs.folder).collect()
-    held_out = on_clean("SELECT transaction_id, fraud_flag, channel FROM clean WHERE timestamp >= '2024-07-01'", large_dir)
+    scores = fraud_score.fraud_score_model(spark, large_dir, outputs.folder).collect()
+    held_out = on_clean(
+        "SELECT transaction_id, fraud_flag, channel FROM clean WHERE timestamp >= '2024-07-01'",
+        large_dir,
+    )
     assert_same_rows([row[:2] for row in scores], [row[:2] for row in held_out])
 
     area = roc_area((row.score, row.fraud_flag) for row in scores)
@@ -48,7 +56,10 @@ def test_fraud_scores_of_the_feed_beat_the_channel_rate(spark, large_dir):
     scores = stream_fraud_scoring(spark, large_dir).collect()
     known = {row.transaction_id for row in on_clean("SELECT transaction_id FROM clean", large_dir)}
     arrivals = [row for row in stated("stream_clean", large_dir) if row.transaction_id not in known]
-    assert_same_rows([row[:3] for row in scores], [(r.transaction_id, r.feed_row, r.fraud_flag) for r in arrivals])
+    assert_same_rows(
+        [row[:3] for row in scores],
+        [(r.transaction_id, r.feed_row, r.fraud_flag) for r in arrivals],
+    )
     area = roc_area((row.score, row.fraud_flag) for row in scores)
     assert area > area_by_channel(arrivals, large_dir, "true") + 0.1
 
@@ -57,11 +68,13 @@ def test_a_fraud_score_uses_neither_scored_labels_nor_later_rows(spark, awkward_
     rows = clean_rows(spark, awkward_dir)
     flipped = F.expr("IF(transaction_date < '2024-07-01', fraud_flag, NOT fraud_flag)")
     altered = rows.where("transaction_date < '2024-08-01'").withColumn("fraud_flag", flipped)
-    scores = fraud.train_and_score(rows, outputs).drop("fraud_flag")
-    early_scores = fraud.train_and_score(altered, outputs).drop("fraud_flag")
+    scores = fraud_score.train_and_score(rows, outputs).drop("fraud_flag")
+    early_scores = fraud_score.train_and_score(altered, outputs).drop("fraud_flag")
     assert all(0 <= row.score <= 1 for row in scores.collect())
     assert 0 < early_scores.count() < scores.count()
-    assert_same_rows(early_scores, scores.join(early_scores, "transaction_id", "semi"), tolerance=1e-6)
+    assert_same_rows(
+        early_scores, scores.join(early_scores, "transaction_id", "semi"), tolerance=1e-6
+    )
 
 
 def test_tied_scores_count_half(spark):
@@ -72,7 +85,9 @@ def test_tied_scores_count_half(spark):
 
 def test_segments_are_settled_and_tighter_than_bands_of_amounts(spark, large_dir):
     rows = segments.customer_segments(spark, large_dir).collect()
-    shares = ", ".join(f"avg((channel = '{name}')::INT)" for name in ("MOBILE", "WEB", "USSD", "POS"))
+    shares = ", ".join(
+        f"avg((channel = '{name}')::INT)" for name in ("MOBILE", "WEB", "USSD", "POS")
+    )
     query = f"""SELECT customer_id, {shares}, avg((transaction_type = 'CREDIT')::INT),
         avg(ln(1 + amount_ngn)) FROM clean WHERE customer_id IS NOT NULL GROUP BY 1"""
     assert_same_rows([row[:-1] for row in rows], on_clean(query, large_dir))
@@ -80,7 +95,9 @@ def test_segments_are_settled_and_tighter_than_bands_of_amounts(spark, large_dir
     points, found = np.array([row[1:-1] for row in rows]), np.array([row.segment for row in rows])
     points /= points.std(axis=0)
     bands = points[:, -1].argsort().argsort() * 5 // len(points)
-    means, band_means = (np.array([points[each == k].mean(axis=0) for k in range(5)]) for each in (found, bands))
+    means, band_means = (
+        np.array([points[each == k].mean(axis=0) for k in range(5)]) for each in (found, bands)
+    )
     nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == found).mean() >= 0.98
     assert ((points - means[found]) ** 2).sum() <= 0.9 * ((points - band_means[bands]) ** 2).sum()
@@ -96,13 +113,19 @@ def test_categories_of_seen_and_unseen_names(spark, large_dir):
     codes = defaultdict(Counter)
     for row in (row for row in named if row.trains):
         codes[row.name][row.code] += 1
-    result = {row.transaction_id: row for row in categories.merchant_category_model(spark, large_dir).collect()}
+    result = {
+        row.transaction_id: row
+        for row in categories.merchant_category_model(spark, large_dir).collect()
+    }
     others = [(row, result.pop(row.transaction_id)) for row in named if not row.trains]
     assert not result
     for row, predicted in others:
         assert predicted.name_seen == (row.name in codes)
-        assert not predicted.name_seen or predicted.predicted_code == codes[row.name].most_common(1)[0][0]
-    strangers = [(row.code, p.predicted_code) for row, p in others if row.is_valid and not p.name_seen]
+        if predicted.name_seen:
+            assert predicted.predicted_code == codes[row.name].most_common(1)[0][0]
+    strangers = [
+        (row.code, p.predicted_code) for row, p in others if row.is_valid and not p.name_seen
+    ]
     best_constant = max(Counter(code for code, _ in strangers).values())
     assert sum(code == guess for code, guess in strangers) >= best_constant + 0.4 * len(strangers)
 
@@ -136,21 +159,28 @@ def test_an_anomaly_is_blamed_on_the_habit_that_it_breaks(spark):
         "merchant": {"merchant_name": "Casino"},
     }
     roamer = [{"account_id": "A2", "merchant_name": f"Stall {n}"} for n in range(30)]
-    rows = raw(spark, *[{}] * 30, *roamer, *({"transaction_id": name, **c} for name, c in odd.items()))
+    rows = raw(
+        spark, *[{}] * 30, *roamer, *({"transaction_id": name, **c} for name, c in odd.items())
+    )
     flagged = anomalies.anomaly_scores(clean(rows)).where("anomaly_score > 1")
-    assert_same_rows(flagged.select("transaction_id", "main_reason"), [(name, name) for name in odd])
+    assert_same_rows(
+        flagged.select("transaction_id", "main_reason"), [(name, name) for name in odd]
+    )
 
 
 def test_anomalies_find_fraud_without_seeing_labels(spark, large_dir):
     flags = dict(on_clean("SELECT transaction_id, fraud_flag FROM clean", large_dir))
-    scores = anomalies.transaction_anomaly_scores(spark, large_dir).select("transaction_id", "anomaly_score")
+    scores = anomalies.transaction_anomaly_scores(spark, large_dir).select(
+        "transaction_id", "anomaly_score"
+    )
     assert roc_area((score, flags.pop(name)) for name, score in scores.collect()) > 0.7
     assert not flags
 
 
 def test_spellings_merge_only_where_the_evidence_agrees(spark):
     def visits(name, times, customer, code="5411"):
-        return [{"merchant_name": name, "merchant_category_code": code, "customer_id": customer}] * times
+        visit = {"merchant_name": name, "merchant_category_code": code, "customer_id": customer}
+        return [visit] * times
 
     rows = raw(
         spark,
@@ -179,12 +209,17 @@ def test_spellings_merge_only_where_the_evidence_agrees(spark):
 @pytest.mark.parametrize(
     ("job", "output", "subjects"),
     [
-        (segments.customer_segments, "segment", "DISTINCT customer_id FROM clean WHERE customer_id NOTNULL"),
+        (
+            segments.customer_segments,
+            "segment",
+            "DISTINCT customer_id FROM clean WHERE customer_id NOTNULL",
+        ),
         (anomalies.transaction_anomaly_scores, "anomaly_score", "transaction_id FROM clean"),
         (
             identities.merchant_identity_resolution,
             "canonical_id",
-            "DISTINCT merchant_name, merchant_category_code FROM clean WHERE merchant_name != 'UNKNOWN'",
+            """DISTINCT merchant_name, merchant_category_code FROM clean
+            WHERE merchant_name != 'UNKNOWN'""",
         ),
         (
             categories.merchant_category_model,

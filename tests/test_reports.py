@@ -18,7 +18,9 @@ def test_rates_round_half_to_even_and_ignore_unlabelled_rows(spark):
 def test_channels_are_ranked_before_rounding_and_states_after(spark):
     def ranking(report):
         groups = flagged(report.column, "a", 1, 201) + flagged(report.column, "b", 1, 200)
-        return column(reports.grouped_report(clean(raw(spark, *groups)), report), report.column, "position")
+        return column(
+            reports.grouped_report(clean(raw(spark, *groups)), report), report.column, "position"
+        )
 
     assert ranking(reports.FRAUD_BY_CHANNEL) == ["B", "A"]
     assert ranking(reports.TOP_FRAUD_STATES) == ["A", "B"]

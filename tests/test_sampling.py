@@ -16,7 +16,15 @@ def numbered(spark, count):
 
 @pytest.mark.parametrize(
     ("rows", "fraction", "size"),
-    [(0, 0.1, 0), (5, 0.1, 0), (15, 0.1, 2), (25, 0.1, 2), (35, 0.1, 4), (7, 1, 7), (999, 0.5, 500)],
+    [
+        (0, 0.1, 0),
+        (5, 0.1, 0),
+        (15, 0.1, 2),
+        (25, 0.1, 2),
+        (35, 0.1, 4),
+        (7, 1, 7),
+        (999, 0.5, 500),
+    ],
 )
 def test_the_size_is_rounded_half_to_even(spark, rows, fraction, size):
     assert fixed_size_sample(numbered(spark, rows), fraction).count() == size

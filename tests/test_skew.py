@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.velocity import trailing_activity
 from tallyhouse.operators.joins import lookup, unseen
-from tallyhouse.operators.ranking import medians_of_large_groups, number_rows, rank_descending, with_median
+from tallyhouse.operators.ranking import (
+    medians_of_large_groups,
+    number_rows,
+    rank_descending,
+    with_median,
+)
 from tallyhouse.operators.timeline import Timeline, highest, lowest, nearest, total
 from tallyhouse.plans.datasets import ledger_rows
 from tallyhouse.session import temporary_settings
@@ -24,7 +29,7 @@ def events(spark):
     """Half of the rows have a null key, and half of those share one instant."""
     return spark.range(ROWS).selectExpr(
         "id",
-        "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 3 = 0 THEN 'warm' ELSE string(id % 101) END AS key",
+        "IF(id % 2 = 0, NULL, IF(id % 3 = 0, 'warm', string(id % 101))) AS key",
         "IF(id % 4 = 0, 500, pmod(hash(id), 1000)) AS instant",
         "nullif(id % 7, 0) AS kind",
         "IF(pmod(hash(id, 1), 150) = 0 OR id % 5 = 1 AND key IS NOT NULL, id % 17, NULL) AS value",
@@ -47,7 +52,11 @@ def test_a_timeline_equals_plain_windows(events, subkeys):
         "after": ordered.rowsBetween(1, Window.unboundedFollowing),
         "overall": whole,
     }
-    cases = [(span, *pair) for span in windows for pair in ((total, F.sum), (lowest, F.min), (highest, F.max))]
+    cases = [
+        (span, *pair)
+        for span in windows
+        for pair in ((total, F.sum), (lowest, F.min), (highest, F.max))
+    ]
     cases += [("before", nearest, partial(F.last, ignorenulls=True))]
     cases += [("after", nearest, partial(F.first, ignorenulls=True))]
 
@@ -73,10 +82,14 @@ def test_ties_share_a_rank_across_blocks(events):
 
 def test_medians_are_exact(events):
     rows = events.selectExpr("key", "id", "instant + 0.5D AS amount")
-    expected = rows.groupBy("key").agg(F.expr("sort_array(collect_list(amount))[(count(*) - 1) DIV 2]"))
+    expected = rows.groupBy("key").agg(
+        F.expr("sort_array(collect_list(amount))[(count(*) - 1) DIV 2]")
+    )
     on_every_row = with_median(rows, ["key"], "amount", "id", "median")
     assert_same_rows(on_every_row.select("key", "median").distinct(), expected)
-    assert_same_rows(medians_of_large_groups(rows.withColumn("n", F.lit(1)), ["key"], "amount"), expected)
+    assert_same_rows(
+        medians_of_large_groups(rows.withColumn("n", F.lit(1)), ["key"], "amount"), expected
+    )
 
 
 @pytest.mark.parametrize("busy_from", [1, 100])
@@ -86,7 +99,9 @@ def test_velocity_is_the_same_for_accounts_that_count_as_busy(spark, awkward_dir
 
 
 def test_a_lookup_spreads_a_hot_key_and_matches_null_with_null(spark, events):
-    table = spark.createDataFrame([(None, "none"), ("warm", "w"), ("unused", "u")], "key STRING, label STRING")
+    table = spark.createDataFrame(
+        [(None, "none"), ("warm", "w"), ("unused", "u")], "key STRING, label STRING"
+    )
     joined = lookup(events, table, ["key"], spread_by="id")
     label = F.expr("CASE WHEN key IS NULL THEN 'none' WHEN key = 'warm' THEN 'w' END")
     assert_same_rows(joined, events.withColumn("label", label))

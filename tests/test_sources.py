@@ -18,7 +18,9 @@ def pairs(spark, *rows):
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     path = str(tmp_path / "source")
     raw(spark, {}).drop("channel").withColumn("amount_ngn", F.lit("100")).write.parquet(path)
-    with pytest.raises(SchemaMismatch, match="amount_ngn is string, not double; channel is missing"):
+    with pytest.raises(
+        SchemaMismatch, match="amount_ngn is string, not double; channel is missing"
+    ):
         read_source(spark, path)
 
 
@@ -73,7 +75,9 @@ def test_appending_widens_the_table_but_cannot_change_a_type(spark, outputs):
 def test_the_latest_upsert_of_a_key_wins_before_and_after_compaction(spark, outputs):
     table = outputs.table("t", ["key"])
     table.upsert(pairs(spark, ("kept", 1), ("changed", 1), ("deleted", 1), (None, 1)))
-    table.upsert(pairs(spark, ("changed", 2), ("deleted", 0), (None, 2)), delete_when=F.expr("value = 0"))
+    table.upsert(
+        pairs(spark, ("changed", 2), ("deleted", 0), (None, 2)), delete_when=F.expr("value = 0")
+    )
     table.upsert(pairs(spark, ("changed", 3), ("new", None)))
     expected = [("kept", 1), ("changed", 3), ("new", None), (None, 2)]
     assert_same_rows(table.read(), expected)

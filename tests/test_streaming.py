@@ -9,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.sources.inputs import read_feed
 from tallyhouse.streaming.accounts import AccountBalances, AccountSessions
-from tallyhouse.streaming.cleaning import CleanStream
-from tallyhouse.streaming.merging import WarehouseUpsert
+from tallyhouse.streaming.intake import CleanStream
 from tallyhouse.streaming.monitors import HourlyFraud, RunningReports, VelocityAlerts
 from tallyhouse.streaming.replay import deliver, replay
 from tallyhouse.streaming.scoring import FraudScoring, stream_fraud_scoring
 from tallyhouse.streaming.settlements import Settlements
+from tallyhouse.streaming.upserts import WarehouseUpsert
 from tests.compare import assert_same_rows, stated
 from tests.faults import Stop
 from tests.rows import feed, message
@@ -32,7 +32,9 @@ def run_roughly(job, messages):
     deliver(early, inbox)
     job.start(inbox).awaitTermination()
     deliver(late.repartition(3), inbox)
-    with patch.object(job, "apply", apply_and_stop), pytest.raises(StreamingQueryException, match="Stop"):
+    with patch.object(job, "apply", apply_and_stop), pytest.raises(
+        StreamingQueryException, match="Stop"
+    ):
         job.start(inbox).awaitTermination()
     deliver(early, inbox)
     job.start(inbox).awaitTermination()
@@ -51,8 +53,12 @@ def run_roughly(job, messages):
         (Settlements, "stream_settlement_match"),
     ],
 )
-def test_a_replayed_batch_and_repeated_messages_change_nothing(spark, awkward_dir, outputs, kind, name):
-    assert_same_rows(run_roughly(kind(outputs), read_feed(spark, awkward_dir)), stated(name, awkward_dir))
+def test_a_replayed_batch_and_repeated_messages_change_nothing(
+    spark, awkward_dir, outputs, kind, name
+):
+    assert_same_rows(
+        run_roughly(kind(outputs), read_feed(spark, awkward_dir)), stated(name, awkward_dir)
+    )
 
 
 def test_an_old_version_delivered_again_does_not_undo_a_newer_fact(spark, awkward_dir, outputs):
@@ -71,7 +77,9 @@ def test_scores_do_not_depend_on_batches_or_stops(spark, awkward_dir, outputs):
 
 def test_an_invalid_first_copy_is_quarantined_once_and_blocks_nothing(spark, outputs):
     invalid = message(1, transaction_id="T", amount_ngn=0.0)
-    messages = feed(spark, invalid, invalid, message(2, transaction_id="T"), message(3, transaction_id="T"))
+    messages = feed(
+        spark, invalid, invalid, message(2, transaction_id="T"), message(3, transaction_id="T")
+    )
     assert_same_rows(replay(CleanStream(outputs), messages).select("feed_row"), [(2,)])
     quarantine = outputs.table("invalid_messages").read()
     assert_same_rows(quarantine.select("feed_row", "reason"), [(1, "non_positive_amount")])
@@ -100,4 +108,12 @@ def test_a_late_row_joins_two_sessions_of_a_running_stream(spark, outputs):
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert_same_rows(job.result(), [("A1", datetime(2024, 1, 8, 9), datetime(2024, 1, 8, 10), 3, 300.0, 0)])
+    assert_same_rows(
+        job.result(), [("A1", datetime(2024, 1, 8, 9), datetime(2024, 1, 8, 10), 3, 300.0, 0)]
+    )
+
+
+def test_a_replay_loses_no_position_that_a_double_cannot_hold(spark, outputs):
+    positions = [2**62 + step for step in range(3)]
+    replayed = replay(CleanStream(outputs), feed(spark, *map(message, positions)))
+    assert_same_rows(replayed.select("feed_row"), [(position,) for position in positions])
