@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import OVERFLOWS_FROM
 from tallyhouse.schemas import MONEY_COLUMNS, TEXT_LIMITS, TableSpec
 
-# For each limit, the SQL condition under which a clean row breaks it.
+# For each limit, the SQL condition under which a clean row breaks it. The number of bytes is known
+# at once, so it is tested before code points are counted.
 ROW_RULES = {
     **{f"null:{name}": f"{name} IS NULL" for name in ("account_id", "customer_id")},
-    **{f"length:{name}": f"length({name}) > {limit}" for name, limit in TEXT_LIMITS.items()},
+    **{
+        f"length:{name}": f"octet_length({name}) > {limit} AND length({name}) > {limit}"
+        for name, limit in TEXT_LIMITS.items()
+    },
     **{
         f"range:{name}": f"abs({name}) >= {OVERFLOWS_FROM}D AND NOT isnan({name})"
         for name in MONEY_COLUMNS
