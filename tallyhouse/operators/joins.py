@@ -76,8 +76,11 @@ class Lookup:
         hot = sample.groupBy("group").count().where(f"count >= {SAMPLES_PER_BLOCK}").collect()
         if not hot:
             return None
+        # Spark searches a map from the front, so the hottest keys go first and cold ones skip it.
+        hot.sort(key=lambda row: -row["count"])
         entries = ", ".join(f"{key}L, {sampled // SAMPLES_PER_BLOCK + 1}" for key, sampled in hot)
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), group), F.lit(1))
+        is_hot = group.isin([key for key, _ in hot])
+        return F.when(is_hot, F.element_at(F.expr(f"map({entries})"), group)).otherwise(1)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

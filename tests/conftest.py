@@ -5,18 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.skew import MIN_BLOCK_ROWS_SETTING
 from tallyhouse.session import build_session, temporary_settings
 from tallyhouse.sources.warehouse import Outputs
-from tallyhouse.streaming.replay import DELIVERIES_SETTING
-from tests.awkward import write_awkward_tables
-
-# Makes small tables take the paths meant for huge ones: cut timelines, salted joins, many batches.
-AS_IF_HUGE = {
-    MIN_BLOCK_ROWS_SETTING: "16",
-    DELIVERIES_SETTING: "3",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.awkward import AS_IF_HUGE, write_awkward_tables
 
 
 @pytest.fixture(scope="session")
