@@ -9,7 +9,7 @@ from tallyhouse.jobs import job
 from tallyhouse.operators.timeline import TIME_ORDER, Timeline, nearest
 from tallyhouse.plans.datasets import clean_rows, ledger_rows
 from tallyhouse.schemas import MONEY_COLUMNS, MONEY_TOTAL
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def explain_mismatches(clean: DataFrame) -> DataFrame:

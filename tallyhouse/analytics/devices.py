@@ -12,7 +12,7 @@ from tallyhouse.jobs import job
 from tallyhouse.operators import graphs
 from tallyhouse.operators.joins import Lookup, lookup
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.scratch import materialize, materialize_measured
 
 # Chebyshev step sizes for a linear system with eigenvalues between 0.5 and 1. They cut the error to
 # about a fifth per pass, where plain repetition only halves it.

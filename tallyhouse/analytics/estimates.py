@@ -10,7 +10,7 @@ from tallyhouse.functions.times import month_of
 from tallyhouse.jobs import job
 from tallyhouse.operators.sampling import SAMPLE_FRACTION, SEED, bernoulli_sample
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.sources.outputs import Outputs
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -7,8 +7,8 @@ from tallyhouse.functions.times import month_number, month_of
 from tallyhouse.jobs import job
 from tallyhouse.operators.timeline import TIME_ORDER, Timeline, count, nearest
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.sources.outputs import Outputs
 
 
 def owner_runs(clean: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.operators.ranking import top_per_key
 from tallyhouse.operators.reports import TOP
 from tallyhouse.operators.spelling import one_edit_pairs
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def busiest_merchants(clean: DataFrame, top: int = TOP) -> DataFrame:

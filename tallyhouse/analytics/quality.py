@@ -15,8 +15,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.timeline import Timeline, lowest
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.schemas import SOURCE
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.inputs import read_feed, read_raw
-from tallyhouse.sources.scratch import materialize
 
 # Each band of delay with its upper limit in seconds.
 _DELAY_BANDS = {"within_a_minute": 60, "within_an_hour": 3600, "within_a_day": 86_400}

@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ranking import medians_of_large_groups
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.schemas import CATEGORY_COLUMNS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 _CALENDAR = ("tx_year", "tx_quarter", "tx_month", "transaction_date")
 _MIX = ("transaction_type", "channel", "status")

@@ -11,7 +11,7 @@ from tallyhouse.jobs import job
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.timeline import TIME_ORDER, Timeline, highest, nearest, total
 from tallyhouse.plans.datasets import ledger_rows
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.scratch import materialize, materialize_measured
 
 # What a transaction does to its account's running figures, and when. The steps sort so that, at any
 # instant, every entry and exit is counted before the figures are read.

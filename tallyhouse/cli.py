@@ -22,8 +22,8 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.database import Connection
 from tallyhouse.sources.exports import parse_csv_lines, parse_json_lines
 from tallyhouse.sources.inputs import SchemaMismatch, read_export_files, read_source
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import SavedTable
-from tallyhouse.sources.warehouse import Outputs
 
 _SHOWN_ROWS = 50
 _PARSERS = {"csv": parse_csv_lines, "json": parse_json_lines}
@@ -106,7 +106,10 @@ def _etl(options: argparse.Namespace) -> None:
     for report in reports.SUITE:
         rows = result.reports.where(result.reports.report == report.name).orderBy("position")
         group = [f"label AS {report.column}"] if report.column else []
-        _show(report.name, rows.selectExpr(*group, *report.figures))
+        figures = (
+            f"format_number({f}, 2) AS {f}" if f.endswith("_ngn") else f for f in report.figures
+        )
+        _show(report.name, rows.selectExpr(*group, *figures))
     if result.row_counts is not None:
         _show("warehouse", result.row_counts)
 

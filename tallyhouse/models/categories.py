@@ -16,8 +16,8 @@ from tallyhouse.functions.text import is_known
 from tallyhouse.jobs import job
 from tallyhouse.operators.joins import absent_from, lookup, lookup_each
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.sources.outputs import Outputs
 
 TRAINED_UNTIL = date(2024, 7, 1)
 HAS_VALID_CODE = r"merchant_category_code RLIKE '\\A[0-9]{4}\\z'"

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import measures
 from tallyhouse.jobs import job
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.outputs import Outputs
 
 FORECAST_FROM = date(2024, 9, 1)
 

@@ -15,8 +15,8 @@ from tallyhouse.models.evaluation import score_quality
 from tallyhouse.operators.joins import lookup_each
 from tallyhouse.operators.timeline import Measure, Timeline, count, highest, lowest, total
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.sources.outputs import Outputs
 
 SCORED_FROM = date(2024, 7, 1)
 INPUT_COLUMNS = (

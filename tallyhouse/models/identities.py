@@ -18,7 +18,7 @@ from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.spelling import one_edit_pairs
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.schemas import MERCHANTS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 _FAR_RARER = 10
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import job
 from tallyhouse.operators.sampling import SEED
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.sources.scratch import materialize_measured
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.scratch import materialize_measured
+from tallyhouse.sources.outputs import Outputs
 
 _FEATURES = {
     "mobile_share": "int(channel = 'MOBILE')",

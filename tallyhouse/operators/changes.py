@@ -14,7 +14,7 @@ from tallyhouse.operators import cleaning, constraints, star
 from tallyhouse.operators.joins import overlay, present_in
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schemas import MONEY_TOTAL
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 SUMMARY_KEY = ("transaction_date", "channel")
 

@@ -17,7 +17,7 @@ from tallyhouse.functions.times import ISO, TimestampFormat
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schemas import CATEGORY_COLUMNS, TIMESTAMP
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 class MissingAmounts(Enum):

@@ -5,15 +5,21 @@ with millions of members costs no more than its links. Every pass is materialize
 short and lets a search continue after the loss of an executor.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Lookup, absent_from, lookup, lookup_each
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.scratch import materialize, materialize_measured
+
+_HOPS_BETWEEN_SHORTCUTS = 12
+_MAX_LINKS_PER_TASK = 200_000
 
 
 def shared_links(links: DataFrame) -> DataFrame:
@@ -52,25 +58,65 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``member`` that can reach one of ``sources``, the ``hops`` to the nearest one and
-    the lowest ``source`` at that distance. Takes one pass per hop."""
+    """Each ``member`` that can reach one of ``sources``, with the ``hops`` to the nearest one and
+    the lowest ``source`` at that distance.
+
+    The search takes one pass per hop. After many hops, what is left is usually a few thin chains,
+    and those are finished all at once.
+    """
     by_member, by_hub = Lookup(links, ["member"], "hub"), Lookup(links, ["hub"], "member")
 
     def step(side: Lookup, reached: DataFrame, to: str) -> DataFrame:
         touched = side.join(reached).where("source IS NOT NULL")
         return touched.groupBy(to).agg(F.min("source").alias("source"))
 
-    levels = [sources.selectExpr("member", "member AS source")]
-    while True:
+    levels = [sources.selectExpr("member", "member AS source", "0 AS hops")]
+    for hops in count(1):
         neighbours = step(by_hub, step(by_member, levels[-1], "hub"), "member")
         # A neighbour that was reached before can only lie in one of the last two levels.
-        recent = reduce(DataFrame.union, levels[-2:])
-        frontier, size = materialize_measured(absent_from(neighbours, recent, ["member"]))
+        fresh = absent_from(neighbours, reduce(DataFrame.union, levels[-2:]), ["member"])
+        frontier, size = materialize_measured(fresh.withColumn("hops", F.lit(hops)))
+        reached = reduce(DataFrame.union, levels)
         if not size:
-            break
+            return reached
+        if hops % _HOPS_BETWEEN_SHORTCUTS == 0:
+            rest = _finish_in_pieces(absent_from(links, reached, ["member"]), frontier)
+            if rest is not None:
+                return reached.union(rest)
         levels.append(frontier)
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered)
+
+
+def _finish_in_pieces(links: DataFrame, frontier: DataFrame) -> DataFrame | None:
+    """Continue the search inside each connected piece; None if one is too large for a task."""
+
+    def search(piece: pd.DataFrame) -> pd.DataFrame:
+        hubs, members = defaultdict(list), defaultdict(list)
+        for member, hub in zip(piece.member, piece.hub, strict=True):
+            hubs[member].append(hub)
+            members[hub].append(member)
+        starts = piece.dropna().sort_values("source")
+        found = {row.member: (row.member, row.source, int(row.hops)) for row in starts.itertuples()}
+        # The queue stays in order of hops and source, so the first to reach a member is the best.
+        queue = list(found.values())
+        for member, source, hops in queue:
+            for other in (each for hub in hubs[member] for each in members.pop(hub, [])):
+                if other not in found:
+                    found[other] = (other, source, hops + 1)
+                    queue.append(found[other])
+        return pd.DataFrame(queue, columns=["member", "source", "hops"])
+
+    links = materialize(links)
+    tables = [(connected_components(links), ["member"]), (frontier, ["member"])]
+    labelled = lookup_each(links, tables, spread_by="hub")
+    pieces = materialize(labelled.withColumn("component", F.coalesce("component", "member")))
+    entered = pieces.groupBy("component").agg(
+        F.expr("IF(count(source) > 0, count(*), NULL) AS size")
+    )
+    sizes, largest = materialize_measured(entered.dropna(), "max(size)")
+    if largest > _MAX_LINKS_PER_TASK:
+        return None
+    reachable = lookup(pieces, sizes, ["component"], spread_by="member").where("size IS NOT NULL")
+    return reachable.groupBy("component").applyInPandas(search, frontier.schema)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

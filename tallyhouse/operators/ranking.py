@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.timeline import Timeline, count, highest, nearest, total
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def top_per_key(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # Place 0 deletes nothing, so its rest is the whole form.
 _EACH_DELETION = """

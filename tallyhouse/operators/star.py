@@ -18,7 +18,7 @@ from tallyhouse.schemas import (
     MONEY_COLUMNS,
     TableSpec,
 )
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 
 def sightings(
@@ -90,5 +90,7 @@ def with_warehouse_types(rows: DataFrame) -> DataFrame:
 
 
 def facts(rows: DataFrame, merchants: DataFrame, locations: DataFrame) -> DataFrame:
+    """The fact rows. Each file is in date order, so that a filter on dates skips most of it."""
     keyed = with_surrogate_keys(rows, merchants, locations)
-    return with_warehouse_types(keyed).select(FACTS.columns)
+    typed = with_warehouse_types(keyed).select(FACTS.columns)
+    return typed.sortWithinPartitions("transaction_date")

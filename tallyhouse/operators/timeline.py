@@ -23,8 +23,8 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.skew import MAX_BLOCKS, SAMPLES_PER_BLOCK, block_sample, key_hash
+from tallyhouse.scratch import materialize, materialize_measured
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # The order in which transactions happened; the input order settles equal timestamps.
 TIME_ORDER = ("timestamp", "source_row")

@@ -7,10 +7,10 @@ from tallyhouse.jobs import job
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.cleaning import EXTRACT_RULES, FEED_RULES, Rules
 from tallyhouse.operators.joins import unseen
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.inputs import read_feed, read_raw
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import SavedTable
-from tallyhouse.sources.warehouse import Outputs
 
 CLEAN_SNAPSHOT = "clean_snapshot"
 CLEANING_AUDIT = "cleaning_audit"

@@ -15,7 +15,7 @@ from tallyhouse.plans.ingest import FULL_SNAPSHOT, SAMPLE_SNAPSHOT, save_extract
 from tallyhouse.plans.loading import load_database, load_warehouse
 from tallyhouse.sources.database import Connection, Database
 from tallyhouse.sources.inputs import read_raw
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.sources.outputs import Outputs
 
 OUTPUT_DIR_VARIABLE = "OUTPUT_DIR"
 

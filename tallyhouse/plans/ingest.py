@@ -7,11 +7,11 @@ from tallyhouse.jobs import job
 from tallyhouse.operators import profiling
 from tallyhouse.operators.sampling import SAMPLE_FRACTION, SEED, fixed_size_sample
 from tallyhouse.schemas import EXPORT_LINES, SOURCE
+from tallyhouse.scratch import materialize
 from tallyhouse.session import run_together
 from tallyhouse.sources.exports import parse_csv_lines, parse_json_lines
 from tallyhouse.sources.inputs import read_export_lines, read_raw
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.sources.outputs import Outputs
 
 FULL_SNAPSHOT = "full_snapshot"
 SAMPLE_SNAPSHOT = "sample_snapshot"

@@ -22,12 +22,13 @@ from tallyhouse.schemas import (
     MONEY_TOTAL,
     TableSpec,
 )
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import run_together
 from tallyhouse.sources.database import Connection, Database, trial_database
 from tallyhouse.sources.inputs import read_raw, read_stored, read_stored_warehouse
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import Draft
-from tallyhouse.sources.warehouse import Outputs, Warehouse, row_counts
+from tallyhouse.sources.warehouse import Warehouse, row_counts
 
 
 @scratch_scope()
@@ -63,7 +64,8 @@ def load_all_or_nothing(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     loaded = verdicts.where("violations > 0").isEmpty()
     if loaded:
         load_warehouse(materialize(clean), warehouse)
-    fact_rows = F.lit(warehouse[FACTS].read().count()).cast("bigint")
+    facts = warehouse[FACTS]
+    fact_rows = F.lit(facts.read().count() if facts.exists() else 0).cast("bigint")
     return verdicts.withColumns({"loaded": F.lit(loaded), "fact_rows": fact_rows})
 
 

@@ -14,11 +14,12 @@ from tallyhouse.jobs import job
 from tallyhouse.operators import changes, star
 from tallyhouse.operators.joins import lookup, overlay
 from tallyhouse.schemas import ACCOUNTS, CUSTOMERS, FACTS, LOCATIONS, MERCHANTS, TableSpec
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import read_feed, read_stored
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import SavedTable
-from tallyhouse.sources.warehouse import Outputs, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def add_members(

@@ -5,12 +5,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import ScratchFolder
+from tallyhouse.files import ScratchFolder
 
 _scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
 
@@ -27,11 +26,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Where a job saves its tables: the caller's choice, or else a new shared folder."""
-    return chosen or f"{shared_folder(spark)}/tallyhouse/output/{uuid4().hex}"
-
-
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet, by default in the same session.
 

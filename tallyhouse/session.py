@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every Column operation dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream or a whole ETL run repeats more than the 100 generated classes kept by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField
 
 from tallyhouse import schemas
 from tallyhouse.schemas import NULLABLE_TEXT_COLUMNS, TEXT_LIMITS, WAREHOUSE_TABLES, TableSpec
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 SETTINGS_PREFIX = "spark.tallyhouse.jdbc."
 BATCH_ROWS = 100_000

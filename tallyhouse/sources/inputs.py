@@ -10,7 +10,7 @@ from tallyhouse import schemas
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.schemas import TableSpec
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 _BITS_FOR_PLACE = 36
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.files import Folder
 from tallyhouse.operators.joins import absent_from
 from tallyhouse.operators.ranking import first_per_key
-from tallyhouse.sources.files import Folder
 
 # So many small writes are copied into one folder, once, to keep a stream's tables quick to list.
 _WRITES_PER_BUNDLE = 64

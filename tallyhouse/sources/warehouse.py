@@ -1,6 +1,6 @@
-"""The five-table warehouse on shared storage, and the folder that holds a job's outputs."""
+"""The five-table warehouse on shared storage."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,24 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.schemas import FACTS, WAREHOUSE_TABLES, TableSpec
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import read_stored
-from tallyhouse.sources.scratch import output_folder
 from tallyhouse.sources.tables import Draft, SavedTable
 
 
-class Outputs:
-    """A folder of saved tables: the given one, or else a new one on shared storage."""
-
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = output_folder(spark, folder)
-
-    def table(self, name: str, key: Sequence[str] = ()) -> SavedTable:
-        return SavedTable(self.spark, f"{self.folder}/{name}", key)
-
-    def warehouse(self) -> "Warehouse":
-        return Warehouse(self.spark, f"{self.folder}/warehouse")
-
-
 class Warehouse:
     """Four dimensions and the fact table, with the rows that were kept out of them."""
 

@@ -9,7 +9,7 @@ from tallyhouse.functions.times import slot_start
 from tallyhouse.jobs import job
 from tallyhouse.operators.joins import present_in
 from tallyhouse.operators.timeline import Timeline, highest
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.streaming.base import IS_ON_TIME, CleanFeedJob, accumulate
 from tallyhouse.streaming.replay import replay_feed
 

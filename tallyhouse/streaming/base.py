@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.joins import present_in
 from tallyhouse.schemas import FEED
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import temporary_settings
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import SavedTable
-from tallyhouse.sources.warehouse import Outputs
 
 IS_ON_TIME = "abs(received_at - timestamp) <= INTERVAL 24 HOURS"
 

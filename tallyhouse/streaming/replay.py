@@ -6,10 +6,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.files import Folder
 from tallyhouse.schemas import FEED
-from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import read_feed
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.streaming.base import FeedJob
 
 DELIVERIES_SETTING = "spark.tallyhouse.replayDeliveries"

@@ -11,10 +11,10 @@ from tallyhouse.models.fraud_score import (
 )
 from tallyhouse.operators.joins import unseen
 from tallyhouse.plans.datasets import clean_rows
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import read_feed
-from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.streaming.base import CleanFeedJob
 from tallyhouse.streaming.replay import replay
 

@@ -8,8 +8,8 @@ from tallyhouse.jobs import job
 from tallyhouse.operators import changes
 from tallyhouse.operators.joins import lookup, present_in
 from tallyhouse.operators.ranking import first_per_key
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.streaming.base import FeedJob
 from tallyhouse.streaming.replay import replay_feed
 

@@ -7,8 +7,8 @@ from tallyhouse.jobs import job
 from tallyhouse.plans.merging import merge_feed
 from tallyhouse.schemas import FACTS
 from tallyhouse.sources.inputs import read_feed
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import SavedTable
-from tallyhouse.sources.warehouse import Outputs
 from tallyhouse.streaming.base import FeedJob
 from tallyhouse.streaming.replay import replay
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session, temporary_settings
-from tallyhouse.sources.warehouse import Outputs
+from tallyhouse.sources.outputs import Outputs
 from tests.awkward import AS_IF_HUGE, write_awkward_tables
 
 

@@ -11,7 +11,9 @@ from tallyhouse.analytics.devices import (
     fraud_distance,
     fraud_risk_spread,
 )
+from tallyhouse.operators import graphs
 from tallyhouse.operators.cleaning import clean
+from tallyhouse.session import temporary_settings
 from tests.compare import assert_same_rows, stated
 from tests.rows import raw
 
@@ -80,11 +82,25 @@ def test_risks(spark, data_dir, network):
     assert_same_rows(fraud_risk_spread(spark, data_dir), network.risks(), tolerance=5e-4)
 
 
-def test_a_long_chain_is_one_ring(spark):
+@pytest.mark.parametrize("max_links", [0, 10_000])
+def test_distances_with_an_early_shortcut(spark, data_root, monkeypatch, max_links):
+    monkeypatch.setattr(graphs, "_HOPS_BETWEEN_SHORTCUTS", 1 if max_links else 2)
+    monkeypatch.setattr(graphs, "_MAX_LINKS_PER_TASK", max_links)
+    data_dir = str(data_root / "sf0.01")
+    expected = Network(stated("clean_transactions", data_dir)).distances()
+    assert_same_rows(fraud_distance(spark, data_dir), expected)
+
+
+def test_a_long_chain_with_fraud_at_both_ends(spark):
+    accounts = [f"A{n:03}" for n in range(301)]
     links = (
-        {"account_id": f"A{n:03}", "device_id": f"D{n + side}"}
-        for n in range(300)
+        {"account_id": account, "device_id": f"D{n + side}", "fraud_flag": n in (0, 300)}
+        for n, account in enumerate(accounts)
         for side in (0, 1)
     )
-    rings = DeviceNetwork(clean(raw(spark, *links))).rings()
-    assert_same_rows(rings, [(f"A{n:03}", "A000", 300, 0) for n in range(300)])
+    network = DeviceNetwork(clean(raw(spark, *links)))
+    nearest = [(a, *min((n, "A000"), (300 - n, "A300"))) for n, a in enumerate(accounts)]
+    assert_same_rows(network.distances_to_fraud(), nearest)
+    # With small Arrow batches, the chain has to be contracted in several passes.
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert_same_rows(network.rings(), [(account, "A000", 301, 4) for account in accounts])

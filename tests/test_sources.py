@@ -3,10 +3,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import EXPORT_LINES
+from tallyhouse.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources import tables
 from tallyhouse.sources.inputs import SchemaMismatch, read_export_files, read_source
-from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.compare import assert_same_rows, column
 from tests.rows import raw
 
