@@ -5,22 +5,27 @@ They are found on a sample of bounded size, and their rows are then handled in s
 The sample decides only how work is divided; it never affects a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_BLOCK_ROWS_SETTING = "spark.tallyhouse.minBlockRows"
 SAMPLES_PER_BLOCK = 16
-MAX_BLOCKS = 20_000
+MAX_BLOCKS = 100_000
 
 _DEFAULT_MIN_BLOCK_ROWS = 20_000
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_PARTITION = 8
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """One number per key. A collision merely treats a second key as hot."""
-    return F.xxhash64(F.lit(0), *keys)
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for one number per key. A collision merely treats a second key as hot."""
+    return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
+
+
+def is_among(number: str, values: Iterable[int]) -> Column:
+    """As ``Column.isin``, which would make a call to the JVM for each of thousands of values."""
+    return F.expr(f"{number} IN ({', '.join(f'{value}L' for value in values)})")
 
 
 def block_sample(rows: DataFrame, total: int) -> DataFrame | None:

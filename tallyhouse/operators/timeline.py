@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.skew import MAX_BLOCKS, SAMPLES_PER_BLOCK, block_sample, key_hash
+from tallyhouse.operators.skew import (
+    MAX_BLOCKS,
+    SAMPLES_PER_BLOCK,
+    block_sample,
+    is_among,
+    key_hash,
+)
 from tallyhouse.scratch import materialize, materialize_measured
 from tallyhouse.session import run_together
 
@@ -108,7 +114,7 @@ class Timeline:
         self._keys = ["_group", *keys]
         self._order = list(order)
         self._measures: dict[str, Measure] = {}
-        grouped, size = materialize_measured(rows.withColumn("_group", key_hash(keys)))
+        grouped, size = materialize_measured(rows.withColumn("_group", F.expr(key_hash(keys))))
         self._cuts = self._find_cuts(grouped, size)
         self._block = [*self._keys, "_block"] if self._cuts else self._keys
         if self._cuts:
@@ -185,7 +191,7 @@ class Timeline:
         return F.struct("_group", *self._order)
 
     def _is_cut(self) -> Column:
-        return F.expr(f"_group IN ({', '.join(f'{group}L' for group in self._cuts)})")
+        return is_among("_group", self._cuts)
 
     def _find_cuts(self, rows: DataFrame, size: int) -> dict[int, str]:
         """For each oversized key in ascending order, the positions to cut at as a JSON array."""
