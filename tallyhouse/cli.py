@@ -79,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     compact = commands.add_parser("compact", help="make a saved table one plain Parquet folder")
     compact.set_defaults(command=_compact)
     compact.add_argument("table", help="path of the table")
+    compact.add_argument("--view", help="also point this catalog view at the folder")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser
@@ -137,6 +138,8 @@ def _run(options: argparse.Namespace) -> None:
 def _compact(options: argparse.Namespace) -> None:
     table = SavedTable(build_session(), options.table)
     print(f"current {table.compact()}")
+    if options.view:
+        table.expose(options.view)
     for path in table.superseded():
         print(f"superseded {path}")
 

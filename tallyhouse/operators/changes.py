@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import measures
 from tallyhouse.functions.money import money_total
 from tallyhouse.operators import cleaning, constraints, star
-from tallyhouse.operators.joins import overlay, present_in
+from tallyhouse.operators.joins import lookup, overlay, present_in
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schemas import MONEY_TOTAL
 from tallyhouse.scratch import materialize
@@ -98,8 +98,9 @@ def touched_daily_summary(facts: DataFrame, versions: DataFrame) -> DataFrame:
     are recounted rather than adjusted by differences, so doing it twice does no harm.
     """
     replaced = present_in(facts, versions, ["transaction_id"])
-    touched = materialize(replaced.unionByName(versions).select(*SUMMARY_KEY).distinct())
-    current = overlay(present_in(facts, touched, SUMMARY_KEY), versions, ["transaction_id"])
+    touched = materialize(replaced.unionByName(versions).groupBy(*SUMMARY_KEY).count())
+    affected = lookup(facts, touched, SUMMARY_KEY, "transaction_id").where("count IS NOT NULL")
+    current = overlay(affected.drop("count"), versions, ["transaction_id"])
     return (
         daily_summary(current)
         .unionByName(touched, allowMissingColumns=True)

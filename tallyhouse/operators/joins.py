@@ -3,14 +3,13 @@
 Nothing here forces a broadcast: Spark chooses one when a side is within the session's threshold.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import SAMPLES_PER_BLOCK, block_sample, is_among, key_hash
+from tallyhouse.operators.skew import salts_per_key
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -69,20 +68,7 @@ class Lookup:
 
     @cached_property
     def _salts(self) -> Column | None:
-        """Over how many tasks to spread a row's key; None if one is enough for every key."""
-        group = key_hash(self._keys)
-        sample = block_sample(self._rows.selectExpr(f"{group} AS hash"), self._rows.count())
-        if sample is None:
-            return None
-        hot = sample.groupBy("hash").count().where(f"count >= {SAMPLES_PER_BLOCK}").collect()
-        if not hot:
-            return None
-        # Rounded up to powers of two, so that a few set lookups tell a row's number.
-        keys_by_salts = defaultdict(list)
-        for key, sampled in hot:
-            keys_by_salts[2 ** (sampled // SAMPLES_PER_BLOCK).bit_length()].append(key)
-        choices = (F.when(is_among(group, keys), salts) for salts, keys in keys_by_salts.items())
-        return F.coalesce(*choices, F.lit(1))
+        return salts_per_key(self._rows, self._keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

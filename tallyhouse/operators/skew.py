@@ -5,15 +5,18 @@ They are found on a sample of bounded size, and their rows are then handled in s
 The sample decides only how work is divided; it never affects a result.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 MIN_BLOCK_ROWS_SETTING = "spark.tallyhouse.minBlockRows"
-SAMPLES_PER_BLOCK = 16
-MAX_BLOCKS = 100_000
 
+_SAMPLES_PER_BLOCK = 16
+_MAX_BLOCKS = 100_000
 _DEFAULT_MIN_BLOCK_ROWS = 20_000
 _BLOCKS_PER_PARTITION = 8
 
@@ -23,22 +26,83 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
 
 
-def is_among(number: str, values: Iterable[int]) -> Column:
+def _is_among(number: str, values: Iterable[int]) -> Column:
     """As ``Column.isin``, which would make a call to the JVM for each of thousands of values."""
     return F.expr(f"{number} IN ({', '.join(f'{value}L' for value in values)})")
 
 
-def block_sample(rows: DataFrame, total: int) -> DataFrame | None:
-    """A sample in which ``SAMPLES_PER_BLOCK`` rows stand for one block of ``rows``.
+def _block_sample(rows: DataFrame, total: int) -> DataFrame | None:
+    """A sample in which ``_SAMPLES_PER_BLOCK`` rows stand for one block of ``rows``.
 
     None if all ``total`` rows fit a couple of blocks, so that no key can be hot. The sample has at
-    most about ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` rows, however large the input.
+    most about ``_SAMPLES_PER_BLOCK * _MAX_BLOCKS`` rows, however large the input.
     """
     conf = rows.sparkSession.conf
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     smallest = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
-    blocks = min(partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS)
-    block_rows = max(total / blocks, smallest, SAMPLES_PER_BLOCK)
+    blocks = min(partitions * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
+    block_rows = max(total / blocks, smallest, _SAMPLES_PER_BLOCK)
     if total <= 2 * block_rows:
         return None
-    return rows.sample(SAMPLES_PER_BLOCK / block_rows, seed=0)
+    return rows.sample(_SAMPLES_PER_BLOCK / block_rows, seed=0)
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Where to cut the hot keys of sorted rows into blocks.
+
+    A *position* is a struct of the key's hash followed by the order columns. ``positions`` is a
+    constant, sorted array of ``count`` of them, and ``hashes`` are the keys they belong to.
+    """
+
+    columns: Sequence[str]
+    hashes: Sequence[int]
+    positions: Column
+    count: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, total: int, columns: Sequence[str]) -> "Cuts | None":
+        """The cuts for ``total`` rows, with positions in ``columns``; None if none is needed."""
+        placed = rows.select(*columns)
+        sample = _block_sample(placed, total)
+        if sample is None:
+            return None
+        sampled = F.sort_array(F.collect_list(F.struct(*columns)))
+        chosen = F.filter(sampled, lambda _, index: (index + 1) % _SAMPLES_PER_BLOCK == 0)
+        # JSON takes positions of any type into the plan as a single literal.
+        as_json = F.to_json("cuts", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        per_key = sample.groupBy(columns[0]).agg(chosen.alias("cuts")).where("size(cuts) > 0")
+        found = sorted(per_key.select(columns[0], as_json, F.size("cuts")).collect())
+        if not found:
+            return None
+        hashes, texts, counts = zip(*found, strict=True)
+        nested = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(ArrayType(placed.schema)))
+        return cls(columns, hashes, F.flatten(nested), sum(counts))
+
+    def is_cut(self) -> Column:
+        return _is_among(self.columns[0], self.hashes)
+
+    def block_number(self) -> Column:
+        """How many cuts lie at or before the row, by binary search; 0 for a key without cuts."""
+        steps = F.lit([2**bit for bit in reversed(range(self.count.bit_length()))])
+
+        def advance(behind: Column, step: Column) -> Column:
+            reached = F.try_element_at(self.positions, behind + step) <= F.struct(*self.columns)
+            return F.when(reached, behind + step).otherwise(behind)
+
+        return F.when(self.is_cut(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+
+
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks to spread a row's key; None if one is enough for every key."""
+    hashed = key_hash(keys)
+    sample = _block_sample(rows.selectExpr(f"{hashed} AS hash"), rows.count())
+    if sample is None:
+        return None
+    # Rounded up to powers of two, so that a few set lookups tell a row's number.
+    hashes_by_salts = defaultdict(list)
+    hot = sample.groupBy("hash").count().where(f"count >= {_SAMPLES_PER_BLOCK}")
+    for value, sampled in hot.collect():
+        hashes_by_salts[2 ** (sampled // _SAMPLES_PER_BLOCK).bit_length()].append(value)
+    choices = [F.when(_is_among(hashed, values), n) for n, values in hashes_by_salts.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None

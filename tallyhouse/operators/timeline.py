@@ -2,8 +2,7 @@
 
 ``Window.partitionBy("account_id")`` hands the pooled account to a single task. A ``Timeline`` cuts
 each oversized key into blocks of consecutive rows, runs the window inside each block, and carries
-one summary row per block across the cuts. The result equals that of the plain window, and without
-an oversized key, so does the plan.
+one summary row per block across the cuts. The result equals that of the plain window.
 
     Timeline(facts, ["account_id"], ["timestamp", "source_row"])
     .before(previous_id=nearest("transaction_id"), spent=total("amount_ngn"))
@@ -19,22 +18,17 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.skew import (
-    MAX_BLOCKS,
-    SAMPLES_PER_BLOCK,
-    block_sample,
-    is_among,
-    key_hash,
-)
+from tallyhouse.operators.skew import Cuts, key_hash
 from tallyhouse.scratch import materialize, materialize_measured
 from tallyhouse.session import run_together
 
 # The order in which transactions happened; the input order settles equal timestamps.
 TIME_ORDER = ("timestamp", "source_row")
 
+_MAX_CUTS_TO_BROADCAST = 5_000
+
 
 class _Span(Enum):
     BEFORE = "before"
@@ -115,10 +109,10 @@ class Timeline:
         self._order = list(order)
         self._measures: dict[str, Measure] = {}
         grouped, size = materialize_measured(rows.withColumn("_group", F.expr(key_hash(keys))))
-        self._cuts = self._find_cuts(grouped, size)
+        self._cuts = Cuts.find(grouped, size, ["_group", *order])
         self._block = [*self._keys, "_block"] if self._cuts else self._keys
         if self._cuts:
-            grouped = grouped.withColumn("_block", self._block_number(grouped))
+            grouped = grouped.withColumn("_block", self._cuts.block_number())
         self._rows = grouped
         self._shuffled = grouped.repartition(*self._block)
 
@@ -173,45 +167,18 @@ class Timeline:
         """For each block of the cut keys, the measures with these subkeys taken across blocks."""
         measures = {name: m for name, m in self._measures.items() if m.subkeys == subkeys}
         keys = [*self._keys, *subkeys]
+        position = F.struct(*self._order)
         across = (
             m.fold(name).over(m.span.window(keys, ["_block"])).alias(f"_carried_{name}")
             for name, m in measures.items()
         )
         blocks = (
-            self._rows.where(self._is_cut())
+            self._rows.where(self._cuts.is_cut())
             .groupBy(*keys, "_block")
-            .agg(*(m.of_block(self._position()).alias(name) for name, m in measures.items()))
+            .agg(*(m.of_block(position).alias(name) for name, m in measures.items()))
             .select(*keys, "_block", *across)
         )
-        # Without subkeys there are at most about twice MAX_BLOCKS rows. With them there is no
-        # bound, so Spark is given the true size to choose a join by.
-        return materialize(blocks) if subkeys else F.broadcast(blocks)
-
-    def _position(self) -> Column:
-        return F.struct("_group", *self._order)
-
-    def _is_cut(self) -> Column:
-        return is_among("_group", self._cuts)
-
-    def _find_cuts(self, rows: DataFrame, size: int) -> dict[int, str]:
-        """For each oversized key in ascending order, the positions to cut at as a JSON array."""
-        sample = block_sample(rows, size)
-        if sample is None:
-            return {}
-        positions = F.sort_array(F.collect_list(self._position()))
-        cuts = F.filter(positions, lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
-        as_json = F.to_json("cuts", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-        found = sample.groupBy("_group").agg(cuts.alias("cuts")).where("size(cuts) > 0")
-        return dict(sorted(found.select("_group", as_json).collect()))
-
-    def _block_number(self, rows: DataFrame) -> Column:
-        """How many cuts lie at or before the row, by binary search in a constant array."""
-        cuts_type = ArrayType(ArrayType(rows.select("_group", *self._order).schema))
-        cuts = F.flatten(F.from_json(F.lit(f"[{','.join(self._cuts.values())}]"), cuts_type))
-        steps = F.lit([2**bit for bit in range(MAX_BLOCKS.bit_length(), -1, -1)])
-
-        def advance(behind: Column, step: Column) -> Column:
-            reached = F.try_element_at(cuts, behind + step) <= self._position()
-            return F.when(reached, behind + step).otherwise(behind)
-
-        return F.when(self._is_cut(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        # Without subkeys there are at most two rows per cut. Otherwise, and for very many cuts,
+        # Spark is given the true size to choose a join by.
+        is_small = not subkeys and self._cuts.count <= _MAX_CUTS_TO_BROADCAST
+        return F.broadcast(blocks) if is_small else materialize(blocks)

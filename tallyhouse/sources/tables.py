@@ -72,15 +72,20 @@ class SavedTable:
         """Whether a write has ever finished. A half-written table counts as absent."""
         return self._folder.last("manifest-*") is not None
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't affect the returned DataFrame."""
+    def read(self, lasting: Column | None = None) -> DataFrame:
+        """The rows as they are now. Later writes don't affect the returned DataFrame.
+
+        ``lasting`` is a filter that, once a key's row meets it, all its later versions meet too. It
+        is applied to the files themselves, so that old ones are skipped.
+        """
         manifest = self._manifest()
         if manifest.version == 0:
             raise FileNotFoundError(f"No complete table at {self.path}")
-        rows = self._scan(manifest.row_folders, manifest.schema())
+        wanted = F.lit(True) if lasting is None else lasting
+        rows = self._scan(manifest.row_folders, manifest.schema()).where(wanted)
         if not manifest.change_folders:
             return rows
-        changes = self._scan(manifest.change_folders, manifest.change_schema())
+        changes = self._scan(manifest.change_folders, manifest.change_schema()).where(wanted)
         latest = first_per_key(changes, manifest.key, F.desc("_version")).where("NOT _deleted")
         return absent_from(rows, changes, manifest.key).union(latest.select(rows.columns))
 
@@ -141,6 +146,11 @@ class SavedTable:
             self.replace(self.read())
         return f"{self.path}/{self._manifest().row_folders[0]}"
 
+    def expose(self, view: str) -> None:
+        """Let SQL users query the table as it is now, under a name in the session's catalog."""
+        folder = self.compact().replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+
     def superseded(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, which the table doesn't use."""
         manifest = self._manifest()

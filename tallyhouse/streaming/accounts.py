@@ -84,8 +84,8 @@ class AccountSessions(CleanFeedJob):
         )
         if self._sessions.exists():
             horizon = taken.selectExpr(f"min(timestamp) - INTERVAL {self.gap_minutes} MINUTES")
-            saved = present_in(self._sessions.read(), pieces, ["account_id"])
-            pieces = pieces.unionByName(saved.where(F.col("ended_at") >= horizon.scalar()))
+            recent = self._sessions.read(lasting=F.col("ended_at") >= horizon.scalar())
+            pieces = pieces.unionByName(present_in(recent, pieces, ["account_id"]))
         self._sessions.upsert(self._join_up(pieces), batch, delete_when=F.expr("n = 0"))
 
     def result(self) -> DataFrame:

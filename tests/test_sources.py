@@ -105,6 +105,14 @@ def test_many_small_writes_are_bundled(spark, outputs, monkeypatch, write, value
     assert len(table.superseded()) == 3
 
 
+def test_a_table_can_be_queried_through_a_view(spark, outputs):
+    table = outputs.table("t", ["key"])
+    for value in (1, 2):
+        table.upsert(pairs(spark, ("a", value)))
+        table.expose("exposed_pairs")
+        assert_same_rows(spark.sql("SELECT * FROM exposed_pairs"), [("a", value)])
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope():
