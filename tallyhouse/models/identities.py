@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
-from tallyhouse.functions.text import UNKNOWN, folded, is_known
+from tallyhouse.functions.text import UNKNOWN, folded, is_known, stripped
 from tallyhouse.jobs import job
 from tallyhouse.models.categories import HAS_VALID_CODE
 from tallyhouse.operators.joins import absent_from, lookup
@@ -26,9 +26,10 @@ _FAR_RARER = 10
 def resolve_merchants(clean: DataFrame) -> DataFrame:
     """Each pair of merchant name and code with the canonical merchant that it belongs to.
 
-    The canonical name and code are the commonest ones of the identity's main form, and
-    ``canonical_id`` numbers identities as they first appear. ``matched_by`` is exact, formatting or
-    typo.
+    The canonical name is the commonest spelling of the main form, whose commonest code also stands
+    in for a missing or garbled one. The same name under another valid code is another merchant.
+    ``canonical_id`` numbers merchants as they first appear, and ``matched_by`` is exact, formatting
+    or typo.
     """
     visits = materialize(
         clean.where(is_known("merchant_name"))
@@ -48,18 +49,22 @@ def resolve_merchants(clean: DataFrame) -> DataFrame:
             ),
         )
     )
-    typos = materialize(_typos(forms, visits))
-    identities = number_rows(absent_from(forms, typos, ["form"]), ["first_row"], "canonical_id")
-    placed = members.join(typos, "form", "left").withColumn("main", F.coalesce("main", "form"))
-    matched_by = "IF(main != form, 'typo', IF(merchant_name = name, 'exact', 'formatting'))"
-    mains = identities.selectExpr("form AS main", "canonical_id", "name", "code")
-    return placed.join(mains, "main").selectExpr(
+    mains = forms.select(F.col("form").alias("main"), stripped("name").alias("name"), "code")
+    own_or_main_code = f"IF({HAS_VALID_CODE}, merchant_category_code, coalesce(code, '{UNKNOWN}'))"
+    placed = materialize(
+        members.join(_typos(forms, visits), "form", "left")
+        .withColumn("main", F.coalesce("main", "form"))
+        .join(mains, "main")
+        .withColumn("code", F.expr(own_or_main_code))
+    )
+    firsts = placed.groupBy("main", "code").agg(F.min("first_row").alias("since"))
+    return placed.join(number_rows(firsts, ["since"], "canonical_id"), ["main", "code"]).selectExpr(
         *MERCHANTS.pair,
         "n",
         "canonical_id",
         "name AS canonical_name",
-        f"coalesce(code, '{UNKNOWN}') AS canonical_code",
-        f"{matched_by} AS matched_by",
+        "code AS canonical_code",
+        "IF(main != form, 'typo', IF(merchant_name = name, 'exact', 'formatting')) AS matched_by",
     )
 
 

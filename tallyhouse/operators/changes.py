@@ -85,6 +85,34 @@ def change_log(versions: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def account_log(
+    before: DataFrame, after: DataFrame, seen: DataFrame, new_customers: DataFrame
+) -> DataFrame:
+    """Each account after a merge: whether it or its owner is new, and how many others used it.
+
+    ``seen`` has the distinct pairs of account and customer in the feed.
+    """
+    owners = after.withColumnRenamed("customer_id", "owner")
+    others = (
+        lookup(seen, owners, ["account_id"], spread_by="customer_id")
+        .groupBy("account_id")
+        .agg(F.expr("count_if(NOT customer_id <=> owner) AS others"))
+    )
+    flagged = new_customers.withColumn("customer_is_new", F.lit(True))
+    return (
+        lookup(after, flagged, ["customer_id"], spread_by="account_id")
+        .join(before.selectExpr("account_id", "true AS was_stored"), "account_id", "left")
+        .join(others, "account_id", "left")
+        .selectExpr(
+            "account_id",
+            "customer_id",
+            "was_stored IS NULL AS is_new",
+            "customer_is_new IS NOT NULL AS customer_is_new",
+            "coalesce(others, 0) AS other_customers",
+        )
+    )
+
+
 def daily_summary(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*SUMMARY_KEY).agg(
         measures.row_count(), money_total("amount_ngn").alias("total_ngn"), measures.frauds()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.skew import Cuts, key_hash
 from tallyhouse.scratch import materialize, materialize_measured
-from tallyhouse.session import run_together
+from tallyhouse.session import run_for_each
 
 # The order in which transactions happened; the input order settles equal timestamps.
 TIME_ORDER = ("timestamp", "source_row")
@@ -154,9 +154,8 @@ class Timeline:
         if not self._cuts:
             return rows
 
-        levels = list(dict.fromkeys(measure.subkeys for measure in self._measures.values()))
-        carries = run_together(rows.sparkSession, (partial(self._carry, each) for each in levels))
-        for subkeys, carry in zip(levels, carries, strict=True):
+        levels = sorted({measure.subkeys for measure in self._measures.values()})
+        for subkeys, carry in run_for_each(rows.sparkSession, self._carry, levels).items():
             rows = join_on(rows, carry, [*self._block, *subkeys], "left")
         merged = {
             n: m.with_carry(F.col(n), F.col(f"_carried_{n}")) for n, m in self._measures.items()

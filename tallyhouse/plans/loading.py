@@ -1,8 +1,8 @@
 """Full loads of the warehouse, on shared storage or in a database, and their verification."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from tallyhouse.schemas import (
     TableSpec,
 )
 from tallyhouse.scratch import materialize, scratch_scope
-from tallyhouse.session import run_together
+from tallyhouse.session import run_for_each, run_together
 from tallyhouse.sources.database import Connection, Database, trial_database
 from tallyhouse.sources.inputs import read_raw, read_stored, read_stored_warehouse
 from tallyhouse.sources.outputs import Outputs
@@ -39,19 +39,13 @@ def load_warehouse(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     before any is replaced, so a load that fails or stops until then changes no table, and one that
     stops later only needs to run again.
     """
-    rows = constraints.loadable(clean)
-    seen = star.sightings(rows)
-
-    def draft(dimension: TableSpec) -> Draft:
-        return warehouse[dimension].draft(star.members(seen[dimension], dimension))
-
-    set_aside = partial(warehouse.load_quarantine.draft, constraints.unloadable(clean))
-    *dimensions, quarantine = run_together(
-        warehouse.spark, [*(partial(draft, dimension) for dimension in DIMENSIONS), set_aside]
+    drafts, quarantine = run_together(
+        warehouse.spark,
+        [
+            lambda: _draft_tables(constraints.loadable(clean), warehouse, DIMENSIONS),
+            lambda: warehouse.load_quarantine.draft(constraints.unloadable(clean)),
+        ],
     )
-    drafts = dict(zip(DIMENSIONS, dimensions, strict=True))
-    facts = star.facts(rows, drafts[MERCHANTS].rows, drafts[LOCATIONS].rows)
-    drafts[FACTS] = warehouse[FACTS].draft(facts)
     constraints.require_integrity({table: drafted.rows for table, drafted in drafts.items()})
     warehouse.load_quarantine.publish(quarantine)
     warehouse.publish(drafts)
@@ -82,8 +76,7 @@ def load_database(clean: DataFrame, database: Database) -> DataFrame:
     def prepare(dimension: TableSpec) -> DataFrame:
         return materialize(star.members(seen[dimension], dimension))
 
-    prepared = run_together(database.spark, (partial(prepare, d) for d in DIMENSIONS))
-    sent = dict(zip(DIMENSIONS, prepared, strict=True))
+    sent = run_for_each(database.spark, prepare, DIMENSIONS)
     database.recreate_tables()
     for dimension, members in sent.items():
         database.append(dimension, members)
@@ -98,11 +91,10 @@ def load_database(clean: DataFrame, database: Database) -> DataFrame:
 
 def described_facts(database: Database) -> DataFrame:
     """Every fact in the database with the account, merchant and location that its keys lead to."""
-    reads = (partial(database.read, table) for table in (FACTS, *FACTS.parents))
-    facts, *parents = run_together(database.spark, reads)
-    dimensions = [(rows, [table.key]) for table, rows in zip(FACTS.parents, parents, strict=True)]
+    tables = run_for_each(database.spark, database.read, [FACTS, *FACTS.parents])
+    dimensions = [(tables[parent], [parent.key]) for parent in FACTS.parents]
     attributes = (column for table in FACTS.parents for column in table.columns)
-    return lookup_each(facts, dimensions, spread_by=FACTS.key).select(
+    return lookup_each(tables[FACTS], dimensions, spread_by=FACTS.key).select(
         "transaction_id", "timestamp", "amount_ngn", *attributes
     )
 
@@ -128,6 +120,29 @@ def verification(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, map(figures, tables))
 
 
+def _draft_tables(
+    rows: DataFrame, warehouse: Warehouse, dimensions: Sequence[TableSpec]
+) -> dict[TableSpec, Draft]:
+    """Draft the dimensions, and then the facts with their keys, from saved rows that fit."""
+    seen = star.sightings(rows, dimensions)
+
+    def draft(dimension: TableSpec) -> Draft:
+        return warehouse[dimension].draft(star.members(seen[dimension], dimension))
+
+    drafts = run_for_each(warehouse.spark, draft, dimensions)
+    facts = star.facts(rows, drafts[MERCHANTS].rows, drafts[LOCATIONS].rows)
+    return {**drafts, FACTS: warehouse[FACTS].draft(facts)}
+
+
+@scratch_scope()
+def _save_dimension(
+    spark: SparkSession, data_dir: str, output_dir: str | None, dimension: TableSpec
+) -> DataFrame:
+    seen = star.sightings(loadable_rows(spark, data_dir), [dimension])
+    members = star.members(seen[dimension], dimension)
+    return Outputs(spark, output_dir).warehouse()[dimension].replace(members)
+
+
 @job
 @scratch_scope()
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -169,15 +184,6 @@ def load_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     return saved.select("transaction_id", "source_row", "broken_rules")
 
 
-@scratch_scope()
-def _save_dimension(
-    spark: SparkSession, data_dir: str, output_dir: str | None, dimension: TableSpec
-) -> DataFrame:
-    seen = star.sightings(loadable_rows(spark, data_dir), [dimension])
-    members = star.members(seen[dimension], dimension)
-    return Outputs(spark, output_dir).warehouse()[dimension].replace(members)
-
-
 @job
 def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the customer dimension: every customer id, exactly as written."""
@@ -209,17 +215,9 @@ def fact_transactions(
 ) -> DataFrame:
     """Rebuild the fact table, together with the two dimensions whose keys it is given."""
     rows = materialize(loadable_rows(spark, data_dir))
-    return _save_facts(rows, Outputs(spark, output_dir).warehouse())
-
-
-def _save_facts(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    seen = star.sightings(rows, [MERCHANTS, LOCATIONS])
-
-    def save(dimension: TableSpec) -> DataFrame:
-        return warehouse[dimension].replace(star.members(seen[dimension], dimension))
-
-    keyed = run_together(warehouse.spark, [partial(save, MERCHANTS), partial(save, LOCATIONS)])
-    return warehouse[FACTS].replace(star.facts(rows, *keyed))
+    warehouse = Outputs(spark, output_dir).warehouse()
+    warehouse.publish(_draft_tables(rows, warehouse, [MERCHANTS, LOCATIONS]))
+    return warehouse[FACTS].read()
 
 
 @job
@@ -228,13 +226,13 @@ def load_reconciliation(
 ) -> DataFrame:
     """Account for every source row and naira, month by month, against the written fact table.
 
-    The facts are loaded first if the output folder has none.
+    The warehouse is loaded first if the output folder has none.
     """
     raw = read_raw(spark, data_dir)
     clean = materialize(cleaning.clean(raw))
     warehouse = Outputs(spark, output_dir).warehouse()
     if not warehouse[FACTS].exists():
-        _save_facts(constraints.loadable(clean), warehouse)
+        warehouse.publish(_draft_tables(constraints.loadable(clean), warehouse, DIMENSIONS))
     quarantined = constraints.unloadable(clean)
     return profiling.monthly_control_totals(raw, clean, quarantined, warehouse[FACTS].read())
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import job
 from tallyhouse.operators import changes, star
-from tallyhouse.operators.joins import lookup, overlay
+from tallyhouse.operators.joins import overlay
 from tallyhouse.schemas import ACCOUNTS, CUSTOMERS, FACTS, LOCATIONS, MERCHANTS, TableSpec
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import run_together
@@ -109,27 +109,8 @@ def account_dimension_merge(
     )
     add_members(seen, warehouse, CUSTOMERS)
     accounts = add_members(seen, warehouse, ACCOUNTS)
-
     new_customers = star.members(seen[CUSTOMERS], CUSTOMERS, known=customers_before)
-    owners = accounts.withColumnRenamed("customer_id", "owner")
-    others = (
-        lookup(seen[ACCOUNTS], owners, ["account_id"], spread_by="customer_id")
-        .groupBy("account_id")
-        .agg(F.expr("count_if(NOT customer_id <=> owner) AS others"))
-    )
-    flagged = new_customers.withColumn("customer_is_new", F.lit(True))
-    return (
-        lookup(accounts, flagged, ["customer_id"], spread_by="account_id")
-        .join(accounts_before.selectExpr("account_id", "true AS was_stored"), "account_id", "left")
-        .join(others, "account_id", "left")
-        .selectExpr(
-            "account_id",
-            "customer_id",
-            "was_stored IS NULL AS is_new",
-            "customer_is_new IS NOT NULL AS customer_is_new",
-            "coalesce(others, 0) AS other_customers",
-        )
-    )
+    return changes.account_log(accounts_before, accounts, seen[ACCOUNTS], new_customers)
 
 
 @job

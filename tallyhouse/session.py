@@ -1,14 +1,16 @@
 """The Spark session, and running independent actions side by side in it."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _DEFAULTS = {
@@ -53,3 +55,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
             for action in actions
         ]
     return [future.result() for future in futures]
+
+
+def run_for_each(
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
+    """``run_together`` for one action on several items."""
+    results = run_together(spark, (partial(action, item) for item in items))
+    return dict(zip(items, results, strict=True))

@@ -15,6 +15,8 @@ from tallyhouse.schemas import NULLABLE_TEXT_COLUMNS, TEXT_LIMITS, WAREHOUSE_TAB
 from tallyhouse.scratch import materialize
 
 SETTINGS_PREFIX = "spark.tallyhouse.jdbc."
+
+# The most rows that are sent to the database in one batch.
 BATCH_ROWS = 100_000
 
 _SQL_TYPES = {

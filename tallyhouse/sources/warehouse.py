@@ -1,12 +1,12 @@
 """The five-table warehouse on shared storage."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import FACTS, WAREHOUSE_TABLES, TableSpec
-from tallyhouse.session import run_together
+from tallyhouse.session import run_for_each
 from tallyhouse.sources.inputs import read_stored
 from tallyhouse.sources.tables import Draft, SavedTable
 
@@ -27,8 +27,8 @@ class Warehouse:
         return {table: self[table].read() for table in WAREHOUSE_TABLES}
 
     def publish(self, drafts: Mapping[TableSpec, Draft]) -> None:
-        """Replace all five tables, the dimensions first. No data moves, so this takes moments."""
-        for table in WAREHOUSE_TABLES:
+        """Replace the drafted tables, dimensions first. No data moves, so this takes moments."""
+        for table in sorted(drafts, key=WAREHOUSE_TABLES.index):
             self[table].publish(drafts[table])
 
     def start_from_export(self, data_dir: str) -> "Warehouse":
@@ -38,8 +38,7 @@ class Warehouse:
             return self[table].draft(read_stored(self.spark, data_dir, table))
 
         if not self[FACTS].exists():
-            drafts = run_together(self.spark, (partial(copy, t) for t in WAREHOUSE_TABLES))
-            self.publish(dict(zip(WAREHOUSE_TABLES, drafts, strict=True)))
+            self.publish(run_for_each(self.spark, copy, WAREHOUSE_TABLES))
         return self
 
 

@@ -190,6 +190,7 @@ def test_spellings_merge_only_where_the_evidence_agrees(spark):
         *visits("Boola Café", 8, "C1"),
         *visits("Tola Café", 8, "C4"),
         *visits("Bola Cake", 1, "C1", code="5462"),
+        *visits("Bola Café", 2, "C5", code="7011"),
     )
     resolved = identities.resolve_merchants(clean(rows))
     assert_same_rows(
@@ -201,6 +202,7 @@ def test_spellings_merge_only_where_the_evidence_agrees(spark):
             ("Boola Café", 1, "Bola Café", "5411", "typo"),
             ("Tola Café", 2, "Tola Café", "5411", "exact"),
             ("Bola Cake", 3, "Bola Cake", "5462", "exact"),
+            ("Bola Café", 4, "Bola Café", "7011", "exact"),
         ],
     )
 
