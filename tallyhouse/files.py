@@ -1,6 +1,5 @@
 """Small file operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
-import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -42,8 +41,7 @@ class Folder:
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
     def _matches(self, pattern: str):
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
-        return self._fs.globStatus(self._new_path(literal_path, pattern)) or []
+        return self._fs.globStatus(self._child(pattern)) or []
 
     def _child(self, name: str):
         return self._new_path(self._path, name)

@@ -142,10 +142,9 @@ def _luckiest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
             members = [name for _, name in parent]
             yield pa.record_batch({"member": members, "luck": lucks, "leader": leaders})
 
+    luck_a, luck_b = (f"xxhash64({seed}, {end}) AS luck_{end}" for end in ("a", "b"))
     return (
-        edges.selectExpr(
-            f"xxhash64({seed}, a) AS luck_a", "a", f"xxhash64({seed}, b) AS luck_b", "b"
-        )
+        edges.selectExpr(luck_a, "a", luck_b, "b")
         .mapInArrow(join_up, "member STRING, luck BIGINT, leader STRING")
         .groupBy("member")
         .agg(F.min_by("leader", "luck").alias("component"))

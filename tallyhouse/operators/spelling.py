@@ -24,8 +24,8 @@ def one_edit_pairs(forms: DataFrame) -> DataFrame:
     rest of the other. So the joins meet only true pairs, and they move hashes rather than text. The
     alphabet limits how many forms can share a rest.
     """
-    # A fixed count: the forms are so small that Spark would leave the hashing to very few tasks.
-    tasks = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The forms are so small that Spark would leave the hashing to very few tasks.
+    tasks = max(forms.sparkSession.sparkContext.defaultParallelism, len(forms.inputFiles()))
     rests = materialize(
         forms.repartition(tasks, "form")
         .selectExpr("form", "xxhash64(form) AS id")

@@ -55,6 +55,8 @@ class Connection:
 
 
 class Database:
+    """Creates, fills and reads the five tables. Rows always go through the executors."""
+
     def __init__(self, spark: SparkSession, connection: Connection):
         self.spark = spark
         self.connection = connection

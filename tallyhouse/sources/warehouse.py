@@ -43,5 +43,6 @@ class Warehouse:
 
 
 def row_counts(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Each table's name in ``tbl`` and its number of rows in ``cnt``."""
     each = (rows.selectExpr(f"'{t.name}' AS tbl", "count(*) AS cnt") for t, rows in tables.items())
     return reduce(DataFrame.union, each)
