@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.session import build_session, temporary_settings
 from tallyhouse.sources.outputs import Outputs
 from tests.awkward import AS_IF_HUGE, write_awkward_tables
+from tests.side_by_side import Dataset
 
 
 @pytest.fixture(scope="session")
@@ -44,13 +45,17 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="session")
+def datasets(data_root: Path, awkward_dir: str) -> dict[str, Dataset]:
+    """Usual data under default settings, and awkward data treated as if it were huge."""
+    usual = Dataset(str(data_root / "sf0.01"), {})
+    return {"usual": usual, "awkward": Dataset(awkward_dir, AS_IF_HUGE)}
+
+
 @pytest.fixture(params=["usual", "awkward"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Usual data under default settings, then awkward data treated as if it were huge."""
-    if request.param == "usual":
-        return str(request.getfixturevalue("data_root") / "sf0.01")
-    request.getfixturevalue("as_if_huge")
-    return request.getfixturevalue("awkward_dir")
+def data_dir(request: pytest.FixtureRequest, spark: SparkSession, datasets: dict) -> Iterator[str]:
+    with temporary_settings(spark, datasets[request.param].settings):
+        yield datasets[request.param].folder
 
 
 @pytest.fixture

@@ -16,6 +16,7 @@ from tallyhouse.operators.cleaning import clean
 from tallyhouse.session import temporary_settings
 from tests.compare import assert_same_rows, stated
 from tests.rows import raw
+from tests.side_by_side import start_cases
 
 
 class Network:
@@ -65,21 +66,26 @@ class Network:
         return [(account, own[account], risk[account]) for account in own]
 
 
-@pytest.fixture
-def network(data_dir):
-    return Network(stated("clean_transactions", data_dir))
+@pytest.fixture(scope="module")
+def network_results(request, spark, datasets):
+    def run(job, brute_force, dataset):
+        return datasets[dataset].run(spark, job)
 
+    yield from start_cases(request, run)
 
-def test_rings(spark, data_dir, network):
-    assert_same_rows(device_rings(spark, data_dir), network.rings())
 
-
-def test_distances(spark, data_dir, network):
-    assert_same_rows(fraud_distance(spark, data_dir), network.distances())
-
-
-def test_risks(spark, data_dir, network):
-    assert_same_rows(fraud_risk_spread(spark, data_dir), network.risks(), tolerance=5e-4)
+@pytest.mark.parametrize("dataset", ["usual", "awkward"])
+@pytest.mark.parametrize(
+    ("job", "brute_force"),
+    [
+        (device_rings, Network.rings),
+        (fraud_distance, Network.distances),
+        (fraud_risk_spread, Network.risks),
+    ],
+)
+def test_job_agrees_with_brute_force(request, network_results, datasets, job, brute_force, dataset):
+    expected = brute_force(Network(stated("clean_transactions", datasets[dataset].folder)))
+    assert_same_rows(network_results[request.node.name].result(), expected, tolerance=5e-4)
 
 
 @pytest.mark.parametrize("max_links", [0, 10_000])

@@ -1,43 +1,26 @@
 """Every job that has a SQL statement returns exactly what the statement says."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallyhouse.jobs import all_jobs
-from tallyhouse.session import temporary_settings
 from tallyhouse.statements import has_statement
-from tests.awkward import AS_IF_HUGE
 from tests.compare import assert_same_rows, stated
+from tests.side_by_side import start_cases
 
 JOBS = {name: job for name, job in all_jobs().items() if has_statement(name)}
 
 
-@pytest.fixture(scope="module")
-def datasets(data_root, awkward_dir):
-    return {"usual": (str(data_root / "sf0.01"), {}), "awkward": (awkward_dir, AS_IF_HUGE)}
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, datasets):
-    """The selected cases, run several at a time: on small data a job mostly waits."""
-
     def run(name, dataset):
-        session, (data_dir, settings) = spark.newSession(), datasets[dataset]
-        with temporary_settings(session, settings):
-            return JOBS[name](session, data_dir).collect()
+        return datasets[dataset].run(spark, JOBS[name])
 
-    selected = [
-        item.callspec.params for item in request.session.items if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from start_cases(request, run)
 
 
 @pytest.mark.parametrize("dataset", ["usual", "awkward"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_statement(results, datasets, name, dataset):
-    actual, expected = results[name, dataset].result(), stated(name, datasets[dataset][0])
+def test_job_agrees_with_its_statement(request, results, datasets, name, dataset):
+    actual, expected = results[request.node.name].result(), stated(name, datasets[dataset].folder)
     assert list(actual[0].asDict()) == list(expected[0].asDict())
     assert_same_rows(actual, expected)

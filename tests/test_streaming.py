@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.sources.inputs import read_feed
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.streaming.accounts import AccountBalances, AccountSessions
 from tallyhouse.streaming.intake import CleanStream
 from tallyhouse.streaming.monitors import HourlyFraud, RunningReports, VelocityAlerts
@@ -18,6 +19,18 @@ from tallyhouse.streaming.upserts import WarehouseUpsert
 from tests.compare import assert_same_rows, stated
 from tests.faults import Stop
 from tests.rows import feed, message
+from tests.side_by_side import start_cases
+
+STREAMS = {
+    "stream_clean": CleanStream,
+    "stream_running_reports": RunningReports,
+    "stream_hourly_fraud": HourlyFraud,
+    "stream_velocity_alerts": VelocityAlerts,
+    "stream_account_balances": AccountBalances,
+    "stream_account_sessions": AccountSessions,
+    "stream_settlement_match": Settlements,
+    "stream_warehouse_upsert": WarehouseUpsert,
+}
 
 
 def run_roughly(job, messages):
@@ -41,30 +54,20 @@ def run_roughly(job, messages):
     return job.result()
 
 
-@pytest.mark.parametrize(
-    ("kind", "name"),
-    [
-        (CleanStream, "stream_clean"),
-        (RunningReports, "stream_running_reports"),
-        (HourlyFraud, "stream_hourly_fraud"),
-        (VelocityAlerts, "stream_velocity_alerts"),
-        (AccountBalances, "stream_account_balances"),
-        (AccountSessions, "stream_account_sessions"),
-        (Settlements, "stream_settlement_match"),
-    ],
-)
-def test_a_replayed_batch_and_repeated_messages_change_nothing(
-    spark, awkward_dir, outputs, kind, name
-):
-    assert_same_rows(
-        run_roughly(kind(outputs), read_feed(spark, awkward_dir)), stated(name, awkward_dir)
-    )
+@pytest.fixture(scope="module")
+def rough_results(request, spark, awkward_dir):
+    def run(name):
+        outputs = Outputs(spark.newSession())
+        if STREAMS[name] is WarehouseUpsert:
+            outputs.warehouse().start_from_export(awkward_dir)
+        return run_roughly(STREAMS[name](outputs), read_feed(outputs.spark, awkward_dir))
+
+    yield from start_cases(request, run)
 
 
-def test_an_old_version_delivered_again_does_not_undo_a_newer_fact(spark, awkward_dir, outputs):
-    outputs.warehouse().start_from_export(awkward_dir)
-    facts = run_roughly(WarehouseUpsert(outputs), read_feed(spark, awkward_dir))
-    assert_same_rows(facts, stated("fact_upsert", awkward_dir))
+@pytest.mark.parametrize("name", STREAMS)
+def test_replayed_batches_and_repeats_change_nothing(request, rough_results, awkward_dir, name):
+    assert_same_rows(rough_results[request.node.name].result(), stated(name, awkward_dir))
 
 
 def test_scores_do_not_depend_on_batches_or_stops(spark, awkward_dir, outputs):
