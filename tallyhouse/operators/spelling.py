@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize
 
-# Place 0 deletes nothing, so its rest is the whole form.
-_EACH_DELETION = """
-    posexplode(transform(
-        sequence(0, length(form)), at -> xxhash64(left(form, at - 1) || substr(form, at + 1))
-    )) AS (place, rest)
-"""
+_CHUNK = 128
 
 
 def one_edit_pairs(forms: DataFrame) -> DataFrame:
@@ -27,21 +22,59 @@ def one_edit_pairs(forms: DataFrame) -> DataFrame:
     # The forms are so small that Spark would leave the hashing to very few tasks.
     tasks = max(forms.sparkSession.sparkContext.defaultParallelism, len(forms.inputFiles()))
     rests = materialize(
-        forms.repartition(tasks, "form")
-        .selectExpr("form", "xxhash64(form) AS id")
-        .selectExpr("id", _EACH_DELETION)
+        _rests(forms.repartition(tasks, "form"))
         .withColumn("sharers", F.count("*").over(Window.partitionBy("rest")))
         .where("sharers > 1")
     )
     twins = rests.selectExpr("id AS other", "place", "rest")
     replaced = rests.join(twins, ["place", "rest"]).where("id < other")
-    shortened = rests.where("place > 0").join(twins.where("place = 0"), "rest")
+    shortened = rests.where("place > 0").join(twins.where("place = 0").drop("place"), "rest")
+    # Hashes can collide, so the texts have the last word.
+    x_rest, y_rest = (f"overlay({side}.form PLACING '' FROM place FOR 1)" for side in "xy")
     return (
-        replaced.select("id", "other")
-        .union(shortened.select("id", "other"))
-        .distinct()
+        replaced.unionByName(shortened)
+        .groupBy("id", "other")
+        .agg(F.min("place").alias("place"))
         .join(forms.selectExpr("xxhash64(form) AS id", "struct(*) AS x"), "id")
         .join(forms.selectExpr("xxhash64(form) AS other", "struct(*) AS y"), "other")
-        .where("levenshtein(x.form, y.form, 1) = 1")
+        .where(f"{x_rest} IN (y.form, {y_rest})")
         .selectExpr("IF(x.form < y.form, x, y) AS a", "IF(x.form < y.form, y, x) AS b")
     )
+
+
+def _rests(forms: DataFrame) -> DataFrame:
+    """A hash of the ``rest`` for each ``place`` of a form. Place 0 stands for deleting nothing.
+
+    A text's hash is the XOR of the hashes of its numbered chunks. A deletion leaves the chunks
+    before it alone and shifts those after it by one, so only one chunk is hashed anew for each
+    place.
+    """
+
+    def hashed(chunk: str, text: str) -> str:
+        return f"IF({text} = '', 0, xxhash64({chunk}, {text}))"
+
+    def each_chunk(shift: int) -> str:
+        text = f"substr(form, c * {_CHUNK} + 1 + {shift}, {_CHUNK})"
+        return f"transform(sequence(0, (length(form) - 1) DIV {_CHUNK}), c -> {hashed('c', text)})"
+
+    def combined(hashes: str) -> str:
+        return f"aggregate({hashes}, 0L, (so_far, next) -> so_far ^ next)"
+
+    chunks = f"""inline(transform(kept, (_, c) -> struct(
+        bigint(c) AS chunk,
+        substr(form, c * {_CHUNK} + 1, {_CHUNK} + 1) AS text,
+        {combined("slice(kept, 1, c) || slice(shifted, c + 2, size(shifted))")} AS others
+    )))"""
+    places = f"explode(sequence(int(chunk > 0), least(length(text), {_CHUNK}))) AS at"
+    return (
+        forms.selectExpr("form", f"{each_chunk(0)} AS kept", f"{each_chunk(1)} AS shifted")
+        .selectExpr("*", "xxhash64(form) AS id", f"{combined('kept')} AS whole")
+        .selectExpr("id", "whole", chunks)
+        .selectExpr("*", places)
+        .selectExpr("*", "left(text, at - 1) || substr(text, at + 1) AS edited")
+        .selectExpr(
+            "id",
+            f"chunk * {_CHUNK} + at AS place",
+            f"IF(at = 0, whole, others ^ {hashed('chunk', 'edited')}) AS rest",
+        )
+    )

@@ -6,6 +6,7 @@ from itertools import combinations, product
 
 from tallyhouse.analytics.merchants import merchant_name_variants, name_variants
 from tallyhouse.analytics.payments import refund_matching
+from tallyhouse.operators import spelling
 from tallyhouse.operators.cleaning import clean
 from tests.compare import assert_same_rows, stated
 from tests.rows import raw
@@ -55,3 +56,10 @@ def test_typos_in_very_short_and_very_long_names(spark):
     names += [f"{long}a", f"{long}b", f"{long}ab", f"x{long}a", f"{long}{long}a", f"{long}x{long}a"]
     rows = clean(raw(spark, *({"merchant_name": name} for name in names)))
     assert_same_rows(name_variants(rows), all_variant_pairs(names))
+
+
+def test_typos_at_the_borders_of_chunks(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "_CHUNK", 2)
+    names = ["".join(letters) for size in range(1, 8) for letters in product("ab", repeat=size)]
+    rows = clean(raw(spark, *({"merchant_name": name} for name in names)))
+    assert_same_rows(name_variants(rows), all_variant_pairs(names))
