@@ -28,14 +28,8 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """As ``absent_from``, for a ``history`` that dwarfs the rows.
-
-    An anti join can broadcast only the history. Narrowing that to the matches first lets it be
-    scanned in place instead of shuffled.
-    """
-    if _fits_broadcast(rows.select(*keys)) and not _fits_broadcast(history.select(*keys)):
-        history = present_in(history, rows, keys)
-    return absent_from(rows, history, keys)
+    """As ``absent_from``, for a ``history`` that may dwarf the rows."""
+    return absent_from(rows, _narrowed(history, rows, keys), keys)
 
 
 def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,10 +76,21 @@ def lookup_each(
     """Several lookups, each given as a table and its keys, which are all columns of ``rows``."""
     joined = rows
     for table, keys in tables:
-        joined = Lookup(rows, keys, spread_by).join(table, onto=joined)
+        joined = Lookup(rows, keys, spread_by).join(_narrowed(table, rows, keys), onto=joined)
     return joined
 
 
+def _narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table cut down to the keys of a few rows, such as one batch of a stream.
+
+    Left and anti joins can broadcast only the table. This semi join can broadcast the rows, so the
+    table is scanned in place instead of shuffled.
+    """
+    if _fits_broadcast(table.select(*keys)) or not _fits_broadcast(rows.select(*keys)):
+        return table
+    return present_in(table, rows, keys)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast the table by itself, going by its size."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

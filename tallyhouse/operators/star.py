@@ -70,17 +70,18 @@ def highest_key(table: DataFrame, dimension: TableSpec) -> Column:
     return table.selectExpr(f"coalesce(max({dimension.key}), 0)").scalar()
 
 
+def lowest_keys(table: DataFrame, dimension: TableSpec) -> DataFrame:
+    """One row per pair of a dimension from a database, where a pair with a null may repeat."""
+    return table.groupBy(*dimension.pair).agg(F.min(dimension.key).alias(dimension.key))
+
+
 def with_surrogate_keys(rows: DataFrame, merchants: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add ``merchant_id`` and ``location_id``; null where the dimension lacks the member.
+    """Add ``merchant_id`` and ``location_id`` from dimensions that hold each pair once.
 
-    A null name or area matches a null one. Databases let a pair with a null repeat despite a unique
-    constraint, so the lowest of several keys is taken.
+    A null name or area matches a null one. The key is null where a dimension lacks the member.
     """
-    key_maps = [
-        (table.groupBy(*spec.pair).agg(F.min(spec.key).alias(spec.key)), spec.pair)
-        for spec, table in ((LOCATIONS, locations), (MERCHANTS, merchants))
-    ]
-    return lookup_each(rows, key_maps, spread_by="transaction_id")
+    dimensions = [(locations, LOCATIONS.pair), (merchants, MERCHANTS.pair)]
+    return lookup_each(rows, dimensions, spread_by="transaction_id")
 
 
 def with_warehouse_types(rows: DataFrame) -> DataFrame:

@@ -241,7 +241,9 @@ def load_reconciliation(
 def stored_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each clean transaction's merchant and location in the stored warehouse, if there."""
     rows = clean_rows(spark, data_dir).select(FACTS.key, *MERCHANTS.pair, *LOCATIONS.pair)
-    merchants, locations = (read_stored(spark, data_dir, t) for t in (MERCHANTS, LOCATIONS))
+    merchants, locations = (
+        star.lowest_keys(read_stored(spark, data_dir, t), t) for t in (MERCHANTS, LOCATIONS)
+    )
     keyed = star.with_surrogate_keys(materialize(rows), merchants, locations)
     return keyed.select(FACTS.key, MERCHANTS.key, LOCATIONS.key)
 

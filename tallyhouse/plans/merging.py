@@ -39,8 +39,8 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     merchants, locations, *_ = run_together(
         warehouse.spark,
         [
-            lambda: add(MERCHANTS),
-            lambda: add(LOCATIONS),
+            lambda: star.lowest_keys(add(MERCHANTS), MERCHANTS),
+            lambda: star.lowest_keys(add(LOCATIONS), LOCATIONS),
             lambda: (add(CUSTOMERS), add(ACCOUNTS)),
             lambda: warehouse.feed_quarantine.upsert(changes.refused(feed)),
         ],

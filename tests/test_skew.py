@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.velocity import trailing_activity
-from tallyhouse.operators.joins import lookup, unseen
+from tallyhouse.operators.joins import lookup, lookup_each, unseen
 from tallyhouse.operators.ranking import (
     medians_of_large_groups,
     number_rows,
@@ -109,5 +109,8 @@ def test_a_lookup_spreads_a_hot_key_and_matches_null_with_null(spark, events):
 
 
 def test_a_long_history_is_searched_for_a_few_rows(spark):
+    rows, history = spark.range(-2, 2), spark.range(10_000).selectExpr("id", "id + 5 AS value")
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
-        assert_same_rows(unseen(spark.range(-2, 3), spark.range(10_000), ["id"]), [(-2,), (-1,)])
+        assert_same_rows(unseen(rows, history, ["id"]), [(-2,), (-1,)])
+        found = lookup_each(rows, [(history, ["id"])], spread_by="id")
+        assert_same_rows(found, [(-2, None), (-1, None), (0, 5), (1, 6)])
