@@ -131,11 +131,13 @@ def _labelled(cells: DataFrame, reports: Sequence[Report]) -> DataFrame:
 
 def _ranked(tallies: DataFrame, reports: Sequence[Report]) -> DataFrame:
     rate = F.try_divide("frauds", "labelled")
+    # Drops the noise of adding, which would otherwise decide which way a half cent goes.
+    total = F.round("total_ngn", 6)
     figures = tallies.withColumns(
         {
             "n": F.expr(f"IF(report = '{TYPE_MIX.name}', amounts, n)"),
-            "total_ngn": round_half_even(F.col("total_ngn"), 2),
-            "mean_ngn": round_half_even(F.try_divide("total_ngn", "amounts"), 2),
+            "total_ngn": round_half_even(total, 2),
+            "mean_ngn": round_half_even(F.try_divide(total, "amounts"), 2),
             "unrounded_rate": rate,
             "fraud_rate": round_half_even(rate, 4),
         }

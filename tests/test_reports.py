@@ -1,5 +1,6 @@
 from tallyhouse.operators import reports
 from tallyhouse.operators.cleaning import MissingAmounts, Rules, clean
+from tallyhouse.plans.datasets import clean_rows
 from tests.compare import assert_same_rows, column
 from tests.rows import NAN, raw
 
@@ -37,6 +38,14 @@ def test_a_huge_amount_does_not_swallow_the_cents(spark):
     assert reports.grouped_report(rows, reports.TYPE_MIX).first().total_ngn == 1e13 + 10
 
 
+def test_the_suite_and_the_single_report_round_a_half_cent_alike(spark, data_root):
+    # The debits of this data set add up to 10,332,906.115.
+    rows = clean_rows(spark, str(data_root / "sf0.001"))
+    single = reports.grouped_report(rows, reports.TYPE_MIX).where("transaction_type = 'DEBIT'")
+    in_suite = reports.all_reports(rows).where("label = 'DEBIT'")
+    assert single.first().total_ngn == in_suite.first().total_ngn == 10_332_906.12
+
+
 def test_the_type_mix_leaves_out_missing_amounts(spark):
     rows = raw(spark, {}, {"amount_ngn": NAN}, {"amount_ngn": None, "transaction_type": "credit"})
     kept = clean(rows, Rules(missing_amounts=MissingAmounts.CONDITIONAL))
