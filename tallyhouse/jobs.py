@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import tallyhouse
-
 Job = Callable[..., DataFrame]
 
+_PACKAGES = ("plans", "analytics", "models", "streaming")
+
 _jobs: dict[str, Job] = {}
 
 
@@ -24,7 +24,8 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    for module in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
-        if not module.name.endswith("__main__"):
+    for name in _PACKAGES:
+        package = importlib.import_module(f"tallyhouse.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))
