@@ -99,8 +99,8 @@ def nearest(value: Column | str) -> Measure:
 class Timeline:
     """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a key.
 
-    The rows are materialized, so pass only the columns that are needed. All measures share one
-    shuffle.
+    The rows are materialized as ``source``, so pass only the columns that are needed. All measures
+    share one shuffle.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = TIME_ORDER):
@@ -109,6 +109,7 @@ class Timeline:
         self._order = list(order)
         self._measures: dict[str, Measure] = {}
         grouped, size = materialize_measured(rows.withColumn("_group", F.expr(key_hash(keys))))
+        self.source = grouped.drop("_group")
         self._cuts = Cuts.find(grouped, size, ["_group", *order])
         self._block = [*self._keys, "_block"] if self._cuts else self._keys
         if self._cuts:

@@ -1,9 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,3 +60,10 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in made:
             folder.discard()
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and discard all that it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, compute())
