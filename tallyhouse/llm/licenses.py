@@ -24,7 +24,7 @@ MAX_TEMPLATE_CHARS = 20_000_000
 
 _SHINGLE_WORDS = 3
 _HASHES = 64
-_BATCH_BYTES = 1 << 19
+_BATCH_BYTES = 1 << 20
 _FOLDING = folding(bytes(range(33)) + string.punctuation.encode())
 _MATCH = pa.struct(
     {"license": pa.string(), "containment": pa.float64(), "start": pa.int64(), "end": pa.int64()}
@@ -114,9 +114,16 @@ class _WindowIndex:
         """All verified matches in the texts whose shingles lie between ``bounds``."""
         strides = -(-np.diff(bounds) // self._stride)
         starts = np.repeat(bounds[:-1], strides) + self._stride * ranges(0, strides)
-        ends = np.minimum(starts + 2 * self._stride, np.repeat(bounds[1:], strides))
-        places = np.minimum(starts + np.arange(2 * self._stride)[:, None], ends - 1)
-        signatures = self._banding.sign(shingles[places], lambda hashed: hashed.min(axis=0))
+        last_of_text = np.repeat(bounds[1:], strides) - 1
+        places = np.minimum(starts + np.arange(2 * self._stride)[:, None], last_of_text)
+        goes_on = (starts + self._stride <= last_of_text)[:-1]
+
+        def window_minima(hashed: np.ndarray) -> np.ndarray:
+            least = hashed.min(axis=0)
+            np.minimum(least[:-1], least[1:].copy(), out=least[:-1], where=goes_on)
+            return least
+
+        signatures = self._banding.sign(shingles[places[: self._stride]], window_minima)
         for number, windows in self._retrieve(signatures).items():
             yield from self._verify(self._templates[number], shingles, places[:, sorted(windows)].T)
 
@@ -128,7 +135,7 @@ class _WindowIndex:
             occupied[of_templates & 0xFFFF] = True
             near = np.flatnonzero(occupied[of_windows & 0xFFFF])
             values = of_windows[near]
-            for number in np.flatnonzero(np.isin(of_templates, values)):
+            for number in np.flatnonzero(np.isin(of_templates, values)) if len(near) else ():
                 candidates[number].update(near[values == of_templates[number]].tolist())
         return candidates
 
