@@ -1,14 +1,20 @@
 """Reading corpus tables, and steps that all operators on documents share."""
 
 from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import first_per_key
+from tallyhouse.scratch import materialize_result
+from tallyhouse.session import temporary_settings
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
+# Otherwise the files of a finished shuffle stay until the JVM happens to collect its garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -59,6 +65,17 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator of many steps at once, save its result, and free the disk that they used."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            return materialize_result(partial(operator, rows, *args, **kwargs))
+
+    return run
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if it is used inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

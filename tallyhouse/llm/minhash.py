@@ -73,3 +73,8 @@ class Banding:
                 cell = cell << np.uint64(self.bits) | minima(hashed) & np.uint64(2**self.bits - 1)
             packed.append(cell)
         return np.stack(packed).view(np.int64)
+
+    def unpack(self, bands: np.ndarray) -> np.ndarray:
+        """The kept bits of each minimum, 16 at most, along a new last axis."""
+        shifts = self.bits * np.arange(self.rows)
+        return (bands[..., None] >> shifts & 2**self.bits - 1).astype(np.uint16)

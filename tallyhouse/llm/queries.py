@@ -1,17 +1,19 @@
 """Each operator applied to a whole table of a data folder, as a function of ``(spark, data_dir)``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.llm import recipe
 from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.exact_duplicates import find_exact_duplicates
+from tallyhouse.llm.languages import LanguageIdentifier
 from tallyhouse.llm.licenses import scan_licenses
-from tallyhouse.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
-
-URL_RULES = [
-    UrlRule(BLOCK, "net", "/"),
-    UrlRule(ALLOW, "example.net", "/en/"),
-    UrlRule(BLOCK, "example.com", "/de/"),
-    UrlRule(ALLOW, "org", "/fr/"),
-]
+from tallyhouse.llm.likeness import Likeness
+from tallyhouse.llm.lines import drop_repeated_lines
+from tallyhouse.llm.mixing import Mixture, draw_mixture
+from tallyhouse.llm.near_duplicates import find_near_duplicates
+from tallyhouse.llm.packing import cut_into_pieces, place_pieces
+from tallyhouse.llm.urls import judge_urls
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +21,44 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their three-word shingles, and keep one of each."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Likeness(shingle_words=3, threshold=0.85))
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that differ in white space at most, and keep the longest of each."""
+    return find_exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict them for all."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    labelled = LanguageIdentifier.train(docs.where("NOT held_out")).label(docs)
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out all documents in training sequences, listing each piece with a checksum of its ids."""
+    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), recipe.SEQUENCE_TOKENS)
+    listed = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return place_pieces(listed, recipe.SEQUENCE_TOKENS)
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw as many words as the corpus has, to the recipe's weights and in two epochs at most."""
+    docs = read_table(spark, data_dir, "documents")
+    return draw_mixture(docs, Mixture(recipe.WEIGHTS, max_epochs=2), recipe.domain())
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every line that repeats an earlier one, exactly or but for one character."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page by its address."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), recipe.URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
