@@ -47,9 +47,9 @@ def _letters(texts: pa.Array, lead: int) -> tuple[np.ndarray, np.ndarray]:
     """The reduced texts end to end, each after ``lead`` spaces, and where they begin and end."""
     raw = texts.cast(pa.large_binary()).to_pylist()
     padded = [f"{' ' * lead}{text.decode(errors='replace')} " for text in raw]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<i4")
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     seen = np.bincount(points)
-    reduced = np.full(len(seen), _SPACE, "<i4")
+    reduced = np.full(len(seen), _SPACE, "<u4")
     for point in np.flatnonzero(seen):
         if chr(point).isalpha():
             reduced[point] = ord(chr(point).lower()[0])
@@ -60,7 +60,7 @@ def _letters(texts: pa.Array, lead: int) -> tuple[np.ndarray, np.ndarray]:
     surplus[1:] &= points[:-1] == _SPACE
     surplus[(starts[:-1, None] + np.arange(lead)).ravel()] = False
     # The extra space lets even a batch without letters hold one window.
-    kept = np.append(points[~surplus], np.int32(_SPACE))
+    kept = np.append(points[~surplus], np.uint32(_SPACE))
     return kept, starts - np.searchsorted(np.flatnonzero(surplus), starts)
 
 

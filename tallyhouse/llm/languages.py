@@ -146,7 +146,7 @@ def _fit(counts: pa.Table, column: str, order: int) -> dict[str, KneserNey]:
     for lang in sorted(seen["lang"].unique().to_pylist()):
         own = seen.filter(pc.field("lang") == lang)
         packed, _ = utf8_bytes(own["gram"].combine_chunks())
-        models[lang] = KneserNey.fit(packed.view("<i4").reshape(-1, order), own[column].to_numpy())
+        models[lang] = KneserNey.fit(packed.view("<u4").reshape(-1, order), own[column].to_numpy())
     return models
 
 
