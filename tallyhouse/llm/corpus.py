@@ -57,6 +57,15 @@ def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return docs.alias("_docs").join(ids, F.expr("_docs.doc_id = _listed.doc_id"), how)
 
 
+def hash_side(per_document: DataFrame) -> DataFrame:
+    """Mark narrow rows for a hash join with the documents, so that the texts need no sorting.
+
+    Such rows grow with the corpus, so they are never broadcast. A task holds those of its own
+    documents only.
+    """
+    return per_document.hint("shuffle_hash")
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that has too few files to occupy the cluster, ahead of heavy work on it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

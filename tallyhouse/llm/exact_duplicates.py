@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import (
     WHITESPACE,
+    hash_side,
     identified,
     leaves_only_its_result,
     texts_of,
@@ -94,7 +95,7 @@ def find_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     """The documents that ``find_exact_duplicates`` keeps, with all their columns."""
     rows = identified(docs)
-    return without_ids(rows, _take_in(texts_of(rows), batches).where("NOT kept"))
+    return without_ids(rows, hash_side(_take_in(texts_of(rows), batches).where("NOT kept")))
 
 
 @leaves_only_its_result
@@ -108,7 +109,8 @@ def _take_in(texts: DataFrame, batches: int) -> DataFrame:
         if number < batches - 1:
             filters = materialize(_build_filters(arriving, KEYS_PER_FILTER))
             snapshots.append(Snapshot(texts.where(in_batch), arriving, filters))
-    return _verdicts(digests, _equal_texts(texts, digests, _stacked(suspects)))
+    fetched = texts.join(hash_side(_documents_in(digests, _stacked(suspects))), "doc_id")
+    return _verdicts(digests, _equal_texts(fetched))
 
 
 @leaves_only_its_result
@@ -116,7 +118,9 @@ def _check_batch(texts: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     arriving = materialize(_digests(texts))
     digests = _stacked([arriving, *(snapshot.digests for snapshot in snapshots)])
     texts = _stacked([texts, *(snapshot.texts for snapshot in snapshots)])
-    groups = materialize(_equal_texts(texts, digests, _suspect_buckets(arriving, snapshots)))
+    # Given their true size, Spark broadcasts few suspects and leaves the snapshots' texts in place.
+    suspects = materialize(_documents_in(digests, _suspect_buckets(arriving, snapshots)))
+    groups = materialize(_equal_texts(texts.join(suspects, "doc_id")))
     joined = with_ids(groups, arriving).groupBy("keep_id").count()
     affected = lookup(groups, joined, ["keep_id"], spread_by="doc_id").dropna().select("doc_id")
     return _verdicts(with_ids(digests, affected.union(arriving.select("doc_id"))), groups)
@@ -167,14 +171,16 @@ def _suspect_buckets(arriving: DataFrame, snapshots: Sequence[Snapshot]) -> Data
     return _stacked([within_batch, *(snapshot.screen(buckets) for snapshot in snapshots)])
 
 
-def _equal_texts(texts: DataFrame, digests: DataFrame, suspect_buckets: DataFrame) -> DataFrame:
-    """Group the documents of the suspect buckets by their bytes: ``keep_id`` and ``group_size``."""
-    marked = materialize(suspect_buckets.groupBy("bucket").count())
-    suspects = lookup(digests.drop("sha256"), marked, ["bucket"], spread_by="doc_id").dropna()
-    fetched = texts.join(materialize(suspects), "doc_id").select(
-        "doc_id", "bucket", F.length("text").alias("n_chars"), _normalised().alias("bytes")
-    )
-    compared = materialize(fetched)
+def _documents_in(digests: DataFrame, buckets: DataFrame) -> DataFrame:
+    marked = materialize(buckets.groupBy("bucket").count())
+    found = lookup(digests.drop("sha256"), marked, ["bucket"], spread_by="doc_id")
+    return found.dropna().drop("count")
+
+
+def _equal_texts(suspects: DataFrame) -> DataFrame:
+    """Group the texts of each bucket by their bytes: ``doc_id``, ``keep_id`` and ``group_size``."""
+    n_chars, normalised = F.length("text").alias("n_chars"), _normalised().alias("bytes")
+    compared = materialize(suspects.select("doc_id", "bucket", n_chars, normalised))
     groups = compared.groupBy("bucket", "bytes").agg(
         F.expr("min(struct(-n_chars, doc_id)).doc_id AS keep_id"), F.expr("count(*) AS group_size")
     )

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import WHITESPACE, identified, text_or_empty
+from tallyhouse.llm.corpus import WHITESPACE, hash_side, identified, text_or_empty
 from tallyhouse.operators.joins import join_on, lookup
 from tallyhouse.operators.timeline import Timeline, total
 from tallyhouse.scratch import materialize, materialize_measured
@@ -100,7 +100,7 @@ def mix_documents(
 ) -> DataFrame:
     """The documents with all their columns, each as often as ``draw_mixture`` draws it."""
     rows = identified(docs)
-    drawn = draw_mixture(rows, mixture, domain, tokens).select("doc_id").alias("_drawn")
+    drawn = hash_side(draw_mixture(rows, mixture, domain, tokens).select("doc_id")).alias("_drawn")
     return rows.alias("_docs").join(drawn, F.expr("_docs.doc_id = _drawn.doc_id")).select("_docs.*")
 
 

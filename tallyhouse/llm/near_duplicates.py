@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.corpus import (
+    hash_side,
     identified,
     leaves_only_its_result,
     on_all_cores,
@@ -50,7 +51,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness | None = None) -> D
     """The documents that ``find_near_duplicates`` keeps, with all their columns."""
     rows = identified(docs)
     found = _components(texts_of(rows), likeness or Likeness(), BLOCK_DOCS)
-    return without_ids(rows, found.where("NOT kept"))
+    return without_ids(rows, hash_side(found.where("NOT kept")))
 
 
 @leaves_only_its_result
