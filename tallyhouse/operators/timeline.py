@@ -1,8 +1,8 @@
 """Window calculations that don't put a whole key into one task.
 
 ``Window.partitionBy("account_id")`` hands the pooled account to a single task. A ``Timeline`` cuts
-each oversized key into blocks of consecutive rows, runs the window inside each block, and carries
-one summary row per block across the cuts. The result equals that of the plain window.
+each oversized key into blocks of consecutive rows, runs the window inside each block, and gives each
+block *seed* rows that sum up the other blocks. The result equals that of the plain window.
 
     Timeline(facts, ["account_id"], ["timestamp", "source_row"])
     .before(previous_id=nearest("transaction_id"), spent=total("amount_ngn"))
@@ -14,33 +14,29 @@ from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass, replace
 from enum import Enum
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.skew import Cuts, key_hash
 from tallyhouse.scratch import materialize, materialize_measured
-from tallyhouse.session import run_for_each
 
 # The order in which transactions happened; the input order settles equal timestamps.
 TIME_ORDER = ("timestamp", "source_row")
 
-_MAX_CUTS_TO_BROADCAST = 5_000
-
 
 class _Span(Enum):
     BEFORE = "before"
     AFTER = "after"
     OVERALL = "overall"
 
-    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    def window(self, keys: Sequence[str], order: Sequence[str], *lead: Column) -> WindowSpec:
         whole = Window.partitionBy(*keys)
         if self is _Span.OVERALL:
             return whole
         # Later rows are reached by sorting backwards: a frame open at the end takes quadratic time.
-        ordered = whole.orderBy(*(order if self is _Span.BEFORE else map(F.desc, order)))
+        ordered = whole.orderBy(*lead, *(order if self is _Span.BEFORE else map(F.desc, order)))
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -60,9 +56,12 @@ class Measure:
     span: _Span = _Span.OVERALL
 
     def per(self, *subkeys: str) -> "Measure":
-        """Consider only the rows that also agree with the row in these columns."""
+        """Consider only the rows that also agree with the row in these columns of the source."""
         return replace(self, subkeys=subkeys)
 
+    def value_if(self, condition: Column) -> Column:
+        return F.when(condition, F.col(self.value) if isinstance(self.value, str) else self.value)
+
     def of_block(self, position: Column) -> Column:
         """The aggregate that sums up a whole block for the blocks around it."""
         if not self.positional:
@@ -107,15 +106,11 @@ class Timeline:
         # Sorting by the hash first also spares most comparisons of ids with a common prefix.
         self._keys = ["_group", *keys]
         self._order = list(order)
-        self._measures: dict[str, Measure] = {}
+        self._stages: list[dict[str, Measure]] = [{}]
         grouped, size = materialize_measured(rows.withColumn("_group", F.expr(key_hash(keys))))
         self.source = grouped.drop("_group")
         self._cuts = Cuts.find(grouped, size, ["_group", *order])
-        self._block = [*self._keys, "_block"] if self._cuts else self._keys
-        if self._cuts:
-            grouped = grouped.withColumn("_block", self._cuts.block_number())
         self._rows = grouped
-        self._shuffled = grouped.repartition(*self._block)
 
     def before(self, **measures: Measure) -> "Timeline":
         """Add a column for each measure, taken over the earlier rows of the same key."""
@@ -132,53 +127,71 @@ class Timeline:
     def then(self) -> "Timeline":
         """Let the measures that follow use the columns added so far."""
         continued = copy(self)
-        continued._rows = continued._shuffled = self._measured()
-        continued._measures = {}
+        continued._stages = [*self._stages, {}]
         return continued
 
     def rows(self) -> DataFrame:
-        return self._measured().drop("_group", "_block")
+        if self._cuts:
+            return self._in_blocks(self._cuts).drop("_group", "_block")
+        rows = self._rows.repartition(*self._keys)
+        for measures in self._stages:
+            rows = rows.withColumns(
+                {
+                    name: m.fold(m.value).over(m.span.window([*self._keys, *m.subkeys], self._order))
+                    for name, m in measures.items()
+                }
+            )
+        return rows.drop("_group")
 
     def _adding(self, measures: Mapping[str, Measure], span: _Span) -> "Timeline":
         extended = copy(self)
         added = {name: replace(measure, span=span) for name, measure in measures.items()}
-        extended._measures = self._measures | added
+        extended._stages = [*self._stages[:-1], self._stages[-1] | added]
         return extended
 
-    def _measured(self) -> DataFrame:
-        rows = self._shuffled.withColumns(
-            {
-                name: m.fold(m.value).over(m.span.window([*self._block, *m.subkeys], self._order))
-                for name, m in self._measures.items()
-            }
-        )
-        if not self._cuts:
+    def _in_blocks(self, cuts: Cuts) -> DataFrame:
+        """Work out the seeds from the rows of the cut keys alone, and then measure all rows."""
+        rows = self._rows.withColumn("_block", cuts.block_number())
+        seeds: list[DataFrame] = []
+        for measures in self._stages:
+            measured = self._seeded(rows.where(cuts.is_cut()), seeds)
+            levels = sorted({measure.subkeys for measure in measures.values()})
+            per_level = (self._seeds(measured, measures, subkeys) for subkeys in levels)
+            seeds.append(materialize(_stacked(*per_level)))
+        return self._seeded(rows, seeds)
+
+    def _seeded(self, rows: DataFrame, seeds: Sequence[DataFrame]) -> DataFrame:
+        """Apply the stages that have seeds. These join the rows before the shuffle, and sort first."""
+        if not seeds:
             return rows
-
-        levels = sorted({measure.subkeys for measure in self._measures.values()})
-        for subkeys, carry in run_for_each(rows.sparkSession, self._carry, levels).items():
-            rows = join_on(rows, carry, [*self._block, *subkeys], "left")
-        merged = {
-            n: m.with_carry(F.col(n), F.col(f"_carried_{n}")) for n, m in self._measures.items()
-        }
-        return rows.withColumns(merged).drop(*(f"_carried_{name}" for name in merged))
-
-    def _carry(self, subkeys: tuple[str, ...]) -> DataFrame:
-        """For each block of the cut keys, the measures with these subkeys taken across blocks."""
-        measures = {name: m for name, m in self._measures.items() if m.subkeys == subkeys}
+        block, is_row, columns = [*self._keys, "_block"], F.col("_is_row"), list(rows.columns)
+        rows = _stacked(rows.withColumn("_is_row", F.lit(True)), *seeds).repartition(*block)
+        for measures in self._stages[: len(seeds)]:
+            figures = {}
+            for name, m in measures.items():
+                window = m.span.window([*block, *m.subkeys], self._order, is_row.asc_nulls_first())
+                carried = F.first(f"_carried_{name}", ignorenulls=True).over(window)
+                figures[name] = m.with_carry(m.fold(m.value_if(is_row)).over(window), carried)
+            rows, columns = rows.withColumns(figures), [*columns, *figures]
+        return rows.where(is_row).select(*dict.fromkeys(columns))
+
+    def _seeds(
+        self, rows: DataFrame, measures: Mapping[str, Measure], subkeys: tuple[str, ...]
+    ) -> DataFrame:
+        """For each block, the measures with these subkeys taken across blocks."""
+        measures = {name: m for name, m in measures.items() if m.subkeys == subkeys}
         keys = [*self._keys, *subkeys]
         position = F.struct(*self._order)
         across = (
             m.fold(name).over(m.span.window(keys, ["_block"])).alias(f"_carried_{name}")
             for name, m in measures.items()
         )
-        blocks = (
-            self._rows.where(self._cuts.is_cut())
-            .groupBy(*keys, "_block")
+        return (
+            rows.groupBy(*keys, "_block")
             .agg(*(m.of_block(position).alias(name) for name, m in measures.items()))
             .select(*keys, "_block", *across)
         )
-        # Without subkeys there are at most two rows per cut. Otherwise, and for very many cuts,
-        # Spark is given the true size to choose a join by.
-        is_small = not subkeys and self._cuts.count <= _MAX_CUTS_TO_BROADCAST
-        return F.broadcast(blocks) if is_small else materialize(blocks)
+
+
+def _stacked(*frames: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
