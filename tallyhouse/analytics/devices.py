@@ -12,7 +12,7 @@ from tallyhouse.jobs import job
 from tallyhouse.operators import graphs
 from tallyhouse.operators.joins import Lookup, lookup
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.scratch import materialize, materialize_measured
+from tallyhouse.scratch import materialize, materialize_measured, materialize_result
 
 # Chebyshev step sizes for a linear system with eigenvalues between 0.5 and 1. They cut the error to
 # about a fifth per pass, where plain repetition only halves it.
@@ -94,16 +94,16 @@ class DeviceNetwork:
 @job
 def device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts that are connected through shared devices into rings."""
-    return DeviceNetwork(clean_rows(spark, data_dir)).rings()
+    return materialize_result(DeviceNetwork(clean_rows(spark, data_dir)).rings)
 
 
 @job
 def fraud_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the shared-device steps from each account to the nearest one with known fraud."""
-    return DeviceNetwork(clean_rows(spark, data_dir)).distances_to_fraud()
+    return materialize_result(DeviceNetwork(clean_rows(spark, data_dir)).distances_to_fraud)
 
 
 @job
 def fraud_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread fraud risk between accounts through the devices they share until it settles."""
-    return DeviceNetwork(clean_rows(spark, data_dir)).risks()
+    return materialize_result(DeviceNetwork(clean_rows(spark, data_dir)).risks)

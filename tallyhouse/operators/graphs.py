@@ -5,22 +5,15 @@ with millions of members costs no more than its links. Every pass is materialize
 short and lets a search continue after the loss of an executor.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import Lookup, absent_from, lookup, lookup_each
+from tallyhouse.operators.joins import Lookup, lookup, lookup_each
 from tallyhouse.scratch import materialize, materialize_measured
 
-_HOPS_BETWEEN_SHORTCUTS = 12
-_MAX_LINKS_PER_TASK = 200_000
-
 
 def shared_links(links: DataFrame) -> DataFrame:
     """Of distinct, saved ``links`` (member, hub), those whose hub has more than one member."""
@@ -61,62 +54,27 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``member`` that can reach one of ``sources``, with the ``hops`` to the nearest one and
     the lowest ``source`` at that distance.
 
-    The search takes one pass per hop. After many hops, what is left is usually a few thin chains,
-    and those are finished all at once.
+    The search takes one pass per hop, over links that keep shrinking: a member's links are used in
+    the hop after it is reached, a hub's in the hop that reaches it, and neither is needed again.
     """
     by_member, by_hub = Lookup(links, ["member"], "hub"), Lookup(links, ["hub"], "member")
-
-    def step(side: Lookup, reached: DataFrame, to: str) -> DataFrame:
-        touched = side.join(reached).where("source IS NOT NULL")
-        return touched.groupBy(to).agg(F.min("source").alias("source"))
-
     levels = [sources.selectExpr("member", "member AS source", "0 AS hops")]
+    # A link carries a source if its member was reached in the last hop.
+    left = materialize(by_member.join(levels[0].drop("hops")))
     for hops in count(1):
-        neighbours = step(by_hub, step(by_member, levels[-1], "hub"), "member")
-        # A neighbour that was reached before can only lie in one of the last two levels.
-        fresh = absent_from(neighbours, reduce(DataFrame.union, levels[-2:]), ["member"])
-        frontier, size = materialize_measured(fresh.withColumn("hops", F.lit(hops)))
-        reached = reduce(DataFrame.union, levels)
-        if not size:
-            return reached
-        if hops % _HOPS_BETWEEN_SHORTCUTS == 0:
-            rest = _finish_in_pieces(absent_from(links, reached, ["member"]), frontier)
-            if rest is not None:
-                return reached.union(rest)
-        levels.append(frontier)
-
-
-def _finish_in_pieces(links: DataFrame, frontier: DataFrame) -> DataFrame | None:
-    """Continue the search inside each connected piece; None if one is too large for a task."""
-
-    def search(piece: pd.DataFrame) -> pd.DataFrame:
-        hubs, members = defaultdict(list), defaultdict(list)
-        for member, hub in zip(piece.member, piece.hub, strict=True):
-            hubs[member].append(hub)
-            members[hub].append(member)
-        starts = piece.dropna().sort_values("source")
-        found = {row.member: (row.member, row.source, int(row.hops)) for row in starts.itertuples()}
-        # The queue stays in order of hops and source, so the first to reach a member is the best.
-        queue = list(found.values())
-        for member, source, hops in queue:
-            for other in (each for hub in hubs[member] for each in members.pop(hub, [])):
-                if other not in found:
-                    found[other] = (other, source, hops + 1)
-                    queue.append(found[other])
-        return pd.DataFrame(queue, columns=["member", "source", "hops"])
-
-    links = materialize(links)
-    tables = [(connected_components(links), ["member"]), (frontier, ["member"])]
-    labelled = lookup_each(links, tables, spread_by="hub")
-    pieces = materialize(labelled.withColumn("component", F.coalesce("component", "member")))
-    entered = pieces.groupBy("component").agg(
-        F.expr("IF(count(source) > 0, count(*), NULL) AS size")
-    )
-    sizes, largest = materialize_measured(entered.dropna(), "max(size)")
-    if largest > _MAX_LINKS_PER_TASK:
-        return None
-    reachable = lookup(pieces, sizes, ["component"], spread_by="member").where("size IS NOT NULL")
-    return reachable.groupBy("component").applyInPandas(search, frontier.schema)
+        hubs = left.where("source IS NOT NULL").groupBy("hub").agg(F.min("source").alias("offer"))
+        offered = by_hub.join(hubs, onto=left.where("source IS NULL").drop("source"))
+        reached = offered.where("offer IS NOT NULL").groupBy("member").agg(F.min("offer"))
+        reached = reached.toDF("member", "source")
+        unused = by_member.join(reached, onto=offered.where("offer IS NULL").drop("offer"))
+        # The members reached are saved in the same pass, as rows without a hub.
+        saved, ways_on = materialize_measured(
+            unused.unionByName(reached, allowMissingColumns=True), "count(hub, source)"
+        )
+        levels.append(saved.where("hub IS NULL").selectExpr("member", "source", f"{hops} AS hops"))
+        if not ways_on:
+            return reduce(DataFrame.union, levels)
+        left = saved.where("hub IS NOT NULL")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -124,28 +82,11 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _luckiest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the luckiest one that a path within a single Arrow batch of edges leads to."""
-
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(node: tuple) -> tuple:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            parent: dict[tuple, tuple] = {}
-            for luck_a, a, luck_b, b in zip(*batch.to_pydict().values(), strict=True):
-                winner, loser = sorted([root((luck_a, a)), root((luck_b, b))])
-                parent[loser] = winner
-            lucks, leaders = zip(*map(root, parent), strict=True)
-            members = [name for _, name in parent]
-            yield pa.record_batch({"member": members, "luck": lucks, "leader": leaders})
-
-    luck_a, luck_b = (f"xxhash64({seed}, {end}) AS luck_{end}" for end in ("a", "b"))
+    """Each node with the luckiest among itself and its neighbours."""
+    luck = f"xxhash64({seed}, {{0}}), {{0}}".format
+    luckier = f"IF(struct({luck('a')}) < struct({luck('b')}), a, b) AS leader"
     return (
-        edges.selectExpr(luck_a, "a", luck_b, "b")
-        .mapInArrow(join_up, "member STRING, luck BIGINT, leader STRING")
+        edges.selectExpr("explode(array(a, b)) AS member", luckier)
         .groupBy("member")
-        .agg(F.min_by("leader", "luck").alias("component"))
+        .agg(F.expr(f"min_by(leader, struct({luck('leader')})) AS component"))
     )

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.analytics.devices import (
@@ -13,7 +14,7 @@ from tallyhouse.analytics.devices import (
 )
 from tallyhouse.operators import graphs
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.session import temporary_settings
+from tallyhouse.scratch import materialize_measured
 from tests.compare import assert_same_rows, stated
 from tests.rows import raw
 from tests.side_by_side import start_cases
@@ -88,16 +89,14 @@ def test_job_agrees_with_brute_force(request, network_results, datasets, job, br
     assert_same_rows(network_results[request.node.name].result(), expected, tolerance=5e-4)
 
 
-@pytest.mark.parametrize("max_links", [0, 10_000])
-def test_distances_with_an_early_shortcut(spark, data_root, monkeypatch, max_links):
-    monkeypatch.setattr(graphs, "_HOPS_BETWEEN_SHORTCUTS", 1 if max_links else 2)
-    monkeypatch.setattr(graphs, "_MAX_LINKS_PER_TASK", max_links)
-    data_dir = str(data_root / "sf0.01")
-    expected = Network(stated("clean_transactions", data_dir)).distances()
-    assert_same_rows(fraud_distance(spark, data_dir), expected)
+def test_a_long_chain_with_fraud_at_both_ends(spark, monkeypatch):
+    def save_and_measure(*arguments):
+        saved, figure = materialize_measured(*arguments)
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in saved.inputFiles()))
+        return saved, figure
 
-
-def test_a_long_chain_with_fraud_at_both_ends(spark):
+    sizes = []
+    monkeypatch.setattr(graphs, "materialize_measured", save_and_measure)
     accounts = [f"A{n:03}" for n in range(301)]
     links = (
         {"account_id": account, "device_id": f"D{n + side}", "fraud_flag": n in (0, 300)}
@@ -107,6 +106,7 @@ def test_a_long_chain_with_fraud_at_both_ends(spark):
     network = DeviceNetwork(clean(raw(spark, *links)))
     nearest = [(a, *min((n, "A000"), (300 - n, "A300"))) for n, a in enumerate(accounts)]
     assert_same_rows(network.distances_to_fraud(), nearest)
-    # With small Arrow batches, the chain has to be contracted in several passes.
-    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        assert_same_rows(network.rings(), [(account, "A000", 301, 4) for account in accounts])
+    assert sizes == sorted(set(sizes), reverse=True)
+    sizes.clear()
+    assert_same_rows(network.rings(), [(account, "A000", 301, 4) for account in accounts])
+    assert len(sizes) < 15
