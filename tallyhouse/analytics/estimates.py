@@ -35,7 +35,10 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers by month and channel with all subtotals, from daily sketches alone."""
     customers = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers")
     monthly = sketches.withColumn("month", month_of())
-    return monthly.cube("month", "channel").agg(*measures.sums("n"), customers)
+    figures = (F.expr("coalesce(sum(n), 0) AS n"), customers)
+    subtotals = monthly.groupingSets([["month", "channel"], ["month"], ["channel"]], "month", "channel")
+    # Unlike a cube, a plain aggregate gives the overall row even if there are no sketches.
+    return subtotals.agg(*figures).unionByName(monthly.agg(*figures), allowMissingColumns=True)
 
 
 def amount_percentiles(
@@ -68,9 +71,12 @@ def frequent_merchants(clean: DataFrame, min_share: float = 0.005) -> DataFrame:
 def channel_estimates(
     clean: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """Each channel's size and fraud rate as a sample shows them, with the rate's standard error."""
+    """Each channel's size and fraud rate as a sample shows them, with the rate's standard error.
+
+    All copies of a transaction share their luck, so Spark draws the sample before it deduplicates.
+    """
     return (
-        bernoulli_sample(clean, fraction, seed)
+        bernoulli_sample(clean, fraction, seed, key="transaction_id")
         .groupBy("channel")
         .agg(measures.row_count(), measures.labelled(), measures.fraud_rate())
         .selectExpr(

@@ -21,15 +21,19 @@ _MIX = ("transaction_type", "channel", "status")
 def roll_up_calendar(clean: DataFrame) -> DataFrame:
     """Totals and exact active accounts per day, month, quarter and year, and overall."""
     level = "array('day', 'month', 'quarter', 'year', 'all')[bit_count(grouping_id())] AS level"
+    # One entry of zeros brings about the overall row even if there are no transactions.
+    zeros = clean.sparkSession.sql("SELECT 0L AS n, 0D AS total_ngn, 0L AS frauds")
     return (
         clean.groupBy(*_CALENDAR, "account_id")
         .agg(measures.row_count(), measures.total_amount(), measures.frauds())
+        .unionByName(zeros, allowMissingColumns=True)
         .rollup(*_CALENDAR)
         .agg(
             F.expr(level),
             *measures.sums("n", "total_ngn", "frauds"),
             F.expr("count(DISTINCT account_id) AS accounts"),
         )
+        .where("n > 0 OR level = 'all'")
         .select("level", *_CALENDAR, "n", "total_ngn", "frauds", "accounts")
     )
 
