@@ -12,8 +12,8 @@ RELATIVE_TOLERANCE = 1e-9
 # The smallest magnitude that no longer fits DECIMAL(14, 2) once rounded.
 OVERFLOWS_FROM = 999_999_999_999.995
 
-# SQL for the amount as models see it. Clamped, so that a mistyped or infinite one can't dominate.
-LOG_AMOUNT = "least(log1p(amount_ngn), 20)"
+# SQL for the amount as models see it. Infinity counts as just above the largest finite number.
+LOG_AMOUNT = "IF(amount_ngn = double('inf'), 710, log1p(amount_ngn))"
 
 
 def is_finite(column: Column | str) -> Column:

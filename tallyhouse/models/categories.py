@@ -1,7 +1,7 @@
 """Predicting a merchant's category code, to fill in those that the source lacks.
 
 A name seen in training gets its commonest code. Any other name is classified by naive Bayes over
-its words and the size of the amount. The vocabulary grows with the merchants, so the model is two
+its words and the size of the amount. The vocabulary grows with the merchants, so the model is three
 tables that are joined, not a matrix that is broadcast.
 """
 
@@ -15,6 +15,7 @@ from tallyhouse.functions.money import LOG_AMOUNT
 from tallyhouse.functions.text import is_known
 from tallyhouse.jobs import job
 from tallyhouse.operators.joins import absent_from, lookup, lookup_each
+from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.outputs import Outputs
@@ -22,7 +23,7 @@ from tallyhouse.sources.outputs import Outputs
 TRAINED_UNTIL = date(2024, 7, 1)
 HAS_VALID_CODE = r"merchant_category_code RLIKE '\\A[0-9]{4}\\z'"
 
-# Every merchant has this token, so its weights are the prior of each code.
+# Every merchant has this token, so its counts give the prior of each code.
 _ANY = "*"
 _TOKENS = rf"""
     explode(array_union(regexp_extract_all(lower(merchant_name), '[\\p{{L}}\\p{{N}}]+', 0),
@@ -36,6 +37,7 @@ class CategoryModel:
     def __init__(self, outputs: Outputs):
         self._names = outputs.table("category_by_name")
         self._weights = outputs.table("category_weights")
+        self._sizes = outputs.table("category_size_weights")
 
     def train(self, examples: DataFrame) -> None:
         coded = examples.withColumnRenamed("merchant_category_code", "code")
@@ -56,11 +58,29 @@ class CategoryModel:
         overall = evidence.where(F.col("token") == _ANY)
         all_names = overall.select(F.sum("names")).scalar()
         priors = overall.select("code", (F.col("names") / all_names).alias("prior"))
-        weight = f"IF(token = '{_ANY}', ln(prior), log1p(names / prior)) AS weight"
+        weighted = materialize(
+            lookup(evidence, priors, ["code"], spread_by="token").selectExpr(
+                "token",
+                "code",
+                "ln(prior) AS log_prior",
+                f"IF(token = '{_ANY}', 0, log1p(names / prior)) AS weight",
+            )
+        )
+        self._sizes.replace(
+            weighted.where("token LIKE 'size %'").selectExpr(
+                "int(substr(token, 6)) AS size", "code", "weight AS size_weight"
+            )
+        )
+        # A code that no word supports can win only as the best overall or the best for its size. So
+        # these tokens, which all names share, put forward just that one code.
+        is_word = F.expr(f"token != '{_ANY}' AND token NOT LIKE 'size %'")
+        best_first = (F.expr("-round(log_prior + weight, 9)"), "code")
+        defaults = first_per_key(weighted.where(~is_word), ["token"], *best_first)
         self._weights.replace(
-            lookup(evidence, priors, ["code"], spread_by="token")
+            weighted.where(is_word)
+            .union(defaults.withColumn("weight", F.lit(0.0)))
             .groupBy("token")
-            .agg(F.expr(f"collect_list(struct(code, {weight})) AS weights"))
+            .agg(F.expr("collect_list(struct(code, log_prior, weight)) AS weights"))
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -68,11 +88,15 @@ class CategoryModel:
         names, case = self._names.read(), ["merchant_name", "size"]
         strangers = absent_from(rows.select(case).distinct(), names, ["merchant_name"])
         tokens = materialize(strangers.selectExpr(*case, _TOKENS))
-        guesses = materialize(
+        candidates = materialize(
             lookup(tokens, self._weights.read(), ["token"], spread_by="merchant_name")
             .select(*case, F.inline("weights"))
             .groupBy(*case, "code")
-            .agg(F.expr("round(sum(weight), 9) AS score"))
+            .agg(F.expr("max(log_prior) + sum(weight) AS by_words"))
+        )
+        guesses = materialize(
+            lookup(candidates, self._sizes.read(), ["size", "code"], spread_by="merchant_name")
+            .withColumn("score", F.expr("round(by_words + coalesce(size_weight, 0), 9)"))
             .groupBy(case)
             .agg(F.expr("min_by(code, struct(-score, code)) AS guess"))
         )

@@ -1,43 +1,31 @@
 """How well scores tell fraud from the rest."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
-
-_SCORE_STEPS = 100_000
-
-_PAIRS_IN_ORDER = """
-    aggregate(
-        sort_array(collect_list(struct(step, frauds, others))),
-        struct(0D AS others_below, 0D AS pairs),
-        (so_far, s) -> struct(
-            so_far.others_below + s.others AS others_below,
-            so_far.pairs + s.frauds * (so_far.others_below + s.others / 2) AS pairs
-        )
-    ).pairs
-"""
+from tallyhouse.operators.timeline import Timeline, total
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
     """One row on the labelled ``scores``: counts, the mean score and the area under the ROC curve.
 
-    Scores lie between 0 and 1 and are compared to five places, which bounds the histogram that the
-    area is taken from. Ties count half.
+    The area is exact, from a running total over the distinct scores. Ties count half.
     """
-    return (
+    per_score = (
         scores.where("fraud_flag IS NOT NULL")
-        .selectExpr(
-            f"floor(score * {_SCORE_STEPS}) AS step",
-            "int(fraud_flag) AS frauds",
-            "int(NOT fraud_flag) AS others",
-            "score",
-        )
-        .groupBy("step")
-        .agg(*measures.sums("frauds", "others", "score"))
+        .groupBy("score")
+        .agg(measures.frauds(), F.expr("count_if(NOT fraud_flag) AS others"))
+    )
+    pairs_in_order = "sum(frauds * (coalesce(others_below, 0) + others / 2))"
+    return (
+        Timeline(per_score, [], ["score"])
+        .before(others_below=total("others"))
+        .rows()
         .selectExpr(
             "sum(frauds + others) AS labelled",
             "sum(frauds) / sum(frauds + others) AS fraud_rate",
-            "sum(score) / sum(frauds + others) AS mean_score",
-            f"try_divide({_PAIRS_IN_ORDER}, double(sum(frauds)) * sum(others)) AS roc_area",
+            "sum(score * (frauds + others)) / sum(frauds + others) AS mean_score",
+            f"try_divide({pairs_in_order}, double(sum(frauds)) * sum(others)) AS roc_area",
         )
     )

@@ -1,15 +1,14 @@
 """Forecasting daily volume per channel.
 
 All channels share one calendar curve: growth, times a weekday factor, times a factor for the pay
-days at the end of the month. It is fitted to the last year's daily totals, which are far less noisy
-than any one channel. Each channel then gets its own level, weighted towards recent days.
+days at the end of the month. It is fitted to the daily totals of the whole history, which are far less
+noisy than any one channel. Each channel then gets its own level. Both lean towards recent days.
 """
 
-from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
@@ -20,8 +19,8 @@ from tallyhouse.sources.outputs import Outputs
 
 FORECAST_FROM = date(2024, 9, 1)
 
-_HISTORY_DAYS = 364
 _BASELINE_DAYS = 28
+_CURVE_HALF_LIFE_DAYS = 365
 _LEVEL_HALF_LIFE_DAYS = 56
 _PAY_DAYS_FROM = 25
 
@@ -34,12 +33,8 @@ def forecast_volume(clean: DataFrame, start: date = FORECAST_FROM, days: int = 3
     day = F.datediff("transaction_date", F.lit(start)).alias("day")
     daily = materialize(clean.groupBy("channel", day).agg(measures.row_count()))
     past = daily.where("day < 0")
-    totals = past.where(f"day >= -{_HISTORY_DAYS}").groupBy("day").sum("n").collect()
-    curve = _calendar_curve(dict(totals), start, days)
-
-    expected = sum(0.5 ** (-day / _LEVEL_HALF_LIFE_DAYS) * curve[day] for day in curve if day < 0)
-    weighted = f"IF(day >= -{_HISTORY_DAYS}, n * pow(0.5, -day / {_LEVEL_HALF_LIFE_DAYS}), 0)"
-    ahead = F.lit([curve[day] / expected for day in range(days)])
+    weighted = f"n * pow(0.5, -day / {_LEVEL_HALF_LIFE_DAYS})"
+    ahead = F.lit(_factors_ahead(past, start, days))
     return (
         past.groupBy("channel")
         .agg(
@@ -58,19 +53,57 @@ def forecast_volume(clean: DataFrame, start: date = FORECAST_FROM, days: int = 3
     )
 
 
-def _calendar_curve(totals: Mapping[int, int], start: date, days: int) -> dict[int, float]:
-    """Relative volume of each day, counted from ``start``, by ridge regression on log totals."""
-    offsets = np.arange(min(totals, default=-1), days)
-    dates = [start + timedelta(days=int(offset)) for offset in offsets]
-    weekdays = np.eye(7)[[day.weekday() for day in dates]]
-    design = np.column_stack(
-        [offsets / 365, [day.day >= _PAY_DAYS_FROM for day in dates], weekdays]
+def _factors_ahead(past: DataFrame, start: date, days: int) -> list[float]:
+    """The curve on each day to come, over its sum on all past days as weighted for the level."""
+    effects = F.lit(_calendar_effects(past, start))
+    terms = F.zip_with(_calendar(start), effects, lambda feature, effect: feature * effect)
+    log_curve = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    log_weight = F.expr(f"ln(2) * least(day, 0) / {_LEVEL_HALF_LIFE_DAYS}")
+    first = past.agg(F.min("day")).first()[0] or -1
+    sums = dict(
+        past.sparkSession.range(first, days)
+        .selectExpr("int(id) AS day")
+        .groupBy(F.expr("greatest(day, -1)"))
+        .agg(F.sum(F.exp(log_curve + log_weight)))
+        .collect()
+    )
+    return [sums[day] / sums[-1] for day in range(days)]
+
+
+def _calendar(start: date) -> Column:
+    """The features of ``day``: years from the start, whether it is a pay day, and its weekday."""
+    when = F.date_add(F.lit(start), "day")
+    flags = [F.dayofmonth(when) >= _PAY_DAYS_FROM, *(F.weekday(when) == n for n in range(7))]
+    return F.array(F.col("day") / 365, *(flag.cast("double") for flag in flags))
+
+
+def _calendar_effects(past: DataFrame, start: date) -> list[float]:
+    """Ridge regression of the log totals on the calendar. Only the normal equations are collected.
+
+    A day without rows counts 0. Days weigh as much as their week's volume, so the silent years after
+    one mistyped date do not pass for growth.
+    """
+    weeks = (
+        past.groupBy("day")
+        .agg(*measures.sums("n"))
+        .groupBy(F.expr("day - pmod(day, 7) AS week"))
+        .agg(F.expr("map_from_entries(collect_list(struct(day, n))) AS totals"), *measures.sums("n"))
+    )
+    row = F.concat(F.lit([1.0]), _calendar(start), F.expr("array(log1p(coalesce(totals[day], 0)))"))
+    products = (
+        weeks.selectExpr("*", "explode(sequence(week, week + 6)) AS day")
+        .select(F.expr(f"n * pow(0.5, -day / {_CURVE_HALF_LIFE_DAYS}) AS weight"), row.alias("row"))
+        .selectExpr("*", "posexplode(row) AS (i, x)")
+        .selectExpr("*", "posexplode(row) AS (j, y)")
+        .groupBy("i", "j")
+        .agg(F.expr("coalesce(try_divide(sum(weight * x * y), max(weight)), 0)"))
     )
-    design -= design[offsets < 0].mean(axis=0)
-    known = design[offsets < 0]
-    observed = np.log1p([totals.get(offset, 0) for offset in offsets[offsets < 0]])
-    effects = np.linalg.solve(known.T @ known + 0.5 * np.eye(design.shape[1]), known.T @ observed)
-    return dict(zip(offsets.tolist(), np.exp(design @ effects).tolist()))
+    # A constant, the nine features and the observed value.
+    moments = np.zeros((11, 11))
+    for i, j, value in products.collect():
+        moments[i, j] = value
+    penalties = np.diag([1e-9] + [0.5] * 9)
+    return np.linalg.solve(moments[:-1, :-1] + penalties, moments[:-1, -1])[1:].tolist()
 
 
 @job

@@ -2,8 +2,9 @@
 
 Names that differ only in case, accents, spacing or punctuation are the same *form*. A form that is
 one typo away from a busier one joins it if the evidence agrees: their category codes don't
-conflict, and it is either far rarer or mostly used by the same customers. A form that has joined
-another takes in none itself, so a chain of small differences never merges two real merchants.
+conflict, their digits are the same, and it is either far rarer or mostly used by the same customers.
+A form that has joined another takes in none itself, so a chain of small differences never merges two
+real merchants.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,10 +75,11 @@ def _typos(forms: DataFrame, visits: DataFrame) -> DataFrame:
     pairs = materialize(
         one_edit_pairs(forms)
         .where("coalesce(a.code = b.code, true)")
+        .where(F.regexp_replace("a.form", r"\P{N}", "") == F.regexp_replace("b.form", r"\P{N}", ""))
         .selectExpr(f"IF({a_is_busier}, b, a) AS minor", f"IF({a_is_busier}, a, b) AS major")
         .selectExpr("minor.form", "minor.n", "major.form AS main", "major.n AS main_rows")
     )
-    is_rare = f"(n = 1 OR n * {_FAR_RARER} <= main_rows)"
+    is_rare = f"(n * {_FAR_RARER} <= main_rows)"
     backed = _with_same_customers(pairs.where(f"NOT {is_rare}"), visits)
     accepted = materialize(pairs.where(is_rare).select(backed.columns).union(backed))
     return (
