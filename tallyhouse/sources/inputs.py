@@ -1,10 +1,12 @@
 """Readers for the input tables. Each checks the files against the declared schema."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse import schemas
 from tallyhouse.operators.joins import lookup
@@ -13,6 +15,7 @@ from tallyhouse.schemas import TableSpec
 from tallyhouse.scratch import materialize
 
 _BITS_FOR_PLACE = 36
+_FOOTERS_AT_ONCE = 32
 
 
 class SchemaMismatch(ValueError):
@@ -20,15 +23,32 @@ class SchemaMismatch(ValueError):
 
 
 def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read Parquet files that must hold the declared columns. Any other columns follow them.
+    """Read Parquet files that must each hold the declared columns. Any other columns follow them.
 
-    Handing the schema to Spark alone would turn a missing column into nulls without a word.
+    Spark alone would look at one file, and turn a column that another lacks into nulls. A column
+    that is not declared may be missing from some files, but must have the same type in all others.
     """
     rows = spark.read.parquet(path)
-    found = {column.name: column.dataType for column in rows.schema}
-    faults = []
+    examples = _one_file_per_layout(spark, sorted(rows.inputFiles()))
+    if len(examples) <= 1:
+        _require(declared, rows.schema, examples[0] if examples else path)
+    else:
+        merged: dict[str, StructField] = {}
+        for file in examples:
+            found = spark.read.parquet(unquote(file)).schema
+            _require(declared, found, file)
+            for column in found:
+                if merged.setdefault(column.name, column).dataType != column.dataType:
+                    raise SchemaMismatch(f"{file}: {column.name} has another type than before")
+        rows = spark.read.schema(StructType(list(merged.values()))).parquet(path)
+    columns = list(dict.fromkeys([*declared.fieldNames(), *rows.columns]))
+    return rows if columns == rows.columns else rows.select(columns)
+
+
+def _require(declared: StructType, found: StructType, file: str) -> None:
+    types, faults = {column.name: column.dataType for column in found}, []
     for column in declared:
-        actual = found.pop(column.name, None)
+        actual = types.get(column.name)
         already_parsed = column.name == "timestamp" and actual == schemas.TIMESTAMP
         if actual is None:
             faults.append(f"{column.name} is missing")
@@ -36,9 +56,27 @@ def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataF
             wanted = column.dataType.simpleString()
             faults.append(f"{column.name} is {actual.simpleString()}, not {wanted}")
     if faults:
-        raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
-    columns = [*declared.fieldNames(), *found]
-    return rows if columns == rows.columns else rows.select(columns)
+        raise SchemaMismatch(f"{file}: {'; '.join(faults)}")
+
+
+def _one_file_per_layout(spark: SparkSession, files: list[str]) -> list[str]:
+    """The first file with each list of columns. Only footers are read, many at a time."""
+    if len(files) <= 1:
+        return files
+    jvm, settings = spark.sparkContext._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    to_uri, to_path = jvm.java.net.URI, jvm.org.apache.hadoop.fs.Path
+    read_footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter
+    brief = jvm.org.apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def layout(file: str) -> str:
+        footer = read_footer(settings, to_path(to_uri(file)), brief)
+        return footer.getFileMetaData().getSchema().toString()
+
+    examples: dict[str, str] = {}
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        for file, columns in zip(files, pool.map(layout, files), strict=True):
+            examples.setdefault(columns, file)
+    return list(examples.values())
 
 
 def read_source(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
