@@ -31,11 +31,18 @@ _SQL_TYPES = {
 
 @dataclass(frozen=True)
 class Connection:
-    """Where the database is. ``properties`` are JDBC properties such as user and password."""
+    """Where the database is. ``properties`` are JDBC properties such as user and password.
+
+    With ``cascade``, a refresh also drops the views that depend on the tables. ``keys`` says whether
+    the database enforces keys. By default all but Derby do, which would take ids that differ only in
+    trailing spaces for the same.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_writers: int = 8
+    cascade: bool = False
+    keys: bool | None = None
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Connection | None":
@@ -47,7 +54,8 @@ class Connection:
         }
         url = settings.pop("url", None)
         max_writers = int(settings.pop("maxWriters", cls.max_writers))
-        return cls(url, settings, max_writers) if url else None
+        switches = {n: settings.pop(n).lower() == "true" for n in ("cascade", "keys") if n in settings}
+        return cls(url, settings, max_writers, **switches) if url else None
 
     @property
     def is_derby(self) -> bool:
@@ -63,13 +71,15 @@ class Database:
 
     def recreate_tables(self) -> None:
         """Drop the fact and then the dimensions, if present, and create all five empty."""
+        keys = self.connection.keys
+        with_keys = not self.connection.is_derby if keys is None else keys
+        behaviour = " CASCADE" if self.connection.cascade else ""
         with closing(self._connect()) as link, closing(link.createStatement()) as statement:
             for table in reversed(WAREHOUSE_TABLES):
                 if _has_table(link, table.name):
-                    statement.executeUpdate(f"DROP TABLE {table.name}")
+                    statement.executeUpdate(f"DROP TABLE {table.name}{behaviour}")
             for table in WAREHOUSE_TABLES:
-                # Derby's keys ignore trailing spaces, and would refuse ids that differ in them.
-                statement.executeUpdate(create_table(table, with_keys=not self.connection.is_derby))
+                statement.executeUpdate(create_table(table, with_keys))
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Insert from the executors in parallel, one transaction per partition."""
@@ -92,10 +102,33 @@ class Database:
         """A copy of the table, fetched over several connections at once."""
         options = {**self._options(), "preferTimestampNTZ": "true", "fetchsize": "10000"}
         rows = self.spark.read.jdbc(
-            options.pop("url"), table.name, predicates=_slices(table), properties=options
+            options.pop("url"), table.name, predicates=self.key_ranges(table), properties=options
         )
         return materialize(rows.to(table.schema))
 
+    def key_ranges(self, table: TableSpec) -> list[str]:
+        """Conditions that divide a table into even ranges of its key, one for each connection.
+
+        The database finds the cuts in one walk along its index, so they follow its own collation.
+        """
+        key, ranges, lower = f'"{table.key}"', [], "1 = 1"
+        with closing(self._connect()) as link, closing(link.createStatement()) as statement:
+
+            def value_of(query: str) -> str | None:
+                with closing(statement.executeQuery(query)) as found:
+                    return found.getString(1) if found.next() else None
+
+            size = int(value_of(f"SELECT COUNT(*) FROM {table.name}"))
+            skip = f"OFFSET {size // self.connection.max_writers + 1} ROWS FETCH NEXT 1 ROWS ONLY"
+            while True:
+                cut = value_of(f"SELECT {key} FROM {table.name} WHERE {lower} ORDER BY 1 {skip}")
+                if cut is None or len(ranges) == self.connection.max_writers - 1:
+                    return [*ranges, lower]
+                if table.key in TEXT_LIMITS:
+                    cut = "'{}'".format(cut.replace("'", "''"))
+                ranges.append(f"{lower} AND {key} < {cut}")
+                lower = f"{key} >= {cut}"
+
     def row_counts(self) -> DataFrame:
         """The size of each table, counted by the database itself."""
         reader = self.spark.read.format("jdbc").options(**self._options())
@@ -149,15 +182,6 @@ def _sql_type(column: StructField) -> str:
     return _SQL_TYPES.get(column.dataType) or f"VARCHAR({TEXT_LIMITS[column.name]})"
 
 
-def _slices(table: TableSpec) -> list[str]:
-    """Conditions that divide a table by the last digit of its key; each row meets exactly one."""
-    key = f'"{table.key}"'
-    if table.key not in TEXT_LIMITS:
-        return [f"ABS(MOD({key}, 10)) = {digit}" for digit in range(10)]
-    by_digit = [f"{key} LIKE '%{digit}'" for digit in range(10)]
-    return [*by_digit, f"NOT ({' OR '.join(by_digit)})"]
-
-
 def _has_table(link, name: str) -> bool:
     catalog = link.getMetaData()
     stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
