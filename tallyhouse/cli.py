@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument(
         "--output-dir",
         default=os.environ.get(OUTPUT_DIR_VARIABLE),
+        required=not os.environ.get(OUTPUT_DIR_VARIABLE),
         help=f"folder for snapshots and the warehouse (default: ${OUTPUT_DIR_VARIABLE})",
     )
     etl.add_argument("--format", choices=["parquet", *_PARSERS], default="parquet")
@@ -76,10 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", help="folder for the tables that the job keeps")
     run.add_argument("--save-as", help="new Parquet folder for the whole result")
 
-    compact = commands.add_parser("compact", help="make a saved table one plain Parquet folder")
+    compact = commands.add_parser("compact", help="merge the small files of a saved table")
     compact.set_defaults(command=_compact)
     compact.add_argument("table", help="path of the table")
-    compact.add_argument("--view", help="also point this catalog view at the folder")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser
@@ -137,10 +137,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     table = SavedTable(build_session(), options.table)
-    print(f"current {table.compact()}")
-    if options.view:
-        table.expose(options.view)
-    for path in table.superseded():
+    table.replace(table.read().hint("rebalance"))
+    for path in table.versions.superseded():
         print(f"superseded {path}")
 
 

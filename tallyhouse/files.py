@@ -7,21 +7,24 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, which need not exist yet."""
+    """A folder, which need not exist yet. Names may lead into its subfolders."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.path = path
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def names(self, pattern: str) -> list[str]:
-        """The names that match a glob pattern, in ascending order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def full_path(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
 
-    def last(self, pattern: str) -> str | None:
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def sizes(self, subfolder: str) -> dict[str, int]:
+        """The size of everything in a subfolder by name; nothing if there is no such folder."""
+        entries = self._fs.listStatus(self._child(subfolder)) if self.has(subfolder) else []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:
@@ -29,33 +32,38 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
-        hidden = f"_{uuid4().hex}"
-        with closing(self._fs.create(self._child(hidden), False)) as stream:
+        unfinished = f"{name}.{uuid4().hex}"
+        with closing(self._fs.create(self._child(unfinished), False)) as stream:
             stream.write(text.encode())
-        self.reveal(hidden, name)
+        self.move(unfinished, name)
 
-    def reveal(self, hidden: str, name: str) -> None:
-        """Give a finished file or folder its public name, which must still be free."""
-        target = self._child(name)
-        if self._fs.exists(target) or not self._fs.rename(self._child(hidden), target):
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a new name, which must still be free."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._child(pattern)) or []
-
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
 
-class ScratchFolder(Folder):
-    """A new folder with a name of its own, gone at the latest when the application ends."""
+class NewFolder(Folder):
+    """A folder that is made here and now under a name of its own. No other can be discarded."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{uuid4().hex}"
-        super().__init__(spark, self.path)
+        self.name = uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder that is gone at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self._fs.deleteOnExit(self._path)

@@ -1,6 +1,7 @@
 """A supervised fraud score: logistic regression on a transaction and on what came before it."""
 
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -16,7 +17,9 @@ from tallyhouse.operators.joins import lookup_each
 from tallyhouse.operators.timeline import Measure, Timeline, count, highest, lowest, total
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.session import run_for_each
 from tallyhouse.sources.outputs import Outputs
+from tallyhouse.sources.tables import SavedTable
 
 SCORED_FROM = date(2024, 7, 1)
 INPUT_COLUMNS = (
@@ -74,22 +77,42 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 class AccountProfiles:
-    """The context as it stands at the end of a history, saved for scoring what arrives later."""
+    """The context as it stands after all transactions so far, for scoring those that follow."""
 
     def __init__(self, outputs: Outputs):
-        levels = {("account_id", *measure.subkeys) for measure in _context().values()}
-        self._tables = {keys: outputs.table(f"profile_by_{keys[-1]}") for keys in sorted(levels)}
+        levels = sorted({("account_id", *measure.subkeys) for measure in _context().values()})
+        self._spark = outputs.spark
+        self._tables = [outputs.table(f"profile_by_{keys[-1]}", keys) for keys in levels]
 
     def save(self, history: DataFrame) -> None:
-        for keys, table in self._tables.items():
-            figures = (
-                m.fold(m.value).alias(n) for n, m in _context().items() if m.subkeys == keys[1:]
-            )
-            table.replace(history.groupBy(*keys).agg(*figures))
+        def save_one(table: SavedTable) -> None:
+            table.replace(_profile(history, table.key))
+
+        run_for_each(self._spark, save_one, self._tables)
+
+    def add(self, rows: DataFrame, batch: str) -> None:
+        def add_to(table: SavedTable) -> None:
+            combine = partial(_profile, keys=table.key, of_profiles=True)
+            table.accumulate(_profile(rows, table.key), combine, batch)
+
+        run_for_each(self._spark, add_to, self._tables)
 
     def features(self, rows: DataFrame) -> DataFrame:
-        profiles = [(table.read(), keys) for keys, table in self._tables.items()]
-        return _with_features(lookup_each(rows, profiles, spread_by="transaction_id"))
+        """Features of messages from the profiles and from the messages before them in ``rows``."""
+        context = _context()
+        recent = {f"recent_{name}": measure for name, measure in context.items()}
+        profiles = [(table.read(), table.key) for table in self._tables]
+        known = lookup_each(rows, profiles, spread_by="transaction_id")
+        both = Timeline(known, ["account_id"], ["feed_row"]).before(**recent).rows()
+        merged = {name: m.merge(F.col(f"recent_{name}"), F.col(name)) for name, m in context.items()}
+        return _with_features(both.withColumns(merged))
+
+
+def _profile(rows: DataFrame, keys: list[str], of_profiles: bool = False) -> DataFrame:
+    """The measures that belong to these keys, over transactions or over partial profiles."""
+    measures = {name: m for name, m in _context().items() if list(m.subkeys) == keys[1:]}
+    figures = (m.fold(name if of_profiles else m.value).alias(name) for name, m in measures.items())
+    return rows.groupBy(*keys).agg(*figures)
 
 
 class FraudModel:
@@ -97,6 +120,7 @@ class FraudModel:
 
     def __init__(self, outputs: Outputs):
         self._current = outputs.table("fraud_model")
+        self._folder = f"{outputs.folder}/fraud_models"
         self._loaded: LogisticRegressionModel | None = None
         # Hashing gives a channel that training never saw a neutral weight instead of an error.
         self._hasher = FeatureHasher(
@@ -124,7 +148,7 @@ class FraudModel:
         learner = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5, weightCol="count")
         model = learner.fit(self._hasher.transform(materialize(examples)))
         version = f"model-{uuid4().hex}"
-        model.save(f"{self._current.path}/{version}")
+        model.save(f"{self._folder}/{version}")
         self._current.replace(spark.sql("SELECT :version AS version", {"version": version}))
         self._loaded = None
 
@@ -132,7 +156,7 @@ class FraudModel:
         """Add ``score``, the estimated chance of fraud, using the saved model."""
         if self._loaded is None:
             version = self._current.read().first().version
-            self._loaded = LogisticRegressionModel.load(f"{self._current.path}/{version}")
+            self._loaded = LogisticRegressionModel.load(f"{self._folder}/{version}")
         scored = self._loaded.transform(self._hasher.transform(features))
         return scored.select(*features.columns, vector_to_array("probability")[1].alias("score"))
 

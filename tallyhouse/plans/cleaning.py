@@ -17,10 +17,15 @@ CLEANING_AUDIT = "cleaning_audit"
 
 
 def save_clean(raw: DataFrame, outputs: Outputs, rules: Rules = EXTRACT_RULES) -> DataFrame:
-    """Replace the clean snapshot, which ``raw`` itself may be, and record what was dropped."""
-    clean = outputs.table(CLEAN_SNAPSHOT).replace(cleaning.clean(raw, rules))
-    outputs.table(CLEANING_AUDIT).replace(cleaning.audit(raw, clean, rules))
-    return clean
+    """Replace the clean snapshot and record what was dropped.
+
+    The audit is saved first, so that a run that finds the snapshot also finds its audit.
+    """
+    snapshot = outputs.table(CLEAN_SNAPSHOT)
+    draft = snapshot.draft(cleaning.clean(raw, rules))
+    outputs.table(CLEANING_AUDIT).replace(cleaning.audit(raw, draft.rows, rules))
+    snapshot.publish(draft)
+    return snapshot.read()
 
 
 def append_new_transactions(feed: DataFrame, snapshot: SavedTable) -> None:

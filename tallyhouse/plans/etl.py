@@ -5,14 +5,16 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import job
-from tallyhouse.operators import constraints, profiling, reports
+from tallyhouse.operators import cleaning, constraints, profiling, reports
 from tallyhouse.operators.cleaning import EXTRACT_RULES, Rules
 from tallyhouse.operators.sampling import SAMPLE_FRACTION, SEED
 from tallyhouse.plans.cleaning import CLEAN_SNAPSHOT, save_clean
 from tallyhouse.plans.ingest import FULL_SNAPSHOT, SAMPLE_SNAPSHOT, save_extract
 from tallyhouse.plans.loading import load_database, load_warehouse
+from tallyhouse.schemas import WAREHOUSE_TABLES
 from tallyhouse.sources.database import Connection, Database
 from tallyhouse.sources.inputs import read_raw
 from tallyhouse.sources.outputs import Outputs
@@ -55,7 +57,8 @@ def run_etl(source: DataFrame | None, outputs: Outputs, options: EtlOptions) ->
     """Run the stages in order, each on the saved output of the one before.
 
     A run that skips the extract needs no ``source``. It starts from the clean snapshot if there is
-    one, which it cleans again and replaces, and otherwise from the full snapshot.
+    one, which it cleans again and replaces, and otherwise from the full snapshot. The cleaning audit
+    always describes the extract, so cleaning again leaves it as it is.
     """
     if options.skip_extract:
         started_from, raw = _best_snapshot(outputs)
@@ -63,7 +66,10 @@ def run_etl(source: DataFrame | None, outputs: Outputs, options: EtlOptions) ->
         started_from = "source"
         raw = save_extract(source, outputs, options.sample_fraction, options.seed)
     _log.info("Cleaning the %s rows into %s", started_from, outputs.folder)
-    clean = save_clean(raw, outputs, options.rules)
+    if started_from == "clean":
+        clean = outputs.table(CLEAN_SNAPSHOT).replace(cleaning.clean(raw, options.rules))
+    else:
+        clean = save_clean(raw, outputs, options.rules)
     saved_reports = outputs.table("reports").replace(reports.all_reports(clean))
     row_counts = None if options.skip_load else _load(clean, outputs, options)
     return EtlResult(started_from, clean, saved_reports, row_counts)
@@ -99,15 +105,18 @@ def etl_full_run(
     """Extract, clean, report and load in one run; return the shape of each table it saved.
 
     Without ``output_dir``, the folder is taken from the environment variable OUTPUT_DIR if set.
+    The warehouse goes to the database in the ``spark.tallyhouse.jdbc.*`` settings, if there is one.
     """
     outputs = Outputs(spark, output_dir or os.environ.get(OUTPUT_DIR_VARIABLE))
     source = None if skip_extract else read_raw(spark, data_dir)
-    run_etl(source, outputs, EtlOptions(skip_extract, skip_load))
+    options = EtlOptions(skip_extract, skip_load, database=Connection.from_session(spark))
+    result = run_etl(source, outputs, options)
 
     snapshots = (
         [CLEAN_SNAPSHOT] if skip_extract else [FULL_SNAPSHOT, SAMPLE_SNAPSHOT, CLEAN_SNAPSHOT]
     )
     saved = {name: outputs.table(name).read() for name in snapshots}
-    if not skip_load:
-        saved |= {table.name: rows for table, rows in outputs.warehouse().read().items()}
-    return profiling.shapes(saved)
+    if skip_load:
+        return profiling.shapes(saved)
+    widths = (F.when(F.col("tbl") == table.name, len(table.columns)) for table in WAREHOUSE_TABLES)
+    return profiling.shapes(saved).union(result.row_counts.select("*", F.coalesce(*widths)))

@@ -6,13 +6,14 @@ can be repeated, or rerun after a stop at any point, with the same outcome.
 
 from collections.abc import Mapping
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import job
 from tallyhouse.operators import changes, star
-from tallyhouse.operators.joins import overlay
+from tallyhouse.operators.joins import overlay, present_in
 from tallyhouse.schemas import ACCOUNTS, CUSTOMERS, FACTS, LOCATIONS, MERCHANTS, TableSpec
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import run_together
@@ -33,7 +34,7 @@ def add_members(
 
 @scratch_scope()
 def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
-    """Insert new and replace corrected facts. Only the feed's own rows are written."""
+    """Insert new facts, and rewrite just the files that hold corrected ones."""
     messages = changes.accepted(feed)
     add = partial(add_members, star.sightings(messages, order="feed_row"), warehouse)
     merchants, locations, *_ = run_together(
@@ -48,9 +49,29 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     warehouse[FACTS].upsert(star.facts(changes.latest_versions(messages), merchants, locations))
 
 
-def refresh_daily_summary(summary: SavedTable, facts: DataFrame, versions: DataFrame) -> None:
-    """Rewrite the summary of the days and channels that ``versions`` change in ``facts``."""
-    summary.upsert(changes.touched_daily_summary(facts, versions), delete_when=F.expr("n = 0"))
+def refresh_daily_summary(
+    summary: SavedTable, applied: SavedTable, facts: DataFrame, versions: DataFrame
+) -> None:
+    """Adjust the summary of ``facts`` by the difference that ``versions`` make to them.
+
+    The facts are read-only and scanned once. Each version is first noted in ``applied`` together with
+    what it replaces, so a refresh that stops is completed, exactly once, by the next.
+    """
+
+    def add_latest_differences() -> None:
+        if (batch := applied.last_batch()) != summary.last_batch():
+            differences = changes.summary_differences(applied.read().where(F.col("batch") == batch))
+            summary.accumulate(differences, changes.add_up_summary, batch, F.expr("n = 0"))
+
+    add_latest_differences()
+    replaced = present_in(facts, versions, [FACTS.key])
+    if applied.exists():
+        earlier = present_in(applied.read().select(facts.columns), versions, [FACTS.key])
+        replaced = overlay(replaced, earlier, [FACTS.key])
+    before = replaced.select(FACTS.key, F.struct(*facts.columns).alias("replaced"))
+    batch = uuid4().hex
+    applied.upsert(versions.join(before, FACTS.key, "left").withColumn("batch", F.lit(batch)), batch)
+    add_latest_differences()
 
 
 def _open_dimension(warehouse: Warehouse, data_dir: str, dimension: TableSpec) -> DataFrame:
@@ -136,18 +157,14 @@ def daily_summary_refresh(
     """Keep a summary by day and channel current as late and corrected transactions arrive."""
     outputs = Outputs(spark, output_dir)
     summary = outputs.table("daily_summary", changes.SUMMARY_KEY)
-    # The stored facts are read-only, so the versions that earlier runs applied are kept here.
     applied = outputs.table("daily_summary_versions", [FACTS.key])
     columns = [FACTS.key, *changes.SUMMARY_KEY, "amount_ngn", "fraud_flag"]
 
     facts = read_stored(spark, data_dir, FACTS).select(columns)
-    if applied.exists():
-        facts = overlay(facts, applied.read(), [FACTS.key])
     if not summary.exists():
         summary.replace(changes.daily_summary(facts))
 
     latest = changes.latest_versions(changes.accepted(read_feed(spark, data_dir)))
     versions = materialize(star.with_warehouse_types(latest).select(columns))
-    refresh_daily_summary(summary, facts, versions)
-    applied.upsert(versions)
+    refresh_daily_summary(summary, applied, facts, versions)
     return summary.read()

@@ -1,62 +1,32 @@
-"""Parquet tables that change in one step or not at all.
+"""Saved tables: plain Parquet folders that hold exactly the current rows, for any reader."""
 
-Spark's own overwrite empties the target before it writes, so a stopped job loses the table and a
-job can't replace its own input. Here every write goes to a new Parquet folder, and a numbered
-manifest that lists the current folders is added last. Old folders are never deleted: readers in
-flight stay valid, and ``superseded`` tells a retention policy what may go.
-"""
-
-import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from uuid import uuid4
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.files import Folder
-from tallyhouse.operators.joins import absent_from
-from tallyhouse.operators.ranking import first_per_key
-
-# So many small writes are copied into one folder, once, to keep a stream's tables quick to list.
-_WRITES_PER_BUNDLE = 64
-
-
-@dataclass
-class _Manifest:
-    version: int = 0
-    columns: list[dict] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    row_folders: list[str] = field(default_factory=list)
-    change_folders: list[str] = field(default_factory=list)
-    last_batch: str | None = None
+from tallyhouse.files import NewFolder
+from tallyhouse.operators.joins import absent_from, present_in
+from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.sources.versions import Versions
 
-    def schema(self) -> StructType:
-        return StructType.fromJson({"fields": self.columns})
-
-    def change_schema(self) -> StructType:
-        return self.schema().add("_version", "integer").add("_deleted", "boolean")
-
-    def widen(self, schema: StructType) -> None:
-        known = {column.name: column.dataType.simpleString() for column in self.schema()}
-        for column in schema:
-            if column.name not in known:
-                self.columns.append(column.jsonValue())
-            elif known[column.name] != column.dataType.simpleString():
-                raise TypeError(f"{column.name} is saved as {known[column.name]} and can't change")
+# An upsert also folds in up to so many small files, which keeps them from piling up.
+_SMALL_FILES, _SMALL_FILE_BYTES = 32, 8 << 20
+_MAX_PLACES_TO_BROADCAST = 2_000_000
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written, and can be checked, but are not yet part of their table."""
+    """Rows that are written, and can be checked until they are published."""
 
-    folder: str
+    version: NewFolder
     rows: DataFrame
 
 
 class SavedTable:
-    """A table under ``path`` with one writer at a time. ``key`` is needed only to upsert.
+    """The table at ``path``. ``key`` is needed only to upsert.
 
     Appends and upserts take an optional ``batch`` label, and do nothing if the table's latest
     labelled write had the same one. That makes it safe for a stream to replay its last batch.
@@ -66,119 +36,103 @@ class SavedTable:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._folder = Folder(spark, path)
+        self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
         """Whether a write has ever finished. A half-written table counts as absent."""
-        return self._folder.last("manifest-*") is not None
+        return bool(self.versions.note())
 
-    def read(self, lasting: Column | None = None) -> DataFrame:
-        """The rows as they are now. Later writes don't affect the returned DataFrame.
+    def last_batch(self) -> str | None:
+        return self.versions.note().get("batch")
 
-        ``lasting`` is a filter that, once a key's row meets it, all its later versions meet too. It
-        is applied to the files themselves, so that old ones are skipped.
-        """
-        manifest = self._manifest()
-        if manifest.version == 0:
+    def read(self) -> DataFrame:
+        """The rows as they are now, which can be used until the next replacement or upsert."""
+        if not (note := self.versions.note()):
             raise FileNotFoundError(f"No complete table at {self.path}")
-        wanted = F.lit(True) if lasting is None else lasting
-        rows = self._scan(manifest.row_folders, manifest.schema()).where(wanted)
-        if not manifest.change_folders:
-            return rows
-        changes = self._scan(manifest.change_folders, manifest.change_schema()).where(wanted)
-        latest = first_per_key(changes, manifest.key, F.desc("_version")).where("NOT _deleted")
-        return absent_from(rows, changes, manifest.key).union(latest.select(rows.columns))
+        return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as saved. They may derive from it."""
-        draft = self.draft(rows)
-        self.publish(draft)
-        return draft.rows
+        self.publish(self.draft(rows))
+        return self.read()
 
     def draft(self, rows: DataFrame) -> Draft:
-        folder = self._write(rows, "whole")
-        return Draft(folder, self._scan([folder], rows.schema))
+        version = self.versions.begin()
+        rows.write.parquet(f"{version.path}/new")
+        return Draft(version, self.spark.read.schema(rows.schema).parquet(f"{version.path}/new"))
 
-    def publish(self, draft: Draft) -> None:
+    def publish(self, draft: Draft, batch: str | None = None) -> None:
         """Make a draft the whole table."""
-        manifest = self._manifest()
-        manifest.columns, manifest.row_folders, manifest.change_folders = [], [draft.folder], []
-        manifest.widen(draft.rows.schema)
-        self._commit(manifest)
+        self._commit(draft, batch, None)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. New columns widen the table and are null in the earlier rows."""
-        manifest = self._manifest()
-        if batch and batch == manifest.last_batch:
-            return
-        if manifest.change_folders:
-            raise ValueError(f"{self.path} has upserts; compact it before appending")
-        manifest.widen(rows.schema)
-        manifest.row_folders = self._extended(manifest.row_folders, rows, manifest.schema())
-        self._commit(manifest, batch)
+        if not self.exists():
+            self.publish(self.draft(rows), batch)
+        elif not batch or batch != self.last_batch():
+            self._commit(self.draft(_stacked(self.read().limit(0), rows)), batch, [])
 
+    @scratch_scope()
     def upsert(
         self, rows: DataFrame, batch: str | None = None, delete_when: Column | None = None
     ) -> None:
         """Insert or replace one row per key; a row that meets ``delete_when`` removes its key.
 
-        Only ``rows`` are written, however old the rows they correct. Readers lay them over the
-        rest until ``compact`` folds them in.
+        The table is searched by its key columns alone, and only files with a match are rewritten.
         """
         if not self.key:
             raise ValueError(f"{self.path} was opened without a key")
-        deleted = F.lit(False) if delete_when is None else delete_when
-        manifest = self._manifest()
-        if manifest.version == 0:
-            self.append(rows.where(~deleted), batch)
-        elif not batch or batch != manifest.last_batch:
-            manifest.key = self.key
-            manifest.widen(rows.schema)
-            changes = rows.withColumns({"_version": F.lit(manifest.version), "_deleted": deleted})
-            schema = manifest.change_schema()
-            manifest.change_folders = self._extended(manifest.change_folders, changes, schema)
-            self._commit(manifest, batch)
-
-    def compact(self) -> str:
-        """Make the table one plain Parquet folder, which any tool can read, and return its path."""
-        manifest = self._manifest()
-        if len(manifest.row_folders + manifest.change_folders) != 1:
-            self.replace(self.read())
-        return f"{self.path}/{self._manifest().row_folders[0]}"
-
-    def expose(self, view: str) -> None:
-        """Let SQL users query the table as it is now, under a name in the session's catalog."""
-        folder = self.compact().replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
-
-    def superseded(self) -> list[str]:
-        """Folders of earlier versions and of unfinished writes, which the table doesn't use."""
-        manifest = self._manifest()
-        in_use = {*manifest.row_folders, *manifest.change_folders}
-        return [f"{self.path}/{n}" for n in self._folder.names("data-*") if n not in in_use]
-
-    def _extended(self, folders: list[str], rows: DataFrame, schema: StructType) -> list[str]:
-        folders = [*folders, self._write(rows, "part")]
-        parts = [folder for folder in folders if folder.startswith("data-part-")]
-        if len(parts) < _WRITES_PER_BUNDLE:
-            return folders
-        bundle = self._write(self._scan(parts, schema), "bundle")
-        return [folder for folder in folders if folder not in parts] + [bundle]
-
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        folder = f"data-{kind}-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
-
-    def _manifest(self) -> _Manifest:
-        name = self._folder.last("manifest-*")
-        return _Manifest(**json.loads(self._folder.read_text(name))) if name else _Manifest()
-
-    def _commit(self, manifest: _Manifest, batch: str | None = None) -> None:
-        manifest.version += 1
-        manifest.last_batch = batch or manifest.last_batch
-        name = f"manifest-{manifest.version:010d}.json"
-        self._folder.write_text(name, json.dumps(asdict(manifest)))
+        stays = F.lit(True) if delete_when is None else ~delete_when
+        if not self.exists():
+            self.publish(self.draft(rows.where(stays)), batch)
+        elif not batch or batch != self.last_batch():
+            rows, sizes = materialize(rows), self.versions.files()
+            smallest = sorted(sizes, key=sizes.get)[:_SMALL_FILES]
+            small = [name for name in smallest if sizes[name] < _SMALL_FILE_BYTES]
+            fresh = _stacked(absent_from(self._scan(small), rows, self.key), rows.where(stays))
+            matched, unchanged = self._files_matching(sizes.keys() - small, rows)
+            draft = self.draft(_stacked(unchanged, fresh.hint("rebalance")))
+            self._commit(draft, batch, small + matched)
+
+    def accumulate(
+        self,
+        fresh: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch: str,
+        delete_when: Column | None = None,
+    ) -> None:
+        """Combine a batch's partial figures with the saved ones of the same keys, exactly once."""
+        if self.exists():
+            saved = present_in(self.read(), fresh.select(self.key).distinct(), self.key)
+            fresh = fresh.union(saved.select(fresh.columns))
+        self.upsert(combine(fresh), batch, delete_when)
+
+    def _files_matching(self, files: set[str], keys: DataFrame) -> tuple[list[str], DataFrame]:
+        """The files that hold any of the keys, and their other rows."""
+        if not files:
+            return [], self._scan([])
+        place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+        found = present_in(self._scan(files).withColumns(place), keys, self.key)
+        found = materialize(found.select(*place))
+        per_file = dict(found.groupBy("_file").count().collect())
+        if not per_file:
+            return [], self._scan([])
+        if sum(per_file.values()) <= _MAX_PLACES_TO_BROADCAST:
+            found = F.broadcast(found)
+        others = self._scan(per_file).withColumns(place).join(found, list(place), "left_anti")
+        return list(per_file), others.drop(*place)
+
+    def _scan(self, files: Iterable[str]) -> DataFrame:
+        whole, paths = self.read(), [f"{self.path}/{name}" for name in files]
+        return self.spark.read.schema(whole.schema).parquet(*paths) if paths else whole.limit(0)
+
+    def _commit(self, draft: Draft, batch: str | None, replaced: list[str] | None) -> None:
+        note = {"schema": draft.rows.schema.jsonValue(), "batch": batch or self.last_batch()}
+        self.versions.commit(draft.version, note, replaced)
+
+
+def _stacked(saved: DataFrame, rows: DataFrame) -> DataFrame:
+    for name, kind in saved.dtypes:
+        if dict(rows.dtypes).get(name, kind) != kind:
+            raise TypeError(f"{name} is saved as {kind} and can't change")
+    return saved.unionByName(rows, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from tallyhouse.jobs import job
 from tallyhouse.operators.joins import present_in
 from tallyhouse.operators.timeline import Timeline, highest
 from tallyhouse.sources.outputs import Outputs
-from tallyhouse.streaming.base import IS_ON_TIME, CleanFeedJob, accumulate
+from tallyhouse.streaming.base import IS_ON_TIME, CleanFeedJob
 from tallyhouse.streaming.replay import replay_feed
 
 
@@ -34,7 +34,7 @@ class AccountBalances(CleanFeedJob):
             "0L AS out_of_order",
             "feed_row",
         )
-        accumulate(self._balances, fresh, self._latest, batch)
+        self._balances.accumulate(fresh, self._latest, batch)
 
     def result(self) -> DataFrame:
         return self._balances.read().drop("feed_row")
@@ -84,7 +84,7 @@ class AccountSessions(CleanFeedJob):
         )
         if self._sessions.exists():
             horizon = taken.selectExpr(f"min(timestamp) - INTERVAL {self.gap_minutes} MINUTES")
-            recent = self._sessions.read(lasting=F.col("ended_at") >= horizon.scalar())
+            recent = self._sessions.read().where(F.col("ended_at") >= horizon.scalar())
             pieces = pieces.unionByName(present_in(recent, pieces, ["account_id"]))
         self._sessions.upsert(self._join_up(pieces), batch, delete_when=F.expr("n = 0"))
 

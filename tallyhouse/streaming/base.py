@@ -3,23 +3,21 @@
 The feed arrives as Parquet files in an inbox folder, in ``feed_row`` order, except that a message
 may be delivered again at any later time. No job sets a watermark, because no message may be lost
 for being late. Figures that can still change live in saved tables instead, and each batch rewrites
-only the rows that it touches.
+only the files that it touches.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.joins import present_in
 from tallyhouse.schemas import FEED
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.outputs import Outputs
-from tallyhouse.sources.tables import SavedTable
 
 IS_ON_TIME = "abs(received_at - timestamp) <= INTERVAL 24 HOURS"
 
@@ -46,6 +44,10 @@ class FeedJob(ABC):
         """The steps that run on the stream itself."""
         return feed
 
+    def narrow(self, prepared: DataFrame) -> DataFrame:
+        """The steps that run on each batch before it is applied."""
+        return prepared
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Save one batch of prepared rows. After a stop, the last ``batch`` may come again."""
@@ -79,45 +81,41 @@ class FeedJob(ABC):
         # Batch numbers start again with a new checkpoint; the query id tells such streams apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            self.apply(materialize(rows, reader=self.spark), f"{query_id}/{batch_id}")
+            self.apply(materialize(self.narrow(rows), reader=self.spark), f"{query_id}/{batch_id}")
+
 
+class FirstArrivalsJob(FeedJob):
+    """A job that sees each ``identity`` once, in its row with the lowest ``feed_row``.
 
-class CleanFeedJob(FeedJob):
-    """A job on the first valid version of each transaction, cleaned. It sees only ``columns``."""
+    ``dropDuplicates`` would keep any one of the copies in a batch, and shuffle them all. Here the
+    stream's state is just the number of copies of each identity, and the rows pass by beside it. An
+    identity is new if all the copies ever counted are in the present batch.
+    """
 
     output_mode = "update"
-    columns: Sequence[str] = ()
+    identity = "transaction_id"
+
+    @abstractmethod
+    def candidates(self, feed: DataFrame) -> DataFrame:
+        """The rows of the stream among which the first arrivals are chosen."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        rows = cleaning.enrich(cleaning.valid_rows(feed))
-        needed = dict.fromkeys(["transaction_id", "feed_row", *self.columns])
-        return first_arrivals(rows.select(*needed), ["transaction_id"])
+        rows = self.candidates(feed).selectExpr(f"{self.identity} AS id", "struct(*) AS row")
+        return rows.unionByName(rows.groupBy("id").count(), allowMissingColumns=True)
 
+    def narrow(self, prepared: DataFrame) -> DataFrame:
+        first, is_new = "min_by(row, row.feed_row) AS first", "count(row) = max(count) AS is_new"
+        arrivals = prepared.groupBy("id").agg(F.expr(first), F.expr(is_new))
+        return arrivals.where("is_new").select("first.*")
 
-def first_arrivals(stream: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """The row with the lowest ``feed_row`` of each key, once. Needs update mode.
 
-    ``dropDuplicates`` would keep any one of the copies in a batch, and shuffle them all. This
-    aggregate combines them before the shuffle. It is emitted whenever its key recurs, so rows are
-    stamped with their batch's time, and a key is new as long as all its stamps are equal.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            F.min_by(F.struct(*stream.columns), "feed_row").alias("first"),
-            F.expr("min(_batch_time) = max(_batch_time) AS is_new"),
-        )
-        .where("is_new")
-        .select("first.*")
-    )
-
-
-def accumulate(
-    table: SavedTable, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str
-) -> None:
-    """Combine a batch's partial figures with the saved ones of the same keys, exactly once."""
-    if table.exists():
-        saved = present_in(table.read(), fresh.select(table.key).distinct(), table.key)
-        fresh = fresh.union(saved.select(fresh.columns))
-    table.upsert(combine(fresh), batch)
+class CleanFeedJob(FirstArrivalsJob):
+    """A job on the first valid version of each transaction, cleaned: all of it, or ``columns``."""
+
+    columns: Sequence[str] | None = None
+
+    def candidates(self, feed: DataFrame) -> DataFrame:
+        rows = cleaning.enrich(cleaning.valid_rows(feed))
+        if self.columns is None:
+            return rows
+        return rows.select(*dict.fromkeys(["transaction_id", "feed_row", *self.columns]))

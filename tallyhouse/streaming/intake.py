@@ -1,24 +1,22 @@
 """Continuous cleaning of the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.jobs import job
 from tallyhouse.operators import cleaning
 from tallyhouse.session import run_together
-from tallyhouse.streaming.base import FeedJob, first_arrivals
+from tallyhouse.streaming.base import FirstArrivalsJob
 from tallyhouse.streaming.replay import replay_feed
 
 
-class CleanStream(FeedJob):
+class CleanStream(FirstArrivalsJob):
     """Appends each transaction's first valid version to one table, invalid messages to another."""
 
-    output_mode = "update"
+    # An invalid message is an identity of its own: it is kept once, and blocks no later version.
+    identity = "struct(transaction_id, nvl2(reason, feed_row, NULL) AS invalid_row)"
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        # An invalid message is a key of its own: it is kept once, and blocks no later version.
-        identity = ["transaction_id", F.expr("nvl2(reason, feed_row, NULL)")]
-        return first_arrivals(feed.withColumn("reason", cleaning.fault(feed)), identity)
+    def candidates(self, feed: DataFrame) -> DataFrame:
+        return feed.withColumn("reason", cleaning.fault(feed))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         clean = cleaning.enrich(cleaning.valid_rows(rows.drop("reason")))

@@ -8,8 +8,9 @@ from tallyhouse.functions.times import slot_start
 from tallyhouse.jobs import job
 from tallyhouse.operators import reports
 from tallyhouse.operators.joins import present_in
+from tallyhouse.scratch import materialize
 from tallyhouse.session import run_together
-from tallyhouse.streaming.base import IS_ON_TIME, CleanFeedJob, accumulate
+from tallyhouse.streaming.base import IS_ON_TIME, CleanFeedJob
 from tallyhouse.streaming.replay import replay_feed
 
 
@@ -20,7 +21,7 @@ class RunningReports(CleanFeedJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         tallies = self.outputs.table("running_tallies", reports.TALLY_KEY)
-        accumulate(tallies, reports.tally(rows), reports.add_up, batch)
+        tallies.accumulate(reports.tally(rows), reports.add_up, batch)
         self.outputs.table("running_reports").replace(reports.present(tallies.read()))
 
     def result(self) -> DataFrame:
@@ -30,7 +31,6 @@ class RunningReports(CleanFeedJob):
 class HourlyFraud(CleanFeedJob):
     """Figures per channel and clock hour. Rows received over a day off their time are set aside."""
 
-    columns = ("received_at", "timestamp", "channel", "status", "amount_ngn", "fraud_flag")
     _KEY = ("hour_start", "channel")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
@@ -45,13 +45,12 @@ class HourlyFraud(CleanFeedJob):
                 measures.labelled(),
             )
         )
+        figures = self.outputs.table("hourly_fraud", self._KEY)
         untimely = rows.where(f"NOT {IS_ON_TIME}")
         run_together(
             self.spark,
             [
-                lambda: accumulate(
-                    self.outputs.table("hourly_fraud", self._KEY), hours, self._add_up, batch
-                ),
+                lambda: figures.accumulate(hours, self._add_up, batch),
                 lambda: self.outputs.table("untimely_rows").append(untimely, batch),
             ],
         )
@@ -69,8 +68,8 @@ class HourlyFraud(CleanFeedJob):
 class VelocityAlerts(CleanFeedJob):
     """Alerts for hours, starting every quarter, in which an account pays ``min_payments`` times.
 
-    Counts are saved per quarter hour rather than per window, which takes a fourth of the rows and
-    needs no updates. Only the windows that a batch falls into are summed again.
+    Counts are saved per quarter hour rather than per window, which takes a fourth of the rows.
+    Only the windows that a batch falls into are summed again.
     """
 
     columns = ("received_at", "timestamp", "account_id", "transaction_type", "amount_ngn")
@@ -81,20 +80,21 @@ class VelocityAlerts(CleanFeedJob):
     )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        fresh = (
+        fresh = materialize(
             rows.where(f"{IS_ON_TIME} AND account_id IS NOT NULL AND transaction_type != 'CREDIT'")
             .groupBy("account_id", slot_start("timestamp", 15).alias("quarter"))
             .agg(measures.row_count(), measures.total_amount())
         )
-        quarters = self.outputs.table("payments_per_quarter_hour")
-        quarters.append(fresh, batch)
+        quarters = self.outputs.table("payments_per_quarter_hour", ["account_id", "quarter"])
+        sums = measures.sums("n", "total_ngn")
+        quarters.accumulate(fresh, lambda parts: parts.groupBy(quarters.key).agg(*sums), batch)
 
         horizon = fresh.selectExpr("min(quarter) - INTERVAL 45 MINUTES").scalar()
         recent = quarters.read().where(F.col("quarter") >= horizon).selectExpr("*", self._WINDOWS)
         alerts = (
             present_in(recent, fresh.selectExpr("*", self._WINDOWS), self._KEY)
             .groupBy(*self._KEY)
-            .agg(*measures.sums("n", "total_ngn"))
+            .agg(*sums)
             .where(F.col("n") >= self.min_payments)
         )
         self.outputs.table("velocity_alerts", self._KEY).upsert(alerts, batch)

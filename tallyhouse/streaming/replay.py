@@ -34,7 +34,7 @@ def deliver(messages: DataFrame, inbox: str) -> None:
     """Add messages to an inbox so that a stream sees all their files at once."""
     name = f"delivery-{uuid4().hex}"
     messages.write.parquet(f"{inbox}/_{name}")
-    Folder(messages.sparkSession, inbox).reveal(f"_{name}", name)
+    Folder(messages.sparkSession, inbox).move(f"_{name}", name)
 
 
 def replay_feed(

@@ -1,5 +1,7 @@
 """Scoring transactions for fraud as they arrive."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import job
@@ -9,21 +11,24 @@ from tallyhouse.models.fraud_score import (
     FraudModel,
     features_over_time,
 )
-from tallyhouse.operators.joins import unseen
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import run_together
+from tallyhouse.sources.buckets import read_bucketed, write_bucketed
 from tallyhouse.sources.inputs import read_feed
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.streaming.base import CleanFeedJob
 from tallyhouse.streaming.replay import replay
 
+_ID = "transaction_id"
+_IDS_PER_BUCKET = 20_000_000
+
 
 class FraudScoring(CleanFeedJob):
     """Scores each transaction that is not part of the history the model was trained on.
 
-    The account profiles stay as they were at training, so a score depends on its own message alone
-    and not on how the stream is cut. Train again to refresh them.
+    As in training, a transaction's features come from all that its account did before: the history
+    and the messages with a lower ``feed_row``. So they don't depend on how the stream is cut.
     """
 
     columns = INPUT_COLUMNS
@@ -32,7 +37,7 @@ class FraudScoring(CleanFeedJob):
         super().__init__(outputs)
         self.model = FraudModel(outputs)
         self._profiles = AccountProfiles(outputs)
-        self._history_ids = outputs.table("history_ids")
+        self._history = outputs.table("scored_history")
         self._scores = outputs.table("feed_fraud_scores")
 
     def train(self, clean: DataFrame) -> None:
@@ -44,19 +49,30 @@ class FraudScoring(CleanFeedJob):
                 [
                     lambda: materialize(features_over_time(history)),
                     lambda: self._profiles.save(history),
-                    lambda: self._history_ids.replace(history.select("transaction_id")),
+                    lambda: self._save_ids(history),
                 ],
             )
             self.model.train(features)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        scored = self.model.score(self._profiles.features(rows))
-        scores = scored.select("transaction_id", "feed_row", "fraud_flag", "score")
-        self._scores.append(unseen(scores, self._history_ids.read(), ["transaction_id"]), batch)
+        """The scores are saved first: once the profiles hold a batch, it can't be scored again."""
+        path, buckets = self._history.read().first()
+        known = read_bucketed(self.spark, path, f"{_ID} STRING", _ID, buckets)
+        new = materialize(rows.join(known, _ID, "left_anti"))
+        scored = self.model.score(self._profiles.features(new))
+        self._scores.append(scored.select(_ID, "feed_row", "fraud_flag", "score"), batch)
+        self._profiles.add(new, batch)
 
     def result(self) -> DataFrame:
         return self._scores.read()
 
+    def _save_ids(self, history: DataFrame) -> None:
+        """Save the history's ids in buckets, so that no batch has to shuffle them."""
+        path = f"{self.folder}/history-{uuid4().hex}"
+        buckets = history.count() // _IDS_PER_BUCKET + 1
+        write_bucketed(history.select(_ID), path, _ID, buckets)
+        self._history.replace(self.spark.sql("SELECT ? AS path, ? AS buckets", [path, buckets]))
+
 
 @job
 def stream_fraud_scoring(

@@ -1,4 +1,5 @@
 import json
+from uuid import uuid4
 
 import pytest
 
@@ -8,6 +9,8 @@ from tallyhouse.plans.cleaning import CLEAN_SNAPSHOT, CLEANING_AUDIT
 from tallyhouse.plans.etl import EtlOptions, NoSnapshot, etl_full_run, run_etl
 from tallyhouse.plans.ingest import save_extract
 from tallyhouse.schemas import FACTS
+from tallyhouse.session import temporary_settings
+from tallyhouse.sources.database import Connection, Database
 from tests.compare import assert_same_rows
 from tests.rows import raw, raw_rows, write_tables
 
@@ -33,17 +36,37 @@ def test_a_second_run_into_the_same_folder_doubles_nothing(spark, outputs, tmp_p
         ],
     )
     assert_same_rows(outputs.table(CLEANING_AUDIT).read(), [(20, 0, 1, 1, 18)])
-    assert len(outputs.warehouse()[FACTS].superseded()) == 1
+    assert spark.read.parquet(f"{outputs.folder}/full_snapshot").count() == 20
+    assert spark.read.parquet(f"{outputs.folder}/warehouse/{FACTS.name}").count() == 17
+
+
+def test_the_whole_run_loads_the_database_in_the_settings(spark, outputs, tmp_path):
+    data_dir = write_tables(tmp_path, raw_transactions=raw_rows(*CHANGES))
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    with temporary_settings(spark, {"spark.tallyhouse.jdbc.url": url}):
+        assert (FACTS.name, 17, 21) in etl_full_run(spark, data_dir, outputs.folder).collect()
+    assert Database(spark, Connection(url)).read(FACTS).count() == 17
+    assert not outputs.warehouse()[FACTS].exists()
+    assert outputs.warehouse().load_quarantine.read().count() == 1
+
+
+def test_the_command_line_needs_an_output_folder_to_resume_from(monkeypatch, capsys):
+    monkeypatch.delenv("OUTPUT_DIR", raising=False)
+    with pytest.raises(SystemExit):
+        cli.main(["etl", "--skip-extract"])
+    assert "required: --output-dir" in capsys.readouterr().err
 
 
 def test_a_resumed_run_prefers_the_clean_snapshot_and_replaces_it_intact(spark, outputs):
     first = run_etl(raw(spark, *CHANGES), outputs, EtlOptions(skip_load=True))
     assert not outputs.warehouse()[FACTS].exists()
+    first_clean, first_reports = first.clean.collect(), first.reports.collect()
     second = run_etl(None, outputs, EtlOptions(skip_extract=True))
     assert second.started_from == "clean"
     assert second.clean.schema == first.clean.schema
-    assert_same_rows(outputs.table(CLEAN_SNAPSHOT).read(), first.clean)
-    assert_same_rows(second.reports, first.reports)
+    assert_same_rows(outputs.table(CLEAN_SNAPSHOT).read(), first_clean)
+    assert_same_rows(second.reports, first_reports)
+    assert_same_rows(outputs.table(CLEANING_AUDIT).read(), [(20, 0, 1, 1, 18)])
     assert dict(second.row_counts.collect())[FACTS.name] == 17
 
 

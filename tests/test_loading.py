@@ -1,4 +1,5 @@
 from decimal import Decimal
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
@@ -8,6 +9,7 @@ from tallyhouse.operators.cleaning import clean
 from tallyhouse.plans.loading import (
     load_all_or_nothing,
     load_database,
+    load_reconciliation,
     load_warehouse,
     verification,
 )
@@ -16,7 +18,7 @@ from tallyhouse.session import temporary_settings
 from tallyhouse.sources.database import Connection, Database, create_table
 from tests.compare import assert_same_rows, column
 from tests.faults import Stop, stopping_before
-from tests.rows import NAN, raw
+from tests.rows import NAN, raw, raw_rows, write_tables
 
 
 def members(rows, dimension):
@@ -92,6 +94,32 @@ def test_a_database_loaded_twice_holds_what_the_files_hold(spark, outputs):
         assert_same_rows(database.read(table), saved)
 
 
+def test_a_database_with_keys_enforces_them_and_is_read_back_in_even_ranges(spark):
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    database = Database(spark, Connection(url, max_writers=4, keys=True))
+    ids = [f"O'{number}x" for number in range(39)]
+    load_database(clean(raw(spark, *({"transaction_id": each} for each in ids))), database)
+    ranges = spark.read.jdbc(url, FACTS.name, predicates=database.key_ranges(FACTS))
+    sizes = ranges.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    assert column(sizes, "count", "part") == [10, 10, 10, 9]
+    assert column(database.read(FACTS), FACTS.key, FACTS.key) == sorted(ids)
+    with pytest.raises(Exception, match="foreign key constraint"):
+        database.append(ACCOUNTS, spark.sql("SELECT 'A9' AS account_id, 'nobody' AS customer_id"))
+
+
+@pytest.mark.parametrize(("cascade", "ending"), [(False, ""), (True, " CASCADE")])
+def test_dependent_views_are_dropped_only_on_request(spark, cascade, ending):
+    with patch.object(Database, "_connect") as connect:
+        Database(spark, Connection("jdbc:postgresql:bank", cascade=cascade)).recreate_tables()
+    connect().createStatement().executeUpdate.assert_any_call(f"DROP TABLE {FACTS.name}{ending}")
+
+
+def test_a_reconciliation_that_has_to_load_also_fills_the_quarantine(spark, outputs, tmp_path):
+    data_dir = write_tables(tmp_path, raw_transactions=raw_rows({}, {"customer_id": None}))
+    load_reconciliation(spark, data_dir, outputs.folder)
+    assert column(outputs.warehouse().load_quarantine.read(), "transaction_id") == ["T1"]
+
+
 def test_tables_are_created_with_their_constraints():
     assert create_table(ACCOUNTS) == (
         'CREATE TABLE dim_account ("account_id" VARCHAR(30), "customer_id" VARCHAR(30), '
@@ -108,8 +136,9 @@ def test_a_connection_comes_from_settings_and_does_not_show_them(spark):
         "url": "jdbc:postgresql://db.invalid/bank",
         "password": "made-up",
         "maxWriters": "2",
+        "cascade": "true",
     }
     with temporary_settings(spark, {f"spark.tallyhouse.jdbc.{k}": v for k, v in settings.items()}):
         connection = Connection.from_session(spark)
-    assert connection == Connection(settings["url"], {"password": "made-up"}, 2)
+    assert connection == Connection(settings["url"], {"password": "made-up"}, 2, cascade=True)
     assert "made-up" not in repr(connection)

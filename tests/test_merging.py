@@ -52,3 +52,16 @@ def test_a_corrected_transaction_leaves_its_old_day_in_the_summary(spark, output
             daily_summary_refresh(spark, data_dir, outputs.folder),
             [(date(2024, 1, day), "POS", 1, Decimal(100), 0), (None, "WEB", 1, Decimal(0), 0)],
         )
+
+
+def test_a_stopped_refresh_is_completed_once_even_if_the_feed_has_moved_on(spark, outputs, tmp_path):
+    def refresh(*messages):
+        stored = [{"transaction_id": "F1", "channel": "WEB"}]
+        folder = tmp_path / str(len(messages))
+        data_dir = write_tables(folder, stored_facts=stored, transaction_feed=messages)
+        return daily_summary_refresh(spark, data_dir, outputs.folder)
+
+    refresh()
+    with pytest.raises(Stop), stopping_before("daily_summary"):
+        refresh(message(1))
+    assert_same_rows(refresh(message(1), message(2)), [(date(2024, 1, 8), "POS", 2, Decimal(200), 0)])

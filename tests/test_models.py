@@ -12,6 +12,7 @@ from tallyhouse.models import anomalies, categories, forecast, fraud_score, iden
 from tallyhouse.models.evaluation import score_quality
 from tallyhouse.operators.cleaning import clean
 from tallyhouse.plans.datasets import clean_rows
+from tallyhouse.sources.outputs import Outputs
 from tallyhouse.statements import statement
 from tallyhouse.streaming.scoring import stream_fraud_scoring
 from tests.compare import assert_same_rows, roc_area, sql_rows, stated
@@ -48,7 +49,7 @@ def test_fraud_scores_beat_the_channel_rate(spark, large_dir, outputs):
     area = roc_area((row.score, row.fraud_flag) for row in scores)
     assert area > area_by_channel(held_out, large_dir, "timestamp < '2024-07-01'") + 0.1
     quality = outputs.table("fraud_score_quality").read().first()
-    assert quality.roc_area == pytest.approx(area, abs=1e-3)
+    assert quality.roc_area == pytest.approx(area, abs=1e-12)
     assert 0.5 < quality.mean_score / quality.fraud_rate < 2
 
 
@@ -68,7 +69,7 @@ def test_a_fraud_score_uses_neither_scored_labels_nor_later_rows(spark, awkward_
     rows = clean_rows(spark, awkward_dir)
     flipped = F.expr("IF(transaction_date < '2024-07-01', fraud_flag, NOT fraud_flag)")
     altered = rows.where("transaction_date < '2024-08-01'").withColumn("fraud_flag", flipped)
-    scores = fraud_score.train_and_score(rows, outputs).drop("fraud_flag")
+    scores = fraud_score.train_and_score(rows, Outputs(spark)).drop("fraud_flag")
     early_scores = fraud_score.train_and_score(altered, outputs).drop("fraud_flag")
     assert all(0 <= row.score <= 1 for row in scores.collect())
     assert 0 < early_scores.count() < scores.count()
@@ -77,6 +78,22 @@ def test_a_fraud_score_uses_neither_scored_labels_nor_later_rows(spark, awkward_
     )
 
 
+def test_a_stream_is_given_the_features_that_training_would_compute(spark, outputs):
+    def payment(number):
+        time = f"2024-01-{1 + number // 2:02} 09:{number:02}:00"
+        return {"timestamp": time, "amount_ngn": 3.0**number, "device_id": f"D{number // 6}"}
+
+    rows = clean(raw(spark, *map(payment, range(12)))).withColumn("feed_row", F.col("source_row"))
+    expected, found = fraud_score.features_over_time(rows), []
+    profiles = fraud_score.AccountProfiles(outputs)
+    profiles.save(rows.where("feed_row < 4"))
+    for batch in ("feed_row BETWEEN 4 AND 6", "feed_row > 6"):
+        found += profiles.features(rows.where(batch)).select(expected.columns).collect()
+        profiles.add(rows.where(batch), batch)
+    assert_same_rows(found, expected.where("timestamp >= '2024-01-03'"))
+    assert sum(row.in_a_burst for row in found) == 4
+
+
 def test_tied_scores_count_half(spark):
     scores = [(0.1, False), (0.5, False), (0.5, True), (0.9, True), (0.0, None)]
     quality = score_quality(spark.createDataFrame(scores, "score DOUBLE, fraud_flag BOOLEAN"))
@@ -150,6 +167,23 @@ def test_the_forecast_does_not_look_ahead(spark, awkward_dir):
     assert_same_rows(forecast.forecast_volume(rows).drop("actual"), past_only.drop("actual"))
 
 
+def test_the_forecast_learns_from_all_of_three_years(spark):
+    days = [date(2024, 8, 31) - timedelta(back) for back in range(3 * 364)]
+    old_mondays = [day for day in days[400:] if day.weekday() == 0]
+    rows = [*(("POS", day) for day in days + old_mondays * 9), ("TELEX", date(1900, 1, 1))]
+    history = spark.createDataFrame(rows + [("ATM", days[-1])], ["channel", "transaction_date"])
+    ahead = {row[:2]: row.forecast for row in forecast.forecast_volume(history).collect()}
+    monday, tuesday = date(2024, 9, 2), date(2024, 9, 3)
+    assert 4 > ahead["POS", monday] > 2 * ahead["POS", tuesday] > 1
+    assert ahead["ATM", monday] > 0
+
+
+def test_a_huge_amount_stands_out_even_among_large_ones(spark):
+    rows = raw(spark, *[{"amount_ngn": 5e8}] * 30, {"amount_ngn": 9e11})
+    flagged = anomalies.anomaly_scores(clean(rows)).where("anomaly_score > 1")
+    assert_same_rows(flagged.select("transaction_id", "main_reason"), [("T30", "amount")])
+
+
 def test_an_anomaly_is_blamed_on_the_habit_that_it_breaks(spark):
     odd = {
         "amount": {"amount_ngn": 90_000.0},
@@ -191,6 +225,10 @@ def test_spellings_merge_only_where_the_evidence_agrees(spark):
         *visits("Tola Café", 8, "C4"),
         *visits("Bola Cake", 1, "C1", code="5462"),
         *visits("Bola Café", 2, "C5", code="7011"),
+        *visits("Stall 12", 20, "C6"),
+        *visits("Stall 13", 1, "C6"),
+        *visits("Ada Foods", 1, "C7"),
+        *visits("Ade Foods", 1, "C8"),
     )
     resolved = identities.resolve_merchants(clean(rows))
     assert_same_rows(
@@ -203,6 +241,10 @@ def test_spellings_merge_only_where_the_evidence_agrees(spark):
             ("Tola Café", 2, "Tola Café", "5411", "exact"),
             ("Bola Cake", 3, "Bola Cake", "5462", "exact"),
             ("Bola Café", 4, "Bola Café", "7011", "exact"),
+            ("Stall 12", 5, "Stall 12", "5411", "exact"),
+            ("Stall 13", 6, "Stall 13", "5411", "exact"),
+            ("Ada Foods", 7, "Ada Foods", "5411", "exact"),
+            ("Ade Foods", 8, "Ade Foods", "5411", "exact"),
         ],
     )
 

@@ -3,13 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tallyhouse.analytics.estimates import sample_report_estimates
 from tallyhouse.analytics.star_queries import star_monthly_volume
+from tallyhouse.models.anomalies import anomaly_scores
+from tallyhouse.models.fraud_score import features_over_time
 from tallyhouse.operators.sampling import fixed_size_sample
 from tallyhouse.operators.timeline import Timeline, count, total
 from tallyhouse.plans.datasets import clean_rows, loadable_rows
+from tallyhouse.plans.merging import daily_summary_refresh, fact_upsert
 from tallyhouse.plans.reporting import report_fraud_by_channel, report_suite
 from tallyhouse.session import temporary_settings
+from tallyhouse.sources import tables
+from tallyhouse.sources.buckets import read_bucketed, write_bucketed
 from tallyhouse.sources.inputs import read_raw
 
 
@@ -23,6 +30,19 @@ def plan(spark, capsys):
     return physical_plan
 
 
+@pytest.fixture
+def written(plan, monkeypatch):
+    """The plans of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 def test_cleaning_is_one_shuffle_and_drops_repeats_before_it(spark, awkward_dir, plan):
     text = plan(clean_rows(spark, awkward_dir))
     assert text.count("Exchange") == 1
@@ -72,3 +92,49 @@ def test_the_measures_of_a_timeline_share_one_shuffle(spark, awkward_dir, plan):
 @pytest.mark.usefixtures("as_if_huge")
 def test_no_dimension_is_broadcast_against_the_sessions_limit(spark, awkward_dir, plan):
     assert "Broadcast" not in plan(star_monthly_volume(spark, awkward_dir))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("features", [anomaly_scores, features_over_time])
+def test_cut_timelines_with_subkeys_take_one_shuffle_and_no_join(spark, awkward_dir, plan, features):
+    text = plan(features(clean_rows(spark, awkward_dir)))
+    assert "_carried_" in text
+    assert re.findall("Exchange|Join", text) == ["Exchange"]
+
+
+def test_an_estimate_samples_before_it_deduplicates(spark, awkward_dir, plan):
+    text = plan(sample_report_estimates(spark, awkward_dir))
+    assert text.index("xxhash64") > text.rindex("Exchange")
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_merged_facts_are_read_by_a_plain_scan(spark, awkward_dir, plan):
+    text = plan(fact_upsert(spark, awkward_dir))
+    assert re.findall("Exchange|Join|FileScan", text) == ["FileScan"]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_an_upsert_shuffles_only_the_keys_of_large_files(spark, outputs, written, monkeypatch):
+    monkeypatch.setattr(tables, "_SMALL_FILE_BYTES", 0)
+    table = outputs.table("t", ["id"])
+    table.replace(spark.range(100).selectExpr("id", "'old' AS payload"))
+    table.upsert(spark.range(3).selectExpr("id", "'new' AS payload"))
+    *_, search, rewrite = written
+    assert "payload" not in search
+    assert re.findall(r"\w+Join", rewrite) == ["BroadcastHashJoin"]
+
+
+def test_a_refresh_of_the_daily_summary_scans_the_facts_once(spark, awkward_dir, outputs, written):
+    daily_summary_refresh(spark, awkward_dir, outputs.folder)
+    written.clear()
+    daily_summary_refresh(spark, awkward_dir, outputs.folder)
+    assert "".join(written).count("stored_facts.parquet") == 1
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_bucketed_folder_is_joined_without_being_shuffled(spark, tmp_path, plan):
+    path = str(tmp_path / "ids")
+    write_bucketed(spark.range(50), path, "id", 3)
+    new = spark.range(52).join(read_bucketed(spark, path, "id BIGINT", "id", 3), "id", "left_anti")
+    assert plan(new).count("Exchange") == 1
+    assert new.count() == 2

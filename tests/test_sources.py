@@ -1,13 +1,18 @@
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.files import Folder
 from tallyhouse.schemas import EXPORT_LINES
 from tallyhouse.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.session import temporary_settings
-from tallyhouse.sources import tables
+from tallyhouse.sources import tables, versions
 from tallyhouse.sources.inputs import SchemaMismatch, read_export_files, read_source
 from tests.compare import assert_same_rows, column
+from tests.faults import Stop
 from tests.rows import raw
 
 
@@ -24,6 +29,27 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         read_source(spark, path)
 
 
+@pytest.mark.parametrize(
+    ("change", "fault"),
+    [
+        (lambda rows: rows.drop("amount_ngn"), "amount_ngn is missing"),
+        (lambda rows: rows.withColumn("fraud_flag", F.lit(0)), "fraud_flag is int, not boolean"),
+    ],
+)
+def test_a_fault_in_a_later_file_is_found_and_the_file_named(spark, tmp_path, change, fault):
+    raw(spark, {}).write.parquet(str(tmp_path / "first"))
+    change(raw(spark, {})).write.parquet(str(tmp_path / "second"))
+    with pytest.raises(SchemaMismatch, match=f"/second/part-.*: {fault}"):
+        read_source(spark, f"{tmp_path}/*")
+
+
+def test_an_extra_column_of_a_later_file_passes_through(spark, tmp_path):
+    raw(spark, {}).write.parquet(str(tmp_path / "day 1"))
+    later = raw(spark, {"source_row": 1}).withColumn("branch", F.lit("North"))
+    later.write.parquet(str(tmp_path / "day 2"))
+    assert column(read_source(spark, f"{tmp_path}/*"), "branch") == [None, "North"]
+
+
 def test_unnumbered_files_are_ordered_by_name_and_place(spark, tmp_path):
     for part, ids in (("b", "xy"), ("a", "zw")):
         rows = raw(spark, *({"transaction_id": each} for each in ids)).drop("source_row")
@@ -44,11 +70,38 @@ def test_lines_keep_their_order_when_a_text_file_is_split(spark, tmp_path):
 
 def test_a_table_can_be_replaced_by_rows_read_from_it(spark, outputs):
     table = outputs.table("t")
-    before = table.replace(pairs(spark, ("a", 1)))
+    table.replace(pairs(spark, ("a", 1)))
     table.replace(table.read().withColumn("value", F.col("value") + 1))
     assert_same_rows(table.read(), [("a", 2)])
-    assert_same_rows(before, [("a", 1)])
-    assert len(table.superseded()) == 1
+    assert_same_rows(spark.read.parquet(f"{outputs.folder}/t"), [("a", 2)])
+    assert_same_rows(spark.read.parquet(f"{outputs.folder}/_versions/t/*/old"), [("a", 1)])
+
+
+def test_a_run_keeps_few_of_its_own_old_versions_and_all_of_anyone_elses(spark, outputs):
+    table = outputs.table("t")
+    pairs(spark, ("foreign", -1)).write.parquet(table.path)
+    for value in range(6):
+        table.replace(pairs(spark, ("a", value)))
+    assert len(table.versions.superseded()) == 1 + versions.KEPT_VERSIONS
+    assert_same_rows(
+        spark.read.parquet(f"{outputs.folder}/_versions/t/*/old"),
+        [("foreign", -1), ("a", 3), ("a", 4)],
+    )
+
+
+@pytest.mark.parametrize(("write", "moves"), [("replace", 2), ("upsert", 2), ("upsert", 4)])
+def test_a_write_that_stops_while_its_files_move_is_finished_later(spark, outputs, write, moves):
+    outputs.table("t").replace(pairs(spark, ("a", 1)).coalesce(1))
+    move, allowed = Folder.move, iter(range(moves))
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise Stop
+        move(*arguments)
+
+    with patch.object(Folder, "move", move_or_stop), pytest.raises(Stop):
+        getattr(outputs.table("t", ["key"]), write)(pairs(spark, ("a", 2)))
+    assert_same_rows(outputs.table("t").read(), [("a", 2)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, outputs):
@@ -72,7 +125,12 @@ def test_appending_widens_the_table_but_cannot_change_a_type(spark, outputs):
         table.append(pairs(spark, ("c", 3)).toDF("value", "other"))
 
 
-def test_the_latest_upsert_of_a_key_wins_before_and_after_compaction(spark, outputs):
+@pytest.mark.parametrize(("small_files", "broadcast"), [(32, 0), (0, 0), (0, 100)])
+def test_the_files_hold_just_the_latest_upsert_of_each_key(
+    spark, outputs, monkeypatch, small_files, broadcast
+):
+    monkeypatch.setattr(tables, "_SMALL_FILES", small_files)
+    monkeypatch.setattr(tables, "_MAX_PLACES_TO_BROADCAST", broadcast)
     table = outputs.table("t", ["key"])
     table.upsert(pairs(spark, ("kept", 1), ("changed", 1), ("deleted", 1), (None, 1)))
     table.upsert(
@@ -81,8 +139,17 @@ def test_the_latest_upsert_of_a_key_wins_before_and_after_compaction(spark, outp
     table.upsert(pairs(spark, ("changed", 3), ("new", None)))
     expected = [("kept", 1), ("changed", 3), ("new", None), (None, 2)]
     assert_same_rows(table.read(), expected)
-    assert_same_rows(spark.read.parquet(table.compact()), expected)
-    assert_same_rows(table.read(), expected)
+    assert_same_rows(spark.read.parquet(table.path), expected)
+
+
+def test_an_upsert_leaves_large_files_without_its_keys_alone(spark, outputs, monkeypatch):
+    monkeypatch.setattr(tables, "_SMALL_FILE_BYTES", 0)
+    table = outputs.table("t", ["key"])
+    untouched = table.replace(pairs(spark, ("a", 1))).inputFiles()
+    table.append(pairs(spark, ("b", 1), ("c", 1)).coalesce(1))
+    table.upsert(pairs(spark, ("b", 2)))
+    assert_same_rows(table.read(), [("a", 1), ("b", 2), ("c", 1)])
+    assert set(untouched) < set(table.read().inputFiles())
 
 
 @pytest.mark.parametrize("write", ["append", "upsert"])
@@ -90,27 +157,23 @@ def test_a_replayed_batch_is_ignored_even_after_compaction(spark, outputs, write
     table = outputs.table("t", ["key"])
     getattr(table, write)(pairs(spark, ("a", 1)), batch="0")
     getattr(table, write)(pairs(spark, ("b", 1)), batch="1")
-    table.compact()
+    table.replace(table.read())
     getattr(table, write)(pairs(spark, ("b", 2)), batch="1")
     assert_same_rows(table.read(), [("a", 1), ("b", 1)])
 
 
-@pytest.mark.parametrize(("write", "values"), [("append", range(5)), ("upsert", [4])])
-def test_many_small_writes_are_bundled(spark, outputs, monkeypatch, write, values):
-    monkeypatch.setattr(tables, "_WRITES_PER_BUNDLE", 3)
-    table = outputs.table("t", ["key"])
-    for value in range(5):
-        getattr(table, write)(pairs(spark, ("a", value)))
-    assert_same_rows(outputs.table("t").read(), [("a", value) for value in values])
-    assert len(table.superseded()) == 3
-
-
-def test_a_table_can_be_queried_through_a_view(spark, outputs):
-    table = outputs.table("t", ["key"])
-    for value in (1, 2):
-        table.upsert(pairs(spark, ("a", value)))
-        table.expose("exposed_pairs")
-        assert_same_rows(spark.sql("SELECT * FROM exposed_pairs"), [("a", value)])
+def test_many_batches_on_the_same_keys_do_not_grow_a_table(spark, outputs):
+    table, sizes = outputs.table("t", ["key"]), []
+    for batch in range(8):
+        table.accumulate(
+            spark.range(100).selectExpr("id AS key", "1L AS n"),
+            lambda parts: parts.groupBy("key").agg(F.expr("sum(n) AS n")),
+            str(batch),
+        )
+        on_disk = list(Path(outputs.folder).rglob("*.parquet"))
+        sizes.append((spark.read.parquet(table.path).count(), len(on_disk)))
+    assert sizes[3:] == [(100, 1 + versions.KEPT_VERSIONS)] * 5
+    assert_same_rows(table.read(), [(key, 8) for key in range(100)])
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):

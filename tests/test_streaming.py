@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.operators.cleaning import FEED_RULES, clean
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.sources.inputs import read_feed
 from tallyhouse.sources.outputs import Outputs
@@ -93,7 +94,15 @@ def test_rows_more_than_a_day_off_are_set_aside(spark, outputs):
     messages = feed(spark, *(message(row, timestamp=time) for row, time in enumerate(times)))
     hours = replay(HourlyFraud(outputs), messages, deliveries=1)
     assert_same_rows(hours, [(datetime(2024, 1, 7, 12), "POS", 1, 100.0, 0, 0.0)])
-    assert_same_rows(outputs.table("untimely_rows").read().select("feed_row"), [(0,), (2,)])
+    whole_rows = clean(messages, FEED_RULES).where("feed_row != 1")
+    assert_same_rows(outputs.table("untimely_rows").read(), whole_rows)
+
+
+def test_the_state_of_a_stream_is_only_a_count_per_id(spark, outputs):
+    job = AccountBalances(outputs)
+    replay(job, feed(spark, message(1), message(2), message(3, transaction_id="F1")))
+    state = spark.read.format("statestore").load(f"{job.folder}/checkpoint")
+    assert_same_rows(state.select("key.*", "value.*"), [("F1", 2), ("F2", 1)])
 
 
 def test_a_late_row_joins_two_sessions_of_a_running_stream(spark, outputs):
