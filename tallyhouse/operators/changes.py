@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import measures
 from tallyhouse.functions.money import money_total
 from tallyhouse.operators import cleaning, constraints, star
-from tallyhouse.operators.joins import lookup, overlay, present_in
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schemas import MONEY_TOTAL
 from tallyhouse.scratch import materialize
@@ -119,23 +119,14 @@ def daily_summary(facts: DataFrame) -> DataFrame:
     )
 
 
-def touched_daily_summary(facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """New summary rows for the days and channels that ``versions`` enter or leave.
+def summary_differences(versions: DataFrame) -> DataFrame:
+    """What versions add to each group of the summary, less the facts that they have ``replaced``."""
+    gone = daily_summary(versions.where("replaced IS NOT NULL").select("replaced.*"))
+    taken = gone.selectExpr(*SUMMARY_KEY, "-n", "-total_ngn", "-frauds")
+    net = add_up_summary(daily_summary(versions).union(taken))
+    return net.where("n != 0 OR total_ngn != 0 OR frauds != 0")
 
-    Both inputs have the same columns. A group that is left empty comes with ``n`` 0. The groups
-    are recounted rather than adjusted by differences, so doing it twice does no harm.
-    """
-    replaced = present_in(facts, versions, ["transaction_id"])
-    touched = materialize(replaced.unionByName(versions).groupBy(*SUMMARY_KEY).count())
-    affected = lookup(facts, touched, SUMMARY_KEY, "transaction_id").where("count IS NOT NULL")
-    current = overlay(affected.drop("count"), versions, ["transaction_id"])
-    return (
-        daily_summary(current)
-        .unionByName(touched, allowMissingColumns=True)
-        .groupBy(*SUMMARY_KEY)
-        .agg(
-            F.expr("coalesce(sum(n), 0) AS n"),
-            money_total("total_ngn").alias("total_ngn"),
-            F.expr("coalesce(sum(frauds), 0) AS frauds"),
-        )
-    )
+
+def add_up_summary(parts: DataFrame) -> DataFrame:
+    n, frauds = measures.sums("n", "frauds")
+    return parts.groupBy(*SUMMARY_KEY).agg(n, money_total("total_ngn").alias("total_ngn"), frauds)
