@@ -93,6 +93,10 @@ def _narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
 
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast the table by itself, going by its size."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     conf = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= conf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= conf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of the size, for which no job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
