@@ -36,7 +36,8 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     customers = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers")
     monthly = sketches.withColumn("month", month_of())
     figures = (F.expr("coalesce(sum(n), 0) AS n"), customers)
-    subtotals = monthly.groupingSets([["month", "channel"], ["month"], ["channel"]], "month", "channel")
+    both = ["month", "channel"]
+    subtotals = monthly.groupingSets([both, ["month"], ["channel"]], *both)
     # Unlike a cube, a plain aggregate gives the overall row even if there are no sketches.
     return subtotals.agg(*figures).unionByName(monthly.agg(*figures), allowMissingColumns=True)
 

@@ -1,8 +1,9 @@
 """Forecasting daily volume per channel.
 
 All channels share one calendar curve: growth, times a weekday factor, times a factor for the pay
-days at the end of the month. It is fitted to the daily totals of the whole history, which are far less
-noisy than any one channel. Each channel then gets its own level. Both lean towards recent days.
+days at the end of the month. It is fitted to the daily totals of the whole history, which are far
+less noisy than any one channel. Each channel then gets its own level. Both lean towards recent
+days.
 """
 
 from datetime import date
@@ -80,14 +81,15 @@ def _calendar(start: date) -> Column:
 def _calendar_effects(past: DataFrame, start: date) -> list[float]:
     """Ridge regression of the log totals on the calendar. Only the normal equations are collected.
 
-    A day without rows counts 0. Days weigh as much as their week's volume, so the silent years after
-    one mistyped date do not pass for growth.
+    A day without rows counts 0. Days weigh as much as their week's volume, so the silent years
+    after one mistyped date do not pass for growth.
     """
+    totals = F.expr("map_from_entries(collect_list(struct(day, n))) AS totals")
     weeks = (
         past.groupBy("day")
         .agg(*measures.sums("n"))
         .groupBy(F.expr("day - pmod(day, 7) AS week"))
-        .agg(F.expr("map_from_entries(collect_list(struct(day, n))) AS totals"), *measures.sums("n"))
+        .agg(totals, *measures.sums("n"))
     )
     row = F.concat(F.lit([1.0]), _calendar(start), F.expr("array(log1p(coalesce(totals[day], 0)))"))
     products = (

@@ -104,7 +104,7 @@ class AccountProfiles:
         profiles = [(table.read(), table.key) for table in self._tables]
         known = lookup_each(rows, profiles, spread_by="transaction_id")
         both = Timeline(known, ["account_id"], ["feed_row"]).before(**recent).rows()
-        merged = {name: m.merge(F.col(f"recent_{name}"), F.col(name)) for name, m in context.items()}
+        merged = {n: m.merge(F.col(f"recent_{n}"), F.col(n)) for n, m in context.items()}
         return _with_features(both.withColumns(merged))
 
 

@@ -2,9 +2,9 @@
 
 Names that differ only in case, accents, spacing or punctuation are the same *form*. A form that is
 one typo away from a busier one joins it if the evidence agrees: their category codes don't
-conflict, their digits are the same, and it is either far rarer or mostly used by the same customers.
-A form that has joined another takes in none itself, so a chain of small differences never merges two
-real merchants.
+conflict, their digits are the same, and it is either far rarer or mostly used by the same
+customers. A form that has joined another takes in none itself, so a chain of small differences
+never merges two real merchants.
 """
 
 from pyspark.sql import DataFrame, SparkSession

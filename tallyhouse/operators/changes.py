@@ -14,7 +14,6 @@ from tallyhouse.operators import cleaning, constraints, star
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.schemas import MONEY_TOTAL
-from tallyhouse.scratch import materialize
 
 SUMMARY_KEY = ("transaction_date", "channel")
 
@@ -120,7 +119,7 @@ def daily_summary(facts: DataFrame) -> DataFrame:
 
 
 def summary_differences(versions: DataFrame) -> DataFrame:
-    """What versions add to each group of the summary, less the facts that they have ``replaced``."""
+    """What versions add to each group of the summary, less the facts that they ``replaced``."""
     gone = daily_summary(versions.where("replaced IS NOT NULL").select("replaced.*"))
     taken = gone.selectExpr(*SUMMARY_KEY, "-n", "-total_ngn", "-frauds")
     net = add_up_summary(daily_summary(versions).union(taken))

@@ -1,8 +1,8 @@
 """Window calculations that don't put a whole key into one task.
 
 ``Window.partitionBy("account_id")`` hands the pooled account to a single task. A ``Timeline`` cuts
-each oversized key into blocks of consecutive rows, runs the window inside each block, and gives each
-block *seed* rows that sum up the other blocks. The result equals that of the plain window.
+each oversized key into blocks of consecutive rows, runs the window inside each block, and gives
+each block *seed* rows that sum up the other blocks. The result equals that of the plain window.
 
     Timeline(facts, ["account_id"], ["timestamp", "source_row"])
     .before(previous_id=nearest("transaction_id"), spent=total("amount_ngn"))
@@ -135,12 +135,11 @@ class Timeline:
             return self._in_blocks(self._cuts).drop("_group", "_block")
         rows = self._rows.repartition(*self._keys)
         for measures in self._stages:
-            rows = rows.withColumns(
-                {
-                    name: m.fold(m.value).over(m.span.window([*self._keys, *m.subkeys], self._order))
-                    for name, m in measures.items()
-                }
-            )
+            figures = {
+                name: m.fold(m.value).over(m.span.window([*self._keys, *m.subkeys], self._order))
+                for name, m in measures.items()
+            }
+            rows = rows.withColumns(figures)
         return rows.drop("_group")
 
     def _adding(self, measures: Mapping[str, Measure], span: _Span) -> "Timeline":
@@ -161,7 +160,7 @@ class Timeline:
         return self._seeded(rows, seeds)
 
     def _seeded(self, rows: DataFrame, seeds: Sequence[DataFrame]) -> DataFrame:
-        """Apply the stages that have seeds. These join the rows before the shuffle, and sort first."""
+        """Apply the stages that have seeds. These are shuffled with the rows, and sort first."""
         if not seeds:
             return rows
         block, is_row, columns = [*self._keys, "_block"], F.col("_is_row"), list(rows.columns)

@@ -57,8 +57,8 @@ def run_etl(source: DataFrame | None, outputs: Outputs, options: EtlOptions) ->
     """Run the stages in order, each on the saved output of the one before.
 
     A run that skips the extract needs no ``source``. It starts from the clean snapshot if there is
-    one, which it cleans again and replaces, and otherwise from the full snapshot. The cleaning audit
-    always describes the extract, so cleaning again leaves it as it is.
+    one, which it cleans again and replaces, and otherwise from the full snapshot. The cleaning
+    audit always describes the extract, so cleaning again leaves it as it is.
     """
     if options.skip_extract:
         started_from, raw = _best_snapshot(outputs)

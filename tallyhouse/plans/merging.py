@@ -54,8 +54,8 @@ def refresh_daily_summary(
 ) -> None:
     """Adjust the summary of ``facts`` by the difference that ``versions`` make to them.
 
-    The facts are read-only and scanned once. Each version is first noted in ``applied`` together with
-    what it replaces, so a refresh that stops is completed, exactly once, by the next.
+    The facts are read-only and scanned once. Each version is first noted in ``applied`` together
+    with what it replaces, so a refresh that stops is completed, exactly once, by the next.
     """
 
     def add_latest_differences() -> None:
@@ -70,7 +70,8 @@ def refresh_daily_summary(
         replaced = overlay(replaced, earlier, [FACTS.key])
     before = replaced.select(FACTS.key, F.struct(*facts.columns).alias("replaced"))
     batch = uuid4().hex
-    applied.upsert(versions.join(before, FACTS.key, "left").withColumn("batch", F.lit(batch)), batch)
+    noted = versions.join(before, FACTS.key, "left").withColumn("batch", F.lit(batch))
+    applied.upsert(noted, batch)
     add_latest_differences()
 
 

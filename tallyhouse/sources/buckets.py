@@ -20,7 +20,9 @@ def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
         writer.saveAsTable(name, format="parquet", path=Folder(rows.sparkSession, path).full_path())
 
 
-def read_bucketed(spark: SparkSession, path: str, columns: str, key: str, buckets: int) -> DataFrame:
+def read_bucketed(
+    spark: SparkSession, path: str, columns: str, key: str, buckets: int
+) -> DataFrame:
     location = Folder(spark, path).full_path().replace("\\", "\\\\").replace("'", "\\'")
     with _table_name(spark) as name:
         spark.sql(

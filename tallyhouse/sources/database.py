@@ -33,9 +33,9 @@ _SQL_TYPES = {
 class Connection:
     """Where the database is. ``properties`` are JDBC properties such as user and password.
 
-    With ``cascade``, a refresh also drops the views that depend on the tables. ``keys`` says whether
-    the database enforces keys. By default all but Derby do, which would take ids that differ only in
-    trailing spaces for the same.
+    With ``cascade``, a refresh also drops the views that depend on the tables. ``keys`` says
+    whether the database enforces keys. By default all but Derby do, which would take ids that
+    differ only in trailing spaces for the same.
     """
 
     url: str = field(repr=False)
@@ -54,7 +54,8 @@ class Connection:
         }
         url = settings.pop("url", None)
         max_writers = int(settings.pop("maxWriters", cls.max_writers))
-        switches = {n: settings.pop(n).lower() == "true" for n in ("cascade", "keys") if n in settings}
+        given = settings.keys() & {"cascade", "keys"}
+        switches = {name: settings.pop(name).lower() == "true" for name in given}
         return cls(url, settings, max_writers, **switches) if url else None
 
     @property

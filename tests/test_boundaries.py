@@ -72,7 +72,8 @@ def test_a_merchant_is_exposed_for_720_hours_strictly_before_the_first_fraud(spa
 def test_a_copy_conflicts_only_if_it_is_valid_and_differs_once_normalised(spark, tmp_path):
     copies = [{"amount_ngn": 0.0}, {}, {"channel": " POS"}, {"status": "failed", "device_id": None}]
     data_dir = folder_of(tmp_path, *({"transaction_id": "T", **copy} for copy in copies))
-    assert_same_rows(quality.duplicate_conflicts(spark, data_dir), [("T", 3, 1, "device_id,status")])
+    conflicts = quality.duplicate_conflicts(spark, data_dir)
+    assert_same_rows(conflicts, [("T", 3, 1, "device_id,status")])
 
 
 def test_a_variant_points_to_the_commonest_spelling_or_on_a_tie_the_lowest(spark, tmp_path):

@@ -54,7 +54,7 @@ def test_a_corrected_transaction_leaves_its_old_day_in_the_summary(spark, output
         )
 
 
-def test_a_stopped_refresh_is_completed_once_even_if_the_feed_has_moved_on(spark, outputs, tmp_path):
+def test_a_stopped_refresh_is_completed_once_even_if_the_feed_grew(spark, outputs, tmp_path):
     def refresh(*messages):
         stored = [{"transaction_id": "F1", "channel": "WEB"}]
         folder = tmp_path / str(len(messages))
@@ -64,4 +64,5 @@ def test_a_stopped_refresh_is_completed_once_even_if_the_feed_has_moved_on(spark
     refresh()
     with pytest.raises(Stop), stopping_before("daily_summary"):
         refresh(message(1))
-    assert_same_rows(refresh(message(1), message(2)), [(date(2024, 1, 8), "POS", 2, Decimal(200), 0)])
+    summary = refresh(message(1), message(2))
+    assert_same_rows(summary, [(date(2024, 1, 8), "POS", 2, Decimal(200), 0)])

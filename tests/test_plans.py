@@ -96,7 +96,7 @@ def test_no_dimension_is_broadcast_against_the_sessions_limit(spark, awkward_dir
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("features", [anomaly_scores, features_over_time])
-def test_cut_timelines_with_subkeys_take_one_shuffle_and_no_join(spark, awkward_dir, plan, features):
+def test_cut_timelines_take_one_shuffle_and_no_join(spark, awkward_dir, plan, features):
     text = plan(features(clean_rows(spark, awkward_dir)))
     assert "_carried_" in text
     assert re.findall("Exchange|Join", text) == ["Exchange"]
