@@ -50,7 +50,8 @@ class ChatTemplate:
     def escape_conflicts(self, text: Column) -> Column:
         """Escape just the characters at which a mark or an escape sequence begins."""
         for reserved in [*self._escapes.values(), *self._controls]:
-            text = F.replace(text, F.lit(reserved), F.lit(self._escapes[reserved[0]] + reserved[1:]))
+            escaped = self._escapes[reserved[0]] + reserved[1:]
+            text = F.replace(text, F.lit(reserved), F.lit(escaped))
         return text
 
     def escape_all(self, text: Column) -> Column:
@@ -118,6 +119,7 @@ def format_chats(
     turns: DataFrame,
     template: ChatTemplate = INSTRUCTION_TEMPLATE,
     trained_role: str = "assistant",
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one text per conversation.
 
@@ -126,8 +128,11 @@ def format_chats(
 
     Turns go by ``turn``, nulls last, and ties by role and text; repeated rows are all rendered. A
     null role or text is empty, and rows without a ``conv_id`` form one conversation. Other columns
-    are ignored. Turns are rendered and checked before the one shuffle, which only joins them up; as
-    a conversation becomes one value, it has to fit Spark's limit of 2 GB for a string.
+    are ignored. Turns are rendered and checked before the one shuffle, which only joins them up.
+
+    A conversation becomes one value, which has to fit a task. Where some are endless, give
+    ``turns_per_part``: each run of so many turn numbers is then a text of its own, numbered
+    ``part``.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     source = turns.select("conv_id", "turn", role.alias("role"), text_or_empty().alias("text"))
@@ -135,15 +140,20 @@ def format_chats(
     body = F.col("parts")[1]
     compact = rendered.withColumn("text", F.nullif("text", body))
 
+    keys = ["conv_id"]
+    if turns_per_part:
+        compact = compact.withColumn("part", F.floor(F.col("turn") / turns_per_part))
+        keys.append("part")
+
     order = [F.asc_nulls_last("turn"), "role", F.coalesce("text", body)]
-    so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     lead_in, size, closing = (F.octet_length(F.col("parts")[part]) for part in range(3))
     end = F.sum(lead_in + size + closing).over(so_far) + len(template.begin.encode())
     placed = compact.withColumn("start", end - closing - size)
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "parts")))
     trained = F.when(F.col("role") == trained_role, F.struct("start", size.alias("size")))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(keys).agg(
         F.concat_ws("", F.lit(template.begin), F.flatten(in_order["parts"])).alias("formatted"),
         F.count("text").alias("escaped_turns"),
         F.sort_array(F.collect_list(trained)).alias("loss_mask"),

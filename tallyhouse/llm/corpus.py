@@ -6,12 +6,14 @@ from functools import partial, wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.scratch import materialize_result
 from tallyhouse.session import temporary_settings
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
+_SPLIT_BYTES = 128 << 20
 # Otherwise the files of a finished shuffle stay until the JVM happens to collect its garbage.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -69,7 +71,7 @@ def hash_side(per_document: DataFrame) -> DataFrame:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that has too few files to occupy the cluster, ahead of heavy work on it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) * 2 > cores or rows._jdf.rdd().getNumPartitions() > cores:
+    if len(rows.inputFiles()) * 2 > cores or estimated_bytes(rows) > cores * _SPLIT_BYTES:
         return rows
     return rows.repartition(cores)
 

@@ -2,12 +2,12 @@
 
 Each accepted batch is sealed as a ``Snapshot`` with binary fuse filters over its digests. The
 digests of a new batch are screened by those filters, and only the positives are joined to the
-snapshots' buckets. Copies within the new batch are found separately, by grouping it. A digest merely
-raises a suspicion: the texts of the suspects are then compared byte for byte.
+snapshots' buckets. Copies within the new batch are found separately, by grouping it. A digest
+merely raises a suspicion: the texts of the suspects are then compared byte for byte.
 
-Texts are equal if they are identical without their ASCII white space, so null, empty and blank texts
-are all equal. Of equal texts the longest in code points stays, and among those the lowest id. Null
-and repeated ids are treated as in ``identified``, and other columns play no part.
+Texts are equal if they are identical without their ASCII white space, so null, empty and blank
+texts are all equal. Of equal texts the longest in code points stays, and among those the lowest id.
+Null and repeated ids are treated as in ``identified``, and other columns play no part.
 """
 
 from collections.abc import Sequence

@@ -86,7 +86,7 @@ class Fingerprinter:
         def borrowed(sparse: Column, empty: Column) -> Column:
             probes = (F.pmod(F.hash(empty, F.lit(n)), self.bins) for n in range(_DIRECT_PROBES))
             ranked = F.transform(
-                minima, lambda least: F.struct(F.xxhash64(empty, self._bin(least)), least.alias("x"))
+                minima, lambda x: F.struct(F.xxhash64(empty, self._bin(x)), x.alias("x"))
             )
             lent = F.coalesce(*(F.get(sparse, probe) for probe in probes), F.array_min(ranked)["x"])
             return F.xxhash64(lent, empty)

@@ -48,8 +48,9 @@ class LanguageIdentifier:
         frequent within their language, which bounds what is collected and sent to the tasks.
 
         Rejection is calibrated on an eighth of the texts, scored by models fitted to the others. It
-        is set to lose a share ``false_rejections`` of them, but never a text within ``least_excess``
-        bits per character of what is typical. The final models are fitted to all the texts.
+        is set to lose a share ``false_rejections`` of them, but never a text within
+        ``least_excess`` bits per character of what is typical. The final models are fitted to all
+        the texts.
         """
         if order < 2:
             raise ValueError("The order must be 2 or more")
@@ -129,7 +130,8 @@ def _gram_counts(labelled: DataFrame, order: int, max_grams: int) -> pa.Table:
 def _count_batch(grams: Grams, lang: str, held_back: bool) -> pa.RecordBatch:
     counts = np.bincount(grams.occurrences)
     width = pa.binary(grams.distinct.itemsize * grams.distinct.shape[1])
-    packed = pa.Array.from_buffers(width, len(counts), [None, pa.py_buffer(grams.distinct.tobytes())])
+    buffers = [None, pa.py_buffer(grams.distinct.tobytes())]
+    packed = pa.Array.from_buffers(width, len(counts), buffers)
     return pa.record_batch(
         {
             "lang": pa.repeat(lang, len(counts)),

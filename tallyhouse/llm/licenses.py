@@ -29,9 +29,9 @@ _FOLDING = folding(bytes(range(33)) + string.punctuation.encode())
 _MATCH = pa.struct(
     {"license": pa.string(), "containment": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
-_SCHEMA = (
-    "doc_id long, matches array<struct<license: string, containment: double, start: long, end: long>>"
-)
+_SCHEMA = """
+    doc_id long, matches array<struct<license: string, containment: double, start: long, end: long>>
+"""
 
 
 class _Template(NamedTuple):

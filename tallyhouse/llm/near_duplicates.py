@@ -116,7 +116,7 @@ def _neighbourhoods(sketches: DataFrame, block_docs: int) -> DataFrame:
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """Give each member a ``block`` out of ``blocks``. The first ``outer`` hold those ``outside``."""
+    """Give each member a ``block`` of ``blocks``; the first ``outer`` hold those ``outside``."""
     needed = "coalesce(ceil(sum(least(share, 1)) FILTER (WHERE {})), 0)".format
     sizes = members.groupBy("pivot").agg(
         F.expr(f"{needed('outside')} AS outer"),
@@ -162,6 +162,7 @@ def _loners(contents: DataFrame, matcher: Matcher, likeness: Likeness) -> DataFr
     shingles = contents.select("doc_id", "text").mapInArrow(
         matcher.list_shingles, "doc_id long, shingle long"
     )
-    owners = shingles.groupBy("shingle").agg(F.expr("IF(count(*) = 1, min(doc_id), NULL) AS doc_id"))
+    sole_owner = F.expr("IF(count(*) = 1, min(doc_id), NULL) AS doc_id")
+    owners = shingles.groupBy("shingle").agg(sole_owner)
     own = owners.dropna().groupBy("doc_id").count().join(contents, "doc_id")
     return own.where(f"n_shingles - count + 1e-6 < {likeness.threshold} * n_shingles")

@@ -2,8 +2,8 @@
 
     sequences = assemble(place_pieces(cut_into_pieces(docs, 1024), 1024), 1024)
 
-A document is cut only where it exceeds a sequence, so a model sees as much of it together as it can.
-Ids are held as bytes: unsigned 32-bit numbers, least significant byte first.
+A document is cut only where it exceeds a sequence, so a model sees as much of it together as it
+can. Ids are held as bytes: unsigned 32-bit numbers, least significant byte first.
 """
 
 from collections import Counter
@@ -23,7 +23,7 @@ from tallyhouse.operators.timeline import Timeline, count
 # Large batches repeat more of their words.
 _BATCH_BYTES = 40 << 20
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_RUN_COLUMNS = ("run_length", "first_rank", "size", "per_sequence", "first_sequence", "first_offset")
+_RUN_COLUMNS = ("of_length", "first_rank", "size", "per_sequence", "first_sequence", "first_offset")
 
 
 def cut_into_pieces(
@@ -61,7 +61,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     runs = pieces.sparkSession.createDataFrame(_runs(plan_windows(histogram, capacity)))
 
     place = "(coalesce(rank, 0) - first_rank)"
-    in_run = F.expr(f"length = run_length AND {place} BETWEEN 0 AND size - 1")
+    in_run = F.expr(f"length = of_length AND {place} BETWEEN 0 AND size - 1")
     return (
         by_length.before(rank=count())
         .rows()
@@ -75,7 +75,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``n_tokens``, its ``pieces`` in order and its ``ids``."""
+    """One row per sequence: ``sequence_id``, ``n_tokens``, its ``pieces`` in order and ``ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), in_order.alias("pieces")

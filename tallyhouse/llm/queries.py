@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a data folder, as a function of ``(spark, data_dir)``."""
+"""Each operator on a whole table of a data folder, as a function of ``(spark, data_dir)``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out all documents in training sequences, listing each piece with a checksum of its ids."""
+    """Lay out all documents in training sequences, with a checksum of each piece's ids."""
     pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), recipe.SEQUENCE_TOKENS)
     listed = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
     return place_pieces(listed, recipe.SEQUENCE_TOKENS)

@@ -64,7 +64,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _build_trie(rules: Iterable[UrlRule]) -> dict:
-    """Nested dictionaries: host labels from the right, whole segments, and the start of one more."""
+    """Nested dictionaries: host labels from the right, whole segments, the start of one more."""
     root: dict = {}
     for verdict, host, path in rules:
         if not host or "/" in host or path[:1] not in ("", "/"):

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import chain
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,9 @@ from tallyhouse.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, format_chats
 from tests.llm.texts import documents, plan_of, prose, table, with_clashes
 
 # All conversations in these tests are made up.
-TURN = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+TURN = pa.schema(
+    {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+)
 # A text that ends in a bar runs together with this template's closing marks.
 BARS = ChatTemplate("^", {"user": ("(u)", "||"), "assistant": ("(a)", "||")}, ("(r)", "::", "||"))
 
@@ -34,7 +37,7 @@ def test_only_what_conflicts_is_escaped(spark):
 
 @pytest.mark.parametrize("template", [INSTRUCTION_TEMPLATE, BARS], ids=["instructions", "bars"])
 def test_any_content_survives_the_round_trip(spark, template):
-    marks = [template.begin, *template.other, *(m for pair in template.marks.values() for m in pair)]
+    marks = [template.begin, *template.other, *chain(*template.marks.values())]
     bits = [*marks, *(mark[:-1] for mark in marks), "&", "&#38;", "&#60;", "#91;", "\n", "😀", "x"]
     dice = random.Random(0)
 
@@ -68,6 +71,14 @@ def test_nulls_ties_repeats_and_a_very_long_turn(spark):
     assert read_back(table(spark, [], TURN)) == {}
 
 
+def test_an_endless_conversation_can_be_formatted_in_parts(spark):
+    turns = table(spark, [(1, turn, "assistant", str(turn)) for turn in range(250)], TURN)
+    parts = format_chats(turns, turns_per_part=100)
+    found = sorted(parts.select("part", masked_texts(parts.formatted, parts.loss_mask)).collect())
+    assert [len(texts) for _, texts in found] == [100, 100, 50]
+    assert [int(text) for _, texts in found for text in texts] == list(range(250))
+
+
 def test_the_parser_does_not_guess_at_malformed_text(spark):
     texts = ["[INST]a[/INST]", "<s>[INST]a</s>", "<s>[INST]a[/INST]b", "<s>"]
     parsed = documents(spark, texts).select(INSTRUCTION_TEMPLATE.parse(F.col("text")))

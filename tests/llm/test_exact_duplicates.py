@@ -56,7 +56,8 @@ def test_bytes_decide_even_if_digests_collide_and_one_text_is_hot(spark, as_if_h
 
 
 def test_a_batch_is_checked_against_sealed_snapshots(spark, tmp_path):
-    january = table(spark, [(1, "a b"), (2, "old"), (3, "old"), *((n, str(n)) for n in range(50, 90))])
+    others = [(n, str(n)) for n in range(50, 90)]
+    january = table(spark, [(1, "a b"), (2, "old"), (3, "old"), *others])
     february = table(spark, [(4, "c  d"), (5, "other")])
     Snapshot.seal(january, str(tmp_path / "january"), keys_per_filter=10)
     snapshots = [

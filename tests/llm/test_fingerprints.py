@@ -20,7 +20,8 @@ from tests.llm.texts import (
 def estimates(spark, method, pairs):
     rows = table(spark, [(number, *pair) for number, pair in enumerate(pairs)])
     one, other = (method.fingerprint(F.col(name)) for name in ("text", "lang"))
-    return [row[1] for row in sorted(rows.select("doc_id", method.similarity(one, other)).collect())]
+    found = rows.select("doc_id", method.similarity(one, other)).collect()
+    return [estimate for _, estimate in sorted(found)]
 
 
 def jaccard(one, other):

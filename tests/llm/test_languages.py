@@ -33,7 +33,8 @@ def textbook_chance(counts, gram):
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(n, prose(n, 150, some), lang) for n in range(60) for lang, some in ALPHABETS.items()]
-    return table(spark, [*rows, (0, None, "cc"), (0, "123", "dd"), (None, prose(0, 99, "xyz"), None)])
+    useless = [(0, None, "cc"), (0, "123", "dd"), (None, prose(0, 99, "xyz"), None)]
+    return table(spark, rows + useless)
 
 
 @pytest.fixture(scope="module")

@@ -48,8 +48,9 @@ def test_each_source_gives_a_prefix_of_its_seeded_epochs(spark, as_if_huge):
     drawn = draw_mixture(docs, Mixture(tokens=700, max_epochs=3, seed=5), F.lit("web"))
 
     turns = docs.selectExpr("source", "explode(sequence(0L, 2L)) AS epoch", "doc_id")
+    in_order = turns.orderBy("epoch", F.expr("xxhash64(5L, epoch, doc_id)"))
     spent, expected = Counter(), []
-    for source, epoch, doc_id in turns.orderBy("epoch", F.expr("xxhash64(5L, epoch, doc_id)")).collect():
+    for source, epoch, doc_id in in_order.collect():
         if spent[source] < 350:
             spent[source] += sizes[doc_id]
             expected.append((doc_id, "web", "en", source, sizes[doc_id], epoch))
