@@ -14,6 +14,8 @@ from tallyhouse.operators.timeline import TIME_ORDER, Timeline, lowest, nearest
 from tallyhouse.plans.datasets import clean_rows, ledger_rows
 from tallyhouse.schemas import MONEY
 
+NEW_DEVICE_FOR = timedelta(hours=24)
+
 
 def state_hops(clean: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
     """Transactions made in another state than the account's previous one, a short time before."""
@@ -35,20 +37,21 @@ def state_hops(clean: DataFrame, within: timedelta = timedelta(hours=1)) -> Data
     )
 
 
-def fraud_by_device_age(clean: DataFrame, new_for: timedelta = timedelta(hours=24)) -> DataFrame:
-    """Fraud per channel on devices that are new to the account, known to it, or absent."""
+def with_device_age(clean: DataFrame, new_for: timedelta = NEW_DEVICE_FOR) -> DataFrame:
+    """Transactions of accounts with a ``device_age``: new to the account, known to it, or none."""
     rows = clean.where("account_id IS NOT NULL").select(
-        "account_id", "device_id", "channel", "fraud_flag", *TIME_ORDER
+        "transaction_id", "account_id", "device_id", "channel", "fraud_flag", *TIME_ORDER
     )
     is_familiar = seconds_between("first_used", "timestamp") >= new_for.total_seconds()
     age = F.when(is_known("device_id"), F.when(is_familiar, "known").otherwise("new"))
-    return (
-        Timeline(rows, ["account_id", "device_id"])
-        .before(first_used=lowest("timestamp"))
-        .rows()
-        .groupBy("channel", age.otherwise("none").alias("device_age"))
-        .agg(measures.row_count(), measures.frauds(), measures.fraud_rate())
-    )
+    used = Timeline(rows, ["account_id", "device_id"]).before(first_used=lowest("timestamp"))
+    return used.rows().withColumn("device_age", age.otherwise("none"))
+
+
+def fraud_by_device_age(clean: DataFrame, new_for: timedelta = NEW_DEVICE_FOR) -> DataFrame:
+    """Fraud per channel on devices that are new to the account, known to it, or absent."""
+    by_age = with_device_age(clean, new_for).groupBy("channel", "device_age")
+    return by_age.agg(measures.row_count(), measures.frauds(), measures.fraud_rate())
 
 
 def unusual_amounts(ledger: DataFrame, deviations: int = 10, min_payments: int = 10) -> DataFrame:
