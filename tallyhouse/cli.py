@@ -16,7 +16,14 @@ from tallyhouse.operators.cleaning import MissingAmounts, Rules
 from tallyhouse.operators.constraints import IntegrityError
 from tallyhouse.operators.sampling import SAMPLE_FRACTION, SEED
 from tallyhouse.plans.cleaning import CLEANING_AUDIT
-from tallyhouse.plans.etl import OUTPUT_DIR_VARIABLE, EtlOptions, NoSnapshot, run_etl
+from tallyhouse.plans.etl import (
+    DEFAULT_FOLDER,
+    OUTPUT_DIR_VARIABLE,
+    EtlOptions,
+    NoSnapshot,
+    etl_outputs,
+    run_etl,
+)
 from tallyhouse.plans.ingest import quarantine_malformed, well_formed
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Connection
@@ -54,12 +61,16 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument(
         "--output-dir",
         default=os.environ.get(OUTPUT_DIR_VARIABLE),
-        required=not os.environ.get(OUTPUT_DIR_VARIABLE),
-        help=f"folder for snapshots and the warehouse (default: ${OUTPUT_DIR_VARIABLE})",
+        help=f"folder for snapshots and the warehouse (default: ${OUTPUT_DIR_VARIABLE}, or else"
+        f" {DEFAULT_FOLDER} in spark.checkpoint.dir or, without that, in the working directory)",
     )
     etl.add_argument("--format", choices=["parquet", *_PARSERS], default="parquet")
     etl.add_argument("--number-rows", action="store_true", help="the Parquet has no source_row")
     etl.add_argument("--strict", action="store_true", help="fail rather than quarantine rows")
+    etl.add_argument(
+        "--catalog-database",
+        help="enter the tables in this database of Spark's catalog, dropping the views on them",
+    )
     etl.add_argument("--day-first", action="store_true", help="also read dd/MM/yyyy timestamps")
     etl.add_argument(
         "--missing-amounts",
@@ -87,7 +98,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _etl(options: argparse.Namespace) -> None:
     spark = build_session()
-    outputs = Outputs(spark, options.output_dir)
+    # Without this setting the shared folder is a temporary one, which no later run would find.
+    fallback = None if spark.conf.get("spark.checkpoint.dir", None) else DEFAULT_FOLDER
+    outputs = etl_outputs(spark, options.output_dir or fallback)
     rules = Rules(
         formats=(ISO, DAY_FIRST) if options.day_first else (ISO,),
         missing_amounts=MissingAmounts(options.missing_amounts),
@@ -100,6 +113,7 @@ def _etl(options: argparse.Namespace) -> None:
         seed=options.seed,
         rules=rules,
         database=Connection.from_session(spark),
+        catalog_database=options.catalog_database,
     )
     result = run_etl(_source(options, outputs), outputs, settings)
 

@@ -39,6 +39,7 @@ class Rules:
 
 EXTRACT_RULES = Rules()
 FEED_RULES = Rules(order="feed_row")
+LENIENT_RULES = Rules(missing_amounts=MissingAmounts.CONDITIONAL)
 
 
 def clean(raw: DataFrame, rules: Rules = EXTRACT_RULES) -> DataFrame:

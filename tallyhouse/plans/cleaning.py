@@ -1,18 +1,21 @@
 """The clean snapshot, and an account of what cleaning leaves out."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import DAY_FIRST
 from tallyhouse.jobs import job
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.cleaning import EXTRACT_RULES, FEED_RULES, Rules
+from tallyhouse.operators.cleaning import EXTRACT_RULES, FEED_RULES, LENIENT_RULES, Rules
 from tallyhouse.operators.joins import unseen
 from tallyhouse.scratch import scratch_scope
-from tallyhouse.sources.inputs import read_feed, read_raw
+from tallyhouse.session import run_for_each
+from tallyhouse.sources.inputs import read_extracts, read_feed, read_raw
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import SavedTable
 
-CLEAN_SNAPSHOT = "clean_snapshot"
+CLEAN_SNAPSHOT = "transactions_clean.parquet"
 CLEANING_AUDIT = "cleaning_audit"
 
 
@@ -42,6 +45,24 @@ def clean_transactions(
     return save_clean(read_raw(spark, data_dir), Outputs(spark, output_dir))
 
 
+@job
+def clean_keeping_missing_amounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean both extracts, keeping missing amounts in one that has no zero or negative amount.
+
+    Each extract is judged by its own rows, and gets a folder with its own snapshot and audit.
+    """
+    extracts, folder = read_extracts(spark, data_dir), Outputs(spark, output_dir).folder
+
+    def save(name: str) -> DataFrame:
+        clean = save_clean(extracts[name], Outputs(spark, f"{folder}/{name}"), LENIENT_RULES)
+        return clean.selectExpr(f"'{name}' AS source_table", "*")
+
+    saved = run_for_each(spark, save, extracts).values()
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), saved)
+
+
 @job
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each cleaning rule drops; with those kept they add up to the input."""

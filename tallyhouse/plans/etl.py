@@ -3,6 +3,7 @@
 import logging
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,25 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import job
 from tallyhouse.operators import cleaning, constraints, profiling, reports
 from tallyhouse.operators.cleaning import EXTRACT_RULES, Rules
+from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.sampling import SAMPLE_FRACTION, SEED
 from tallyhouse.plans.cleaning import CLEAN_SNAPSHOT, save_clean
 from tallyhouse.plans.ingest import FULL_SNAPSHOT, SAMPLE_SNAPSHOT, save_extract
 from tallyhouse.plans.loading import load_database, load_warehouse
 from tallyhouse.schemas import WAREHOUSE_TABLES
+from tallyhouse.scratch import shared_folder
+from tallyhouse.sources.catalog import CatalogDatabase
 from tallyhouse.sources.database import Connection, Database
 from tallyhouse.sources.inputs import read_raw
 from tallyhouse.sources.outputs import Outputs
 
 OUTPUT_DIR_VARIABLE = "OUTPUT_DIR"
+DEFAULT_FOLDER = "data"
+SNAPSHOTS = {
+    "full_snapshot": FULL_SNAPSHOT,
+    "sample_snapshot": SAMPLE_SNAPSHOT,
+    "clean_snapshot": CLEAN_SNAPSHOT,
+}
 
 _log = logging.getLogger(__name__)
 
@@ -31,7 +41,8 @@ class NoSnapshot(FileNotFoundError):
 @dataclass(frozen=True)
 class EtlOptions:
     """How to run. With ``strict``, a row that breaks a warehouse limit fails the load instead of
-    going to the quarantine. With a ``database``, the warehouse is loaded there."""
+    going to the quarantine. With a ``database``, the warehouse is loaded there. Otherwise its
+    tables are entered in the ``catalog_database``, if one is named."""
 
     skip_extract: bool = False
     skip_load: bool = False
@@ -40,6 +51,7 @@ class EtlOptions:
     seed: int = SEED
     rules: Rules = EXTRACT_RULES
     database: Connection | None = None
+    catalog_database: str | None = None
 
 
 @dataclass(frozen=True)
@@ -53,6 +65,12 @@ class EtlResult:
     row_counts: DataFrame | None
 
 
+def etl_outputs(spark: SparkSession, folder: str | None = None) -> Outputs:
+    """A folder that a later run finds again: that given, OUTPUT_DIR, or a fixed, shared one."""
+    chosen = folder or os.environ.get(OUTPUT_DIR_VARIABLE)
+    return Outputs(spark, chosen or f"{shared_folder(spark)}/{DEFAULT_FOLDER}")
+
+
 def run_etl(source: DataFrame | None, outputs: Outputs, options: EtlOptions) -> EtlResult:
     """Run the stages in order, each on the saved output of the one before.
 
@@ -75,6 +93,23 @@ def run_etl(source: DataFrame | None, outputs: Outputs, options: EtlOptions) ->
     return EtlResult(started_from, clean, saved_reports, row_counts)
 
 
+def published_snapshots(outputs: Outputs, extract: DataFrame) -> DataFrame:
+    """The shape of each snapshot as plain Parquet, and how many of its rows ``extract`` lacks."""
+    key = ["source_row", "transaction_id"]
+    current = extract.selectExpr(*key, "true AS is_current")
+
+    def figures(name: str) -> DataFrame:
+        rows = outputs.spark.read.parquet(f"{outputs.folder}/{name}")
+        return join_on(rows.select(key), current, key, "left").selectExpr(
+            f"'{name}' AS snapshot",
+            "count(*) AS n_rows",
+            f"{len(rows.columns)} AS n_columns",
+            "count_if(is_current IS NULL) AS stale_rows",
+        )
+
+    return reduce(DataFrame.union, map(figures, SNAPSHOTS.values()))
+
+
 def _best_snapshot(outputs: Outputs) -> tuple[str, DataFrame]:
     for label, name in (("clean", CLEAN_SNAPSHOT), ("full", FULL_SNAPSHOT)):
         if outputs.table(name).exists():
@@ -88,7 +123,10 @@ def _load(clean: DataFrame, outputs: Outputs, options: EtlOptions) -> DataFrame:
         constraints.require_loadable(clean)
     warehouse = outputs.warehouse()
     if options.database is None:
-        return load_warehouse(clean, warehouse)
+        row_counts = load_warehouse(clean, warehouse)
+        if options.catalog_database:
+            CatalogDatabase(outputs.spark, options.catalog_database).attach(warehouse)
+        return row_counts
     warehouse.load_quarantine.replace(constraints.unloadable(clean))
     return load_database(clean, Database(outputs.spark, options.database))
 
@@ -112,10 +150,8 @@ def etl_full_run(
     options = EtlOptions(skip_extract, skip_load, database=Connection.from_session(spark))
     result = run_etl(source, outputs, options)
 
-    snapshots = (
-        [CLEAN_SNAPSHOT] if skip_extract else [FULL_SNAPSHOT, SAMPLE_SNAPSHOT, CLEAN_SNAPSHOT]
-    )
-    saved = {name: outputs.table(name).read() for name in snapshots}
+    snapshots = ["clean_snapshot"] if skip_extract else SNAPSHOTS
+    saved = {label: outputs.table(SNAPSHOTS[label]).read() for label in snapshots}
     if skip_load:
         return profiling.shapes(saved)
     widths = (F.when(F.col("tbl") == table.name, len(table.columns)) for table in WAREHOUSE_TABLES)

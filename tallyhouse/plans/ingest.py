@@ -13,8 +13,8 @@ from tallyhouse.sources.exports import parse_csv_lines, parse_json_lines
 from tallyhouse.sources.inputs import read_export_lines, read_raw
 from tallyhouse.sources.outputs import Outputs
 
-FULL_SNAPSHOT = "full_snapshot"
-SAMPLE_SNAPSHOT = "sample_snapshot"
+FULL_SNAPSHOT = "transactions_full.parquet"
+SAMPLE_SNAPSHOT = "transactions_sample.parquet"
 
 
 def save_extract(

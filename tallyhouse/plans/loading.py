@@ -24,6 +24,7 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import run_for_each, run_together
+from tallyhouse.sources.catalog import CatalogDatabase
 from tallyhouse.sources.database import Connection, Database, trial_database
 from tallyhouse.sources.inputs import read_raw, read_stored, read_stored_warehouse
 from tallyhouse.sources.outputs import Outputs
@@ -63,6 +64,21 @@ def load_all_or_nothing(clean: DataFrame, warehouse: Warehouse) -> DataFrame:
     return verdicts.withColumns({"loaded": F.lit(loaded), "fact_rows": fact_rows})
 
 
+@scratch_scope()
+def refresh_catalog(clean: DataFrame, warehouse: Warehouse, catalog: CatalogDatabase) -> bool:
+    """Rebuild the warehouse and its catalog tables, unless a row breaks a limit; say if it did.
+
+    Views on the old tables are dropped, because the surrogate keys they may rely on start afresh.
+    """
+    catalog.require_external()
+    rows = materialize(clean)
+    if not constraints.unloadable(rows).isEmpty():
+        return False
+    load_warehouse(rows, warehouse)
+    catalog.attach(warehouse)
+    return True
+
+
 @scratch_scope()
 def load_database(clean: DataFrame, database: Database) -> DataFrame:
     """Rebuild the warehouse in a database from saved clean rows, and return its row counts.

@@ -115,6 +115,12 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, f"{data_dir}/raw_transactions.parquet")
 
 
+def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw extract, and that of a second source which checks its rows before export."""
+    names = ("raw_transactions", "vetted_transactions")
+    return {name: read_source(spark, f"{data_dir}/{name}.parquet") for name in names}
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages received after the extract: new transactions, corrections and repeats."""
     return read_declared(spark, f"{data_dir}/transaction_feed.parquet", schemas.FEED)

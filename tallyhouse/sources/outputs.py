@@ -20,5 +20,5 @@ class Outputs:
     def table(self, name: str, key: Sequence[str] = ()) -> SavedTable:
         return SavedTable(self.spark, f"{self.folder}/{name}", key)
 
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.folder}/warehouse")
+    def warehouse(self, name: str = "warehouse") -> Warehouse:
+        return Warehouse(self.spark, f"{self.folder}/{name}")

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.files import Folder, NewFolder
 
-KEPT_VERSIONS = 2
+KEPT_VERSIONS = 1
 
 _NOTE = "_table.json"
 # A run removes only what it wrote itself, so it keeps track of that.

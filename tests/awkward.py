@@ -67,9 +67,13 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     positions = dice.sample(range(-(2**40), 2**40), 1500)
     extract = [{"source_row": row, **_transaction(dice, 4000, _DAYS)} for row in positions]
     extract[0].update(transaction_id="endless", amount_ngn=INF, transaction_type="transfer")
-    return write_tables(
-        folder, raw_transactions=extract, transaction_feed=_feed(dice), **_stored(dice)
-    )
+    # In the second extract, only rows without an id have a zero or negative amount.
+    vetted = [dict(row) for row in extract]
+    for row in vetted:
+        if row["amount_ngn"] is not None and row["amount_ngn"] <= 0:
+            row["transaction_id"] = None
+    extracts = {"raw_transactions": extract, "vetted_transactions": vetted}
+    return write_tables(folder, **extracts, transaction_feed=_feed(dice), **_stored(dice))
 
 
 def _some_time(dice: random.Random, days: list[int]) -> datetime:

@@ -34,6 +34,7 @@ VALID = {
 
 _INPUT_SCHEMAS = {
     "raw_transactions": schemas.RAW,
+    "vetted_transactions": schemas.RAW,
     "transaction_feed": schemas.FEED,
     "csv_lines": schemas.EXPORT_LINES,
     "json_lines": schemas.EXPORT_LINES,

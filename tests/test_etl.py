@@ -1,14 +1,16 @@
 import json
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import cli
 from tallyhouse.operators.constraints import IntegrityError
 from tallyhouse.plans.cleaning import CLEAN_SNAPSHOT, CLEANING_AUDIT
-from tallyhouse.plans.etl import EtlOptions, NoSnapshot, etl_full_run, run_etl
+from tallyhouse.plans.etl import EtlOptions, NoSnapshot, etl_full_run, etl_outputs, run_etl
 from tallyhouse.plans.ingest import save_extract
 from tallyhouse.schemas import FACTS
+from tallyhouse.scratch import shared_folder
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.database import Connection, Database
 from tests.compare import assert_same_rows
@@ -36,7 +38,7 @@ def test_a_second_run_into_the_same_folder_doubles_nothing(spark, outputs, tmp_p
         ],
     )
     assert_same_rows(outputs.table(CLEANING_AUDIT).read(), [(20, 0, 1, 1, 18)])
-    assert spark.read.parquet(f"{outputs.folder}/full_snapshot").count() == 20
+    assert len(pq.read_table(f"{outputs.folder}/transactions_full.parquet")) == 20
     assert spark.read.parquet(f"{outputs.folder}/warehouse/{FACTS.name}").count() == 17
 
 
@@ -50,11 +52,13 @@ def test_the_whole_run_loads_the_database_in_the_settings(spark, outputs, tmp_pa
     assert outputs.warehouse().load_quarantine.read().count() == 1
 
 
-def test_the_command_line_needs_an_output_folder_to_resume_from(monkeypatch, capsys):
+def test_runs_without_an_output_folder_find_each_other(spark, tmp_path, monkeypatch):
     monkeypatch.delenv("OUTPUT_DIR", raising=False)
-    with pytest.raises(SystemExit):
-        cli.main(["etl", "--skip-extract"])
-    assert "required: --output-dir" in capsys.readouterr().err
+    assert etl_outputs(spark).folder == f"{shared_folder(spark)}/data"
+    monkeypatch.setattr(cli, "DEFAULT_FOLDER", str(tmp_path / "data"))
+    source = f"{write_tables(tmp_path, raw_transactions=raw_rows({}))}/raw_transactions.parquet"
+    assert cli.main(["etl", "--source", source, "--skip-load"]) == 0
+    assert cli.main(["etl", "--skip-extract", "--skip-load"]) == 0
 
 
 def test_a_resumed_run_prefers_the_clean_snapshot_and_replaces_it_intact(spark, outputs):

@@ -11,10 +11,12 @@ from tallyhouse.plans.loading import (
     load_database,
     load_reconciliation,
     load_warehouse,
+    refresh_catalog,
     verification,
 )
 from tallyhouse.schemas import ACCOUNTS, CUSTOMERS, FACTS, MERCHANTS, WAREHOUSE_TABLES
 from tallyhouse.session import temporary_settings
+from tallyhouse.sources.catalog import CatalogDatabase
 from tallyhouse.sources.database import Connection, Database, create_table
 from tests.compare import assert_same_rows, column
 from tests.faults import Stop, stopping_before
@@ -83,6 +85,34 @@ def test_a_load_that_stopped_before_the_facts_is_mended_by_a_rerun(spark, output
     assert_same_rows(fact_figures(), [(2, 2, 0, Decimal(200))])
 
 
+def test_a_refresh_drops_just_the_views_that_depend_on_the_tables(spark, outputs, tmp_path):
+    bank, team = f"bank_{uuid4().hex}", f"team_{uuid4().hex}"
+    for name in (bank, team):
+        spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}/{name}'")
+    spark.range(3).write.saveAsTable(f"{team}.dim_account")
+
+    def refresh(*changes, database=bank):
+        rows = clean(raw(spark, *changes))
+        return refresh_catalog(rows, outputs.warehouse(), CatalogDatabase(spark, database))
+
+    assert refresh({})
+    views = {
+        f"{bank}.direct": f"SELECT * FROM {bank}.fact_transactions",
+        f"{team}.indirect": f"SELECT * FROM {bank}.direct AS d",
+        f"{team}.nested": f"SELECT (SELECT count(*) FROM {bank}.DIM_ACCOUNT) AS n",
+        f"{bank}.unrelated": f"SELECT * FROM {team}.dim_account",
+    }
+    for view, query in views.items():
+        spark.sql(f"CREATE VIEW {view} AS {query}")
+    assert not refresh({}, {"account_id": None})
+    assert [spark.table(view).count() for view in views] == [1, 1, 1, 3]
+    assert refresh({}, {})
+    assert list(filter(spark.catalog.tableExists, views)) == [f"{bank}.unrelated"]
+    assert spark.table(f"{bank}.fact_transactions").count() == 2
+    with pytest.raises(ValueError, match="not an external table"):
+        refresh({}, database=team)
+
+
 def test_a_database_loaded_twice_holds_what_the_files_hold(spark, outputs):
     odd = [{"account_id": "A1 ", "device_id": None}, {"location_lga": ""}, {"location_lga": None}]
     odd += [{"merchant_name": " Café ", "timestamp": "2024-03-10 02:30:00.000001"}]

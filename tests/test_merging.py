@@ -3,9 +3,10 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.plans.archiving import warehouse_archive
 from tallyhouse.plans.cleaning import clean_snapshot_append
 from tallyhouse.plans.merging import daily_summary_refresh, fact_upsert
-from tallyhouse.schemas import ACCOUNTS, MERCHANTS
+from tallyhouse.schemas import ACCOUNTS, FACTS, MERCHANTS
 from tests.compare import assert_same_rows, sql_rows, stated
 from tests.faults import Stop, stopping_before
 from tests.rows import message, write_tables
@@ -66,3 +67,14 @@ def test_a_stopped_refresh_is_completed_once_even_if_the_feed_grew(spark, output
         refresh(message(1))
     summary = refresh(message(1), message(2))
     assert_same_rows(summary, [(date(2024, 1, 8), "POS", 2, Decimal(200), 0)])
+
+
+def test_archiving_in_steps_and_with_a_stop_loses_and_doubles_nothing(spark, data_root, outputs):
+    data_dir = str(data_root / "sf0.001")
+    with pytest.raises(Stop), stopping_before(f"warehouse/{FACTS.name}"):
+        warehouse_archive(spark, data_dir, outputs.folder, before=date(2023, 5, 1))
+    found = warehouse_archive(spark, data_dir, outputs.folder)
+    assert_same_rows(found, stated("warehouse_archive", data_dir))
+    live, archived = (outputs.warehouse(side)[FACTS].read() for side in ("warehouse", "archive"))
+    assert not archived.isEmpty()
+    assert_same_rows(live.union(archived), sql_rows("FROM stored_facts", data_dir))

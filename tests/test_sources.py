@@ -85,7 +85,7 @@ def test_a_run_keeps_few_of_its_own_old_versions_and_all_of_anyone_elses(spark,
     assert len(table.versions.superseded()) == 1 + versions.KEPT_VERSIONS
     assert_same_rows(
         spark.read.parquet(f"{outputs.folder}/_versions/t/*/old"),
-        [("foreign", -1), ("a", 3), ("a", 4)],
+        [("foreign", -1), ("a", 4)],
     )
 
 
