@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 MIN_BLOCK_ROWS_SETTING = "spark.tallyhouse.minBlockRows"
+MIN_BLOCK_ROWS = 20_000
 
 _SAMPLES_PER_BLOCK = 16
 _MAX_BLOCKS = 100_000
-_DEFAULT_MIN_BLOCK_ROWS = 20_000
 _BLOCKS_PER_PARTITION = 8
 
 
@@ -31,7 +31,7 @@ def _is_among(number: str, values: Iterable[int]) -> Column:
     return F.expr(f"{number} IN ({', '.join(f'{value}L' for value in values)})")
 
 
-def _block_sample(rows: DataFrame, total: int) -> DataFrame | None:
+def _block_sample(rows: DataFrame, total: int, smallest: int = MIN_BLOCK_ROWS) -> DataFrame | None:
     """A sample in which ``_SAMPLES_PER_BLOCK`` rows stand for one block of ``rows``.
 
     None if all ``total`` rows fit a couple of blocks, so that no key can be hot. The sample has at
@@ -39,7 +39,7 @@ def _block_sample(rows: DataFrame, total: int) -> DataFrame | None:
     """
     conf = rows.sparkSession.conf
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    smallest = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
+    smallest = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(smallest)))
     blocks = min(partitions * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
     block_rows = max(total / blocks, smallest, _SAMPLES_PER_BLOCK)
     if total <= 2 * block_rows:
@@ -61,10 +61,12 @@ class Cuts:
     count: int
 
     @classmethod
-    def find(cls, rows: DataFrame, total: int, columns: Sequence[str]) -> "Cuts | None":
+    def find(
+        cls, rows: DataFrame, total: int, columns: Sequence[str], min_block_rows: int
+    ) -> "Cuts | None":
         """The cuts for ``total`` rows, with positions in ``columns``; None if none is needed."""
         placed = rows.select(*columns)
-        sample = _block_sample(placed, total)
+        sample = _block_sample(placed, total, min_block_rows)
         if sample is None:
             return None
         sampled = F.sort_array(F.collect_list(F.struct(*columns)))

@@ -19,7 +19,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import Cuts, key_hash
+from tallyhouse.operators.skew import MIN_BLOCK_ROWS, Cuts, key_hash
 from tallyhouse.scratch import materialize, materialize_measured
 
 # The order in which transactions happened; the input order settles equal timestamps.
@@ -99,17 +99,23 @@ class Timeline:
     """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a key.
 
     The rows are materialized as ``source``, so pass only the columns that are needed. All measures
-    share one shuffle.
+    share one shuffle. No block is cut smaller than ``min_block_rows``, unless the session says so.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = TIME_ORDER):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = TIME_ORDER,
+        min_block_rows: int = MIN_BLOCK_ROWS,
+    ):
         # Sorting by the hash first also spares most comparisons of ids with a common prefix.
         self._keys = ["_group", *keys]
         self._order = list(order)
         self._stages: list[dict[str, Measure]] = [{}]
         grouped, size = materialize_measured(rows.withColumn("_group", F.expr(key_hash(keys))))
         self.source = grouped.drop("_group")
-        self._cuts = Cuts.find(grouped, size, ["_group", *order])
+        self._cuts = Cuts.find(grouped, size, ["_group", *order], min_block_rows)
         self._rows = grouped
 
     def before(self, **measures: Measure) -> "Timeline":
