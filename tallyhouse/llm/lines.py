@@ -2,8 +2,8 @@
 
 Two lines are one edit apart when they have a *variant* in common: the same text around one gap, at
 which a character, or nothing, has been deleted. As the place of the gap is part of a variant, all
-lines that share one are within the bound of each other. Each is therefore compared with the earliest
-of them only, and no pairs are listed.
+lines that share one are within the bound of each other. Each is therefore compared with the
+earliest of them only, and no pairs are listed.
 
 A line has twice as many variants as characters, and hashing each from scratch would take quadratic
 time. So their keys are built in three steps, from the outside in: the half of the line without the
@@ -14,7 +14,7 @@ in no other line are dropped, for they cannot have an equal. Only DataFrame oper
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import WHITESPACE, identified, leaves_only_its_result, let
+from tallyhouse.llm.corpus import WHITESPACE, hash_side, identified, leaves_only_its_result, let
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.scratch import materialize
@@ -40,7 +40,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12
     kept = F.coalesce("kept", F.array())
     left = let(_lines(), lambda lines: F.transform(kept, lambda number: lines[number]))
     n_lines = F.coalesce(F.array_size(_lines()), F.lit(0)).cast("long")
-    return texts.join(_kept_lines(texts, max_edits, min_chars), "doc_id", "left").select(
+    return texts.join(hash_side(_kept_lines(texts, max_edits, min_chars)), "doc_id", "left").select(
         "doc_id",
         F.when(F.isnotnull("text"), F.array_join(left, "\n")).alias("text"),
         n_lines.alias("n_lines"),
@@ -79,7 +79,7 @@ def _near_repeats(texts: DataFrame, lines: DataFrame, firsts: DataFrame, edits:
         .agg(F.collect_list(F.struct("line_no", "keys")).alias("wanted"))
     )
     suspects = materialize(
-        texts.join(materialize(wanted), "doc_id")
+        texts.join(hash_side(wanted), "doc_id")
         .select("doc_id", "wanted", _lines().alias("lines"))
         .select("doc_id", "lines", F.inline("wanted"))
         .selectExpr(*_PLACE, "keys", "lines[line_no] AS line")
