@@ -46,10 +46,8 @@ class SavedTable:
         return self.versions.note().get("batch")
 
     def read(self) -> DataFrame:
-        """The rows as they are now, which can be used until the next replacement or upsert."""
-        if not (note := self.versions.note()):
-            raise FileNotFoundError(f"No complete table at {self.path}")
-        return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self.path)
+        """The rows as they are now, which can be used until their files are rewritten."""
+        return self.spark.read.schema(self._schema()).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as saved. They may derive from it."""
@@ -66,11 +64,22 @@ class SavedTable:
         self._commit(draft, batch, None)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows. New columns widen the table and are null in the earlier rows."""
+        """Add rows. New columns widen the table and are null in the earlier rows.
+
+        Earlier files stay as they are, except that the batches of a stream ``tidy`` up after them.
+        """
         if not self.exists():
             self.publish(self.draft(rows), batch)
         elif not batch or batch != self.last_batch():
-            self._commit(self.draft(_stacked(self.read().limit(0), rows)), batch, [])
+            self._commit(self.draft(_stacked(self._scan([]), rows)), batch, [])
+            if batch:
+                self.tidy()
+
+    def tidy(self) -> None:
+        """Merge small files once there are many, so that their number follows the table's size."""
+        small = _small_among(self.versions.files())
+        if len(small) == _SMALL_FILES:
+            self._commit(self.draft(self._scan(small).hint("rebalance")), None, small)
 
     @scratch_scope()
     def upsert(
@@ -87,8 +96,7 @@ class SavedTable:
             self.publish(self.draft(rows.where(stays)), batch)
         elif not batch or batch != self.last_batch():
             rows, sizes = materialize(rows), self.versions.files()
-            smallest = sorted(sizes, key=sizes.get)[:_SMALL_FILES]
-            small = [name for name in smallest if sizes[name] < _SMALL_FILE_BYTES]
+            small = _small_among(sizes)
             fresh = _stacked(absent_from(self._scan(small), rows, self.key), rows.where(stays))
             matched, unchanged = self._files_matching(sizes.keys() - small, rows)
             draft = self.draft(_stacked(unchanged, fresh.hint("rebalance")))
@@ -123,14 +131,27 @@ class SavedTable:
         return list(per_file), others.drop(*place)
 
     def _scan(self, files: Iterable[str]) -> DataFrame:
-        whole, paths = self.read(), [f"{self.path}/{name}" for name in files]
-        return self.spark.read.schema(whole.schema).parquet(*paths) if paths else whole.limit(0)
+        schema, paths = self._schema(), [f"{self.path}/{name}" for name in files]
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths)
+        nothing = self.spark.range(0).limit(0)
+        return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+    def _schema(self) -> StructType:
+        if not (note := self.versions.note()):
+            raise FileNotFoundError(f"No complete table at {self.path}")
+        return StructType.fromJson(note["schema"])
 
     def _commit(self, draft: Draft, batch: str | None, replaced: list[str] | None) -> None:
         note = {"schema": draft.rows.schema.jsonValue(), "batch": batch or self.last_batch()}
         self.versions.commit(draft.version, note, replaced)
 
 
+def _small_among(sizes: dict[str, int]) -> list[str]:
+    smallest = sorted(sizes, key=sizes.get)[:_SMALL_FILES]
+    return [name for name in smallest if sizes[name] < _SMALL_FILE_BYTES]
+
+
 def _stacked(saved: DataFrame, rows: DataFrame) -> DataFrame:
     for name, kind in saved.dtypes:
         if dict(rows.dtypes).get(name, kind) != kind:

@@ -9,6 +9,7 @@ the table finishes the move.
 import json
 from collections import defaultdict
 from collections.abc import Sequence
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ _NOTE = "_table.json"
 _RUN = uuid4().hex
 _own_files: set[str] = set()
 _own_versions: dict[str, list[NewFolder]] = defaultdict(list)
+_locks: dict = {}
 
 
 class Versions:
@@ -32,12 +34,16 @@ class Versions:
         self._spark = spark
         self._root = Folder(spark, parent or f"{slash}.")
         self._history = f"_versions/{self._table}"
+        self._expendable = _own_versions[path]
+        # A stream's table may be read from another thread while a batch is being moved in.
+        self._lock = _locks.setdefault(path, RLock())
 
     def note(self) -> dict:
         """The note of the latest commit; empty if there has been none."""
-        for name in self._root.sizes(self._history):
-            self._move_in(f"{self._history}/{name}")
-        return self._note_in(self._table)
+        with self._lock:
+            for name in self._root.sizes(self._history):
+                self._move_in(f"{self._history}/{name}")
+            return self._note_in(self._table)
 
     def files(self) -> dict[str, int]:
         sizes = self._root.sizes(self._table)
@@ -52,18 +58,19 @@ class Versions:
 
     def commit(self, version: NewFolder, note: dict, replaced: Sequence[str] | None) -> None:
         """Put a version's files in the place of those ``replaced``, or of all if that is None."""
-        follows_own = self.note().get("run", _RUN) == _RUN
+        text = json.dumps(note | {"run": _RUN, "replaced": replaced})
         _own_files.update(version.sizes("new"))
-        version.write_text(f"new/{_NOTE}", json.dumps(note | {"run": _RUN, "replaced": replaced}))
-        self._move_in(f"{self._history}/{version.name}")
-
-        retired = version.sizes("old").keys() - {_NOTE}
-        if follows_own and retired <= _own_files:
-            _own_files.difference_update(retired - {"_SUCCESS"})
-            expendable = _own_versions[f"{self._root.path}/{self._table}"]
-            expendable.append(version)
-            if len(expendable) > KEPT_VERSIONS:
-                expendable.pop(0).discard()
+        with self._lock:
+            follows_own = self.note().get("run", _RUN) == _RUN
+            version.write_text(f"new/{_NOTE}", text)
+            self._move_in(f"{self._history}/{version.name}")
+
+            retired = version.sizes("old").keys() - {_NOTE}
+            if follows_own and retired <= _own_files:
+                _own_files.difference_update(retired - {"_SUCCESS"})
+                self._expendable.append(version)
+            if len(self._expendable) > KEPT_VERSIONS:
+                self._expendable.pop(0).discard()
 
     def _move_in(self, version: str) -> None:
         """Do whatever is left to do for a committed version. Its note moves last."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import job
 from tallyhouse.plans.merging import merge_feed
-from tallyhouse.schemas import FACTS
+from tallyhouse.schemas import DIMENSIONS, FACTS
 from tallyhouse.sources.inputs import read_feed
 from tallyhouse.sources.outputs import Outputs
 from tallyhouse.sources.tables import SavedTable
@@ -30,6 +30,8 @@ class WarehouseUpsert(FeedJob):
             rows = rows if merged_up_to is None else rows.where(F.col("feed_row") > merged_up_to)
         merge_feed(rows, self.outputs.warehouse())
         position.replace(positions.selectExpr("max(feed_row) AS feed_row"))
+        for dimension in DIMENSIONS:
+            self.outputs.warehouse()[dimension].tidy()
 
     def result(self) -> DataFrame:
         return self.outputs.warehouse()[FACTS].read()

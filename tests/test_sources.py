@@ -176,6 +176,16 @@ def test_many_batches_on_the_same_keys_do_not_grow_a_table(spark, outputs):
     assert_same_rows(table.read(), [(key, 8) for key in range(100)])
 
 
+def test_the_small_files_that_a_stream_appends_are_merged(spark, outputs, monkeypatch):
+    monkeypatch.setattr(tables, "_SMALL_FILES", 3)
+    table = outputs.table("t")
+    for value in range(6):
+        table.append(pairs(spark, ("a", value)).coalesce(1), batch=str(value))
+        assert len(table.read().inputFiles()) < 3
+    assert_same_rows(table.read(), [("a", value) for value in range(6)])
+    assert table.last_batch() == "5"
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope():
