@@ -20,8 +20,7 @@ from tallyhouse.llm.corpus import on_all_cores, texts_of
 from tallyhouse.llm.tokens import TextEncoder, default_vocabulary
 from tallyhouse.operators.timeline import Timeline, count
 
-# Large batches repeat more of their words.
-_BATCH_BYTES = 40 << 20
+_BATCH_BYTES = 4 << 20
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _RUN_COLUMNS = ("of_length", "first_rank", "size", "per_sequence", "first_sequence", "first_offset")
 
@@ -42,8 +41,10 @@ def cut_into_pieces(
             ids, bounds = encoder.encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
+            pa.default_memory_pool().release_unused()
 
-    return on_all_cores(texts_of(docs)).mapInArrow(cut, _PIECE_SCHEMA)
+    texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+    return on_all_cores(texts).mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -54,7 +54,10 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     bits = [*"   \n\t\u00a0\u2003\x1c\x00.é漢😀7", "the", "'s", "'", "ll", "<|endoftext|>"]
     dice = random.Random(0)
     texts = ["".join(dice.choices(bits, k=dice.randrange(14))) for _ in range(4000)]
-    ids, bounds = TextEncoder(path).encode(pa.array(texts))
+    encoder = TextEncoder(path)
+    for earlier in ([""], texts[:500], texts[:500]):
+        encoder.encode(pa.array(earlier))
+    ids, bounds = encoder.encode(pa.array(texts))
     whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [each.ids for each in whole]
 
