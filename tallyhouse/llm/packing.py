@@ -21,6 +21,8 @@ from tallyhouse.llm.tokens import TextEncoder, default_vocabulary
 from tallyhouse.operators.timeline import Timeline, count
 
 _BATCH_BYTES = 4 << 20
+# A piece may carry kilobytes of ids, so even few of them are worth a task.
+_MIN_BLOCK_PIECES = 128
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _RUN_COLUMNS = ("of_length", "first_rank", "size", "per_sequence", "first_sequence", "first_offset")
 
@@ -57,7 +59,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     rows = pieces.drop("sequence_id", "offset").selectExpr(
         "length", "doc_id", "start", "monotonically_increasing_id() AS tie", "struct(*) AS piece"
     )
-    by_length = Timeline(rows, ["length"], ["doc_id", "start", "tie"])
+    by_length = Timeline(rows, ["length"], ["doc_id", "start", "tie"], _MIN_BLOCK_PIECES)
     histogram = dict(by_length.source.groupBy("length").count().collect())
     runs = pieces.sparkSession.createDataFrame(_runs(plan_windows(histogram, capacity)))
 
