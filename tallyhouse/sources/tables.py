@@ -134,7 +134,7 @@ class SavedTable:
         schema, paths = self._schema(), [f"{self.path}/{name}" for name in files]
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
-        nothing = self.spark.range(0).limit(0)
+        nothing = self.spark.range(1).where("false")
         return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
     def _schema(self) -> StructType:
