@@ -19,6 +19,8 @@ from tallyhouse.scratch import materialize, materialize_measured
 LEVELS = ("domain", "lang", "source")
 ANY = "*"
 
+_MIN_BLOCK_DOCS = 256
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -84,7 +86,8 @@ def draw_mixture(
         "budget % available AS rest",
         f"xxhash64({mixture.seed}L, budget DIV available, doc_id) AS turn",
     )
-    last_epoch = Timeline(planned, LEVELS, ["turn", "doc_id"]).before(ahead=total("tokens")).rows()
+    in_turn = Timeline(planned, LEVELS, ["turn", "doc_id"], _MIN_BLOCK_DOCS)
+    last_epoch = in_turn.before(ahead=total("tokens")).rows()
     return (
         last_epoch.withColumn("epochs", F.expr("whole_epochs + int(coalesce(ahead, 0) < rest)"))
         .where("epochs > 0")
