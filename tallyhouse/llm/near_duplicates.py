@@ -29,7 +29,7 @@ from tallyhouse.llm.likeness import LINK_SCHEMA, SKETCH_SCHEMA, Likeness, Matche
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize, materialize_measured
 
-BLOCK_DOCS = 512
+BLOCK_DOCS = 256
 
 # Towards the size of a block, a document counts once more for every so many shingles.
 _SHINGLES_PER_DOC = 1024
