@@ -9,10 +9,13 @@
 
 The first pass gives each block one tile, with the pivot. That settles ordinary neighbourhoods, and
 connects the bulk of a huge one in linear time. Only documents that it leaves outside the bulk are
-then tiled with the other blocks, so that no link is lost.
+then tiled with the other blocks, so that no link is lost. Two *distinctive* documents never meet
+there: each has so many shingles of its own that together they cannot reach the threshold.
 """
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
@@ -34,6 +37,15 @@ BLOCK_DOCS = 256
 # Towards the size of a block, a document counts once more for every so many shingles.
 _SHINGLES_PER_DOC = 1024
 
+# The kinds of members in the order of their blocks, each with the kinds that it has to meet. A new
+# link needs one end that is outside the bulk, and one end that is not distinctive.
+_KINDS = {
+    "outside AND distinctive": range(1, 3),
+    "outside AND NOT distinctive": range(0, 4),
+    "NOT outside AND NOT distinctive": range(0, 2),
+    "NOT outside AND distinctive": range(1, 2),
+}
+
 
 def find_near_duplicates(
     docs: DataFrame, likeness: Likeness | None = None, block_docs: int = BLOCK_DOCS
@@ -69,12 +81,14 @@ def _components(texts: DataFrame, likeness: Likeness, block_docs: int) -> DataFr
         grouped = tiles.groupBy("pivot", "row", "column")
         return grouped.applyInArrow(lambda tile: matcher.link(tile), LINK_SCHEMA)
 
-    around_pivots = members.selectExpr("*", "doc_id AS component", "doc_id = pivot AS outside")
+    around_pivots = members.selectExpr(
+        "*", "doc_id AS component", "doc_id = pivot AS outside", "false AS distinctive"
+    )
     blocks, most = materialize_measured(_in_blocks(around_pivots), "coalesce(max(blocks), 0)")
     roots = connected_components(links_within(blocks))
     if most > 2:
         crowds = blocks.where("blocks > 2").select(members.columns)
-        crowds = without_ids(crowds, _loners(with_ids(contents, crowds), matcher, likeness))
+        crowds = _linkable(crowds, with_ids(contents, crowds), matcher, likeness.threshold)
         late_links = links_within(_in_blocks(_around_bulks(crowds, roots)))
         roots = connected_components(roots.union(late_links))
 
@@ -116,23 +130,36 @@ def _neighbourhoods(sketches: DataFrame, block_docs: int) -> DataFrame:
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """Give each member a ``block`` of ``blocks``; the first ``outer`` hold those ``outside``."""
+    """Give each member a ``block`` of ``blocks``, which it shares with members of its kind only.
+
+    The block has to meet those from ``first_partner`` to ``last_partner``.
+    """
     needed = "coalesce(ceil(sum(least(share, 1)) FILTER (WHERE {})), 0)".format
-    sizes = members.groupBy("pivot").agg(
-        F.expr(f"{needed('outside')} AS outer"),
-        F.expr(f"{needed('outside')} + {needed('NOT outside')} AS blocks"),
+    starts = accumulate(map(needed, _KINDS), "{} + {}".format, initial="0")
+    layouts = members.groupBy("pivot").agg(F.expr(f"array({', '.join(starts)}) AS starts"))
+    start, luck = F.col("starts"), F.xxhash64("pivot", "doc_id")
+
+    def place(kind: int, partners: range) -> Column:
+        return F.struct(
+            (start[kind] + F.pmod(luck, start[kind + 1] - start[kind])).alias("block"),
+            start[len(_KINDS)].alias("blocks"),
+            start[partners.start].alias("first_partner"),
+            (start[partners.stop] - 1).alias("last_partner"),
+        )
+
+    places = (
+        F.when(F.expr(condition), place(kind, partners))
+        for kind, (condition, partners) in enumerate(_KINDS.items())
     )
-    luck = "xxhash64(pivot, doc_id)"
-    block = f"IF(outside, pmod({luck}, outer), outer + pmod({luck}, blocks - outer))"
-    return lookup(members, sizes, ["pivot"], spread_by="doc_id").withColumn("block", F.expr(block))
+    laid_out = lookup(members, layouts, ["pivot"], spread_by="doc_id")
+    return laid_out.withColumn("place", F.coalesce(*places)).select(*members.columns, "place.*")
 
 
 def _tiles(blocks: DataFrame) -> DataFrame:
-    """Each member once for every tile that its block is in: outer blocks meet all other blocks."""
-    partners = F.expr("sequence(0, IF(outside, blocks, outer) - 1)")
+    """Each member once for every tile that its block is in."""
     return (
-        blocks.where("outer > 0")
-        .withColumn("partner", F.explode(partners))
+        blocks.where("first_partner <= last_partner")
+        .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .where("partner != block")
         .selectExpr(
             "pivot",
@@ -154,15 +181,27 @@ def _around_bulks(members: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(marked.withColumn("outside", F.expr("component != bulk")))
 
 
-def _loners(contents: DataFrame, matcher: Matcher, likeness: Likeness) -> DataFrame:
-    """Documents with so many shingles that none of the others has that they can link with none.
+def _linkable(
+    members: DataFrame, contents: DataFrame, matcher: Matcher, threshold: float
+) -> DataFrame:
+    """The members that may have a link, and whether they are ``distinctive``.
 
-    This empties, in linear time, the huge buckets of documents that merely share boilerplate.
+    Both follow, in linear time, from the share of a document's shingles that no other member has.
+    With threshold t, a share above 1 - t rules out any link, as in documents that merely have the
+    same boilerplate. A share above (1 - t) / (1 + t) on both sides rules out that one link, as
+    between two fillings of the same form.
     """
     shingles = contents.select("doc_id", "text").mapInArrow(
         matcher.list_shingles, "doc_id long, shingle long"
     )
     sole_owner = F.expr("IF(count(*) = 1, min(doc_id), NULL) AS doc_id")
     owners = shingles.groupBy("shingle").agg(sole_owner)
-    own = owners.dropna().groupBy("doc_id").count().join(contents, "doc_id")
-    return own.where(f"n_shingles - count + 1e-6 < {likeness.threshold} * n_shingles")
+    counted = owners.dropna().groupBy("doc_id").count().join(contents, "doc_id")
+    shares = counted.selectExpr("doc_id", "count / n_shingles AS own")
+    # The margin keeps rounding from ruling out a link that lies exactly at the threshold.
+    own = F.coalesce("own", F.lit(0.0)) - 1e-6
+    return (
+        members.join(shares, "doc_id", "left")
+        .where(own <= 1 - threshold)
+        .select(*members.columns, (own > (1 - threshold) / (1 + threshold)).alias("distinctive"))
+    )

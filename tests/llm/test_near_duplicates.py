@@ -2,7 +2,9 @@ import random
 from itertools import combinations, pairwise
 
 import pyarrow.parquet as pq
+import pytest
 
+from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.likeness import Likeness
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -62,6 +64,45 @@ def test_crowds_cut_into_tiny_blocks_lose_no_link(spark):
     assert_same_rows(found, by_brute_force(rows, 3, 85))
 
 
+@pytest.fixture
+def shipped(monkeypatch):
+    """For each pass, how many documents were sent to tiles."""
+    counts, make_tiles = [], near_duplicates._tiles
+
+    def counted(blocks):
+        tiles = make_tiles(blocks)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    return counts
+
+
+def test_filled_in_forms_are_compared_with_the_blank_form_but_not_with_each_other(spark, shipped):
+    # Two filled-in forms have a similarity of 0.80, and each has 0.89 with the blank one.
+    forms = [prose(1, 100), prose(2, 100)]
+    filled = [f"{forms[n % 2]} {prose(100 + n, 12)}" for n in range(500)]
+    rows = list(enumerate([*filled, forms[0]]))
+    found = find_near_duplicates(table(spark, rows), Likeness(3, 0.85), block_docs=8)
+    assert_same_rows(found, by_brute_force(rows, 3, 85))
+    assert found.where("kept").count() == 251
+    first_pass, second_pass = shipped
+    assert second_pass <= 2 * first_pass
+
+
+def test_filled_in_forms_exactly_at_the_threshold_are_still_linked(spark):
+    # With 102 shingles in common, two forms are linked if they have 18 of their own between them.
+    own_words = [[12] * 40 + [9, 9], [12] * 40 + [11, 7], [13] * 40 + [18, 19, 0]]
+    texts = [
+        f"{prose(form, 104)} {prose(1000 * form + n, words)}"
+        for form, fillings in enumerate(own_words, 1)
+        for n, words in enumerate(fillings)
+    ]
+    found = find_near_duplicates(documents(spark, texts), Likeness(3, 0.85), block_docs=4)
+    assert_same_rows(found, by_brute_force(enumerate(texts), 3, 85))
+    assert found.where("NOT kept").count() == 1 + 1 + 41
+
+
 def test_dropping_keeps_all_columns_and_one_row_per_id(spark):
     text = prose(1, 200)
     rows = [(1, text), (1, text), (2, reworded(text, 2, 0)), (3, "short"), (3, "longer"), (4, None)]
