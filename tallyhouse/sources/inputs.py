@@ -1,7 +1,6 @@
 """Readers for the input tables. Each checks the files against the declared schema."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,9 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.schemas import TableSpec
 from tallyhouse.scratch import materialize
+from tallyhouse.sources.footers import one_file_per_layout
 
 _BITS_FOR_PLACE = 36
-_FOOTERS_AT_ONCE = 32
 
 
 class SchemaMismatch(ValueError):
@@ -29,7 +28,7 @@ def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataF
     that is not declared may be missing from some files, but must have the same type in all others.
     """
     rows = spark.read.parquet(path)
-    examples = _one_file_per_layout(spark, sorted(rows.inputFiles()))
+    examples = one_file_per_layout(spark, rows.inputFiles())
     if len(examples) <= 1:
         _require(declared, rows.schema, examples[0] if examples else path)
     else:
@@ -59,26 +58,6 @@ def _require(declared: StructType, found: StructType, file: str) -> None:
         raise SchemaMismatch(f"{file}: {'; '.join(faults)}")
 
 
-def _one_file_per_layout(spark: SparkSession, files: list[str]) -> list[str]:
-    """The first file with each list of columns. Only footers are read, many at a time."""
-    if len(files) <= 1:
-        return files
-    jvm, settings = spark.sparkContext._jvm, spark._jsparkSession.sessionState().newHadoopConf()
-    to_uri, to_path = jvm.java.net.URI, jvm.org.apache.hadoop.fs.Path
-    read_footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter
-    brief = jvm.org.apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
-
-    def layout(file: str) -> str:
-        footer = read_footer(settings, to_path(to_uri(file)), brief)
-        return footer.getFileMetaData().getSchema().toString()
-
-    examples: dict[str, str] = {}
-    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-        for file, columns in zip(files, pool.map(layout, files), strict=True):
-            examples.setdefault(columns, file)
-    return list(examples.values())
-
-
 def read_source(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Raw transactions, with ``source_row`` giving the input order that "first" refers to.
 
