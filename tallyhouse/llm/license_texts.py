@@ -1,9 +1,11 @@
 """Wordings by which common licenses are recognised, under their SPDX identifiers."""
 
-# The short notices that name a license, and the opening grants of the licenses' own texts.
+# The short notices and tags that name a license, and the opening grants of the licenses' own texts.
+# GPL, LGPL and AGPL without a number stand for any version.
 COMMON_LICENSES = {
     "MIT": [
         "under the MIT License",
+        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         ' software and associated documentation files (the "Software"), to deal in the Software'
         " without restriction, including without limitation the rights to use, copy, modify,"
@@ -11,28 +13,38 @@ COMMON_LICENSES = {
     ],
     "Apache-2.0": [
         "Apache License, Version 2.0",
+        "SPDX-License-Identifier: Apache-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under"
         ' the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY'
         " KIND, either express or implied. See the License for the specific language governing"
         " permissions and limitations under the License.",
     ],
+    "BSD-2-Clause": ["BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"],
     "BSD-3-Clause": [
         "BSD 3-Clause License",
+        "SPDX-License-Identifier: BSD-3-Clause",
         "Neither the name of the copyright holder nor the names of its contributors may be used to"
         " endorse or promote products derived from this software without specific prior written"
         " permission.",
     ],
     "ISC": [
         "under the ISC License",
+        "SPDX-License-Identifier: ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies.",
     ],
-    "GPL-2.0": ["GNU General Public License, version 2"],
-    "GPL-3.0": ["GNU General Public License, version 3"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "GPL": ["of the GNU General Public License"],
+    "GPL-2.0": ["GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"],
+    "GPL-3.0": ["GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"],
     "LGPL": ["GNU Lesser General Public License"],
     "AGPL": ["GNU Affero General Public License"],
-    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    "MPL-2.0": [
+        "Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],

@@ -8,7 +8,7 @@ from tallyhouse.llm.minhash import Banding
 from tests.llm.texts import ODD_TEXTS, documents, prose, reworded, table, with_clashes
 
 WORDINGS = [(name, text) for name, texts in COMMON_LICENSES.items() for text in texts]
-MIT_GRANT = COMMON_LICENSES["MIT"][1]
+MIT_GRANT = max(COMMON_LICENSES["MIT"], key=len)
 
 
 def shingles(text):
@@ -39,6 +39,25 @@ def test_every_wording_is_found_at_every_alignment_and_nothing_else(spark):
     assert any(0.8 <= match.containment < 1 for row in found for match in row.matches)
 
 
+def test_the_usual_headers_of_source_files_are_told_apart(spark):
+    header = (
+        " * you can redistribute it and/or modify it under the terms of the GNU{}\n"
+        " * General Public License as published by the Free Software Foundation, either version 3"
+    ).format
+    expected = {
+        header(""): ["GPL"],
+        header(" Lesser"): ["LGPL"],
+        header(" Affero"): ["AGPL"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "# SPDX-License-Identifier: BSD-2-Clause": ["BSD-2-Clause"],
+        "# SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "<!-- SPDX-License-Identifier: MIT -->": ["MIT"],
+        "# SPDX-License-Identifier: Zlib": [],
+    }
+    found = sorted(scan_licenses(documents(spark, expected)).collect())
+    assert [row.licenses for row in found] == list(expected.values())
+
+
 def test_a_match_is_located_in_code_points_even_at_the_end_of_a_very_long_text(spark):
     text = f"é😀 {prose(1, 300_000)}. Licensed under CC BY-NC 4.0."
     (match,) = scan_licenses(documents(spark, [text])).first().matches
