@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return rows of ``documents`` unchanged, extra columns included. Empty input gives empty output.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import recipe
@@ -59,13 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the folder's ``documents``, saving each result as Parquet for the next."""
+    """Run all stages on the folder's ``documents``, saving each result as Parquet for the next.
+
+    A saved result is discarded as soon as the next is complete, so two at most exist at a time.
+    """
+    return _through(read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
 
-    @leaves_only_its_result
-    def saved(docs: DataFrame, stage) -> DataFrame:
-        return stage(spark, docs, sf_dir)
 
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(docs, stage)
-    return docs
+@leaves_only_its_result
+def _through(docs: DataFrame, stages: list[tuple[str, Callable]], sf_dir: str) -> DataFrame:
+    *earlier, (_, last) = stages
+    return last(docs.sparkSession, _through(docs, earlier, sf_dir) if earlier else docs, sf_dir)
