@@ -2,7 +2,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tallyhouse.scratch import materialize
+from tallyhouse.files import Folder
+from tallyhouse.scratch import materialize, shared_folder
 from tests.llm.texts import DOCUMENT, prose, with_clashes
 
 
@@ -32,6 +33,25 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_root):
     assert not gone["sequence_packing"]
 
 
+def test_a_stage_finds_only_its_own_input_on_disk(spark, data_root, monkeypatch):
+    shared = Folder(spark, shared_folder(spark))
+    earlier, copies = set(shared.sizes("tallyhouse/scratch")), []
+
+    def saved_copies():
+        return len(set(shared.sizes("tallyhouse/scratch")) - earlier)
+
+    def stage(spark, docs, sf_dir):
+        copies.append(saved_copies())
+        return docs.withColumn("doc_id", docs.doc_id + 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("renumber", stage)] * 4)
+    folder = data_root / "sf0.001"
+    found = corpus_pipeline.run(spark, str(folder)).select("doc_id").collect()
+    ids = pq.read_table(folder / "documents.parquet")["doc_id"].to_pylist()
+    assert sorted(row.doc_id - 4 for row in found) == sorted(ids)
+    assert [*copies, saved_copies()] == [0, 1, 1, 1, 1]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     pq.write_table(DOCUMENT.empty_table(), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
