@@ -1,6 +1,7 @@
 """The network of accounts that share devices. No device is left out for being common."""
 
 import math
+from collections.abc import Callable
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tallyhouse.jobs import job
 from tallyhouse.operators import graphs
 from tallyhouse.operators.joins import Lookup, lookup
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.scratch import materialize, materialize_measured, materialize_result
+from tallyhouse.scratch import Passes, materialize, materialize_measured, materialize_result
 
 # Chebyshev step sizes for a linear system with eigenvalues between 0.5 and 1. They cut the error to
 # about a fifth per pass, where plain repetition only halves it.
@@ -76,7 +77,7 @@ class DeviceNetwork:
         # Applying the rules at least halves the error, so it is no larger than the last change.
         is_settled = f"coalesce(max(abs(risk - guess)) <= {tolerance} * min(risk), true)"
 
-        state = rated.withColumn("guess", F.col("own_rate"))
+        state, passes = rated.withColumn("guess", F.col("own_rate")), Passes()
         for step_size in cycle(_STEP_SIZES):
             devices = by_account.join(state.select("member", "guess")).groupBy("hub")
             pressure = (
@@ -85,7 +86,8 @@ class DeviceNetwork:
                 .agg(F.expr("sum(device_risk) AS shared_risk"), F.expr("count(*) AS shared"))
             )
             applied = state.join(pressure, "member").selectExpr(*rated.columns, "guess", risk)
-            state, settled = materialize_measured(applied, is_settled)
+            with passes.another():
+                state, settled = materialize_measured(applied, is_settled)
             if settled:
                 return state
             state = state.withColumn("guess", F.expr(f"guess + {step_size}D * (risk - guess)"))
@@ -94,16 +96,23 @@ class DeviceNetwork:
 @job
 def device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts that are connected through shared devices into rings."""
-    return materialize_result(DeviceNetwork(clean_rows(spark, data_dir)).rings)
+    return _from_network(spark, data_dir, DeviceNetwork.rings)
 
 
 @job
 def fraud_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the shared-device steps from each account to the nearest one with known fraud."""
-    return materialize_result(DeviceNetwork(clean_rows(spark, data_dir)).distances_to_fraud)
+    return _from_network(spark, data_dir, DeviceNetwork.distances_to_fraud)
 
 
 @job
 def fraud_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread fraud risk between accounts through the devices they share until it settles."""
-    return materialize_result(DeviceNetwork(clean_rows(spark, data_dir)).risks)
+    return _from_network(spark, data_dir, DeviceNetwork.risks)
+
+
+def _from_network(
+    spark: SparkSession, data_dir: str, analyse: Callable[[DeviceNetwork], DataFrame]
+) -> DataFrame:
+    """One analysis of a folder's network, of which only the result stays on disk."""
+    return materialize_result(lambda: analyse(DeviceNetwork(clean_rows(spark, data_dir))))

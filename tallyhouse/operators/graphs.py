@@ -2,7 +2,7 @@
 
 Two members are neighbours when they share a hub. The pairs of neighbours are never listed, so a hub
 with millions of members costs no more than its links. Every pass is materialized, which keeps plans
-short and lets a search continue after the loss of an executor.
+short and lets a search continue after the loss of an executor. Only the latest passes stay on disk.
 """
 
 from functools import reduce
@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import Lookup, lookup, lookup_each
-from tallyhouse.scratch import materialize, materialize_measured
+from tallyhouse.scratch import Passes, materialize, materialize_measured
+
+# After so many hops, the members reached are saved apart, so that those hops' links can go.
+_HOPS_ON_DISK = 8
 
 
 def shared_links(links: DataFrame) -> DataFrame:
@@ -31,22 +34,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     anchors = links.groupBy("hub").agg(F.min("member").alias("b"))
     stars = lookup(links, anchors, ["hub"], spread_by="member").selectExpr("member AS a", "b")
-    edges, remaining = materialize_measured(_undirected(stars))
-    merges = []
+    merges, passes = [], Passes()
+    with passes.another():
+        edges, remaining = materialize_measured(_undirected(stars))
     while remaining:
         merged = materialize(_luckiest_in_reach(edges, seed=len(merges)))
         merges.append(merged)
         ends = [(merged.toDF(end, f"new_{end}"), [end]) for end in ("a", "b")]
         named = edges.withColumn("edge", F.xxhash64("a", "b"))
         contracted = lookup_each(named, ends, "edge").selectExpr("new_a AS a", "new_b AS b")
-        edges, remaining = materialize_measured(_undirected(contracted))
+        with passes.another():
+            edges, remaining = materialize_measured(_undirected(contracted))
 
     labels = merges.pop() if merges else edges.toDF("member", "component")
     for merged in reversed(merges):
         followed = lookup(merged, labels.toDF("component", "final"), ["component"], "member")
-        labels = materialize(
-            followed.selectExpr("member", "coalesce(final, component) AS component")
-        )
+        relabelled = followed.selectExpr("member", "coalesce(final, component) AS component")
+        with passes.another():
+            labels = materialize(relabelled)
     return labels
 
 
@@ -59,21 +64,27 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     by_member, by_hub = Lookup(links, ["member"], "hub"), Lookup(links, ["hub"], "member")
     levels = [sources.selectExpr("member", "member AS source", "0 AS hops")]
-    # A link carries a source if its member was reached in the last hop.
-    left = materialize(by_member.join(levels[0].drop("hops")))
+    recent, passes = [], Passes(_HOPS_ON_DISK)
+    with passes.another():
+        # A link carries a source if its member was reached in the last hop.
+        left = materialize(by_member.join(levels[0].drop("hops")))
     for hops in count(1):
         hubs = left.where("source IS NOT NULL").groupBy("hub").agg(F.min("source").alias("offer"))
         offered = by_hub.join(hubs, onto=left.where("source IS NULL").drop("source"))
         reached = offered.where("offer IS NOT NULL").groupBy("member").agg(F.min("offer"))
         reached = reached.toDF("member", "source")
         unused = by_member.join(reached, onto=offered.where("offer IS NULL").drop("offer"))
-        # The members reached are saved in the same pass, as rows without a hub.
-        saved, ways_on = materialize_measured(
-            unused.unionByName(reached, allowMissingColumns=True), "count(hub, source)"
-        )
-        levels.append(saved.where("hub IS NULL").selectExpr("member", "source", f"{hops} AS hops"))
+        with passes.another():
+            # The members reached are saved in the same pass, as rows without a hub.
+            saved, ways_on = materialize_measured(
+                unused.unionByName(reached, allowMissingColumns=True), "count(hub, source)"
+            )
+        recent.append(saved.where("hub IS NULL").selectExpr("member", "source", f"{hops} AS hops"))
         if not ways_on:
-            return reduce(DataFrame.union, levels)
+            return reduce(DataFrame.union, levels + recent)
+        if len(recent) == _HOPS_ON_DISK:
+            levels.append(materialize(reduce(DataFrame.union, recent).hint("rebalance")))
+            recent.clear()
         left = saved.where("hub IS NOT NULL")
 
 

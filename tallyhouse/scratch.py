@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -67,3 +68,26 @@ def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
     outside = copy_context()
     with scratch_scope():
         return outside.run(materialize, compute())
+
+
+class Passes:
+    """The passes of a loop. However many it takes, only the latest ``kept`` stay on disk."""
+
+    def __init__(self, kept: int = 1):
+        self._kept = kept
+        self._complete: deque[list[ScratchFolder]] = deque()
+
+    @contextmanager
+    def another(self) -> Iterator[None]:
+        """Once the block is complete, what it materialized takes the place of the oldest pass."""
+        made: list[ScratchFolder] = []
+        token = _scope.set(made)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+            _scope.get([]).extend(made)
+        self._complete.append(made)
+        if len(self._complete) > self._kept:
+            for folder in self._complete.popleft():
+                folder.discard()

@@ -12,9 +12,10 @@ from tallyhouse.analytics.devices import (
     fraud_distance,
     fraud_risk_spread,
 )
+from tallyhouse.files import Folder
 from tallyhouse.operators import graphs
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.scratch import materialize_measured
+from tallyhouse.scratch import materialize_measured, shared_folder
 from tests.compare import assert_same_rows, stated
 from tests.rows import raw
 from tests.side_by_side import start_cases
@@ -93,9 +94,10 @@ def test_a_long_chain_with_fraud_at_both_ends(spark, monkeypatch):
     def save_and_measure(*arguments):
         saved, figure = materialize_measured(*arguments)
         sizes.append(sum(pq.read_metadata(file).num_rows for file in saved.inputFiles()))
+        folders.append(len(Folder(spark, shared_folder(spark)).sizes("tallyhouse/scratch")))
         return saved, figure
 
-    sizes = []
+    sizes, folders = [], []
     monkeypatch.setattr(graphs, "materialize_measured", save_and_measure)
     accounts = [f"A{n:03}" for n in range(301)]
     links = (
@@ -107,6 +109,7 @@ def test_a_long_chain_with_fraud_at_both_ends(spark, monkeypatch):
     nearest = [(a, *min((n, "A000"), (300 - n, "A300"))) for n, a in enumerate(accounts)]
     assert_same_rows(network.distances_to_fraud(), nearest)
     assert sizes == sorted(set(sizes), reverse=True)
+    assert max(folders) - folders[0] < len(sizes) / 5
     sizes.clear()
     assert_same_rows(network.rings(), [(account, "A000", 301, 4) for account in accounts])
     assert len(sizes) < 15
