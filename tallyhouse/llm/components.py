@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import Passes, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two columns of ids, each ``node`` and the lowest id it reaches, ``root``.
 
-    Roots themselves get no row. Every step is saved, so a lost executor costs one step at most.
+    Roots themselves get no row. Every step is saved in the place of the one before, so a lost
+    executor costs one step at most, and the disk holds two.
     """
-    ends = links.toDF("a", "b").where("a != b")
-    edges = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    ends = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    passes = Passes()
+    with passes.another():
+        edges = materialize(ends.where("high != low").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            with passes.another():
+                edges = materialize(step(edges))
     return edges.toDF("node", "root")
 
 
