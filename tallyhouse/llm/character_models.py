@@ -78,14 +78,19 @@ class _HashTable:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """For each order from 1: the n-grams' discounted shares, and what their contexts pass down."""
+    """For each order from 1: the n-grams' discounted shares, and what their contexts pass down.
+
+    ``counts`` are those of the highest order, out of a ``total`` number of n-grams in the texts.
+    """
 
     levels: list[tuple[_HashTable, _HashTable]]
+    counts: _HashTable
+    total: int
 
     @classmethod
     def fit(cls, grams: np.ndarray, counts: np.ndarray) -> "KneserNey":
         """Fit to distinct n-grams of the highest order, which imply all continuation counts."""
-        levels = []
+        levels, total = [], int(counts.sum())
         while grams.shape[1]:
             once, twice = (np.count_nonzero(counts == n) for n in (1, 2))
             discount = (once + 1) / (once + 2 * twice + 2)
@@ -94,12 +99,18 @@ class KneserNey:
             passed_down = discount * np.bincount(context_of) / totals
             hashes, order = np.unique(_hash_rows(grams), return_index=True)
             shares = ((counts - discount) / totals[context_of])[order]
+            if not levels:
+                highest = _HashTable(hashes, counts[order])
             levels.insert(0, (_HashTable(hashes, shares), _HashTable(contexts, passed_down)))
 
             endings = grams[:, 1:]
             _, first, counts = np.unique(_hash_rows(endings), return_index=True, return_counts=True)
             grams = endings[first]
-        return cls(levels)
+        return cls(levels, highest, total)
+
+    def rarities(self, grams: np.ndarray) -> np.ndarray:
+        """The bits needed for each n-gram as a whole. An unknown one counts as seen half a time."""
+        return np.log2(self.total / self.counts.get(_hash_rows(grams), 0.5))
 
 
 def surprisals(models: list[KneserNey], grams: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from statistics import NormalDist, median_low
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,53 @@ UNDETERMINED = "und"
 _BATCH_BYTES = 1 << 21
 # In a text of this many characters, chance moves the cross-entropy as much as its style does.
 _SHORT_TEXT = 100
-_GUESS_SCHEMA = "lang_pred string, score double, cross_entropy double, length long"
+_GUESS_SCHEMA = "lang_pred string, score double, cross_entropy double, rarity double, length long"
+_FOLDS = 4
+# The sets of texts to which models are fitted: all of them, and all but each fold.
+_SUBSETS = ["all", *(f"without_{fold}" for fold in range(_FOLDS))]
+
+_Models = dict[str, KneserNey]
+
+
+@dataclass(frozen=True)
+class _Norm:
+    """For each language, the ``typical`` value of a measure and the excess that is tolerated."""
+
+    measure: str
+    typical: dict[str, float] = field(default_factory=dict)
+    tolerated: dict[str, float] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, guesses: DataFrame, measure: str, tail: float, least: float) -> "_Norm":
+        """By median and median absolute deviation, which a minority of outliers cannot inflate."""
+
+        def medians(value: Column) -> dict[str, float]:
+            return dict(recognised.agg(F.percentile_approx(value, 0.5)).collect())
+
+        recognised = guesses.where("lang_pred = lang").groupBy("lang")
+        norm = cls(measure, medians(F.col(measure)))
+        deviations = medians(F.abs(norm._excess(F.struct(*guesses.columns))))
+        factor = NormalDist().inv_cdf(1 - tail) / NormalDist().inv_cdf(0.75)
+        tolerated = {lang: max(factor * deviation, least) for lang, deviation in deviations.items()}
+        return replace(norm, tolerated=tolerated)
+
+    def exceeded_by(self, guess: Column) -> Column:
+        return self._excess(guess) > _for_language(self.tolerated, guess)
+
+    def _excess(self, guess: Column) -> Column:
+        """Bits above the language's usual, counting for less in a short text."""
+        reliability = F.sqrt(guess["length"] / (guess["length"] + _SHORT_TEXT))
+        return (guess[self.measure] - _for_language(self.typical, guess)) * reliability
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model and a ``typical`` cross-entropy per language, and the excess that is tolerated."""
+    """A model per language, the same without each fold of the texts, and what they find normal."""
 
     order: int
-    models: dict[str, KneserNey]
-    typical: dict[str, float] = field(default_factory=dict)
-    tolerated_excess: float = float("inf")
+    models: _Models
+    without_fold: list[_Models]
+    norm: _Norm = _Norm("cross_entropy")
 
     @classmethod
     @scratch_scope()
@@ -47,26 +84,36 @@ class LanguageIdentifier:
         Every whole text is counted. The models keep ``max_grams`` n-grams between them, those most
         frequent within their language, which bounds what is collected and sent to the tasks.
 
-        Rejection is calibrated on an eighth of the texts, scored by models fitted to the others. It
-        is set to lose a share ``false_rejections`` of them, but never a text within
-        ``least_excess`` bits per character of what is typical. The final models are fitted to all
-        the texts.
+        Texts fall into folds by their hash. Here and in ``label``, each is scored by models fitted
+        to the other folds, which have counted neither it nor a copy of it. Only if the other folds
+        are empty do the models of all texts stand in.
+
+        Foreign texts under a wrong label would still vouch for each other across folds. But as a
+        minority they consist of n-grams that are rare in the language, so texts that stand out in
+        this way are set aside and the models fitted again. They are then judged like all others.
+
+        The threshold would lose a share ``false_rejections`` of normally distributed texts, but
+        never one within ``least_excess`` bits per character of what is typical.
         """
         if order < 2:
             raise ValueError("The order must be 2 or more")
-        held_back = (F.pmod(F.xxhash64("text"), 8) == 0).alias("held_back")
         labelled = docs.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
-        labelled = on_all_cores(labelled.select("*", held_back))
-        counts = _gram_counts(labelled, order, max_grams)
-
-        provisional = cls(order, _fit(counts, "fitting", order))
-        guesses = labelled.where("held_back").select(provisional._guess().alias("guess"))
-        guesses = materialize(guesses.select("guess.*")).dropna()
-        medians = guesses.groupBy("lang_pred").agg(F.percentile_approx("cross_entropy", 0.5))
-        calibrated = replace(provisional, typical=dict(medians.collect()))
-        rare = F.percentile_approx(calibrated._excess(F.struct("*")), 1 - false_rejections, 100_000)
-        tolerated = guesses.agg(F.greatest(rare, F.lit(least_excess))).first()[0]
-        return replace(calibrated, models=_fit(counts, "all", order), tolerated_excess=tolerated)
+        labelled = on_all_cores(labelled.withColumn("text_hash", F.xxhash64("text")))
+
+        def learn(texts: DataFrame) -> tuple["LanguageIdentifier", DataFrame]:
+            models, *without_fold = _fit_subsets(texts, order, max_grams)
+            fitted = cls(order, models, without_fold)
+            scored = texts.withColumn("guess", fitted._guess())
+            return fitted, materialize(scored.select("lang", "text_hash", "guess.*"))
+
+        identifier, guesses = learn(labelled)
+        rarity = _Norm.of(guesses, "rarity", false_rejections, least_excess)
+        strays = guesses.where(rarity.exceeded_by(F.struct(*guesses.columns)))
+        strays, found = materialize_measured(strays.select("text_hash").distinct())
+        if found:
+            identifier, guesses = learn(labelled.join(strays, "text_hash", "left_anti"))
+        norm = _Norm.of(guesses, "cross_entropy", false_rejections, least_excess)
+        return replace(identifier, norm=norm)
 
     def label(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its ``score``, the ``cross_entropy`` and ``rejected`` to every row.
@@ -86,48 +133,62 @@ class LanguageIdentifier:
         return on_all_cores(docs).where(~self._rejects(self._guess()))
 
     def _rejects(self, guess: Column) -> Column:
-        too_strange = self._excess(guess) > self.tolerated_excess
-        return F.coalesce(too_strange, guess["cross_entropy"].isNull())
-
-    def _excess(self, guess: Column) -> Column:
-        """Bits per character above the language's usual, counting for less in a short text."""
-        names, values = F.lit(list(self.typical)), F.lit(list(self.typical.values()))
-        typical = F.map_from_arrays(names.cast("array<string>"), values.cast("array<double>"))
-        reliability = F.sqrt(guess["length"] / (guess["length"] + _SHORT_TEXT))
-        return (guess["cross_entropy"] - typical[guess["lang_pred"]]) * reliability
+        return F.coalesce(self.norm.exceeded_by(guess), guess["cross_entropy"].isNull())
 
     def _guess(self) -> Column:
-        order, models = self.order, self.models
+        order, judges = self.order, [models or self.models for models in self.without_fold]
 
         @F.arrow_udf(_GUESS_SCHEMA)
-        def guess(texts: pa.Array) -> pa.Array:
-            pieces = slices_by_size(pc.binary_length(texts).to_numpy(), _BATCH_BYTES)
-            return pa.concat_arrays([_best_language(texts[rows], models, order) for rows in pieces])
+        def guess(texts: pa.Array, folds: pa.Array) -> pa.Array:
+            sizes, folds, found = pc.binary_length(texts).to_numpy(), folds.to_numpy(), []
+            for fold in np.unique(folds):
+                rows = np.flatnonzero(folds == fold)
+                for piece in slices_by_size(sizes[rows], _BATCH_BYTES):
+                    found.append(_best_language(texts.take(rows[piece]), judges[fold], order))
+            return pa.concat_arrays(found).take(np.argsort(np.argsort(folds, kind="stable")))
 
-        return guess(text_or_empty())
+        return guess(text_or_empty(), _fold())
 
 
-def _gram_counts(labelled: DataFrame, order: int, max_grams: int) -> pa.Table:
-    """How often each language has each n-gram, in ``all`` texts and in those for ``fitting``."""
+def _fold() -> Column:
+    return F.pmod(F.xxhash64(text_or_empty()), _FOLDS)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kinds = batch.select(["lang", "held_back"]).to_pandas()
-            for (lang, held_back), rows in kinds.groupby(["lang", "held_back"]).indices.items():
-                for piece in small_batches([batch.take(rows)], _BATCH_BYTES):
-                    yield _count_batch(Grams.of(piece["text"], order), lang, held_back)
 
-    partial = labelled.mapInArrow(count, "lang string, gram binary, all long, fitting long")
-    sums = (F.sum(name).alias(name) for name in ("all", "fitting"))
-    counts, size = materialize_measured(partial.groupBy("lang", "gram").agg(*sums))
+def _for_language(values: dict[str, float], guess: Column) -> Column:
+    """The predicted language's value, or the middle one if it had too few texts to get its own."""
+    names, numbers = F.lit(list(values)), F.lit(list(values.values()))
+    known = F.map_from_arrays(names.cast("array<string>"), numbers.cast("array<double>"))
+    middle = median_low(values.values()) if values else None
+    return F.coalesce(known[guess["lang_pred"]], F.lit(middle))
+
+
+def _fit_subsets(labelled: DataFrame, order: int, max_grams: int) -> list[_Models]:
+    counts, size = materialize_measured(_gram_counts(labelled, order))
     if size > max_grams:
         totals = counts.groupBy("lang").agg(F.sum("all").alias("total"))
         shares = lookup(counts, totals, ["lang"], spread_by="gram")
         counts = shares.orderBy(F.col("total") / F.col("all"), "lang", "gram").limit(max_grams)
-    return counts.toArrow()
+    collected = counts.toArrow()
+    return [_fit(collected, subset, order) for subset in _SUBSETS]
+
+
+def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
+    """How often each language has each n-gram, with a column for each subset of the texts."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = batch.select(["lang", "fold"]).to_pandas()
+            for (lang, fold), rows in kinds.groupby(["lang", "fold"]).indices.items():
+                for piece in small_batches([batch.take(rows)], _BATCH_BYTES):
+                    yield _count_batch(Grams.of(piece["text"], order), lang, fold)
+
+    texts = labelled.select("lang", "text", _fold().alias("fold"))
+    partial = texts.mapInArrow(count, "lang string, gram binary, fold long, times long")
+    sums = ["sum(times)", *(f"sum(IF(fold = {fold}, 0, times))" for fold in range(_FOLDS))]
+    return partial.groupBy("lang", "gram").agg(*map(F.expr, sums)).toDF("lang", "gram", *_SUBSETS)
 
 
-def _count_batch(grams: Grams, lang: str, held_back: bool) -> pa.RecordBatch:
+def _count_batch(grams: Grams, lang: str, fold: int) -> pa.RecordBatch:
     counts = np.bincount(grams.occurrences)
     width = pa.binary(grams.distinct.itemsize * grams.distinct.shape[1])
     buffers = [None, pa.py_buffer(grams.distinct.tobytes())]
@@ -136,13 +197,13 @@ def _count_batch(grams: Grams, lang: str, held_back: bool) -> pa.RecordBatch:
         {
             "lang": pa.repeat(lang, len(counts)),
             "gram": packed.cast(pa.binary()),
-            "all": counts,
-            "fitting": counts * (not held_back),
+            "fold": np.full(len(counts), fold, np.int64),
+            "times": counts,
         }
     )
 
 
-def _fit(counts: pa.Table, column: str, order: int) -> dict[str, KneserNey]:
+def _fit(counts: pa.Table, column: str, order: int) -> _Models:
     seen = counts.filter(pc.field(column) > 0)
     models = {}
     for lang in sorted(seen["lang"].unique().to_pylist()):
@@ -152,10 +213,11 @@ def _fit(counts: pa.Table, column: str, order: int) -> dict[str, KneserNey]:
     return models
 
 
-def _best_language(texts: pa.Array, models: dict[str, KneserNey], order: int) -> pa.StructArray:
+def _best_language(texts: pa.Array, models: _Models, order: int) -> pa.StructArray:
     grams = Grams.of(texts, order)
     choice = np.full(len(texts), len(models))
     score, entropy = np.zeros(len(texts)), np.full(len(texts), np.nan)
+    rarity = entropy.copy()
     scored = np.flatnonzero(grams.counts)
     if models and len(scored):
         starts = offsets_of(grams.counts)[scored]
@@ -166,10 +228,15 @@ def _best_language(texts: pa.Array, models: dict[str, KneserNey], order: int) ->
         entropies = np.array(totals) / grams.counts[scored]
         choice[scored], entropy[scored] = entropies.argmin(axis=0), entropies.min(axis=0)
         score[scored] = 1 / np.exp2(entropy[scored] - entropies).sum(axis=0)
+        for number, model in enumerate(models.values()):
+            if (won := choice[scored] == number).any():
+                bits = np.add.reduceat(model.rarities(grams.distinct)[grams.occurrences], starts)
+                rarity[scored[won]] = (bits / grams.counts[scored])[won]
     columns = {
         "lang_pred": pa.array([*models, UNDETERMINED]).take(choice),
         "score": score,
         "cross_entropy": pa.array(entropy, from_pandas=True),
+        "rarity": pa.array(rarity, from_pandas=True),
         "length": grams.counts,
     }
     return pa.record_batch(columns).to_struct_array()

@@ -1,5 +1,7 @@
 import math
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +85,35 @@ def test_foreign_and_letterless_texts_are_rejected_and_whole_texts_count(spark,
     assert sorted(identifier.accepted(docs).collect()) == sorted(docs.collect())[:2]
 
 
+def invented_language(seed, letters):
+    return " ".join(random.Random(seed).choices(prose(0, 150, letters).split(), k=200))
+
+
+# Made up for the test: a language in another script, one in the same script, and random letters.
+INTRUDERS = {
+    "cyrillic": lambda seed: invented_language(seed, "абвгдежзиклмнопрстуя"),
+    "latin": lambda seed: invented_language(seed, "aeiouyjklmnpstv"),
+    "junk": lambda seed: prose(seed, 300, ascii_lowercase),
+}
+
+
+@pytest.mark.parametrize("kind", INTRUDERS)
+@pytest.mark.parametrize("share", [0.001, 0.01, 0.05])
+def test_labelled_intruders_are_rejected_while_clean_documents_stay(spark, data_root, kind, share):
+    clean = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pylist()
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in clean]
+    planted = [(-1 - n, INTRUDERS[kind](n), "en") for n in range(math.ceil(share * len(clean)))]
+    docs = table(spark, rows + planted)
+    kept = [row.doc_id for row in LanguageIdentifier.train(docs).accepted(docs).collect()]
+    assert min(kept) >= 0
+    assert len(kept) >= 0.995 * len(clean)
+
+
+def test_a_lone_text_is_not_rejected_for_want_of_others(spark):
+    docs = table(spark, [(1, prose(0, 50), "aa")])
+    assert LanguageIdentifier.train(docs).accepted(docs).count() == 1
+
+
 def test_a_bound_on_the_grams_is_shared_between_the_languages(labelled):
     models = LanguageIdentifier.train(labelled, max_grams=600).models.values()
     sizes = [len(model.levels[-1][0].hashes) for model in models]
