@@ -93,7 +93,7 @@ class KneserNey:
         levels, total = [], int(counts.sum())
         while grams.shape[1]:
             once, twice = (np.count_nonzero(counts == n) for n in (1, 2))
-            discount = (once + 1) / (once + 2 * twice + 2)
+            discount = discount_for(once, twice)
             contexts, context_of = np.unique(_hash_rows(grams[:, :-1]), return_inverse=True)
             totals = np.bincount(context_of, counts)
             passed_down = discount * np.bincount(context_of) / totals
@@ -108,11 +108,32 @@ class KneserNey:
             grams = endings[first]
         return cls(levels, highest, total)
 
+    @classmethod
+    def of_shares(
+        cls, kept: list[tuple[np.ndarray, np.ndarray]], counts: np.ndarray, total: int
+    ) -> "KneserNey":
+        """A pruned model, from the n-grams ``kept`` of each order and their shares in the full one.
+
+        A context passes down all that its kept n-grams leave, so chances still sum to one.
+        """
+        levels = []
+        for grams, shares in kept:
+            contexts, context_of = np.unique(_hash_rows(grams[:, :-1]), return_inverse=True)
+            hashes, order = np.unique(_hash_rows(grams), return_index=True)
+            passed_down = 1 - np.bincount(context_of, shares)
+            levels.append((_HashTable(hashes, shares[order]), _HashTable(contexts, passed_down)))
+        return cls(levels, _HashTable(hashes, counts[order]), total)
+
     def rarities(self, grams: np.ndarray) -> np.ndarray:
         """The bits needed for each n-gram as a whole. An unknown one counts as seen half a time."""
         return np.log2(self.total / self.counts.get(_hash_rows(grams), 0.5))
 
 
+def discount_for(once, twice):
+    """The discount, from how many n-grams were seen once and twice, as numbers or as columns."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
 def surprisals(models: list[KneserNey], grams: np.ndarray) -> np.ndarray:
     """For each model and n-gram, the bits needed for its last character after the others."""
     chances = np.full((len(models), len(grams)), 1 / _LETTERS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import offsets_of, slices_by_size, small_batches, utf8_bytes
 from tallyhouse.llm.character_models import Grams, KneserNey, surprisals
 from tallyhouse.llm.corpus import on_all_cores, text_or_empty
-from tallyhouse.operators.joins import lookup
+from tallyhouse.llm.pruned_models import fit_pruned
 from tallyhouse.scratch import materialize, materialize_measured, scratch_scope
 
 UNDETERMINED = "und"
@@ -83,6 +83,7 @@ class LanguageIdentifier:
 
         Every whole text is counted. The models keep ``max_grams`` n-grams between them, those most
         frequent within their language, which bounds what is collected and sent to the tasks.
+        They are estimated from all n-grams, and the chance of those pruned goes to lower orders.
 
         Texts fall into folds by their hash. Here and in ``label``, each is scored by models fitted
         to the other folds, which have counted neither it nor a copy of it. Only if the other folds
@@ -165,9 +166,7 @@ def _for_language(values: dict[str, float], guess: Column) -> Column:
 def _fit_subsets(labelled: DataFrame, order: int, max_grams: int) -> list[_Models]:
     counts, size = materialize_measured(_gram_counts(labelled, order))
     if size > max_grams:
-        totals = counts.groupBy("lang").agg(F.sum("all").alias("total"))
-        shares = lookup(counts, totals, ["lang"], spread_by="gram")
-        counts = shares.orderBy(F.col("total") / F.col("all"), "lang", "gram").limit(max_grams)
+        return fit_pruned(counts, _SUBSETS, order, max_grams)
     collected = counts.toArrow()
     return [_fit(collected, subset, order) for subset in _SUBSETS]
 

@@ -121,6 +121,18 @@ def test_a_bound_on_the_grams_is_shared_between_the_languages(labelled):
     assert min(sizes) > 200
 
 
+def test_pruning_keeps_the_estimates_and_passes_the_rest_down(labelled, identifier):
+    pruned = LanguageIdentifier.train(labelled, max_grams=600)
+    subsets = ([found.models, *found.without_fold] for found in (pruned, identifier))
+    openings = np.array([[32, 32, 32, last] for last in range(2**16)])
+    for small, whole in zip(*subsets, strict=True):
+        for lang in ALPHABETS:
+            for (kept, _), (full, _) in zip(small[lang].levels, whole[lang].levels, strict=True):
+                assert kept.values == pytest.approx(full.get(kept.hashes, np.nan))
+            assert small[lang].total == whole[lang].total
+            assert np.exp2(-surprisals([small[lang]], openings)).sum() == pytest.approx(1)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     untrained = LanguageIdentifier.train(documents(spark, []))
     assert untrained.label(documents(spark, ["some text"])).first().lang_pred == "und"
