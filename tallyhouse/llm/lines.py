@@ -9,8 +9,13 @@ A line has twice as many variants as characters, and hashing each from scratch w
 time. So their keys are built in three steps, from the outside in: the half of the line without the
 gap, then all but a short stretch, then the rest. After each step, variants whose key so far occurs
 in no other line are dropped, for they cannot have an equal. Only DataFrame operations are used.
+
+The same search then runs over the words of each line in the place of its characters.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +25,42 @@ from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.scratch import materialize
 
 _PLACE = ["doc_id", "line_no"]
-# How many places of the gap each step leaves open, given the characters not yet in the key.
+# How many places of the gap each step leaves open, given the units not yet in the key.
 _HALF, _STRETCH, _POINT = "size DIV 2 + 1", "floor(sqrt(size)) + 1", "1"
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12) -> DataFrame:
+@dataclass(frozen=True)
+class _Bound:
+    """So many ``edits`` between lines of ``least`` units or more.
+
+    ``units`` is SQL for the characters or words of a ``line``. ``length`` and ``cut`` name the SQL
+    functions that count them and take a part, and ``holds`` tests the units of two lines.
+    """
+
+    edits: int
+    least: int
+    units: str
+    length: str
+    cut: str
+    holds: Callable[[Column, Column], Column]
+
+    @classmethod
+    def in_characters(cls, edits: int, least: int) -> "_Bound":
+        return cls(edits, least, "line", "length", "substring", lambda a, b: _within(a, b, edits))
+
+    @classmethod
+    def of_one_word(cls, least: int) -> "_Bound":
+        # Splitting at a plain space is far cheaper than at a class of characters.
+        spaced = "line"
+        for blank in WHITESPACE.replace(" ", ""):
+            spaced = f"replace({spaced}, chr({ord(blank)}), ' ')"
+        words = f"array_remove(split({spaced}, ' '), '')"
+        return cls(1, least, words, "array_size", "slice", _within_a_word)
+
+
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 12, min_words: int | None = 10
+) -> DataFrame:
     """One row per document: ``doc_id``, the ``text`` that is left, ``n_lines`` and ``n_dropped``.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by place. A line goes if any earlier
@@ -32,15 +68,22 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 12
     characters. In lines of fewer than ``min_chars`` characters an edit changes too much, so they
     match only exactly. Each edit beyond the first multiplies the work by the length of a line.
 
+    A line also goes if it is one inserted, deleted or replaced word away from an earlier one, and
+    both have ``min_words`` words or more. Any white space separates words. With ``min_words=None``
+    only characters are compared, and with ``max_edits=0`` only exact repeats go.
+
     Blank lines always stay. A null text stays null and has no lines; a document that loses all its
     lines has an empty text. Null and repeated ids are treated as in ``identified``, and other
     columns are ignored.
     """
     texts = identified(docs).select("doc_id", F.col("text").cast("string"))
+    bounds = [_Bound.in_characters(max_edits, min_chars)] if max_edits else []
+    if max_edits and min_words is not None:
+        bounds.append(_Bound.of_one_word(min_words))
     kept = F.coalesce("kept", F.array())
     left = let(_lines(), lambda lines: F.transform(kept, lambda number: lines[number]))
     n_lines = F.coalesce(F.array_size(_lines()), F.lit(0)).cast("long")
-    return texts.join(hash_side(_kept_lines(texts, max_edits, min_chars)), "doc_id", "left").select(
+    return texts.join(hash_side(_kept_lines(texts, bounds)), "doc_id", "left").select(
         "doc_id",
         F.when(F.isnotnull("text"), F.array_join(left, "\n")).alias("text"),
         n_lines.alias("n_lines"),
@@ -53,23 +96,26 @@ def _lines() -> Column:
 
 
 @leaves_only_its_result
-def _kept_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _kept_lines(texts: DataFrame, bounds: list[_Bound]) -> DataFrame:
     """Each document with the numbers of the lines that are ``kept``, in order."""
     lines = texts.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
     has_content = F.col("line").rlike(f"[^{WHITESPACE}]")
     # A blank line is given an identity that no other line can have.
     identity = F.when(has_content, F.col("line")).otherwise(F.concat_ws("\n", *_PLACE))
     digests = lines.select(*_PLACE, F.unhex(F.sha2(identity, 256)).alias("digest"))
-    kept = materialize(first_per_key(digests, ["digest"], *_PLACE).select(_PLACE))
-    if max_edits:
-        long_enough = lines.where(has_content & (F.length("line") >= min_chars))
-        kept = kept.join(_near_repeats(texts, long_enough, kept, max_edits), _PLACE, "left_anti")
+    kept = firsts = materialize(first_per_key(digests, ["digest"], *_PLACE).select(_PLACE))
+    for bound in bounds:
+        repeats = _near_repeats(texts, lines.where(has_content), firsts, bound)
+        kept = kept.join(repeats, _PLACE, "left_anti")
     return kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept"))
 
 
-def _near_repeats(texts: DataFrame, lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
-    """Of the places of ``firsts``, those whose line is within ``edits`` of an earlier one."""
-    halves = _close_in(_whole_lines(lines, edits), _HALF).select(*_PLACE, "tag", "key")
+@leaves_only_its_result
+def _near_repeats(
+    texts: DataFrame, lines: DataFrame, firsts: DataFrame, bound: _Bound
+) -> DataFrame:
+    """Of the places of ``firsts``, those whose line is within the bound of an earlier one."""
+    halves = _close_in(_whole_lines(lines, bound), _HALF, bound).select(*_PLACE, "tag", "key")
     wanted = (
         _shared(halves)
         .join(firsts, _PLACE, "left_semi")
@@ -85,42 +131,48 @@ def _near_repeats(texts: DataFrame, lines: DataFrame, firsts: DataFrame, edits:
         .selectExpr(*_PLACE, "keys", "lines[line_no] AS line")
     )
 
-    halves = _close_in(_whole_lines(suspects, edits), _HALF).where("array_contains(keys, key)")
-    stretches = _shared(_close_in(halves.drop("line", "keys"), _STRETCH))
-    variants = materialize(_close_in(stretches, _POINT).select(*_PLACE, "tag", "key"))
+    halves = _close_in(_whole_lines(suspects, bound), _HALF, bound)
+    halves = halves.where("array_contains(keys, key)").drop("line", "keys")
+    stretches = _shared(_close_in(halves, _STRETCH, bound))
+    variants = materialize(_close_in(stretches, _POINT, bound).select(*_PLACE, "tag", "key"))
     first = F.when(F.count("*") > 1, F.min(F.struct(*_PLACE)))
     earliest = variants.groupBy("key").agg(first.alias("earlier"))
     matched = lookup(variants, earliest.dropna(), ["key"], spread_by="tag")
     later = matched.where(F.col("earlier") < F.struct(*_PLACE)).select(*_PLACE, "earlier")
 
-    pairs = materialize(later.distinct().join(suspects.drop("keys"), _PLACE))
-    originals = suspects.select(F.struct(*_PLACE).alias("earlier"), F.col("line").alias("original"))
-    compared = lookup(pairs, originals, ["earlier"], spread_by="line")
-    return compared.where(_within(F.col("line"), F.col("original"), edits)).select(_PLACE)
+    units = suspects.selectExpr(*_PLACE, f"{bound.units} AS units")
+    pairs = materialize(later.distinct().join(units, _PLACE))
+    originals = units.select(F.struct(*_PLACE).alias("earlier"), F.col("units").alias("original"))
+    compared = lookup(pairs, originals, ["earlier"], spread_by="units")
+    return compared.where(bound.holds(F.col("units"), F.col("original"))).select(_PLACE)
 
 
-def _whole_lines(lines: DataFrame, edits: int) -> DataFrame:
+def _whole_lines(lines: DataFrame, bound: _Bound) -> DataFrame:
     """The variants of each line before anything is hashed: those with and without a deletion.
 
-    A row stands for all variants whose gap lies in ``rest``, of which ``size`` characters remain.
+    A row stands for all variants whose gap lies in ``rest``, of which ``size`` units remain.
     Gaps beyond the first are written into the text as line feeds.
     """
-    rows = lines.withColumns({"tag": F.xxhash64("line"), "rest": F.col("line")})
-    for _ in range(edits - 1):
+    rows = lines.withColumns({"tag": F.xxhash64("line"), "rest": F.expr(bound.units)})
+    rows = rows.withColumn("long_enough", F.expr(f"{bound.length}(rest) >= {bound.least}"))
+    for _ in range(bound.edits - 1):
         gaps = rows.withColumn("gap", F.expr("explode(sequence(0, 2 * length(rest)))"))
         gapped = r"left(rest, gap DIV 2) || '\n' || substring(rest, (gap + 3) DIV 2)"
         rows = gaps.withColumn("rest", F.expr(gapped)).drop("gap")
-    sized = rows.withColumn("size", F.expr("explode(array(length(rest), length(rest) - 1))"))
-    return sized.withColumn("key", F.col("size").cast("long"))
+    sizes = f"array({bound.length}(rest), {bound.length}(rest) - 1)"
+    # A filter on the length would be pushed down, and each line split into words twice.
+    sized = rows.withColumn("size", F.expr(f"explode(IF(long_enough, {sizes}, NULL))"))
+    return sized.withColumn("key", F.col("size").cast("long")).drop("long_enough")
 
 
-def _close_in(variants: DataFrame, width: str) -> DataFrame:
+def _close_in(variants: DataFrame, width: str, bound: _Bound) -> DataFrame:
     """Divide the places of the gap into runs of ``width``, and hash what lies outside each run."""
     runs = variants.withColumn("first", F.expr(f"explode(sequence(0, size, int({width})))"))
     behind = f"greatest(size - first - int({width}) + 1, 0)"
+    cut, end = bound.cut, f"{bound.length}(rest) - {behind}"
     narrowed = {
-        "key": f"xxhash64(key, first, left(rest, first), right(rest, {behind}))",
-        "rest": f"substring(rest, first + 1, length(rest) - first - {behind})",
+        "key": f"xxhash64(key, first, {cut}(rest, 1, first), {cut}(rest, {end} + 1, {behind}))",
+        "rest": f"{cut}(rest, first + 1, {end} - first)",
         "size": f"size - first - {behind}",
     }
     return runs.withColumns({name: F.expr(sql) for name, sql in narrowed.items()}).drop("first")
@@ -154,3 +206,18 @@ def _within(one: Column, other: Column, edits: int) -> Column:
 
     middles = let(let(F.array(one, other), differing_reversed), differing_reversed)
     return let(middles, lambda pair: F.levenshtein(pair[0], pair[1], edits) >= 0)
+
+
+def _within_a_word(one: Column, other: Column) -> Column:
+    """Whether two lists of words agree again straight after their first difference."""
+
+    def ends_agree(pair: Column) -> Column:
+        def end(words: Column, rival: Column) -> Column:
+            skipped = (F.array_size(words) >= F.array_size(rival)).cast("int")
+            return F.slice(words, differing + skipped, F.array_size(words))
+
+        agreeing = F.zip_with(pair[0], pair[1], lambda a, b: a.eqNullSafe(b))
+        differing = F.array_position(agreeing, False).cast("int")
+        return end(pair[0], pair[1]) == end(pair[1], pair[0])
+
+    return let(F.array(one, other), ends_agree)

@@ -54,7 +54,7 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every line that repeats an earlier one, exactly or but for one character."""
+    """Remove every line that repeats an earlier one, exactly or but for one character or word."""
     return drop_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -51,6 +51,26 @@ def test_lines_with_random_typos_match_brute_force(spark, edits):
     assert_same_rows(found, by_brute_force(texts, edits, 6))
 
 
+def test_lines_with_changed_words_match_brute_force(spark):
+    dice, vocabulary = random.Random(0), prose(0, 5, "abé😀").split()
+    stock = [["same"] * 11, *(dice.choices(vocabulary, k=size) for size in range(8, 30))]
+    lines = []
+    for _ in range(400):
+        words = list(dice.choice(stock))
+        for _ in range(dice.randrange(3)):
+            place = dice.randrange(len(words) + 1)
+            words[place : place + dice.randrange(2)] = dice.sample(vocabulary, dice.randrange(2))
+        lines.append(dice.choice([" ", " ", "\t "]).join(words) + dice.choice(["", "", "\r"]))
+
+    def repeats(line, other):
+        a, b = tuple(line.split()), tuple(other.split())
+        return within(line, other, 1) or (min(len(a), len(b)) >= 10 and within(a, b, 1))
+
+    gone = [any(repeats(line, other) for other in lines[:n]) for n, line in enumerate(lines)]
+    expected = [(n, "" if gone[n] else line, 1, int(gone[n])) for n, line in enumerate(lines)]
+    assert_same_rows(drop_repeated_lines(documents(spark, lines)), expected)
+
+
 def test_hot_and_very_long_lines(spark, as_if_huge):
     long = prose(0, 40_000)
     crowd = [f"one hot line in all\n\npage {chr(0x4E00 + n)} of the same site" for n in range(150)]
