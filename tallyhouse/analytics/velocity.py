@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import job
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import spread
 from tallyhouse.operators.timeline import TIME_ORDER, Timeline, highest, nearest, total
 from tallyhouse.plans.datasets import ledger_rows
-from tallyhouse.scratch import materialize, materialize_measured
+from tallyhouse.scratch import materialize_measured
 
 # What a transaction does to its account's running figures, and when. The steps sort so that, at any
 # instant, every entry and exit is counted before the figures are read.
@@ -31,25 +32,25 @@ def trailing_activity(ledger: DataFrame, busy_from: int = 1000) -> DataFrame:
     Spark recomputes a sliding frame for every row. That is the cheapest way for ordinary accounts,
     but quadratic, so accounts with ``busy_from`` rows or more are swept in linear time instead.
     """
-    rows = materialize(
+    rows, size = materialize_measured(
         ledger.select("transaction_id", "account_id", "channel", "amount_ngn", *TIME_ORDER)
     )
     busy, how_many = materialize_measured(
         rows.groupBy("account_id").count().where(f"count >= {busy_from}")
     )
     if not how_many:
-        return _by_sliding_frames(rows)
+        return _by_sliding_frames(rows, size)
     sized = lookup(rows, busy, ["account_id"], spread_by="source_row")
-    ordinary = _by_sliding_frames(sized.where("count IS NULL"))
+    ordinary = _by_sliding_frames(sized.where("count IS NULL"), size)
     return ordinary.unionByName(_by_running_sums(sized.where("count IS NOT NULL").drop("count")))
 
 
-def _by_sliding_frames(rows: DataFrame) -> DataFrame:
+def _by_sliding_frames(rows: DataFrame, size: int) -> DataFrame:
     def last(hours: int) -> str:
         reach = f"INTERVAL '{hours - 1}:59:59.999999' HOUR TO SECOND"
         return f"(PARTITION BY account_id ORDER BY timestamp RANGE {reach} PRECEDING)"
 
-    return rows.selectExpr(
+    return spread(rows, size, ["account_id"]).selectExpr(
         "transaction_id",
         "account_id",
         f"count(*) OVER {last(1)} AS n_1h",

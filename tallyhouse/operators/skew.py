@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 
 MIN_BLOCK_ROWS_SETTING = "spark.tallyhouse.minBlockRows"
 MIN_BLOCK_ROWS = 20_000
+ROWS_PER_TASK = 200_000
 
 _SAMPLES_PER_BLOCK = 16
 _MAX_BLOCKS = 100_000
@@ -26,6 +27,23 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
 
 
+def tasks_for(total: int) -> int:
+    """How many tasks it takes for each to average no more than ``ROWS_PER_TASK`` rows."""
+    return total // ROWS_PER_TASK + 1
+
+
+def spread(rows: DataFrame, total: int, keys: Sequence[str]) -> DataFrame:
+    """Shuffle about ``total`` rows by their keys, so that more rows make more tasks, not larger.
+
+    Spark alone stops at the session's number of partitions, and merges those by their compressed
+    size. That says little about windows, which hold an unpacked copy of the rows for each order.
+    """
+    if tasks_for(total) == 1:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks_for(total), cores), *keys)
+
+
 def _is_among(number: str, values: Iterable[int]) -> Column:
     """As ``Column.isin``, which would make a call to the JVM for each of thousands of values."""
     return F.expr(f"{number} IN ({', '.join(f'{value}L' for value in values)})")
@@ -38,7 +56,7 @@ def _block_sample(rows: DataFrame, total: int, smallest: int = MIN_BLOCK_ROWS) -
     most about ``_SAMPLES_PER_BLOCK * _MAX_BLOCKS`` rows, however large the input.
     """
     conf = rows.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(conf.get("spark.sql.shuffle.partitions")), tasks_for(total))
     smallest = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(smallest)))
     blocks = min(partitions * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
     block_rows = max(total / blocks, smallest, _SAMPLES_PER_BLOCK)

@@ -19,7 +19,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import MIN_BLOCK_ROWS, Cuts, key_hash
+from tallyhouse.operators.skew import MIN_BLOCK_ROWS, Cuts, key_hash, spread
 from tallyhouse.scratch import materialize, materialize_measured
 
 # The order in which transactions happened; the input order settles equal timestamps.
@@ -117,6 +117,7 @@ class Timeline:
         self.source = grouped.drop("_group")
         self._cuts = Cuts.find(grouped, size, ["_group", *order], min_block_rows)
         self._rows = grouped
+        self._size = size
 
     def before(self, **measures: Measure) -> "Timeline":
         """Add a column for each measure, taken over the earlier rows of the same key."""
@@ -139,7 +140,7 @@ class Timeline:
     def rows(self) -> DataFrame:
         if self._cuts:
             return self._in_blocks(self._cuts).drop("_group", "_block")
-        rows = self._rows.repartition(*self._keys)
+        rows = spread(self._rows, self._size, self._keys)
         for measures in self._stages:
             figures = {
                 name: m.fold(m.value).over(m.span.window([*self._keys, *m.subkeys], self._order))
@@ -170,7 +171,7 @@ class Timeline:
         if not seeds:
             return rows
         block, is_row, columns = [*self._keys, "_block"], F.col("_is_row"), list(rows.columns)
-        rows = _stacked(rows.withColumn("_is_row", F.lit(True)), *seeds).repartition(*block)
+        rows = spread(_stacked(rows.withColumn("_is_row", F.lit(True)), *seeds), self._size, block)
         for measures in self._stages[: len(seeds)]:
             figures = {}
             for name, m in measures.items():
