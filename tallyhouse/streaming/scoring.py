@@ -11,6 +11,7 @@ from tallyhouse.models.fraud_score import (
     FraudModel,
     features_over_time,
 )
+from tallyhouse.operators.skew import tasks_for
 from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.session import run_together
@@ -21,7 +22,6 @@ from tallyhouse.streaming.base import CleanFeedJob
 from tallyhouse.streaming.replay import replay
 
 _ID = "transaction_id"
-_IDS_PER_BUCKET = 20_000_000
 
 
 class FraudScoring(CleanFeedJob):
@@ -67,9 +67,13 @@ class FraudScoring(CleanFeedJob):
         return self._scores.read()
 
     def _save_ids(self, history: DataFrame) -> None:
-        """Save the history's ids in buckets, so that no batch has to shuffle them."""
+        """Save the history's ids in buckets, so that no batch has to shuffle them.
+
+        One task writes a bucket, and one reads it in every batch, so it holds one task's share.
+        """
         path = f"{self.folder}/history-{uuid4().hex}"
-        buckets = history.count() // _IDS_PER_BUCKET + 1
+        allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(tasks_for(history.count()), allowed)
         write_bucketed(history.select(_ID), path, _ID, buckets)
         self._history.replace(self.spark.sql("SELECT ? AS path, ? AS buckets", [path, buckets]))
 

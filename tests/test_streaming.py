@@ -79,6 +79,15 @@ def test_scores_do_not_depend_on_batches_or_stops(spark, awkward_dir, outputs):
     assert_same_rows(scores, stream_fraud_scoring(spark, awkward_dir), tolerance=1e-6)
 
 
+def test_the_ids_of_a_long_history_are_not_left_to_one_task(spark, outputs):
+    size = 450_000
+    FraudScoring(outputs)._save_ids(spark.range(size).selectExpr("string(id) AS transaction_id"))
+    path, buckets = outputs.table("scored_history").read().first()
+    files = dict(spark.read.parquet(path).groupBy("_metadata.file_name").count().collect())
+    assert (len(files), sum(files.values())) == (buckets, size)
+    assert max(files.values()) < 200_000
+
+
 def test_an_invalid_first_copy_is_quarantined_once_and_blocks_nothing(spark, outputs):
     invalid = message(1, transaction_id="T", amount_ngn=0.0)
     messages = feed(
