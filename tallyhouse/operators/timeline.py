@@ -100,6 +100,9 @@ class Timeline:
 
     The rows are materialized as ``source``, so pass only the columns that are needed. All measures
     share one shuffle. No block is cut smaller than ``min_block_rows``, unless the session says so.
+
+    Each order and each set of subkeys sorts a task's rows again, and holds its own copy of them. So
+    the number of tasks follows the number of rows, whatever the session's number of partitions.
     """
 
     def __init__(
