@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import salts_per_key
+from tallyhouse.scratch import materialize
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -27,6 +28,16 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return join_on(rows, other.select(*keys), keys, "left_anti")
 
 
+def sized_keys(saved: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The key columns of saved rows, which a join will broadcast only if they really are small.
+
+    Spark guesses a column's share of the files from its type, and unique ids take several times
+    that. Where the guess would decide, the keys are saved apart, so that their own size does.
+    """
+    narrow = saved.select(*keys)
+    return materialize(narrow) if _fits_broadcast(narrow) and not _fits_broadcast(saved) else narrow
+
+
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As ``absent_from``, for a ``history`` that may dwarf the rows."""
     return absent_from(rows, _narrowed(history, rows, keys), keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.files import NewFolder
-from tallyhouse.operators.joins import absent_from, present_in
+from tallyhouse.operators.joins import absent_from, present_in, sized_keys
 from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.sources.versions import Versions
 
@@ -96,9 +96,9 @@ class SavedTable:
             self.publish(self.draft(rows.where(stays)), batch)
         elif not batch or batch != self.last_batch():
             rows, sizes = materialize(rows), self.versions.files()
-            small = _small_among(sizes)
-            fresh = _stacked(absent_from(self._scan(small), rows, self.key), rows.where(stays))
-            matched, unchanged = self._files_matching(sizes.keys() - small, rows)
+            keys, small = sized_keys(rows, self.key), _small_among(sizes)
+            fresh = _stacked(absent_from(self._scan(small), keys, self.key), rows.where(stays))
+            matched, unchanged = self._files_matching(sizes.keys() - small, keys)
             draft = self.draft(_stacked(unchanged, fresh.hint("rebalance")))
             self._commit(draft, batch, small + matched)
 

@@ -124,6 +124,25 @@ def test_an_upsert_shuffles_only_the_keys_of_large_files(spark, outputs, written
     assert re.findall(r"\w+Join", rewrite) == ["BroadcastHashJoin"]
 
 
+@pytest.mark.parametrize("small_file_bytes", [0, 8 << 20])
+@pytest.mark.parametrize(("size", "fits"), [(500, True), (3000, False)])
+def test_an_upsert_broadcasts_only_keys_that_are_within_the_sessions_limit(
+    spark, outputs, written, monkeypatch, small_file_bytes, size, fits
+):
+    def rows(version, *bounds):
+        repetitive = (f"'{version}' AS text{number}" for number in range(12))
+        digests = ("sha2(string(id), 256) AS digest", "sha2(string(id), 512) AS payload")
+        return spark.range(*bounds, numPartitions=1).selectExpr(*digests, *repetitive)
+
+    monkeypatch.setattr(tables, "_SMALL_FILE_BYTES", small_file_bytes)
+    table = outputs.table("t", ["digest"])
+    table.replace(rows("old", -10, 10))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "80kb"}):
+        table.upsert(rows("new", 0, size))
+    assert bool(re.search("BroadcastHashJoin.*digest", "".join(written))) == fits
+    assert dict(table.read().groupBy("text0").count().collect()) == {"old": 10, "new": size}
+
+
 def test_a_refresh_of_the_daily_summary_scans_the_facts_once(spark, awkward_dir, outputs, written):
     daily_summary_refresh(spark, awkward_dir, outputs.folder)
     written.clear()
