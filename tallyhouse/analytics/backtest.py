fraud_rule_backtest: share one saved copy between the rules

Symptom: The backtest read 20.7 million rows for an input of 1 million.
Evidence: Each of the four rules saved its own copy of the already saved rows, then read all of that copy two or three more times just to find and summarise the same busy account.
Fix: The rows are saved once as Histories, with the busy accounts' rows also kept apart. The rules and Timeline accept these, save no first copy of their own, and take cuts and seeds from the busy rows alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1303 -> 1008 s, shuffle 5.32 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 4.74 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4125 -> 3701 s, shuffle 32.49 -> 32.51 GB, spill 0.00 -> 0.00 GB, read 53.05 -> 28.89 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1354 -> 1207 s, shuffle 5.54 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 5.25 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.fraud import state_hops, unusual_amounts, with_device_age
-from tallyhouse.analytics.velocity import trailing_activity
+from tallyhouse.analytics.velocity import BUSY_FROM, trailing_activity
 from tallyhouse.functions import measures
 from tallyhouse.functions.money import as_money, money_total
 from tallyhouse.functions.times import month_of
 from tallyhouse.jobs import job
 from tallyhouse.operators.constraints import fits_warehouse
+from tallyhouse.operators.histories import Histories
 from tallyhouse.operators.timeline import TIME_ORDER
 from tallyhouse.plans.datasets import clean_rows
-from tallyhouse.scratch import materialize, materialize_result
+from tallyhouse.scratch import materialize_result
 from tallyhouse.session import run_together
 
 _READ_BY_RULES = (
@@ -34,19 +35,22 @@ def backtest_rules(clean: DataFrame, hourly_limit: int = 5) -> DataFrame:
     """Hits, false alarms and misses of each rule, and of ``any`` of them, in each month with facts.
 
     The rules on places and devices see all clean rows, as in their own jobs, but only the rows that
-    fit the warehouse are counted.
+    fit the warehouse are counted. All rules share one saved copy and one search for busy accounts.
     """
-    rows = materialize(
-        clean.select(*_READ_BY_RULES, month_of().alias("month"), fits_warehouse().alias("fits"))
+    rows = Histories.save(
+        clean.select(*_READ_BY_RULES, month_of().alias("month"), fits_warehouse().alias("fits")),
+        ["account_id"],
+        TIME_ORDER,
+        BUSY_FROM,
     )
-    facts = rows.where("fits").withColumn("amount_ngn", as_money("amount_ngn"))
+    facts = rows.where("fits").with_column("amount_ngn", as_money("amount_ngn"))
     rules = {
         "velocity": lambda: trailing_activity(facts).where(F.col("n_1h") >= hourly_limit),
         "state_change": lambda: state_hops(rows),
         "amount": lambda: unusual_amounts(facts),
         "new_device": lambda: with_device_age(rows).where("device_age = 'new'"),
     }
-    found = run_together(rows.sparkSession, rules.values())
+    found = run_together(clean.sparkSession, rules.values())
     alerts = (
         alerted.select("transaction_id", F.lit(name).alias("rule"))
         for name, alerted in zip(rules, found, strict=True)
@@ -54,7 +58,7 @@ def backtest_rules(clean: DataFrame, hourly_limit: int = 5) -> DataFrame:
     fired = F.expr("sort_array(collect_set(rule)) AS fired")
     per_row = reduce(DataFrame.union, alerts).groupBy("transaction_id").agg(fired)
     outcomes = (
-        facts.join(per_row, "transaction_id", "left")
+        facts.rows.join(per_row, "transaction_id", "left")
         .groupBy("month", "fraud_flag", F.expr("coalesce(fired, array()) AS fired"))
         .agg(measures.row_count(), money_total("amount_ngn").alias("total_ngn"))
     )

@@ -9,6 +9,7 @@ from tallyhouse.functions import measures
 from tallyhouse.functions.text import is_known
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.jobs import job
+from tallyhouse.operators.histories import Histories
 from tallyhouse.operators.ranking import rank_descending, with_median
 from tallyhouse.operators.timeline import TIME_ORDER, Timeline, lowest, nearest
 from tallyhouse.plans.datasets import clean_rows, ledger_rows
@@ -17,7 +18,7 @@ from tallyhouse.schemas import MONEY
 NEW_DEVICE_FOR = timedelta(hours=24)
 
 
-def state_hops(clean: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
+def state_hops(clean: DataFrame | Histories, within: timedelta = timedelta(hours=1)) -> DataFrame:
     """Transactions made in another state than the account's previous one, a short time before."""
     located = clean.where("account_id IS NOT NULL AND location_state != ''")
     rows = located.where(is_known("location_state")).select(
@@ -37,7 +38,7 @@ def state_hops(clean: DataFrame, within: timedelta = timedelta(hours=1)) -> Data
     )
 
 
-def with_device_age(clean: DataFrame, new_for: timedelta = NEW_DEVICE_FOR) -> DataFrame:
+def with_device_age(clean: DataFrame | Histories, new_for: timedelta = NEW_DEVICE_FOR) -> DataFrame:
     """Transactions of accounts with a ``device_age``: new to the account, known to it, or none."""
     rows = clean.where("account_id IS NOT NULL").select(
         "transaction_id", "account_id", "device_id", "channel", "fraud_flag", *TIME_ORDER
@@ -54,7 +55,9 @@ def fraud_by_device_age(clean: DataFrame, new_for: timedelta = NEW_DEVICE_FOR) -
     return by_age.agg(measures.row_count(), measures.frauds(), measures.fraud_rate())
 
 
-def unusual_amounts(ledger: DataFrame, deviations: int = 10, min_payments: int = 10) -> DataFrame:
+def unusual_amounts(
+    ledger: DataFrame | Histories, deviations: int = 10, min_payments: int = 10
+) -> DataFrame:
     """Payments above the account's median by more than so many median absolute deviations."""
     payments = ledger.where("transaction_type != 'CREDIT'").select(
         "transaction_id", "account_id", "amount_ngn", "source_row"

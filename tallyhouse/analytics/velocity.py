@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import job
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.histories import Histories
 from tallyhouse.operators.skew import spread
 from tallyhouse.operators.timeline import TIME_ORDER, Timeline, highest, nearest, total
 from tallyhouse.plans.datasets import ledger_rows
-from tallyhouse.scratch import materialize_measured
+
+BUSY_FROM = 1000
 
 # What a transaction does to its account's running figures, and when. The steps sort so that, at any
 # instant, every entry and exit is counted before the figures are read.
@@ -26,23 +27,20 @@ _EVENTS = """
 """
 
 
-def trailing_activity(ledger: DataFrame, busy_from: int = 1000) -> DataFrame:
+def trailing_activity(ledger: DataFrame | Histories, busy_from: int = BUSY_FROM) -> DataFrame:
     """Counts, total, largest amount and distinct channels behind every transaction.
 
     Spark recomputes a sliding frame for every row. That is the cheapest way for ordinary accounts,
     but quadratic, so accounts with ``busy_from`` rows or more are swept in linear time instead.
+    ``Histories`` by account have their busy accounts set apart already.
     """
-    rows, size = materialize_measured(
-        ledger.select("transaction_id", "account_id", "channel", "amount_ngn", *TIME_ORDER)
-    )
-    busy, how_many = materialize_measured(
-        rows.groupBy("account_id").count().where(f"count >= {busy_from}")
-    )
-    if not how_many:
-        return _by_sliding_frames(rows, size)
-    sized = lookup(rows, busy, ["account_id"], spread_by="source_row")
-    ordinary = _by_sliding_frames(sized.where("count IS NULL"), size)
-    return ordinary.unionByName(_by_running_sums(sized.where("count IS NOT NULL").drop("count")))
+    rows = ledger.select("transaction_id", "account_id", "channel", "amount_ngn", *TIME_ORDER)
+    if not isinstance(rows, Histories):
+        rows = Histories.save(rows, ["account_id"], TIME_ORDER, busy_from)
+    ordinary = _by_sliding_frames(rows.ordinary, rows.size)
+    if not rows.busy_size:
+        return ordinary
+    return ordinary.unionByName(_by_running_sums(rows.only_busy()))
 
 
 def _by_sliding_frames(rows: DataFrame, size: int) -> DataFrame:
@@ -61,7 +59,7 @@ def _by_sliding_frames(rows: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _by_running_sums(rows: DataFrame) -> DataFrame:
+def _by_running_sums(rows: Histories) -> DataFrame:
     """Each row enters the account's running sums and later exits them.
 
     A channel counts from the row that opens a spell of use to the exit of the row that closes it.
@@ -69,9 +67,9 @@ def _by_running_sums(rows: DataFrame) -> DataFrame:
     today or will exit later today.
     """
     events = (
-        Timeline(rows, ["account_id", "channel"])
-        .before(earlier=nearest("timestamp"))
-        .after(later=nearest("timestamp"))
+        Timeline(rows, ["account_id"])
+        .before(earlier=nearest("timestamp").per("channel"))
+        .after(later=nearest("timestamp").per("channel"))
         .rows()
         .selectExpr(
             "*",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.histories import Histories
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.timeline import Timeline, count, highest, nearest, total
 from tallyhouse.scratch import materialize
@@ -46,7 +47,7 @@ def rank_descending(rows: DataFrame, value: str, key: Sequence[str], name: str)
 
 
 def with_median(
-    rows: DataFrame, keys: Sequence[str], value: str, unique: str, name: str
+    rows: DataFrame | Histories, keys: Sequence[str], value: str, unique: str, name: str
 ) -> DataFrame:
     """Give each row the exact median of its key, and the key's number of rows in ``n``.
 

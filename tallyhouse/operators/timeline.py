@@ -19,6 +19,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.histories import Histories
 from tallyhouse.operators.skew import MIN_BLOCK_ROWS, Cuts, key_hash, spread
 from tallyhouse.scratch import materialize, materialize_measured
 
@@ -98,8 +99,9 @@ def nearest(value: Column | str) -> Measure:
 class Timeline:
     """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a key.
 
-    The rows are materialized as ``source``, so pass only the columns that are needed. All measures
-    share one shuffle. No block is cut smaller than ``min_block_rows``, unless the session says so.
+    The rows are materialized as ``source``, so pass only the columns that are needed, or else
+    ``Histories``, which are saved already. All measures share one shuffle. No block is cut smaller
+    than ``min_block_rows``, unless the session says so.
 
     Each order and each set of subkeys sorts a task's rows again, and holds its own copy of them. So
     the number of tasks follows the number of rows, whatever the session's number of partitions.
@@ -107,7 +109,7 @@ class Timeline:
 
     def __init__(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Histories,
         keys: Sequence[str],
         order: Sequence[str] = TIME_ORDER,
         min_block_rows: int = MIN_BLOCK_ROWS,
@@ -116,11 +118,17 @@ class Timeline:
         self._keys = ["_group", *keys]
         self._order = list(order)
         self._stages: list[dict[str, Measure]] = [{}]
-        grouped, size = materialize_measured(rows.withColumn("_group", F.expr(key_hash(keys))))
-        self.source = grouped.drop("_group")
-        self._cuts = Cuts.find(grouped, size, ["_group", *order], min_block_rows)
-        self._rows = grouped
-        self._size = size
+        group = F.expr(key_hash(keys))
+        if isinstance(rows, Histories):
+            shared = rows.cut_for(keys, order, min_block_rows).with_column("_group", group)
+            self._rows, self._size = shared.rows, shared.size
+            self._cuts = shared.cuts
+            self._maybe_cut = shared.busy
+        else:
+            self._rows, self._size = materialize_measured(rows.withColumn("_group", group))
+            self._cuts = Cuts.find(self._rows, self._size, ["_group", *order], min_block_rows)
+            self._maybe_cut = self._rows
+        self.source = self._rows.drop("_group", "_history")
 
     def before(self, **measures: Measure) -> "Timeline":
         """Add a column for each measure, taken over the earlier rows of the same key."""
@@ -142,7 +150,7 @@ class Timeline:
 
     def rows(self) -> DataFrame:
         if self._cuts:
-            return self._in_blocks(self._cuts).drop("_group", "_block")
+            return self._in_blocks(self._cuts).drop("_group", "_history", "_block")
         rows = spread(self._rows, self._size, self._keys)
         for measures in self._stages:
             figures = {
@@ -150,7 +158,7 @@ class Timeline:
                 for name, m in measures.items()
             }
             rows = rows.withColumns(figures)
-        return rows.drop("_group")
+        return rows.drop("_group", "_history")
 
     def _adding(self, measures: Mapping[str, Measure], span: _Span) -> "Timeline":
         extended = copy(self)
@@ -161,9 +169,10 @@ class Timeline:
     def _in_blocks(self, cuts: Cuts) -> DataFrame:
         """Work out the seeds from the rows of the cut keys alone, and then measure all rows."""
         rows = self._rows.withColumn("_block", cuts.block_number())
+        cut_rows = self._maybe_cut.withColumn("_block", cuts.block_number()).where(cuts.is_cut())
         seeds: list[DataFrame] = []
         for measures in self._stages:
-            measured = self._seeded(rows.where(cuts.is_cut()), seeds)
+            measured = self._seeded(cut_rows, seeds)
             levels = sorted({measure.subkeys for measure in measures.values()})
             per_level = (self._seeds(measured, measures, subkeys) for subkeys in levels)
             seeds.append(materialize(_stacked(*per_level)))

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.velocity import trailing_activity
+from tallyhouse.operators.histories import Histories
 from tallyhouse.operators.joins import lookup, lookup_each, unseen
 from tallyhouse.operators.ranking import (
     medians_of_large_groups,
@@ -69,6 +70,20 @@ def test_a_timeline_equals_plain_windows(events, subkeys):
     assert largest_task(timeline.rows()) < ROWS / 3
 
 
+@pytest.mark.parametrize(
+    ("keys", "order"), [(["key"], ["instant", "id"]), (["key", "kind"], ["id"])]
+)
+def test_a_timeline_on_shared_histories_equals_plain_windows(events, keys, order):
+    histories = Histories.save(events, ["key"], ["instant", "id"], busy_from=100)
+    timeline = Timeline(histories.where("id % 11 > 0"), keys, order).before(spent=total("value"))
+    earlier = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    plain = events.where("id % 11 > 0").withColumn("spent", F.sum("value").over(earlier))
+    assert_same_rows(timeline.rows(), plain)
+    assert largest_task(timeline.rows()) < ROWS / 3
+    with pytest.raises(ValueError, match="can't be grouped"):
+        Timeline(histories, ["kind"], order)
+
+
 def test_numbering_has_no_gaps(events):
     numbered = number_rows(events, ["instant", "id"], "number").collect()
     in_order = sorted(numbered, key=lambda row: (row.instant, row.id))
