@@ -5,6 +5,7 @@ Nothing here forces a broadcast: Spark chooses one when a side is within the ses
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,13 +55,17 @@ class Lookup:
     A table within the broadcast threshold is joined without a shuffle. Beyond it, the rows of each
     hot key are salted by ``spread_by``, a column with many different values, and the key's one
     table row is repeated for every salt. Hot keys are looked for once, in two narrow passes over
-    ``rows``, which should therefore be a plain scan.
+    ``rows``, which should therefore be a plain scan. A caller who has ``counts``, the keys with
+    their numbers of rows in ``n``, is spared both passes.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: str, counts: DataFrame | None = None
+    ):
         self._rows = rows
         self._keys = list(keys)
         self._spread_by = spread_by
+        self._counts = counts
 
     def join(self, table: DataFrame, onto: DataFrame | None = None) -> DataFrame:
         """Add the table's columns to the rows, or to ``onto``: the rows with further columns."""
@@ -73,7 +78,7 @@ class Lookup:
 
     @cached_property
     def _salts(self) -> Column | None:
-        return salts_per_key(self._rows, self._keys)
+        return salts_per_key(self._rows, self._keys, self._counts)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -82,12 +87,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
 
 
 def lookup_each(
-    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], spread_by: str
+    rows: DataFrame,
+    tables: Sequence[tuple[DataFrame, Sequence[str]]],
+    spread_by: str,
+    counts: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Several lookups, each given as a table and its keys, which are all columns of ``rows``."""
+    """Several lookups, each given as a table and its keys, which are all columns of ``rows``.
+
+    The ``counts`` for each ``Lookup``, if known, come in the order of the tables.
+    """
     joined = rows
-    for table, keys in tables:
-        joined = Lookup(rows, keys, spread_by).join(_narrowed(table, rows, keys), onto=joined)
+    for (table, keys), per_key in zip_longest(tables, counts):
+        needed = _narrowed(table, rows, keys)
+        joined = Lookup(rows, keys, spread_by, per_key).join(needed, onto=joined)
     return joined
 
 

@@ -113,16 +113,37 @@ class Cuts:
         return F.when(self.is_cut(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
 
 
-def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Over how many tasks to spread a row's key; None if one is enough for every key."""
+def salts_per_key(
+    rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+) -> Column | None:
+    """Over how many tasks to spread a row's key; None if one is enough for every key.
+
+    The rows are not read if ``counts`` lists each key with its number of rows in ``n``.
+    """
     hashed = key_hash(keys)
-    sample = _block_sample(rows.selectExpr(f"{hashed} AS hash"), rows.count())
-    if sample is None:
-        return None
+    hot = _sampled_blocks(rows, hashed) if counts is None else _counted_blocks(counts, hashed)
     # Rounded up to powers of two, so that a few set lookups tell a row's number.
     hashes_by_salts = defaultdict(list)
-    hot = sample.groupBy("hash").count().where(f"count >= {_SAMPLES_PER_BLOCK}")
-    for value, sampled in hot.collect():
-        hashes_by_salts[2 ** (sampled // _SAMPLES_PER_BLOCK).bit_length()].append(value)
+    for value, blocks in hot:
+        hashes_by_salts[2 ** blocks.bit_length()].append(value)
     choices = [F.when(_is_among(hashed, values), n) for n, values in hashes_by_salts.items()]
     return F.coalesce(*choices, F.lit(1)) if choices else None
+
+
+def _sampled_blocks(rows: DataFrame, hashed: str) -> list[tuple[int, int]]:
+    """The hash of each key that fills a block, and how many it fills, going by a sample."""
+    sample = _block_sample(rows.selectExpr(f"{hashed} AS hash"), rows.count())
+    if sample is None:
+        return []
+    hot = sample.groupBy("hash").count().where(f"count >= {_SAMPLES_PER_BLOCK}")
+    return [(value, sampled // _SAMPLES_PER_BLOCK) for value, sampled in hot.collect()]
+
+
+def _counted_blocks(counts: DataFrame, hashed: str) -> list[tuple[int, int]]:
+    """The same from exact counts, in half blocks: no coarser than a sample that errs upwards."""
+    smallest = int(counts.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
+    large = counts.where(f"n >= {smallest}").selectExpr(f"{hashed} AS hash", "n")
+    largest = large.orderBy(F.desc("n")).take(_MAX_BLOCKS)
+    # Blocks grow with the rows, so any key beyond the largest ones fits into a single block.
+    block_rows = max(smallest, sum(n for _, n in largest) // _MAX_BLOCKS + 1)
+    return [(value, 2 * n // block_rows) for value, n in largest if n >= block_rows]

@@ -1,10 +1,11 @@
 """Dimensions and facts, built from clean rows that fit the warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import measures
 from tallyhouse.functions.money import as_money
 from tallyhouse.operators.joins import lookup_each, unseen
 from tallyhouse.operators.ranking import number_rows
@@ -26,22 +27,21 @@ def sightings(
 ) -> dict[TableSpec, DataFrame]:
     """For each dimension, the values that ``rows`` show for it, each with its ``first_row``.
 
-    However many dimensions there are, the rows are read once.
+    ``n`` is how many rows show the value. However many dimensions there are, the rows are read
+    once.
     """
     sets = [list(dimension.pair or dimension.columns) for dimension in dimensions]
-    first_row = F.min(order).alias("first_row")
+    figures = F.min(order).alias("first_row"), measures.row_count()
     if len(sets) == 1:
-        return {dimensions[0]: rows.groupBy(sets[0]).agg(first_row)}
+        return {dimensions[0]: rows.groupBy(sets[0]).agg(*figures)}
 
     columns = list(dict.fromkeys(column for each in sets for column in each))
     filled = ", ".join(f"IF(grouping({c}) = 0, '{c}', NULL)" for c in sorted(columns))
     seen = materialize(
-        rows.groupingSets(sets, *columns).agg(
-            first_row, F.expr(f"concat_ws(',', {filled}) AS kind")
-        )
+        rows.groupingSets(sets, *columns).agg(*figures, F.expr(f"concat_ws(',', {filled}) AS kind"))
     )
     return {
-        dimension: seen.where(f"kind = '{','.join(sorted(each))}'").select(*each, "first_row")
+        dimension: seen.where(f"kind = '{','.join(sorted(each))}'").select(*each, "first_row", "n")
         for dimension, each in zip(dimensions, sets, strict=True)
     }
 
@@ -58,7 +58,7 @@ def members(seen: DataFrame, dimension: TableSpec, known: DataFrame | None = Non
     if known is not None:
         seen = unseen(seen, known, dimension.pair or [dimension.key])
     if dimension.pair:
-        seen = number_rows(seen, ["first_row"], dimension.key)
+        seen = number_rows(seen.drop("n"), ["first_row"], dimension.key)
         if known is not None:
             seen = seen.withColumn(
                 dimension.key, F.col(dimension.key) + highest_key(known, dimension)
@@ -75,13 +75,20 @@ def lowest_keys(table: DataFrame, dimension: TableSpec) -> DataFrame:
     return table.groupBy(*dimension.pair).agg(F.min(dimension.key).alias(dimension.key))
 
 
-def with_surrogate_keys(rows: DataFrame, merchants: DataFrame, locations: DataFrame) -> DataFrame:
+def with_surrogate_keys(
+    rows: DataFrame,
+    merchants: DataFrame,
+    locations: DataFrame,
+    seen: Mapping[TableSpec, DataFrame] | None = None,
+) -> DataFrame:
     """Add ``merchant_id`` and ``location_id`` from dimensions that hold each pair once.
 
     A null name or area matches a null one. The key is null where a dimension lacks the member.
+    Given the rows' ``sightings`` as ``seen``, hot members are found without reading the rows.
     """
     dimensions = [(locations, LOCATIONS.pair), (merchants, MERCHANTS.pair)]
-    return lookup_each(rows, dimensions, spread_by="transaction_id")
+    counts = [seen[LOCATIONS], seen[MERCHANTS]] if seen else []
+    return lookup_each(rows, dimensions, spread_by="transaction_id", counts=counts)
 
 
 def with_warehouse_types(rows: DataFrame) -> DataFrame:
@@ -90,8 +97,13 @@ def with_warehouse_types(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**{name: as_money(name) for name in MONEY_COLUMNS}, **flags})
 
 
-def facts(rows: DataFrame, merchants: DataFrame, locations: DataFrame) -> DataFrame:
+def facts(
+    rows: DataFrame,
+    merchants: DataFrame,
+    locations: DataFrame,
+    seen: Mapping[TableSpec, DataFrame] | None = None,
+) -> DataFrame:
     """The fact rows. Each file is in date order, so that a filter on dates skips most of it."""
-    keyed = with_surrogate_keys(rows, merchants, locations)
+    keyed = with_surrogate_keys(rows, merchants, locations, seen)
     typed = with_warehouse_types(keyed).select(FACTS.columns)
     return typed.sortWithinPartitions("transaction_date")

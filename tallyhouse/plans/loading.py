@@ -146,7 +146,7 @@ def _draft_tables(
         return warehouse[dimension].draft(star.members(seen[dimension], dimension))
 
     drafts = run_for_each(warehouse.spark, draft, dimensions)
-    facts = star.facts(rows, drafts[MERCHANTS].rows, drafts[LOCATIONS].rows)
+    facts = star.facts(rows, drafts[MERCHANTS].rows, drafts[LOCATIONS].rows, seen)
     return {**drafts, FACTS: warehouse[FACTS].draft(facts)}
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.operators import constraints, star
 from tallyhouse.operators.cleaning import clean
+from tallyhouse.plans.datasets import clean_rows
 from tallyhouse.plans.loading import (
     load_all_or_nothing,
     load_database,
@@ -18,8 +19,9 @@ from tallyhouse.schemas import ACCOUNTS, CUSTOMERS, FACTS, MERCHANTS, WAREHOUSE_
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.catalog import CatalogDatabase
 from tallyhouse.sources.database import Connection, Database, create_table
-from tests.compare import assert_same_rows, column
+from tests.compare import assert_same_rows, column, stated
 from tests.faults import Stop, stopping_before
+from tests.reads import noting_reads
 from tests.rows import NAN, raw, raw_rows, write_tables
 
 
@@ -61,6 +63,21 @@ def test_a_repeated_key_fails_the_load_and_changes_no_table(spark, outputs):
     assert not any(warehouse[table].exists() for table in WAREHOUSE_TABLES)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("empty", [False, True])
+def test_a_load_finds_hot_members_without_a_pass_of_its_own(
+    spark, outputs, awkward_dir, tmp_path, empty
+):
+    data_dir = write_tables(tmp_path) if empty else awkward_dir
+    rows = outputs.table("clean").replace(clean_rows(spark, data_dir))
+    with noting_reads() as reads:
+        load_warehouse(rows, outputs.warehouse())
+    for table, saved in outputs.warehouse().read().items():
+        assert_same_rows(saved, stated(table.name, data_dir))
+    # The quarantine, the dimensions and the facts.
+    assert [name for name, _ in reads].count("clean") == 3
+
+
 def test_a_strict_load_is_all_or_nothing(spark, outputs):
     def outcome(*changes):
         verdicts = load_all_or_nothing(clean(raw(spark, *changes)), outputs.warehouse())

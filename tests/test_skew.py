@@ -123,6 +123,17 @@ def test_a_lookup_spreads_a_hot_key_and_matches_null_with_null(spark, events):
     assert largest_task(joined) < ROWS / 3
 
 
+@pytest.mark.parametrize("max_blocks", [16, 100_000])
+def test_a_lookup_spreads_a_hot_key_by_known_counts(spark, events, monkeypatch, max_blocks):
+    monkeypatch.setattr("tallyhouse.operators.skew._MAX_BLOCKS", max_blocks)
+    table = spark.createDataFrame([(None, "none"), ("warm", "w")], "key STRING, label STRING")
+    counts = events.groupBy("key").agg(F.count("*").alias("n"))
+    joined = lookup_each(events, [(table, ["key"])], spread_by="id", counts=[counts])
+    label = F.expr("CASE WHEN key IS NULL THEN 'none' WHEN key = 'warm' THEN 'w' END")
+    assert_same_rows(joined, events.withColumn("label", label))
+    assert largest_task(joined) < ROWS / 3
+
+
 def test_a_long_history_is_searched_for_a_few_rows(spark):
     rows, history = spark.range(-2, 2), spark.range(10_000).selectExpr("id", "id + 5 AS value")
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
