@@ -13,8 +13,8 @@ from tallyhouse.operators import cleaning, constraints, profiling, reports
 from tallyhouse.operators.cleaning import EXTRACT_RULES, Rules
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.sampling import SAMPLE_FRACTION, SEED
-from tallyhouse.plans.cleaning import CLEAN_SNAPSHOT, save_clean
-from tallyhouse.plans.ingest import FULL_SNAPSHOT, SAMPLE_SNAPSHOT, save_extract
+from tallyhouse.plans.cleaning import CLEAN_SNAPSHOT, CLEANING_AUDIT, save_clean
+from tallyhouse.plans.ingest import EXTRACT_SHAPES, FULL_SNAPSHOT, SAMPLE_SNAPSHOT, save_extract
 from tallyhouse.plans.loading import load_database, load_warehouse
 from tallyhouse.schemas import WAREHOUSE_TABLES
 from tallyhouse.scratch import shared_folder
@@ -131,6 +131,24 @@ def _load(clean: DataFrame, outputs: Outputs, options: EtlOptions) -> DataFrame:
     return load_database(clean, Database(outputs.spark, options.database))
 
 
+def _snapshot_shapes(outputs: Outputs, result: EtlResult) -> DataFrame:
+    """The rows and columns of each snapshot that a run saved.
+
+    The extract and the cleaning audit have already counted the written files. Only a snapshot that
+    was cleaned again has no audit of its own, and is counted here.
+    """
+    if result.started_from == "clean":
+        return profiling.shapes({"clean_snapshot": result.clean})
+    audit, width = outputs.table(CLEANING_AUDIT).read(), len(result.clean.columns)
+    clean = audit.selectExpr(
+        "'clean_snapshot' AS output", "rows_kept AS n_rows", f"{width} AS n_columns"
+    )
+    if result.started_from == "full":
+        return clean
+    labels = {name: label for label, name in SNAPSHOTS.items()}
+    return outputs.table(EXTRACT_SHAPES).read().replace(labels, subset="output").union(clean)
+
+
 @job
 def etl_full_run(
     spark: SparkSession,
@@ -150,9 +168,8 @@ def etl_full_run(
     options = EtlOptions(skip_extract, skip_load, database=Connection.from_session(spark))
     result = run_etl(source, outputs, options)
 
-    snapshots = ["clean_snapshot"] if skip_extract else SNAPSHOTS
-    saved = {label: outputs.table(SNAPSHOTS[label]).read() for label in snapshots}
+    snapshots = _snapshot_shapes(outputs, result)
     if skip_load:
-        return profiling.shapes(saved)
+        return snapshots
     widths = (F.when(F.col("tbl") == table.name, len(table.columns)) for table in WAREHOUSE_TABLES)
-    return profiling.shapes(saved).union(result.row_counts.select("*", F.coalesce(*widths)))
+    return snapshots.union(result.row_counts.select("*", F.coalesce(*widths)))

@@ -15,6 +15,7 @@ from tallyhouse.sources.outputs import Outputs
 
 FULL_SNAPSHOT = "transactions_full.parquet"
 SAMPLE_SNAPSHOT = "transactions_sample.parquet"
+EXTRACT_SHAPES = "extract_shapes"
 
 
 def save_extract(
@@ -30,7 +31,7 @@ def save_extract(
 
     full, sample = run_together(outputs.spark, [save_full, save_sample])
     shapes = profiling.shapes({FULL_SNAPSHOT: full, SAMPLE_SNAPSHOT: sample})
-    outputs.table("extract_shapes").replace(shapes)
+    outputs.table(EXTRACT_SHAPES).replace(shapes)
     return full
 
 

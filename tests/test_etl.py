@@ -42,6 +42,33 @@ def test_a_second_run_into_the_same_folder_doubles_nothing(spark, outputs, tmp_p
     assert spark.read.parquet(f"{outputs.folder}/warehouse/{FACTS.name}").count() == 17
 
 
+@pytest.mark.parametrize(
+    ("rows", "sizes"),
+    [
+        (raw_rows(*CHANGES) * 2, (40, 4, 18)),
+        (raw_rows({"transaction_id": None}, {"timestamp": None}), (2, 0, 0)),
+        ([], (0, 0, 0)),
+    ],
+)
+def test_a_run_does_not_count_its_snapshots_again(spark, outputs, tmp_path, rows, sizes):
+    data_dir = write_tables(tmp_path, raw_transactions=rows)
+    shapes = etl_full_run(spark, data_dir, outputs.folder, skip_load=True)
+    labels = ("full_snapshot", "sample_snapshot", "clean_snapshot")
+    assert_same_rows(shapes, zip(labels, sizes, (17, 17, 25), strict=True))
+    assert not [file for file in shapes.inputFiles() if "/transactions_" in file]
+
+
+def test_a_resumed_run_reports_the_clean_snapshot_as_it_is_now(spark, outputs):
+    def resume():
+        return etl_full_run(spark, "", outputs.folder, skip_extract=True, skip_load=True)
+
+    save_extract(raw(spark, *CHANGES), outputs)
+    assert_same_rows(resume(), [("clean_snapshot", 18, 25)])
+    snapshot = outputs.table(CLEAN_SNAPSHOT)
+    snapshot.replace(snapshot.read().where("customer_id IS NOT NULL"))
+    assert_same_rows(resume(), [("clean_snapshot", 17, 25)])
+
+
 def test_the_whole_run_loads_the_database_in_the_settings(spark, outputs, tmp_path):
     data_dir = write_tables(tmp_path, raw_transactions=raw_rows(*CHANGES))
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
